@@ -1,0 +1,49 @@
+"""The shared scratch folder, and cutting lineage in a way that survives lost executors."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_SETUP = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave it unset. It then gets a temporary folder, which is removed
+    when the process ends.
+    """
+    context = spark.sparkContext
+    with _SETUP:
+        folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach")
+            folder = tempfile.mkdtemp(prefix="tallymill-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute the table once into the shared folder, and continue from that copy."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def materialize_measured(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize the table and compute aggregates over it in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(table.observe(observation, *named)), observation.get
