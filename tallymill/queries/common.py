@@ -1,0 +1,127 @@
+"""Parameters, inputs and SQL fragments that several queries share."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.functions.dates import in_period
+from tallymill.operators.cleaning import deduplicate
+from tallymill.operators.titles import merge_titles, union_platforms
+from tallymill.schemas import PLATFORMS
+from tallymill.sources.tables import read_title_lists, read_transactions
+
+# Rows before this time are the stored history, and the others a new delivery.
+CUTOVER = datetime(2024, 10, 1)
+# The identity under which the queries run their jobs.
+RUN_ID = "on_demand"
+RUN_TIME = datetime(2025, 3, 1)
+
+
+def distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions without repeats, and with merchants as they are."""
+    return deduplicate(read_transactions(spark, data_dir))
+
+
+def staged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conformed rows of all four title lists."""
+    return union_platforms(read_title_lists(spark, data_dir))
+
+
+def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per title of the four lists."""
+    return merge_titles(staged_titles(spark, data_dir))
+
+
+def split_at_cutover(table: DataFrame, time_column: str) -> tuple[DataFrame, DataFrame]:
+    """The history, which includes rows without a time, and the new delivery."""
+    history = table.where(in_period(time_column, end=CUTOVER))
+    return history, table.where(in_period(time_column, start=CUTOVER))
+
+
+def half_even_sql(total: str, count: str = "1") -> str:
+    """SQL for ``total / count`` rounded half-even to cents, in whole-number arithmetic."""
+    units = f"(({total})::DECIMAL(28, 6) * 1000000)::HUGEINT"
+    step = f"(nullif({count}, 0)::HUGEINT * 10000)"
+    cents = f"(abs({units}) // {step})"
+    rounds_up = f"2 * (abs({units}) - {cents} * {step}) + ({cents} & 1) > {step}"
+    return f"(sign({units}) * ({cents} + ({rounds_up})::INT) / 100)::DOUBLE"
+
+
+def amount_statistics_sql(prefix: str) -> str:
+    """SQL for the rounded sum and mean, and the count, of the ``exact`` amounts."""
+    return f"""
+        {half_even_sql("coalesce(sum(exact), 0)")} AS {prefix}_sum,
+        {half_even_sql("sum(exact)", "count(exact)")} AS {prefix}_mean,
+        count(exact) AS {prefix}_count"""
+
+
+def strip_sql(text: str) -> str:
+    """SQL for text without its outer Unicode white space."""
+    space = r"[\t-\r\x{85}\pZ]+"
+    return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
+
+
+def conform_sql(source: str) -> str:
+    """SQL for the staged rows of ``source``, which has a platform and the title columns as text."""
+    number = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
+    return f"""
+    SELECT platform, (list_position({list(PLATFORMS)}, platform) - 1)::INT AS platform_rank, row_ord,
+        platform || '_' || coalesce(show_id, '') AS show_id,
+        coalesce(show_type, '') AS show_type, coalesce(title, '') AS title,
+        coalesce(director, '') AS director, coalesce(cast_names, '') AS cast_names,
+        coalesce(country, '') AS country,
+        coalesce(CASE WHEN regexp_full_match(release_year, '{number}')
+            THEN TRY_CAST(trunc(TRY_CAST(release_year AS DOUBLE)) AS INT) END, 0) AS release_year,
+        coalesce(duration, '') AS duration, coalesce(listed_in, '') AS listed_in,
+        {", ".join(f"platform = '{name}' AS in_{name}" for name in PLATFORMS)}
+    FROM {source} WHERE platform IN {PLATFORMS}"""
+
+
+def merge_sql(source: str, group: str = "title_key") -> str:
+    """SQL for the merged records of staged rows."""
+    first_non_empty = ", ".join(
+        f"coalesce(first({name} ORDER BY visit) FILTER ({name} <> ''), '') AS {name}"
+        for name in ("director", "cast_names", "country", "duration", "listed_in")
+    )
+    return f"""
+    SELECT title_key, first(show_id ORDER BY visit) AS show_id,
+        first(show_type ORDER BY visit) AS show_type, first(title ORDER BY visit) AS title,
+        {first_non_empty},
+        coalesce(nullif(first(release_year ORDER BY visit), 0),
+            first(release_year ORDER BY visit) FILTER (release_year > 0), 0) AS release_year,
+        {", ".join(f"bool_or(in_{name}) AS in_{name}" for name in PLATFORMS)},
+        count(DISTINCT platform)::INT AS platform_count, list(DISTINCT platform) AS carriers,
+        count(*) AS source_rows, min(visit) AS first_visit
+    FROM (
+        SELECT *, {strip_sql("lower(title)")} AS title_key,
+            row_number() OVER (ORDER BY platform_rank, row_ord) AS visit
+        FROM {source}
+    ) GROUP BY {group}"""
+
+
+# Defines ``raw`` (with finite amounts), ``filled`` and ``clean`` transactions.
+TRANSACTIONS_SQL = """
+WITH raw AS (
+    SELECT *, transaction_amount::DECIMAL(24, 6) AS exact FROM (
+        SELECT * REPLACE (
+            CASE WHEN isfinite(transaction_amount) THEN transaction_amount END AS transaction_amount)
+        FROM customer_transactions)
+), filled AS (
+    SELECT * REPLACE (
+        coalesce(last_value(merchant IGNORE NULLS) OVER (ORDER BY row_ord), 'Unknown') AS merchant)
+    FROM raw
+), clean AS (
+    SELECT * FROM filled
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, transaction_date, transaction_amount ORDER BY row_ord) = 1
+)"""
+
+_TITLE_LISTS_SQL = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS platform, * FROM {name}_titles" for name in PLATFORMS
+)
+# Defines the ``platforms``, the raw ``lists``, their ``staged`` rows and the merged ``catalog``.
+TITLES_SQL = f"""
+WITH platforms AS (SELECT unnest({list(PLATFORMS)}) AS platform),
+lists AS ({_TITLE_LISTS_SQL}),
+staged AS ({conform_sql("lists")}),
+catalog AS ({merge_sql("staged")})"""
