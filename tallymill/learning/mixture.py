@@ -16,7 +16,8 @@ _START = ((0.9, 0.1), (4.0, 8.0), (1.0, 1.0))
 _MIN_DISTINCT = 100
 _BINS = 2048
 _MAX_STEPS = 20_000
-_SMALLEST_VARIANCE = 1e-18
+# Keeps the density finite when a component collapses onto one value.
+_SMALLEST_DEVIATION = 1e-9
 
 
 def amount_mixture(transactions: DataFrame) -> DataFrame:
@@ -67,15 +68,14 @@ def _maximize_likelihood(sizes: np.ndarray, centres: np.ndarray, spreads: np.nda
     parameters = np.array(_START)
     for _ in range(_MAX_STEPS):
         weights, means, deviations = parameters[:, :, None]
+        deviations = np.maximum(deviations, _SMALLEST_DEVIATION)
         fit = np.log(weights / deviations) - ((centres - means) ** 2 + spreads) / deviations**2 / 2
         shares = sizes * np.exp(fit - np.logaddexp(*fit)) + np.finfo(float).tiny
         totals = shares.sum(axis=1)
         means = shares @ centres / totals
         variances = (shares * ((centres - means[:, None]) ** 2 + spreads)).sum(axis=1) / totals
         previous = parameters
-        parameters = np.array(
-            [totals / totals.sum(), means, np.sqrt(np.maximum(variances, _SMALLEST_VARIANCE))]
-        )
-        if np.allclose(parameters, previous, rtol=1e-9, atol=0):
+        parameters = np.array([totals / totals.sum(), means, np.sqrt(variances)])
+        if np.allclose(parameters, previous, rtol=1e-9, atol=1e-12):
             break
     return parameters

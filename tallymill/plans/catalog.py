@@ -102,7 +102,7 @@ def run_daily(
     staging = StagingArea(spark, f"{output}/staging")
     if isinstance(deliveries, DataFrame):
         stage_csv(deliveries, staging, f"{output}/quarantine")
-    else:
+    elif deliveries:
         stage_lists(deliveries, staging)
 
     staged = staging.read()

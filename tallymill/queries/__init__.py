@@ -3,3 +3,24 @@
 Queries that store something write it to a new folder under the session's shared scratch folder.
 A ``*_SQL`` constant beside a query states the same result in plain DuckDB SQL, for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by name."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name != "common")
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

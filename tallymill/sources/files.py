@@ -1,6 +1,7 @@
 """CSV, JSON, Parquet and text datasets. Each writer and its reader give back every value."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A CSV file with quoted line breaks is read by one task, so files are kept moderately sized.
@@ -72,10 +73,10 @@ def write_json(table: DataFrame, path: str) -> None:
 
     If the only column is a variant, it is the object.
     """
-    writer = table.write
     if [data_type for _, data_type in table.dtypes] == ["variant"]:
-        writer = writer.option("singleVariantColumn", table.columns[0])
-    writer.json(path, mode="overwrite", ignoreNullFields=False)
+        table.select(F.to_json(table[0])).write.mode("overwrite").text(path)
+    else:
+        table.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def read_json(

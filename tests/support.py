@@ -1,21 +1,72 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from tallymill.schemas import TRANSACTION_SCHEMA
+
+_TYPES = {
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """An Arrow table of the given rows, with a schema in Spark's notation."""
+    fields = dict(field.split() for field in schema.split(","))
+    records = [dict(zip(fields, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema((n, _TYPES[t]) for n, t in fields.items()))
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the given rows."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def transactions(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Transactions from ``(customer, ISO date, amount[, type[, merchant]])``, in that order."""
+    padded = ((*row, None, None)[:5] for row in rows)
+    full = (
+        (i, f"T{i}", customer, day and date.fromisoformat(day), amount, kind, merchant, None)
+        for i, (customer, day, amount, kind, merchant) in enumerate(padded)
+    )
+    return table(spark, TRANSACTION_SCHEMA, full)
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of a table in a data folder, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def file_states(folder: Path | str) -> dict[Path, int]:
+    """The modification time of every file below a folder."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
