@@ -13,13 +13,24 @@ from tallymill.operators.cleaning import FILL_STRATEGIES
 from tallymill.operators.csv_records import validate_files
 from tallymill.operators.outliers import OUTLIER_METHODS
 from tallymill.plans import catalog, transaction_files, transactions_daily, users
-from tallymill.schemas import PAYLOAD_SCHEMA, PLATFORMS
+from tallymill.schemas import PAYLOAD_SCHEMA, PLATFORMS, TRANSACTION_SCHEMA
 from tallymill.session import build_session
 from tallymill.sources import csv_files, files
 from tallymill.sources.synthetic import generate_transactions
+from tallymill.streaming import transactions as streams
+from tallymill.streaming.cohorts import keep_retention
+from tallymill.streaming.runner import Progress, read_arrivals
 
 log = logging.getLogger(__name__)
 
+STREAMS = {
+    "dedupe": streams.pass_on_once,
+    "daily-summary": streams.keep_daily_summary,
+    "customer-metrics": streams.keep_customer_metrics,
+    "quality": streams.monitor_quality,
+    "cohort-retention": keep_retention,
+}
+
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
@@ -71,6 +82,13 @@ def _users(spark: SparkSession, args: argparse.Namespace) -> None:
     users.run_daily(payloads, args.table, args.quarantine, args.start, args.end)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current while Parquet files of transactions land in a folder."""
+    arrivals = read_arrivals(spark, args.inbox, TRANSACTION_SCHEMA)
+    job = STREAMS[args.job]
+    job(arrivals, path=args.table, progress=Progress(args.progress, args.every)).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -84,7 +102,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     sub = command(_query)
-    sub.add_argument("name", choices=sorted(queries.available()), metavar="name", help="%(choices)s")
+    names = sorted(queries.available())
+    sub.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     sub.add_argument("data_dir")
     sub.add_argument("--output", help="store all rows as Parquet instead of showing the first")
 
@@ -116,6 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--format", choices=("parquet", "json"), default="parquet")
     sub.add_argument("--start", type=datetime.fromisoformat)
     sub.add_argument("--end", type=datetime.fromisoformat)
+
+    sub = command(_stream)
+    sub.add_argument("job", choices=STREAMS)
+    for folder in ("inbox", "table", "progress"):
+        sub.add_argument(folder)
+    sub.add_argument("--every", help="keep running at an interval such as '1 minute'")
     return parser
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def _seal(text: ColumnOrName) -> Column:
@@ -62,16 +63,19 @@ def members(value: ColumnOrName) -> Column:
 
 def kind(json: Column) -> Column:
     """The JSON type of compact JSON text, which its first character tells."""
-    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    by_first_character = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+    by_first_character = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
     first = F.substring(F.coalesce(json, F.lit("null")), 1, 1)
     return F.coalesce(F.try_element_at(by_first_character, first), F.lit("number"))
 
 
+def is_number(value: Column) -> Column:
+    """Whether a variant is a number; a numeric string isn't."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+
+
 def as_number(value: Column) -> Column:
-    """A variant's number as a double; null for other JSON types, numeric strings included."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    """A variant's number as a double; null for other JSON types."""
+    return F.when(is_number(value), value.try_cast("double"))
 
 
 def as_integer(value: Column) -> Column:

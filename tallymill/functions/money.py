@@ -2,6 +2,7 @@
 
 Amounts arrive as doubles, whose sum depends on the order of addition and so on partitioning.
 They are added as decimals of six places instead, and rounded once, half to even, at the end.
+Amounts and their totals must stay below 10**18.
 """
 
 import math

@@ -10,7 +10,7 @@ from tallymill.functions.columns import record
 from tallymill.operators.cleaning import UNKNOWN_MERCHANT
 from tallymill.operators.lookup import Lookup
 from tallymill.schemas import ROW_ORDER
-from tallymill.sources.scratch import materialize, materialize_measured
+from tallymill.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 

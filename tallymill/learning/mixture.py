@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import finite
 from tallymill.operators.quantiles import value_counts
 from tallymill.schemas import AMOUNT
-from tallymill.sources.scratch import materialize_measured
+from tallymill.scratch import materialize_measured
 from tallymill.sources.tables import small_table
 
 _COMPONENTS = ("regular", "large")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import record
 from tallymill.functions.windows import running_total
 from tallymill.operators.cohorts import dated_customers
+from tallymill.scratch import materialize_measured
 from tallymill.sources.files import store_parquet
-from tallymill.sources.scratch import materialize_measured
 from tallymill.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Evaluation:
 
 
 def history_until(day: date, horizon: int) -> Column:
-    """Aggregate per customer: what was known on ``day``. ``recency`` is null for later customers."""
+    """Aggregate per customer: what was known on ``day``. Later customers have 0 ``rows``."""
     age = F.datediff(F.lit(day), "transaction_date")
     known = F.when(age >= 0, age)
     return record(
@@ -76,10 +76,10 @@ def _fit(examples: DataFrame, history: Column, came_back: Column) -> dict[str, f
 def score_metrics(scores: DataFrame) -> DataFrame:
     """One row: return rate, mean squared error and area under the ROC curve.
 
-    The area treats probabilities equal to four places as ties, which bounds its ordered pass.
+    The area treats probabilities equal to three places as ties, which bounds its ordered pass.
     """
     returned, probability = F.col("returned"), F.col("return_probability")
-    levels = scores.groupBy(F.round(probability, 4).alias("level")).agg(
+    levels = scores.groupBy(F.round(probability, 3).alias("level")).agg(
         F.count_if(returned).cast("double").alias("back"),
         F.count_if(~returned).cast("double").alias("gone"),
         F.sum(F.pow(probability - returned.cast("int"), 2)).alias("errors"),

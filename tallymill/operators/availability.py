@@ -144,12 +144,11 @@ def top_genres(catalog: DataFrame, count: int = 10) -> DataFrame:
 
 def _count_rows(catalog: DataFrame, rows: list[dict[str, str | Column]]) -> DataFrame:
     """Fixed report rows from one pass: text stays, and each condition becomes its title count."""
-    return catalog.agg(
-        as_rows(
-            {name: cell if isinstance(cell, str) else F.count_if(cell) for name, cell in row.items()}
-            for row in rows
-        )
-    )
+
+    def filled(cell: str | Column) -> str | Column:
+        return cell if isinstance(cell, str) else F.count_if(cell)
+
+    return catalog.agg(as_rows({name: filled(cell) for name, cell in row.items()} for row in rows))
 
 
 def validation_report(catalog: DataFrame, recent_from: int = 2020) -> DataFrame:

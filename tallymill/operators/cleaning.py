@@ -28,9 +28,10 @@ def deduplicate(transactions: DataFrame) -> DataFrame:
 
     This is all the cleaning that an analysis needs if it doesn't look at merchants.
     """
-    return keep_first(with_finite_amounts(transactions), TRANSACTION_KEY)
+    # Sorts compare the first eight bytes of the first key. Amounts differ there, and ids don't.
+    return keep_first(with_finite_amounts(transactions), TRANSACTION_KEY[::-1])
 
 
 def clean(transactions: DataFrame) -> DataFrame:
-    """Fill merchants and then de-duplicate, so a row that is dropped can still lend its merchant."""
+    """Fill merchants and then de-duplicate, so a dropped row can still lend its merchant."""
     return deduplicate(fill_merchants(transactions))

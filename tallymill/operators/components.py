@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.lookup import Lookup
-from tallymill.sources.scratch import materialize, materialize_measured
+from tallymill.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` but the lowest of its component to that lowest one, its ``root``.
 
-    Edges are ``(high, low)`` with ``high > low``. In each step every node takes its lowest
+    Edges are ``(high, low)`` with ``high >= low``. In each step every node takes its lowest
     neighbour as parent. An edge to the parent then jumps to the grandparent, and any other edge
     moves to the parents of its two ends (after Liu and Tarjan, "Simple Concurrent Labeling
     Algorithms for Connected Components"). Edges never multiply, and chains halve in length until
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     new_high, new_low = F.greatest(start, "low_parent"), F.least(start, "low_parent")
     moved = (new_high != high) | (new_low != low)
 
-    edges, measured = materialize_measured(edges, moved=F.count("*"))
+    edges, measured = materialize_measured(edges.distinct(), moved=F.count("*"))
     while measured["moved"]:
         edges = edges.where(high != low).select(high, low)
         ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
@@ -49,38 +49,53 @@ def cluster_rows(rows: DataFrame, row_id: str, link_keys: Sequence[str]) -> Data
     """
     first_key, *other_keys = link_keys
     rows = materialize(rows.select(row_id, *link_keys))
-    anchors = _shared_keys(rows, first_key, row_id)
-    nodes = anchors.attach(rows, spread_by=row_id, how="left").select(
-        row_id, F.coalesce("_lowest", row_id).alias("node"), *other_keys
+    anchored = _shared_keys(rows, first_key, row_id).attach(rows, spread_by=row_id, how="left")
+    nodes = anchored.select(
+        row_id,
+        F.coalesce("_lowest", row_id).alias("node"),
+        F.coalesce("_rows", F.lit(1)).alias("node_size"),
+        *other_keys,
     )
+    if not other_keys:
+        return nodes.toDF(row_id, "cluster", "cluster_size")
     nodes = materialize(nodes)
 
     def edges_through(key: str) -> DataFrame:
-        members = nodes.select(key, "node").where(F.col(key).isNotNull()).distinct()
-        linked = _shared_keys(members, key, "node").attach(members, spread_by="node")
-        pairs = linked.select(F.col("node").alias("high"), F.col("_lowest").alias("low"))
-        return pairs.where(F.col("high") != F.col("low"))
-
-    sizes = nodes.groupBy("node").agg(F.count("*").alias("node_size"))
-    if other_keys:
-        roots = connected_components(reduce(DataFrame.union, map(edges_through, other_keys)))
-        sizes = sizes.join(roots, "node", "left").withColumn("cluster", F.coalesce("root", "node"))
-    else:
-        sizes = sizes.withColumn("cluster", F.col("node"))
-    sizes = materialize(sizes.select("node", "node_size", "cluster"))
-    totals = sizes.groupBy("cluster").agg(
-        F.sum("node_size").alias("cluster_size"), F.count("*").alias("nodes")
+        linked = _shared_keys(nodes, key, "node").attach(nodes, spread_by=row_id)
+        return linked.select(F.col("node").alias("high"), F.col("_lowest").alias("low"))
+
+    roots = connected_components(reduce(DataFrame.union, map(edges_through, other_keys)))
+    node_sizes = nodes.where(F.col(row_id) == F.col("node")).select("node", "node_size")
+    labelled = _labels(roots, node_sizes).attach(nodes, spread_by=row_id, how="left")
+    return labelled.select(
+        row_id,
+        F.coalesce("root", "node").alias("cluster"),
+        F.coalesce("total", "node_size").alias("cluster_size"),
     )
-    labels = Lookup.of(totals, ["cluster"], "nodes").attach(sizes, spread_by="node")
-    labelled = Lookup.of(labels, ["node"], "node_size").attach(nodes, spread_by=row_id)
-    return labelled.select(row_id, "cluster", "cluster_size")
 
 
 def _shared_keys(table: DataFrame, key: str, member: str) -> Lookup:
-    """The ``_lowest`` member of each non-null key that several rows have."""
+    """The ``_lowest`` member and the ``_rows`` of each non-null key that has several members."""
     groups = (
         table.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(member).alias("_lowest"), F.count("*").alias("_members"))
+        .agg(
+            F.min(member).alias("_lowest"),
+            F.max(member).alias("_highest"),
+            F.count("*").alias("_rows"),
+        )
+    )
+    shared = groups.where(F.col("_lowest") < F.col("_highest")).drop("_highest")
+    return Lookup.of(shared, [key], "_rows")
+
+
+def _labels(roots: DataFrame, node_sizes: DataFrame) -> Lookup:
+    """Each linked node's ``root``, and the ``total`` of its component's rows."""
+    roots_themselves = roots.select(F.col("root").alias("node"), "root").distinct()
+    members = materialize(roots.union(roots_themselves).join(node_sizes, "node"))
+    totals = members.groupBy("root").agg(
+        F.sum("node_size").alias("total"), F.count("*").alias("nodes")
     )
-    return Lookup.of(groups.where(F.col("_members") > 1), [key], "_members")
+    labels = Lookup.of(totals, ["root"], "nodes").attach(members, spread_by="node")
+    labels = labels.select("node", "root", "total", F.col("node_size").alias("_rows"))
+    return Lookup.of(labels, ["node"], "_rows")

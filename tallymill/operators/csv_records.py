@@ -6,7 +6,7 @@ joined back as field positions, so the records of one huge file are parsed by ma
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.errors import ValidationError
@@ -32,11 +32,11 @@ _TRANSACTION_FORMS = {
 }
 
 
-def _headers(records: DataFrame, file_keys: Sequence[str], required: Sequence[str]) -> DataFrame:
+def _headers(records: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file: its header's ``names`` and place, its ``record_count`` and ``missing_columns``."""
     place = F.when(F.col("csv_text") != "", F.col(ROW_ORDER))
     header = F.regexp_replace(F.min_by("csv_text", place), rf"\A{BYTE_ORDER_MARK}", "")
-    files = records.groupBy(*file_keys).agg(
+    files = records.groupBy("file_name").agg(
         header.alias("header"),
         F.min(place).alias("header_at"),
         F.greatest(F.count(place) - 1, F.lit(0)).alias("record_count"),
@@ -62,7 +62,7 @@ def validate_files(
         .when(F.col("record_count") == 0, "empty")
         .otherwise("ok")
     )
-    files = _headers(records, ["file_name"], required).select(
+    files = _headers(records, required).select(
         "file_name",
         F.size("names").alias("column_count"),
         "record_count",
@@ -78,28 +78,28 @@ def bind_columns(
     records: DataFrame,
     columns: Mapping[str, str],
     required: Sequence[str],
-    file_keys: Sequence[str] = ("file_name",),
     markers: Sequence[str] = csv_text.MISSING_MARKERS,
 ) -> DataFrame:
     """The records after each header, with ``columns`` (name to header name) added as text.
 
     Absent columns, absent trailing fields and missing markers are null. ``reason`` tells why a
-    record can't be used, and is null otherwise.
+    record can't be used, and is null otherwise. A file that lacks a required column is rejected
+    whole, header included.
     """
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns.values()))
-    layouts = _headers(records, file_keys, required).select(
-        *file_keys,
+    places = F.array(*(F.array_position("names", name) - 1 for name in columns.values()))
+    layouts = _headers(records, required).select(
+        "file_name",
         "header_at",
         "record_count",
         (F.col("missing_columns") != "").alias("lacks_columns"),
         F.size("names").alias("width"),
-        places.alias("places"),
+        places.cast("array<int>").alias("places"),
     )
     text = F.col("csv_text")
     split = (
-        Lookup.of(layouts, file_keys, "record_count")
+        Lookup.of(layouts, ["file_name"], "record_count")
         .attach(records.where(text != ""), spread_by=ROW_ORDER)
-        .where(F.col(ROW_ORDER) > F.col("header_at"))
+        .where((F.col(ROW_ORDER) > F.col("header_at")) | F.col("lacks_columns"))
         .withColumn("fields", once(csv_text.raw_fields(text)))
     )
     reason = (
@@ -119,22 +119,26 @@ def bind_columns(
 def parse_transactions(records: DataFrame) -> DataFrame:
     """Typed transactions from landed records. A value of the wrong form gives a ``reason`` too."""
     names = {name: name for name in TRANSACTION_COLUMNS}
-    typed: dict[str, Column] = {
-        name: cast_matching(name, form, TRANSACTION_TYPES[name])
-        for name, form in _TRANSACTION_FORMS.items()
-    }
+    typed = bind_columns(records, names, REQUIRED_TRANSACTION_COLUMNS).withColumns(
+        {
+            f"typed_{name}": cast_matching(name, form, TRANSACTION_TYPES[name])
+            for name, form in _TRANSACTION_FORMS.items()
+        }
+    )
     unreadable = (
-        F.when(F.col(name).isNotNull() & value.isNull(), f"bad_{name}")
-        for name, value in typed.items()
+        F.when(F.col(name).isNotNull() & F.col(f"typed_{name}").isNull(), f"bad_{name}")
+        for name in _TRANSACTION_FORMS
     )
-    bound = bind_columns(records, names, REQUIRED_TRANSACTION_COLUMNS)
-    return bound.withColumns({**typed, "reason": F.coalesce("reason", *unreadable)})
+    values = (F.col(f"typed_{n}").alias(n) if n in _TRANSACTION_FORMS else n for n in names)
+    reason = once(F.coalesce("reason", *unreadable)).alias("reason")
+    return typed.select(*records.columns, *values, reason)
 
 
 def parse_titles(records: DataFrame) -> DataFrame:
     """Title columns as text from landed records that also name their ``platform``."""
     in_files = {name: file_name for file_name, name in FILE_COLUMN_NAMES.items()}
     names = {name: in_files.get(name, name) for name in TITLE_COLUMNS}
-    bound = bind_columns(records, names, ["release_year"], ["platform", "file_name"])
-    unknown = F.when(~F.col("platform").isin(*PLATFORMS), "unknown_platform")
-    return bound.withColumn("reason", F.coalesce(unknown, "reason"))
+    is_known = F.col("platform").isin(*PLATFORMS)
+    bound = bind_columns(records.where(is_known), names, ["release_year"])
+    strays = records.where(~is_known).withColumn("reason", F.lit("unknown_platform"))
+    return bound.unionByName(strays, allowMissingColumns=True)

@@ -5,19 +5,19 @@ its row; only the list of column names of the wide form needs a shuffle. Text th
 object fails validation and gives no rows otherwise.
 """
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallymill.errors import ValidationError
 from tallymill.functions import json_text
 from tallymill.functions.columns import once, quoted, record
 from tallymill.operators.quality import FAIL, PASS
 from tallymill.schemas import SUMMARY_SECTIONS
-from tallymill.sources.scratch import materialize_measured
+from tallymill.scratch import materialize_measured
 
 # Figures are declared as variants, so that one of the wrong JSON type isn't converted silently.
 _TREND_SCHEMA = """struct<
@@ -148,7 +148,7 @@ def wide_form(reports: DataFrame, max_columns: int = _MAX_COLUMNS) -> DataFrame:
     in case share a column, as Parquet tables need. More than ``max_columns`` paths raise.
     """
     leaves = _leaves(reports)
-    is_numeric = json_text.kind(F.to_json("value")).isin("number", "null")
+    is_numeric = json_text.is_number(F.col("value")) | F.is_variant_null("value")
     columns = (
         leaves.select(F.inline("nodes"))
         .groupBy(F.lower("name").alias("key"))
@@ -159,21 +159,27 @@ def wide_form(reports: DataFrame, max_columns: int = _MAX_COLUMNS) -> DataFrame:
     if len(columns) > max_columns:
         raise ValidationError(f"The documents have over {max_columns} paths; use the long form")
 
-    # Each row is laid out by looking its own paths up in the list of all paths.
-    indexed = leaves.select(
+    as_text = StructType([StructField(column.key, StringType()) for column in columns])
+    typed = StructType(
+        [StructField(c.name, DoubleType() if c.is_numeric else StringType()) for c in columns]
+    )
+    flat = leaves.select(
         F.col("report_id").alias(WIDE_ID),
         F.transform("nodes.name", lambda name: F.lower(name)).alias("keys"),
-        F.transform("nodes.value", lambda value: value.cast("string")).alias("texts"),
-    )
-    all_keys = F.from_json(F.lit(json.dumps([column.key for column in columns])), "array<string>")
-    cells = F.transform(
-        all_keys, lambda key: F.get("texts", F.array_position("keys", key).cast("int") - 1)
+        F.col("nodes.value").cast("array<string>").alias("texts"),
     )
-    typed = (
-        f"CAST(cells[{i}] AS {'DOUBLE' if column.is_numeric else 'STRING'}) AS {quoted(column.name)}"
-        for i, column in enumerate(columns)
+    # Parsing a flat object finds each column by hash, where map lookups would scan every time.
+    row = F.from_json(F.to_json(_first_per_key("keys", "texts")), as_text).cast(typed)
+    return flat.select(WIDE_ID, F.inline(F.array(row)))
+
+
+def _first_per_key(keys: str, values: str) -> Column:
+    """A map from two parallel arrays, in which a repeated key keeps its first value."""
+    distinct = F.array_distinct(keys)
+    firsts = F.transform(distinct, lambda key: F.get(values, F.array_position(keys, key) - 1))
+    return F.map_from_arrays(
+        distinct, F.when(F.size(distinct) < F.size(keys), firsts).otherwise(F.col(values))
     )
-    return indexed.select(WIDE_ID, once(cells).alias("cells")).selectExpr(WIDE_ID, *typed)
 
 
 def wide_cells(wide: DataFrame) -> DataFrame:
@@ -181,15 +187,16 @@ def wide_cells(wide: DataFrame) -> DataFrame:
 
     def cells_of(data_type: str, label: str) -> DataFrame:
         names = [name for name, found in wide.dtypes[1:] if found == data_type]
-        if not names:
-            nothing = ("'' AS column_name", f"CAST(NULL AS {data_type}) AS {label}")
-            return wide.limit(0).selectExpr(WIDE_ID, *nothing)
-        cells = wide.unpivot(WIDE_ID, [quoted(name) for name in names], "column_name", label)
-        return cells.where(F.col(label).isNotNull())
+        values = F.array(*map(quoted, names)).cast(f"array<{data_type}>")
+        cells = wide.select(WIDE_ID, F.posexplode(values).alias("place", label))
+        return cells.where(F.col(label).isNotNull()).select(
+            F.col(WIDE_ID).alias("report_id"),
+            F.get(F.lit(names).cast("array<string>"), "place").alias("column_name"),
+            label,
+        )
 
     numbers, texts = cells_of("double", "number_value"), cells_of("string", "text_value")
-    cells = numbers.unionByName(texts, allowMissingColumns=True)
-    return cells.withColumnRenamed(WIDE_ID, "report_id")
+    return numbers.unionByName(texts, allowMissingColumns=True)
 
 
 def stamped(reports: DataFrame, exported_at: datetime, job_id: str) -> DataFrame:

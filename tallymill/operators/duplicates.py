@@ -10,8 +10,9 @@ from tallymill.functions.windows import running_total
 from tallymill.operators.lookup import Lookup
 from tallymill.schemas import ROW_ORDER
 
-# The draws of ``inject_duplicates`` are ranked in 2**16 ranges of equal width.
-_RANGE_BITS = 16
+# The draws of ``inject_duplicates`` are ranked in at most 2**18 ranges of equal width.
+_MAX_RANGE_BITS = 18
+_ROWS_PER_RANGE = 1024
 
 
 def keep_first(table: DataFrame, keys: Sequence[str], order: str = ROW_ORDER) -> DataFrame:
@@ -51,36 +52,28 @@ def inject_duplicates(
 
     The rows with the lowest seeded hash of ``order`` are copied, so the choice doesn't depend on
     partitioning. Copies are numbered on from the highest ``order``; ``source_<order>`` names the
-    original and ``is_copy`` tells them apart. Hashes are ranked within fixed ranges, and only
+    original and ``is_copy`` tells them apart. Hashes are ranked within ranges, and only
     the ranges that reach into the sample are shuffled.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
+    rows, highest = table.agg(F.count("*"), F.max(order)).first()
+    wanted = int(rows * Decimal(str(share)))
+    range_bits = min(max((rows // _ROWS_PER_RANGE).bit_length(), 1), _MAX_RANGE_BITS)
     draw = F.xxhash64(order, F.lit(seed))
-    drawn = table.withColumn("_range", F.shiftright(draw, 64 - _RANGE_BITS))
-
-    by_range = Window.orderBy("_range")
-    all_ranges = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    drawn = table.withColumn("_range", F.shiftright(draw, 64 - range_bits))
     ranges = (
         drawn.groupBy("_range")
-        .agg(F.count("*").alias("rows"), F.max(order).alias("highest"))
-        .select(
-            "_range",
-            running_total("rows", by_range, lag=1).alias("_before"),
-            F.floor(F.sum("rows").over(all_ranges) * Decimal(str(share))).alias("_wanted"),
-            F.max("highest").over(all_ranges).alias("_highest"),
-        )
-        .where(F.col("_before") < F.col("_wanted"))
+        .count()
+        .select("_range", running_total("count", Window.orderBy("_range"), lag=1).alias("_before"))
+        .where(F.col("_before") < wanted)
     )
     rank = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(draw, order))
     chosen = drawn.join(F.broadcast(ranges), "_range").withColumn("_rank", rank)
 
     source = F.col(order).alias(f"source_{order}")
     others = [name for name in table.columns if name != order]
-    copies = chosen.where(F.col("_rank") <= F.col("_wanted")).select(
-        (F.col("_highest") + F.col("_rank")).alias(order),
-        source,
-        F.lit(True).alias("is_copy"),
-        *others,
+    copies = chosen.where(F.col("_rank") <= wanted).select(
+        (F.col("_rank") + highest).alias(order), source, F.lit(True).alias("is_copy"), *others
     )
     return table.select(order, source, F.lit(False).alias("is_copy"), *others).unionByName(copies)

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from tallymill.functions.money import finite
 from tallymill.schemas import ROW_ORDER
-from tallymill.sources.scratch import materialize_measured
+from tallymill.scratch import materialize_measured
 
 _BLOCK_BITS = 12
 

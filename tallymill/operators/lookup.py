@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tallymill.sources.scratch import materialize_measured
+from tallymill.scratch import materialize_measured
 
 _ROWS_PER_SLICE = 512
 _MAX_SLICES = 65_536

@@ -1,4 +1,4 @@
-"""Outlier checks on a numeric column. They report rows and remove none; only finite values count."""
+"""Outlier checks on the finite values of a numeric column. They report rows and remove none."""
 
 import math
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from tallymill.functions.money import exact, finite
 from tallymill.operators.lookup import Lookup
 from tallymill.operators.quantiles import quartiles, value_counts
 from tallymill.schemas import AMOUNT
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 
 # Fences lie this many interquartile ranges beyond the quartiles.
 _REACH = Decimal("1.5")
@@ -175,7 +175,8 @@ def sigma_clip(
         low, high = max(spread.smallest, centre - reach), min(spread.largest, centre + reach)
         if (low, high) == (spread.smallest, spread.largest):
             break
-        cuts.append(record(number=len(cuts) + 1, low=low, high=high, mean=centre, unit=spread.deviation))
+        number = len(cuts) + 1
+        cuts.append(record(number=number, low=low, high=high, mean=centre, unit=spread.deviation))
 
     value = F.col(column)
     cut_type = "array<struct<number:int,low:double,high:double,mean:double,unit:double>>"

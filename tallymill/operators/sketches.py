@@ -13,6 +13,8 @@ from tallymill.schemas import WINDOWS
 # 2**14 registers: at most 16 KiB per sketch and a standard error of 0.8%.
 _REGISTER_BITS = 14
 _DAYS_PER_BLOCK = 128
+# Merging is costly for its few bytes, so Spark isn't left to size those tasks by bytes.
+_MERGE_TASKS = 32
 
 
 def _customer_sketch() -> Column:
@@ -56,6 +58,7 @@ def rolling_customers(sketches: DataFrame, windows: Sequence[int] = WINDOWS) ->
     }
     return (
         sketches.withColumns({"day": day, "block": F.explode(F.sequence(own_block, last_block))})
+        .repartition(_MERGE_TASKS, "block")
         .withColumns(estimates)
         .where(F.col("block") == own_block)
         .select("transaction_date", *estimates)

@@ -13,7 +13,7 @@ from tallymill.errors import ValidationError
 from tallymill.functions.platforms import platform_count, platform_rank, require_platform, title_key
 from tallymill.functions.text import whole_number
 from tallymill.operators.duplicates import repeated_keys
-from tallymill.schemas import PLATFORM_FLAGS, PLATFORMS, ROW_ORDER, TITLE_COLUMNS
+from tallymill.schemas import CATALOG_COLUMNS, PLATFORM_FLAGS, PLATFORMS, ROW_ORDER, TITLE_COLUMNS
 
 # Columns that the platforms' CSV files name differently.
 FILE_COLUMN_NAMES = {"type": "show_type", "cast": "cast_names"}
@@ -85,7 +85,7 @@ def merge_titles(staged: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
         F.count("*").alias("source_rows"),
         F.min(order).alias("first_position"),
     )
-    return records.select("title_key", *TITLE_COLUMNS, *PLATFORM_FLAGS, "source_rows", "first_position")
+    return records.select(*CATALOG_COLUMNS, "source_rows", "first_position")
 
 
 def constraint_violations(staged: DataFrame) -> DataFrame:

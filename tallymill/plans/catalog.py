@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import availability, changes, titles
 from tallymill.operators.csv_records import parse_titles
-from tallymill.operators.screening import accepted, rejected
+from tallymill.operators.screening import accepted, rejected, settle
 from tallymill.schemas import CATALOG_COLUMNS, PLATFORMS, ROW_ORDER
+from tallymill.scratch import materialize_measured
 from tallymill.session import run_together
 from tallymill.sources.files import write_parquet
 from tallymill.sources.keyed_table import KeyedTable
-from tallymill.sources.scratch import materialize, materialize_measured
 from tallymill.sources.staging import StagingArea
 
 log = logging.getLogger(__name__)
@@ -33,9 +33,9 @@ def unified_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ("title_key",))
 
 
-def _platforms_in(rows: DataFrame) -> list[str]:
+def _platforms_in(rows: DataFrame) -> set[str]:
     known = rows.where(F.col("platform").isin(*PLATFORMS))
-    return known.agg(F.collect_set("platform")).first()[0]
+    return set(known.agg(F.collect_set("platform")).first()[0])
 
 
 def _by_platform(staged: DataFrame, platforms: Iterable[str]) -> dict[str, DataFrame]:
@@ -45,7 +45,7 @@ def _by_platform(staged: DataFrame, platforms: Iterable[str]) -> dict[str, DataF
 def stage_lists(
     title_lists: Mapping[str, DataFrame], staging: StagingArea, delivery: str = ""
 ) -> None:
-    """Replace the staged rows of the named platforms. A list without years fails before any write."""
+    """Replace the named platforms' staged rows. A list without years fails before any write."""
     staging.replace(_by_platform(titles.union_platforms(title_lists), title_lists), delivery)
 
 
@@ -57,12 +57,20 @@ def stage_redelivery(rows: DataFrame, staging: StagingArea, delivery: str = "")
 def stage_csv(
     records: DataFrame, staging: StagingArea, quarantine_path: str, delivery: str = ""
 ) -> None:
-    """Replace the staged rows of each platform that landed files, and quarantine bad records."""
-    screened = parse_titles(records)
-    # Records are parsed once; only rejected ones keep their text.
-    text = F.when(F.col("reason").isNotNull(), F.col("csv_text"))
-    screened = materialize(screened.withColumn("csv_text", text))
-    staged = _by_platform(titles.conform(accepted(screened)), _platforms_in(records))
+    """Replace the staged rows of each platform that landed files, and quarantine bad records.
+
+    A platform whose records are all rejected keeps its staged rows, so that a broken delivery
+    doesn't take its titles out of the catalog.
+    """
+    screened = settle(parse_titles(records), "csv_text")
+    landed, usable, faulty = run_together(
+        staging.spark,
+        (partial(_platforms_in, r) for r in (records, accepted(screened), rejected(screened))),
+    )
+    broken = faulty - usable
+    for platform in sorted(broken):
+        log.warning("Not replacing %s, whose records were all rejected", platform)
+    staged = _by_platform(titles.conform(accepted(screened)), landed - broken)
     bad = rejected(screened).select("platform", "file_name", ROW_ORDER, "csv_text", "reason")
     run_together(
         staging.spark,

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallymill.errors import ValidationError
 from tallymill.operators import documents, search
 from tallymill.operators.screening import accepted, rejected
+from tallymill.scratch import materialize
 from tallymill.session import run_together
 from tallymill.sources import files, search_index
-from tallymill.sources.scratch import materialize
 
 _LINES = ("action_line", "doc_line")
 

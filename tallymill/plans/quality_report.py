@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +20,11 @@ def transaction_checks(
     duplicate_threshold: float = quality.DUPLICATE_THRESHOLD,
 ) -> DataFrame:
     """Row count, completeness, duplicate rate and outlier counts. Outliers always pass."""
-    outliers = (
-        quality.findings_check(f"outliers_{name}", OUTLIER_METHODS[name](transactions), quality.PASS)
-        for name in outlier_methods
-    )
     checks = quality.table_checks(transactions, completeness_threshold, duplicate_threshold)
-    return reduce(DataFrame.unionByName, outliers, checks)
+    for method in outlier_methods:
+        outliers = OUTLIER_METHODS[method](transactions)
+        checks = checks.union(quality.findings_check(f"outliers_{method}", outliers, quality.PASS))
+    return checks
 
 
 def stamp_run(report: DataFrame, run_id: str, run_time: datetime) -> DataFrame:

@@ -14,9 +14,9 @@ from tallymill.operators import cleaning, cohorts
 from tallymill.operators.csv_records import parse_transactions
 from tallymill.operators.screening import accepted, rejected
 from tallymill.schemas import ROW_ORDER, TRANSACTION_COLUMNS
+from tallymill.scratch import materialize
 from tallymill.session import run_together
 from tallymill.sources.files import store_csv, store_parquet
-from tallymill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,8 @@ class CleanExport:
 def export_clean(transactions: DataFrame, path: str) -> CleanExport:
     """Fill merchants, de-duplicate, and replace the CSV export of the result."""
     written = Observation()
-    rows = store_csv(cleaning.clean(transactions).observe(written, F.count("*").alias("rows")), path)
+    cleaned = cleaning.clean(transactions).observe(written, F.count("*").alias("rows"))
+    rows = store_csv(cleaned, path)
     remaining = written.get["rows"]
     removed = transactions.count() - remaining
     log.info("Cleaning removed %d rows and left %d", removed, remaining)

@@ -10,10 +10,10 @@ from tallymill.operators.changes import unseen_rows
 from tallymill.operators.cleaning import deduplicate
 from tallymill.operators.periods import daily_summary
 from tallymill.schemas import TRANSACTION_KEY, TRANSACTION_SCHEMA
+from tallymill.scratch import materialize
 from tallymill.sources import folders
 from tallymill.sources.files import read_parquet
 from tallymill.sources.keyed_table import KeyedTable
-from tallymill.sources.scratch import materialize
 
 _DATE = "transaction_date"
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query of this package by name."""
-    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name != "common")
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name != "inputs")
     modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
     return {
         name: function

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import availability
-from tallymill.queries.common import TITLES_SQL, merged_catalog, strip_sql
-from tallymill.schemas import PLATFORM_FLAGS, PLATFORM_NAMES
+from tallymill.queries.inputs import merged_catalog
+from tallymill.queries.sql import CARRIERS_SQL, TITLES_SQL, strip_sql
+from tallymill.schemas import PLATFORM_FLAGS, PLATFORMS
 
 _LISTING = ("title_key", "show_id", "title", "release_year")
 
 _LISTING_SQL = ", ".join(_LISTING)
 _NEWEST_SQL = "release_year DESC, show_id, title_key"
-_NAMES_SQL = ", ".join(f"if(in_{key}, '{name}', NULL)" for key, name in PLATFORM_NAMES.items())
-_PLATFORMS_SQL = f"concat_ws(', ', {_NAMES_SQL}) AS platforms"
+_PLATFORMS_SQL = f"concat_ws(', ', {CARRIERS_SQL}) AS platforms"
 
 
 def _list_sql(column: str) -> str:
@@ -140,8 +140,8 @@ def catalog_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATALOG_VALIDATION_REPORT_SQL = f"""{TITLES_SQL}
 SELECT 'type' AS section, unnest(['total', 'Movie', 'TV Show']) AS label,
-    unnest([count(*), count(*) FILTER (show_type = 'Movie'), count(*) FILTER (show_type = 'TV Show')])
-        AS title_count
+    unnest([count(*), count(*) FILTER (show_type = 'Movie'),
+        count(*) FILTER (show_type = 'TV Show')]) AS title_count
 FROM catalog
 UNION ALL
 SELECT 'distribution', unnest(['Single platform', 'Multiple platforms']),
@@ -160,7 +160,8 @@ def genre_movie_counts(spark: SparkSession, data_dir: str, genre: str = "Action"
 
 
 GENRE_MOVIE_COUNTS_SQL = f"""{TITLES_SQL}
-SELECT platform, count(*) FILTER (show_type = 'Movie' AND contains(listed_in, 'Action')) AS movie_count
+SELECT platform,
+    count(*) FILTER (show_type = 'Movie' AND contains(listed_in, 'Action')) AS movie_count
 FROM platforms LEFT JOIN catalog ON list_contains(carriers, platform) GROUP BY platform"""
 
 
@@ -170,7 +171,7 @@ def platform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLATFORM_STATS_SQL = f"""{TITLES_SQL}
-SELECT {", ".join(f"count(*) FILTER (in_{name}) AS {name}" for name in PLATFORM_NAMES)},
+SELECT {", ".join(f"count(*) FILTER (in_{name}) AS {name}" for name in PLATFORMS)},
     count(*) AS total_unique, count(*) FILTER (platform_count > 1) AS multi_platform
 FROM catalog"""
 
@@ -183,7 +184,7 @@ def title_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TITLE_LISTS_SQL = f"""{TITLES_SQL}
 SELECT title_key, platform_count,
-    [name FOR name IN [{_NAMES_SQL}] IF name IS NOT NULL] AS platforms_list,
+    [name FOR name IN [{CARRIERS_SQL}] IF name IS NOT NULL] AS platforms_list,
     {_list_sql("listed_in")} AS genres_list, {_list_sql("cast_names")} AS cast_list
 FROM catalog"""
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import identity, titles
 from tallymill.plans import catalog
-from tallymill.queries.common import TITLES_SQL, conform_sql, merge_sql, staged_titles, strip_sql
+from tallymill.queries.inputs import staged_titles
+from tallymill.queries.sql import TITLES_SQL, conform_sql, merge_sql, strip_sql
 from tallymill.schemas import CATALOG_COLUMNS, ROW_ORDER, TITLE_COLUMNS
-from tallymill.sources.scratch import new_folder
+from tallymill.scratch import new_folder
 from tallymill.sources.staging import StagingArea
 from tallymill.sources.tables import read_table, read_title_lists
 
@@ -60,7 +61,8 @@ def catalog_merge_by_title_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 CATALOG_MERGE_BY_TITLE_YEAR_SQL = f"""{TITLES_SQL}
-SELECT {_CATALOG_COLUMNS_SQL}, source_rows FROM ({merge_sql("staged", "title_key, release_year")})"""
+SELECT {_CATALOG_COLUMNS_SQL}, source_rows
+FROM ({merge_sql("staged", "title_key, release_year")})"""
 
 
 def catalog_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:

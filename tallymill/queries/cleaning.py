@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import finite
 from tallymill.operators import cleaning, duplicates, filling
 from tallymill.plans.transaction_files import export_clean
-from tallymill.queries.common import TRANSACTIONS_SQL
+from tallymill.queries.sql import TRANSACTIONS_SQL
 from tallymill.schemas import AMOUNT, ROW_ORDER
-from tallymill.sources.scratch import new_folder
+from tallymill.scratch import new_folder
 from tallymill.sources.tables import read_transactions
 
 

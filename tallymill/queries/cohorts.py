@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators import cohorts, sketches
 from tallymill.operators.cleaning import deduplicate
 from tallymill.plans.transaction_files import export_cohort_matrices
-from tallymill.queries.common import TRANSACTIONS_SQL, distinct_transactions, half_even_sql
+from tallymill.queries.inputs import distinct_transactions
+from tallymill.queries.sql import TRANSACTIONS_SQL, half_even_sql
 from tallymill.schemas import ROW_ORDER
-from tallymill.sources.scratch import new_folder
+from tallymill.scratch import new_folder
 from tallymill.sources.tables import read_transactions
 
 _LABELLED_SQL = f"""{TRANSACTIONS_SQL}, labelled AS (
@@ -49,7 +50,8 @@ def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COHORT_MATRIX_SQL = f"""
 WITH retention AS ({COHORT_RETENTION_SQL}), grid AS (
-    SELECT cohort_month, unnest((SELECT list(DISTINCT period_number) FROM retention)) AS period_number
+    SELECT cohort_month,
+        unnest((SELECT list(DISTINCT period_number) FROM retention)) AS period_number
     FROM retention WHERE period_number = 0
 )
 SELECT cohort_month, period_number, customers, retention_rate

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.plans import exports
-from tallymill.queries.common import TITLES_SQL, merged_catalog, split_at_cutover
-from tallymill.schemas import PLATFORM_NAMES
+from tallymill.queries.inputs import merged_catalog, split_at_cutover
+from tallymill.queries.sql import CARRIERS_SQL, TITLES_SQL
+from tallymill.scratch import new_folder
 from tallymill.sources import feed
 from tallymill.sources.files import read_parquet
-from tallymill.sources.scratch import new_folder
 from tallymill.sources.tables import read_table
 from tallymill.streaming.loads import consume_feed
 from tallymill.streaming.runner import Progress
@@ -63,15 +63,15 @@ WHERE index_name <> '' AND json_type(CASE WHEN json_valid(doc) THEN doc END) = '
 
 def catalog_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two bulk-load lines written for each merged title."""
-    return exports.export_catalog(merged_catalog(spark, data_dir), new_folder(spark, "title_export"))
+    path = new_folder(spark, "title_export")
+    return exports.export_catalog(merged_catalog(spark, data_dir), path)
 
 
-_NAMES_SQL = ", ".join(f"if(in_{key}, '{name}', NULL)" for key, name in PLATFORM_NAMES.items())
 CATALOG_SEARCH_EXPORT_SQL = f"""{TITLES_SQL}
 SELECT title_key, json_object('index', json_object('_index', 'titles'))::VARCHAR AS action_line,
     json_object(
         'title_key', title_key, 'show_id', show_id, 'show_type', show_type, 'title', title,
         'release_year', release_year,
-        'platforms', [name FOR name IN [{_NAMES_SQL}] IF name IS NOT NULL]
+        'platforms', [name FOR name IN [{CARRIERS_SQL}] IF name IS NOT NULL]
     )::VARCHAR AS doc_line
 FROM catalog"""

@@ -6,7 +6,7 @@ from tallymill.functions.csv_text import MISSING_MARKERS
 from tallymill.operators.csv_records import validate_files
 from tallymill.plans import catalog
 from tallymill.plans.transaction_files import ingest_csv
-from tallymill.queries.common import conform_sql, merge_sql
+from tallymill.queries.sql import conform_sql, merge_sql
 from tallymill.schemas import (
     CATALOG_COLUMNS,
     REQUIRED_TRANSACTION_COLUMNS,
@@ -14,7 +14,7 @@ from tallymill.schemas import (
     TITLE_COLUMNS,
     TRANSACTION_COLUMNS,
 )
-from tallymill.sources.scratch import new_folder
+from tallymill.scratch import new_folder
 from tallymill.sources.staging import StagingArea
 from tallymill.sources.tables import read_table
 
@@ -82,11 +82,14 @@ SELECT row_ord, file_name, transaction_id, customer_id,
 FROM bound b
 WHERE (b.transaction_date IS NULL OR regexp_full_match(b.transaction_date, '\d\d\d\d-\d\d-\d\d')
         AND TRY_CAST(b.transaction_date AS DATE) IS NOT NULL)
-    AND (b.transaction_amount IS NULL OR regexp_full_match(b.transaction_amount, '[+-]?\d+(\.\d+)?'))
-    AND (b.created_at IS NULL OR TRY_CAST(b.created_at AS TIMESTAMP) IS NOT NULL AND regexp_full_match(
-        b.created_at, '\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?'))"""
-
-_TITLE_HEADERS = {name: name for name in TITLE_COLUMNS} | {"show_type": "type", "cast_names": "cast"}
+    AND (b.transaction_amount IS NULL
+        OR regexp_full_match(b.transaction_amount, '[+-]?\d+(\.\d+)?'))
+    AND (b.created_at IS NULL OR TRY_CAST(b.created_at AS TIMESTAMP) IS NOT NULL
+        AND regexp_full_match(
+            b.created_at, '\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?'))"""
+
+_RENAMED = {"show_type": "type", "cast_names": "cast"}
+_TITLE_HEADERS = {name: _RENAMED.get(name, name) for name in TITLE_COLUMNS}
 _STAGED_FILES_SQL = f"""{_records_sql("title_csv")},
 bound AS ({_bound_sql(_TITLE_HEADERS, ("release_year",))}), staged AS ({conform_sql("bound")})"""
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.learning import forecast, merchants, mixture, returns, segments
-from tallymill.queries.common import CUTOVER, distinct_transactions
-from tallymill.sources.scratch import materialize, new_folder
+from tallymill.queries.inputs import CUTOVER, distinct_transactions
+from tallymill.scratch import materialize, new_folder
 from tallymill.sources.tables import read_transactions
 
 

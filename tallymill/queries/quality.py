@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators import cleaning, outliers, quality
 from tallymill.plans import quality_report as report_job
 from tallymill.queries.catalog_loads import TITLE_CONSTRAINT_VIOLATIONS_SQL
-from tallymill.queries.common import RUN_ID, RUN_TIME, TRANSACTIONS_SQL
+from tallymill.queries.inputs import RUN_ID, RUN_TIME
+from tallymill.queries.sql import TRANSACTIONS_SQL, fences_sql
 from tallymill.queries.users import USER_PAYLOAD_REJECTS_SQL
 from tallymill.schemas import AMOUNT, ROW_ORDER, TRANSACTION_COLUMNS
-from tallymill.sources.scratch import new_folder
+from tallymill.scratch import new_folder
 from tallymill.sources.tables import read_table, read_title_lists, read_transactions
 
 
@@ -16,30 +17,14 @@ def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, data_dir).select(ROW_ORDER, AMOUNT)
 
 
-def fences_sql(source: str, group: str = "NULL") -> str:
-    """SQL for the exact quartiles and fences of the amounts of ``source``, per group."""
-
-    def quartile(share: str) -> str:
-        below = f"sorted[floor((n - 1) * {share})::BIGINT + 1]"
-        above = f"sorted[ceil((n - 1) * {share})::BIGINT + 1]"
-        fraction = f"((n - 1) * {share} - floor((n - 1) * {share}))::DECIMAL(3, 2)"
-        return f"{below} + ({above} - {below}) * {fraction}"
-
-    return f"""
-    SELECT group_key, n, {quartile("0.25")} AS q1, {quartile("0.75")} AS q3,
-        q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
-    FROM (
-        SELECT {group} AS group_key, count(*) AS n, list(exact ORDER BY exact) AS sorted
-        FROM {source} WHERE exact IS NOT NULL GROUP BY 1)"""
-
-
 def completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-null share of each raw transaction column, flagged below 95%."""
     return quality.completeness(read_transactions(spark, data_dir).select(*TRANSACTION_COLUMNS))
 
 
 _PRESENT_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, count(*) AS row_count, count({name}) AS non_null_count FROM raw"
+    f"SELECT '{name}' AS column_name, count(*) AS row_count, "
+    f"count({name}) AS non_null_count FROM raw"
     for name in TRANSACTION_COLUMNS
 )
 COMPLETENESS_SQL = f"""{TRANSACTIONS_SQL}

@@ -1,41 +1,6 @@
-"""Parameters, inputs and SQL fragments that several queries share."""
+"""Fragments that the queries' DuckDB statements share."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tallymill.functions.dates import in_period
-from tallymill.operators.cleaning import deduplicate
-from tallymill.operators.titles import merge_titles, union_platforms
-from tallymill.schemas import PLATFORMS
-from tallymill.sources.tables import read_title_lists, read_transactions
-
-# Rows before this time are the stored history, and the others a new delivery.
-CUTOVER = datetime(2024, 10, 1)
-# The identity under which the queries run their jobs.
-RUN_ID = "on_demand"
-RUN_TIME = datetime(2025, 3, 1)
-
-
-def distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions without repeats, and with merchants as they are."""
-    return deduplicate(read_transactions(spark, data_dir))
-
-
-def staged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conformed rows of all four title lists."""
-    return union_platforms(read_title_lists(spark, data_dir))
-
-
-def merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per title of the four lists."""
-    return merge_titles(staged_titles(spark, data_dir))
-
-
-def split_at_cutover(table: DataFrame, time_column: str) -> tuple[DataFrame, DataFrame]:
-    """The history, which includes rows without a time, and the new delivery."""
-    history = table.where(in_period(time_column, end=CUTOVER))
-    return history, table.where(in_period(time_column, start=CUTOVER))
+from tallymill.schemas import PLATFORM_NAMES, PLATFORMS
 
 
 def half_even_sql(total: str, count: str = "1") -> str:
@@ -55,6 +20,23 @@ def amount_statistics_sql(prefix: str) -> str:
         count(exact) AS {prefix}_count"""
 
 
+def fences_sql(source: str, group: str = "NULL") -> str:
+    """SQL for the exact quartiles and fences of the amounts of ``source``, per group."""
+
+    def quartile(share: str) -> str:
+        below = f"sorted[floor((n - 1) * {share})::BIGINT + 1]"
+        above = f"sorted[ceil((n - 1) * {share})::BIGINT + 1]"
+        fraction = f"((n - 1) * {share} - floor((n - 1) * {share}))::DECIMAL(3, 2)"
+        return f"{below} + ({above} - {below}) * {fraction}"
+
+    return f"""
+    SELECT group_key, n, {quartile("0.25")} AS q1, {quartile("0.75")} AS q3,
+        q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+    FROM (
+        SELECT {group} AS group_key, count(*) AS n, list(exact ORDER BY exact) AS sorted
+        FROM {source} WHERE exact IS NOT NULL GROUP BY 1)"""
+
+
 def strip_sql(text: str) -> str:
     """SQL for text without its outer Unicode white space."""
     space = r"[\t-\r\x{85}\pZ]+"
@@ -65,8 +47,8 @@ def conform_sql(source: str) -> str:
     """SQL for the staged rows of ``source``, which has a platform and the title columns as text."""
     number = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
     return f"""
-    SELECT platform, (list_position({list(PLATFORMS)}, platform) - 1)::INT AS platform_rank, row_ord,
-        platform || '_' || coalesce(show_id, '') AS show_id,
+    SELECT platform, (list_position({list(PLATFORMS)}, platform) - 1)::INT AS platform_rank,
+        row_ord, platform || '_' || coalesce(show_id, '') AS show_id,
         coalesce(show_type, '') AS show_type, coalesce(title, '') AS title,
         coalesce(director, '') AS director, coalesce(cast_names, '') AS cast_names,
         coalesce(country, '') AS country,
@@ -104,7 +86,7 @@ TRANSACTIONS_SQL = """
 WITH raw AS (
     SELECT *, transaction_amount::DECIMAL(24, 6) AS exact FROM (
         SELECT * REPLACE (
-            CASE WHEN isfinite(transaction_amount) THEN transaction_amount END AS transaction_amount)
+            if(isfinite(transaction_amount), transaction_amount, NULL) AS transaction_amount)
         FROM customer_transactions)
 ), filled AS (
     SELECT * REPLACE (
@@ -125,3 +107,6 @@ WITH platforms AS (SELECT unnest({list(PLATFORMS)}) AS platform),
 lists AS ({_TITLE_LISTS_SQL}),
 staged AS ({conform_sql("lists")}),
 catalog AS ({merge_sql("staged")})"""
+
+# The display name of each platform if it carries the title, else null.
+CARRIERS_SQL = ", ".join(f"if(in_{key}, '{name}', NULL)" for key, name in PLATFORM_NAMES.items())

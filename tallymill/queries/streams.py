@@ -12,13 +12,13 @@ from tallymill.operators.cohorts import CELL
 from tallymill.plans.catalog import unified_table
 from tallymill.queries.catalog_loads import CATALOG_MERGE_TITLES_SQL
 from tallymill.queries.cohorts import COHORT_RETENTION_SQL
-from tallymill.queries.common import CUTOVER, TRANSACTIONS_SQL, split_at_cutover
-from tallymill.queries.quality import fences_sql
+from tallymill.queries.inputs import CUTOVER, split_at_cutover
+from tallymill.queries.sql import TRANSACTIONS_SQL, fences_sql
 from tallymill.queries.transactions import CUSTOMER_METRICS_SQL, DAILY_SUMMARY_SQL
 from tallymill.queries.users import RESPONSES_SQL
 from tallymill.schemas import AMOUNT, ROW_ORDER, TRANSACTION_COLUMNS, TRANSACTION_KEY, USER_COLUMNS
+from tallymill.scratch import new_folder
 from tallymill.sources.keyed_table import KeyedTable
-from tallymill.sources.scratch import new_folder
 from tallymill.sources.tables import read_table, read_title_lists, read_transactions
 from tallymill.streaming import cohorts, loads, transactions
 from tallymill.streaming.replay import replay
@@ -119,9 +119,8 @@ FROM raw JOIN fences ON exact < low OR exact > high WHERE created_at >= TIMESTAM
 
 def cohort_retention_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort retention, kept current while late rows move customers to earlier cohorts."""
-    folder = new_folder(spark, "cohort_retention")
-    path = f"{folder}/retention"
-    job = partial(cohorts.keep_retention, activity_path=f"{folder}/activity", path=path)
+    path = new_folder(spark, "cohort_retention")
+    job = partial(cohorts.keep_retention, path=path)
     replay([_transaction_keys(spark, data_dir).drop(AMOUNT)], job)
     return KeyedTable(spark, path, CELL).read()
 

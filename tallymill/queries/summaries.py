@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators import documents
 from tallymill.plans import exports
 from tallymill.plans.transactions_daily import Settings
-from tallymill.queries.common import RUN_TIME
+from tallymill.queries.inputs import RUN_TIME
 from tallymill.schemas import SUMMARY_SECTIONS
-from tallymill.sources.scratch import new_folder
+from tallymill.scratch import new_folder
 from tallymill.sources.tables import read_table
 
 _DOCUMENTS_SQL = """documents AS (

@@ -10,13 +10,14 @@ from tallymill.plans.transactions_incremental import (
     with_upsert_action,
 )
 from tallymill.queries.cohorts import COHORT_SUMMARY_SQL
-from tallymill.queries.common import CUTOVER, RUN_ID, RUN_TIME, TRANSACTIONS_SQL, split_at_cutover
+from tallymill.queries.inputs import CUTOVER, RUN_ID, RUN_TIME, split_at_cutover
+from tallymill.queries.sql import TRANSACTIONS_SQL
 from tallymill.queries.transactions import (
     DAILY_SUMMARY_SQL,
     TRANSACTION_INSIGHTS_SQL,
     TREND_SUMMARY_SQL,
 )
-from tallymill.sources.scratch import new_folder
+from tallymill.scratch import new_folder
 from tallymill.sources.tables import read_table, read_transactions
 
 _IS_NEW_SQL = f"coalesce(created_at >= TIMESTAMP '{CUTOVER}', false)"
@@ -35,7 +36,8 @@ SELECT 'transaction_insights' AS section, insight AS item, group_key,
     unnest([amount_sum, amount_mean, amount_count]) AS number_value, NULL::VARCHAR AS text_value
 FROM ({TRANSACTION_INSIGHTS_SQL})
 UNION ALL
-SELECT 'trend_analysis', metric, '', unnest(['recent_growth_rate', 'volatility', 'trend_direction']),
+SELECT 'trend_analysis', metric, '',
+    unnest(['recent_growth_rate', 'volatility', 'trend_direction']),
     unnest([recent_growth_rate, volatility, NULL]), unnest([NULL, NULL, trend_direction])
 FROM ({TREND_SUMMARY_SQL})
 UNION ALL
@@ -71,7 +73,8 @@ def transactions_incremental_merge(spark: SparkSession, data_dir: str) -> DataFr
 TRANSACTIONS_INCREMENTAL_MERGE_SQL = f"""{TRANSACTIONS_SQL}
 SELECT * EXCLUDE (exact), if({_IS_NEW_SQL}, 'increment', 'history') AS loaded_by FROM raw
 QUALIFY row_number() OVER (
-    PARTITION BY customer_id, transaction_date, transaction_amount ORDER BY loaded_by, row_ord) = 1"""
+    PARTITION BY customer_id, transaction_date, transaction_amount ORDER BY loaded_by, row_ord
+) = 1"""
 
 
 def daily_summary_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

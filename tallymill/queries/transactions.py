@@ -3,15 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators import cleaning, customers, periods, sketches, trends
-from tallymill.queries.common import (
-    TRANSACTIONS_SQL,
-    amount_statistics_sql,
-    distinct_transactions,
-    half_even_sql,
-)
+from tallymill.queries.inputs import distinct_transactions
+from tallymill.queries.sql import TRANSACTIONS_SQL, amount_statistics_sql, half_even_sql
 from tallymill.schemas import AMOUNT, ROW_ORDER, TRANSACTION_KEY, WINDOWS
+from tallymill.scratch import new_folder
 from tallymill.sources.files import store_parquet
-from tallymill.sources.scratch import new_folder
 from tallymill.sources.tables import read_transactions
 
 _PERIOD_FIGURES_SQL = (
@@ -59,7 +55,8 @@ SELECT customer_id, {amount_statistics_sql(AMOUNT)},
     min(transaction_date) AS transaction_date_min, max(transaction_date) AS transaction_date_max,
     coalesce(min(favourite), 'purchase') AS transaction_type_mode,
     (transaction_date_max - transaction_date_min)::INT AS days_active,
-    {half_even_sql("count(exact)", "if(days_active = 0, 1, days_active)")} AS avg_transaction_per_day
+    {half_even_sql("count(exact)", "if(days_active = 0, 1, days_active)")}
+        AS avg_transaction_per_day
 FROM clean LEFT JOIN favourites USING (customer_id)
 WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
@@ -70,8 +67,8 @@ def customer_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trailing_spend_sql(days: int) -> str:
-    frame = f"""OVER (
-        PARTITION BY customer_id ORDER BY transaction_date RANGE INTERVAL {days - 1} DAYS PRECEDING)"""
+    frame = f"""OVER (PARTITION BY customer_id ORDER BY transaction_date
+        RANGE INTERVAL {days - 1} DAYS PRECEDING)"""
     spend = half_even_sql(f"coalesce(sum(exact) {frame}, 0)")
     return f"{spend} AS spend_{days}d, count(exact) {frame} AS count_{days}d"
 
@@ -181,7 +178,8 @@ MERCHANT_TRENDS_SQL = f"""{TRANSACTIONS_SQL}, daily AS (
     SELECT merchant, transaction_date, {half_even_sql("coalesce(sum(exact), 0)")} AS amount_sum
     FROM clean WHERE transaction_date IS NOT NULL GROUP BY 1, 2
 ), smoothed AS (
-    SELECT *, {_rolling_means_sql({"rolling_sum": "amount_sum"}, "PARTITION BY merchant")} FROM daily
+    SELECT *, {_rolling_means_sql({"rolling_sum": "amount_sum"}, "PARTITION BY merchant")}
+    FROM daily
 )
 SELECT *, {_growth_sql("rolling_sum_7d", "PARTITION BY merchant")} FROM smoothed"""
 

@@ -10,7 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Capturing a Python stack for every column operation triples the time to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The last of several JSON members with one name counts, instead of spoiling the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Capturing a Python stack for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,6 +30,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 

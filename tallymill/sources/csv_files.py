@@ -13,7 +13,7 @@ from tallymill.functions.csv_text import MISSING_MARKERS, unless_missing
 from tallymill.functions.windows import running_total
 from tallymill.operators.lookup import Lookup
 from tallymill.schemas import ROW_ORDER
-from tallymill.sources.scratch import materialize
+from tallymill.scratch import materialize
 
 _SPLIT = ("_file", "_offset")
 
@@ -50,8 +50,8 @@ def scan_csv(
 ) -> DataFrame:
     """Read files that share one header as text columns and ``row_ord``; missing markers are null.
 
-    An absent path or a differing header is an error. Without ``multi_line``, fields can't hold
-    line breaks, and large files are split among tasks.
+    An absent path or a differing header is an error, and fields beyond the header are ignored.
+    Without ``multi_line``, fields can't hold line breaks, and large files are split among tasks.
     """
     scan = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
     fields = (unless_missing(F.col(quoted(name)), markers).alias(name) for name in scan.columns)

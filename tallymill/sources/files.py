@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A CSV file with quoted line breaks is read by one task, so files are kept moderately sized.
-_CSV_RECORDS_PER_FILE = 2_000_000
+_CSV_RECORDS_PER_FILE = 1_000_000
 # Spark reads an empty unquoted field as the null marker, and "" as empty text unless the marker
 # is empty too. This noncharacter is never written; it only keeps the two apart.
 _CSV_NULL = chr(0xFFFF)

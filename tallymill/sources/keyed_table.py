@@ -47,7 +47,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Create the table or replace all its rows. Readers see the old rows or the new ones."""
-        self._write(rows, self._next_version() if version is None else version, _FULL)
+        self._write(rows, self._version_to_write(version), _FULL)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, deleted: str | None = None
@@ -56,7 +56,7 @@ class KeyedTable:
 
         A stream passes its batch id as ``version``, so that a replayed batch replaces itself.
         """
-        version = self._next_version() if version is None else version
+        version = self._version_to_write(version)
         if deleted is None:
             rows = rows.withColumn("_deleted", F.lit(False))
         else:
@@ -94,6 +94,12 @@ class KeyedTable:
         live = self._live()
         return _version_of(live[-1]) + 1 if live else 0
 
+    def _version_to_write(self, wanted: int | None) -> int:
+        following = self._next_version()
+        if wanted is not None and wanted < following - 1:
+            raise ValueError(f"{self.path} is past version {wanted}; was saved progress lost?")
+        return following if wanted is None else wanted
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         rows.write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
 

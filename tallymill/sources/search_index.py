@@ -75,7 +75,8 @@ def deliver(
                 if len(items) != len(entries):
                     raise OSError(f"Sent {len(entries)} documents but got {len(items)} answers")
                 answers.extend(json.dumps(item["index"]) for item in items)
-            yield batch.drop_columns("_pair").append_column("answer", pa.array(answers, pa.string()))
+            column = pa.array(answers, pa.string())
+            yield batch.drop_columns("_pair").append_column("answer", column)
 
     answered = (
         pairs.select(*kept.columns, F.concat(_pair(), F.lit("\n")).cast("binary").alias("_pair"))

@@ -8,18 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.columns import as_rows
 from tallymill.operators import cohorts
+from tallymill.scratch import materialize
 from tallymill.session import run_together
 from tallymill.sources.keyed_table import KeyedTable
-from tallymill.sources.scratch import materialize
 from tallymill.streaming.runner import Progress, start
 
 
-def keep_retention(
-    transactions: DataFrame, activity_path: str, path: str, progress: Progress
-) -> StreamingQuery:
-    """Keep the retention table at ``path``, and each customer's active months beside it."""
+def keep_retention(transactions: DataFrame, path: str, progress: Progress) -> StreamingQuery:
+    """Keep the retention table at ``path``, and each customer's active months in a subfolder."""
     spark = transactions.sparkSession
-    activity = KeyedTable(spark, activity_path, ("customer_id",))
+    activity = KeyedTable(spark, f"{path}/_activity", ("customer_id",))
     retention = KeyedTable(spark, path, cohorts.CELL)
     needed = transactions.select("customer_id", "transaction_date")
     writer = needed.writeStream.foreachBatch(partial(apply_batch, activity, retention))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallymill.scratch import new_folder
 from tallymill.session import run_together
 from tallymill.sources import folders
-from tallymill.sources.scratch import new_folder
 from tallymill.streaming.runner import Progress, read_arrivals
 
 

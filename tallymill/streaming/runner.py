@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallymill.session import is_single_process
 from tallymill.sources.keyed_table import KeyedTable
 
-# No row is ever too late for these jobs, so their state grows with the number of keys. It has
-# to live on disk rather than on the heap, and a batch should upload only what it changed.
+# No row is ever too late for these jobs, so their state grows with the number of keys. It lives
+# on disk, a batch uploads only what it changed, and no extra read is spent on counting keys.
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
+    f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -46,13 +50,18 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) ->
         writer = writer.trigger(processingTime=progress.interval)
     else:
         writer = writer.trigger(availableNow=True)
-    with _unless_configured(spark, _STATE_ON_DISK):
+    # State keeps the partitioning of its first start, so by default it follows the cores.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_process(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+    with _unless_configured(spark, defaults):
         return writer.option("checkpointLocation", progress.folder).start()
 
 
 def append_to(rows: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Append each row of the stream to a Parquet table exactly once."""
-    return start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), progress)
+    writer = rows.writeStream.format("parquet").option("path", path)
+    return start(rows.sparkSession, writer, progress)
 
 
 def upsert_into(figures: DataFrame, table: KeyedTable, progress: Progress) -> StreamingQuery:

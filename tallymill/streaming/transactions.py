@@ -14,12 +14,13 @@ from tallymill.schemas import AMOUNT, TRANSACTION_COLUMNS, TRANSACTION_KEY
 from tallymill.sources import folders
 from tallymill.sources.files import write_parquet
 from tallymill.sources.keyed_table import KeyedTable
+from tallymill.streaming.duplicates import first_arrivals
 from tallymill.streaming.runner import Progress, append_to, upsert_into
 
 
 def pass_on_once(transactions: DataFrame, path: str, progress: Progress) -> StreamingQuery:
     """Append the first arrival of each transaction, and drop its copies."""
-    firsts = with_finite_amounts(transactions).dropDuplicates(list(TRANSACTION_KEY))
+    firsts = first_arrivals(with_finite_amounts(transactions), TRANSACTION_KEY)
     return append_to(firsts, path, progress)
 
 
@@ -35,7 +36,7 @@ def keep_daily_summary(transactions: DataFrame, path: str, progress: Progress) -
         .where(F.col("transaction_date").isNotNull())
         .withColumn(AMOUNT, F.explode(F.array(amount, F.lit(None))))
         .select(*TRANSACTION_KEY)
-        .dropDuplicates()
+        .transform(first_arrivals, TRANSACTION_KEY)
     )
     summary = facts.groupBy("transaction_date").agg(
         *amount_statistics(AMOUNT, AMOUNT),
@@ -51,7 +52,7 @@ def keep_customer_metrics(transactions: DataFrame, path: str, progress: Progress
         with_finite_amounts(transactions)
         .where(F.col("customer_id").isNotNull())
         .select(*TRANSACTION_KEY)
-        .dropDuplicates()
+        .transform(first_arrivals, TRANSACTION_KEY)
         .groupBy("customer_id")
         .agg(*amount_statistics(AMOUNT, AMOUNT), *active_dates())
     )

@@ -59,7 +59,7 @@ def no_broadcasts(spark):
 
 @pytest.fixture(params=["small", "odd", "empty"])
 def data_dir(request, spark):
-    """Each data folder in turn. The odd rows also get shuffled joins and a zone with summer time."""
+    """Each data folder in turn. Odd rows also get shuffled joins and a zone with summer time."""
     folder = request.getfixturevalue(f"{request.param}_dir")
     harder = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

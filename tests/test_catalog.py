@@ -8,6 +8,7 @@ from tallymill.plans import catalog
 from tallymill.schemas import CATALOG_COLUMNS
 from tallymill.sources.staging import StagingArea
 from tallymill.sources.tables import read_table, read_title_lists
+from tests.odd_tables import SCHEMAS
 from tests.support import assert_same_rows, file_states, rows_of, table
 
 SCHEMA = "row_ord bigint, type string, title string, director string, release_year string"
@@ -83,6 +84,15 @@ def test_an_absent_platform_warns_and_an_unfinished_one_fails(lists, staging, tm
         staging.read()
 
 
+def test_a_wholly_rejected_delivery_replaces_nothing(spark, lists, staging, tmp_path):
+    catalog.stage_lists(lists, staging)
+    landed = [(0, "hulu", "h", "title"), (1, "prime", "p", "title,release_year")]
+    catalog.stage_csv(table(spark, SCHEMAS["title_csv"], landed), staging, f"{tmp_path}/bad")
+    assert {row.platform for row in staging.read().collect()} == {"netflix", "disney", "hulu"}
+    quarantine = spark.read.parquet(f"{tmp_path}/bad")
+    assert rows_of(quarantine) == [("hulu", "h", 0, "title", "missing_columns")]
+
+
 def test_a_refresh_equals_a_rebuild_and_repeats_without_change(spark, odd_dir, staging, tmp_path):
     stored = catalog.unified_table(spark, f"{tmp_path}/unified")
     catalog.stage_lists(read_title_lists(spark, odd_dir), staging)

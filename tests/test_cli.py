@@ -20,6 +20,12 @@ def test_generated_transactions_pass_the_daily_job(spark, tmp_path):
     assert run("transactions", tmp_path / "in", tmp_path / "out", *too_few) == 1
 
 
+def test_stream(spark, tmp_path):
+    assert run("generate", tmp_path / "in", "--rows", 500) == 0
+    assert run("stream", "dedupe", tmp_path / "in", tmp_path / "out", tmp_path / "progress") == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 500
+
+
 def test_ingest(spark, tmp_path):
     header = "customer_id,transaction_id,transaction_date,transaction_amount"
     (tmp_path / "a.csv").write_text(f"{header}\nC,T,2024-01-01,2.50\nC,T,soon,1\n")
@@ -31,7 +37,8 @@ def test_ingest(spark, tmp_path):
 def test_catalog(spark, tmp_path):
     (tmp_path / "n.csv").write_text('show_id,title,cast,release_year\ns1,Up,"Ann,\nBo",NA\n')
     (tmp_path / "h.csv").write_text("release_year,title\n2001,UP\n")
-    assert run("catalog", tmp_path, "--hulu", tmp_path / "h.csv", "--netflix", tmp_path / "n.csv") == 0
+    lists = ("--hulu", tmp_path / "h.csv", "--netflix", tmp_path / "n.csv")
+    assert run("catalog", tmp_path, *lists) == 0
     stored = unified_table(spark, f"{tmp_path}/unified").read()
     columns = ("show_id", "cast_names", "release_year", "in_hulu")
     assert rows_of(stored.select(*columns)) == [("netflix_s1", "Ann,\nBo", 2001, True)]

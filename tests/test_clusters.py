@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.operators.components import cluster_rows, connected_components
 from tallymill.queries.catalog_loads import title_identity_clusters
-from tallymill.queries.common import TITLES_SQL
+from tallymill.queries.sql import TITLES_SQL
 from tallymill.queries.users import RESPONSES_SQL, user_identity_clusters
 from tallymill.schemas import PLATFORMS
 from tests.support import assert_same_rows, duck, table
@@ -36,8 +36,8 @@ def test_title_clusters(spark, data_dir):
     columns = "platform_rank, row_ord, title, director, cast_names, release_year"
     staged = duck(data_dir).execute(f"{TITLES_SQL} SELECT {columns} FROM staged").fetchall()
     keys = {
-        (rank, i): (title.lower().strip(), director and cast and year > 0 and (director, cast, year))
-        for rank, i, title, director, cast, year in staged
+        (rank, i): (title.lower().strip(), maker and cast and year > 0 and (maker, cast, year))
+        for rank, i, title, maker, cast, year in staged
     }
     expected = [
         (PLATFORMS[row[0]], row[1], PLATFORMS[first[0]], first[1], size)

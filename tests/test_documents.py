@@ -37,7 +37,8 @@ def test_long_export_gives_back_every_value(spark, data_dir):
     expected = {}
     for row, document in readable_reports(data_dir):
         for name, member in document.items():
-            category, inner = (name, member) if type(member) is dict else ("general", {name: member})
+            is_object = isinstance(member, dict)
+            category, inner = (name, member) if is_object else ("general", {name: member})
             for metric, value in inner.items():
                 kind = KINDS.get(type(value), "number")
                 expected[row["report_id"], category, metric] = (kind, value)
@@ -50,7 +51,8 @@ def test_long_export_gives_back_every_value(spark, data_dir):
 
 
 def test_json_export_only_adds_the_stamp(spark, data_dir):
-    exported = {row.report_id: row.asDict() for row in summary_export_json(spark, data_dir).collect()}
+    rows = summary_export_json(spark, data_dir).collect()
+    exported = {row.report_id: row.asDict() for row in rows}
     for row, document in readable_reports(data_dir):
         found = exported.pop(row["report_id"])
         stamp = {
@@ -66,8 +68,8 @@ def test_json_export_only_adds_the_stamp(spark, data_dir):
 
 
 def test_wide_export_types_its_columns_and_survives_name_clashes(spark, tmp_path):
-    texts = ('{"a": {"n": 1}, "mixed": 1, "x_y": 1, "x": {"y": 2}}', '{"mixed": "b", "X_Y": 3}', "{}")
-    exports.export_wide(reports(spark, *texts), str(tmp_path))
+    texts = ('{"a": {"n": 1}, "mixed": 1, "x_y": 1, "x": {"y": 2}}', '{"mixed": "b", "X_Y": 3}')
+    exports.export_wide(reports(spark, *texts, "{}"), str(tmp_path))
     wide = spark.read.parquet(str(tmp_path))
     assert wide.dtypes[1:] == [("X_Y", "double"), ("a_n", "double"), ("mixed", "string")]
     assert wide.count() == 3
@@ -131,7 +133,9 @@ def test_delivery_returns_each_documents_answer(spark, small_dir, tmp_path):
     assert Counter(rows_of(handled)) == Counter(rows_of(requests.select("request_id")))
 
 
-@pytest.mark.parametrize(("codes", "succeeds"), [([429, 503], True), ([429] * 3, False), ([401], False)])
+@pytest.mark.parametrize(
+    ("codes", "succeeds"), [([429, 503], True), ([429] * 3, False), ([401], False)]
+)
 def test_the_endpoint_retries_only_while_the_cluster_is_busy(monkeypatch, codes, succeeds):
     failures = list(codes)
 

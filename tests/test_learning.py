@@ -11,7 +11,8 @@ from tallymill.learning.forecast import daily_revenue_forecast
 from tallymill.learning.merchants import fill_and_test
 from tallymill.learning.mixture import amount_mixture
 from tallymill.queries import learning
-from tallymill.queries.common import CUTOVER, TRANSACTIONS_SQL
+from tallymill.queries.inputs import CUTOVER
+from tallymill.queries.sql import TRANSACTIONS_SQL
 from tallymill.sources.tables import read_transactions
 from tests.support import assert_same_rows, duck, rows_of, stored_rows, table, transactions
 

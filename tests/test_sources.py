@@ -9,8 +9,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallymill import scratch
 from tallymill.operators.csv_records import validate_files
-from tallymill.sources import csv_files, feed, files, folders, scratch
+from tallymill.sources import csv_files, feed, files, folders
 from tallymill.sources.database import Database
 from tallymill.sources.keyed_table import KeyedTable
 from tests.odd_tables import AWKWARD_TEXT, BOM
@@ -60,7 +61,8 @@ def test_csv_rows_are_numbered_in_file_order_across_splits(spark, tmp_path, mult
     text = 'a "b",\nc' if multi_line else 'a "b", c'
     for name, numbers in {"a": range(5), "b": range(5, 3000), "c": range(3000, 3100)}.items():
         with open(tmp_path / f"{name}.csv", "w", newline="", encoding="utf-8-sig") as file:
-            csv.writer(file).writerows([("n", "the.text", "gap"), *((n, text, "N/A") for n in numbers)])
+            records = ((n, text, "N/A") for n in numbers)
+            csv.writer(file).writerows([("n", "the.text", "gap"), *records])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
         rows = csv_files.scan_csv(spark, str(tmp_path), multi_line)
     assert rows.columns == ["row_ord", "n", "the.text", "gap"]
@@ -116,10 +118,10 @@ class TestKeyedTable:
     def test_follows_a_dictionary_through_compactions(self, spark, stored):
         expected = {}
         for step in range(8):
-            changes = [(None, step, step == 4), (f"k{step}", step, False), (f"k{step - 2}", 0, True)]
+            changes = [(None, step, step == 4), (str(step), step, False), (str(step - 2), 0, True)]
             stored.upsert(table(spark, "k string, v int, gone boolean", changes), deleted="gone")
             expected |= {key: None if gone else value for key, value, gone in changes}
-            assert_same_rows(stored.read(), [item for item in expected.items() if item[1] is not None])
+            assert_same_rows(stored.read(), [(k, v) for k, v in expected.items() if v is not None])
         in_use = " ".join(stored.read().inputFiles())
         assert stored.superseded() and not any(old in in_use for old in stored.superseded())
 
@@ -138,6 +140,12 @@ class TestKeyedTable:
         stored.upsert(rows(("b", 2)))
         assert_same_rows(stored.read(), [("a", 1), ("b", 2)])
 
+    def test_a_stream_that_starts_over_cannot_write_below_newer_versions(self, stored, rows):
+        stored.upsert(rows(("a", 1)), 0)
+        stored.upsert(rows(("a", 2)), 1)
+        with pytest.raises(ValueError, match="past version 0"):
+            stored.upsert(rows(("a", 3)), 0)
+
     def test_an_absent_table_is_an_error(self, stored):
         with pytest.raises(FileNotFoundError):
             stored.read()

@@ -7,7 +7,7 @@ import pytest
 from tallymill.operators import cohorts as batch_cohorts
 from tallymill.operators.cleaning import deduplicate
 from tallymill.operators.periods import daily_summary
-from tallymill.queries.common import TRANSACTIONS_SQL
+from tallymill.queries.sql import TRANSACTIONS_SQL
 from tallymill.queries.streams import transactions_dedupe_stream
 from tallymill.schemas import TRANSACTION_KEY
 from tallymill.sources import feed
@@ -53,7 +53,7 @@ def test_each_transaction_is_passed_on_once(spark, data_dir):
     assert set(rows) <= set(connection.execute(landed).fetchall())
 
 
-def test_a_batch_that_was_written_but_not_recorded_counts_once(spark, deliver, tmp_path, monkeypatch):
+def test_a_batch_written_but_not_recorded_counts_once(spark, deliver, tmp_path, monkeypatch):
     stored = KeyedTable(spark, f"{tmp_path}/summary", ("transaction_date",))
     job = partial(jobs.keep_daily_summary, path=stored.path)
     deliver(job, transactions(spark, FIRST))
@@ -69,7 +69,7 @@ def test_a_batch_that_was_written_but_not_recorded_counts_once(spark, deliver, t
 
 def test_a_late_row_moves_its_customer_once_even_if_replayed(spark, deliver, tmp_path, monkeypatch):
     stored = KeyedTable(spark, f"{tmp_path}/retention", batch_cohorts.CELL)
-    job = partial(cohorts.keep_retention, activity_path=f"{tmp_path}/activity", path=stored.path)
+    job = partial(cohorts.keep_retention, path=stored.path)
     deliver(job, transactions(spark, FIRST))
     assert_same_rows(stored.read(), [("2024-03", 0, 2, 2, 1.0), ("2024-03", 2, 1, 2, 0.5)])
 

@@ -12,7 +12,7 @@ from tallymill.operators.csv_records import validate_files
 from tallymill.plans import transaction_files, transactions_daily
 from tallymill.plans.transactions_daily import Settings, published_figures
 from tallymill.plans.transactions_incremental import TransactionStore, upsert_daily_summary
-from tallymill.queries.common import split_at_cutover
+from tallymill.queries.inputs import split_at_cutover
 from tallymill.queries.transaction_loads import TRANSACTIONS_DAILY_ETL_SQL
 from tallymill.sources.tables import read_table, read_transactions
 from tests.support import assert_same_rows, duck, file_states, rows_of, transactions
@@ -57,7 +57,8 @@ def test_a_resumed_run_keeps_finished_datasets_and_replaces_the_broken_one(
 ):
     job = (raw, str(tmp_path), "run-1", RUN_TIME)
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stop"):
-        broken.setattr(periods, "time_features", lambda t: t.selectExpr("int(raise_error('stop')) x"))
+        failing = "int(raise_error('stop')) AS x"
+        broken.setattr(periods, "time_features", lambda rows: rows.selectExpr(failing))
         transactions_daily.run(*job)
     (tmp_path / "time_features").mkdir(exist_ok=True)
     (tmp_path / "time_features" / "part-0.parquet").write_text("a made-up, half-written file")
@@ -119,15 +120,17 @@ def test_ingest_accounts_for_every_record_also_after_a_rerun(spark, odd_dir, tmp
         loaded = transaction_files.ingest_csv(records, f"{tmp_path}/good", f"{tmp_path}/bad")
     reasons = dict(rows_of(spark.read.parquet(f"{tmp_path}/bad").groupBy("reason").count()))
     assert reasons == {
-        "missing_columns": 1,
+        "missing_columns": 2,
         "broken_quoting": 3,
         "too_many_fields": 1,
         "bad_transaction_date": 5,
         "bad_transaction_amount": 7,
         "bad_created_at": 5,
     }
-    landed = sum(row.record_count for row in validate_files(records).collect())
-    assert loaded.count() + sum(reasons.values()) == landed
+    files = validate_files(records).collect()
+    landed = sum(file.record_count for file in files)
+    bad_headers = sum(file.status == "missing_columns" and file.column_count > 0 for file in files)
+    assert loaded.count() + sum(reasons.values()) == landed + bad_headers
 
 
 def test_strict_file_validation(spark, odd_dir):
@@ -148,7 +151,7 @@ def test_repeating_a_half_done_merge_adds_no_duplicates(spark, raw, tmp_path):
     assert_same_rows(twice.read(), rows_of(once.read()))
 
 
-def test_the_summary_upsert_writes_only_touched_dates_and_can_be_repeated(spark, two_rows, tmp_path):
+def test_the_summary_upsert_writes_only_touched_dates_and_repeats(spark, two_rows, tmp_path):
     paths = (f"{tmp_path}/store", f"{tmp_path}/summary")
     late = transactions(spark, [("a", "2024-01-01", 1.0), ("c", "2024-01-01", 2.0)])
     upsert_daily_summary(two_rows, "first", *paths)
