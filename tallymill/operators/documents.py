@@ -5,12 +5,12 @@ its row; only the list of column names of the wide form needs a shuffle. Text th
 object fails validation and gives no rows otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from tallymill.errors import ValidationError
 from tallymill.functions import json_text
@@ -107,27 +107,25 @@ def long_form(reports: DataFrame) -> DataFrame:
 
 
 def _one_level_down(nodes: Column) -> Column:
-    """Replace each object among ``(name, value)`` nodes by its members, named by their path."""
+    """Replace each object among ``(path, value)`` nodes by its members. Paths are JSON Pointers."""
+
+    def child(parent: Column, member: Column) -> Column:
+        step = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        return record(path=F.concat(parent["path"], F.lit("/"), step), value=member["value"])
 
     def expanded(node: Column) -> Column:
-        children = F.transform(
-            F.map_entries(json_text.members(node["value"])),
-            lambda child: record(
-                name=F.concat_ws("_", node["name"], child["key"]), value=child["value"]
-            ),
-        )
-        return F.coalesce(children, F.array(node))
+        members = F.map_entries(json_text.members(node["value"]))
+        return F.coalesce(F.transform(members, lambda member: child(node, member)), F.array(node))
 
     return F.flatten(F.transform(nodes, expanded))
 
 
 def _leaves(reports: DataFrame) -> DataFrame:
     """Per report, the ``nodes`` that aren't objects, at any depth."""
-    root = record(name=F.lit(None).cast("string"), value=F.col("doc"))
     table = (
         reports.withColumn("doc", once(json_text.parse("report_json")))
         .where(json_text.members("doc").isNotNull())
-        .select("report_id", F.array(root).alias("nodes"))
+        .select("report_id", F.array(record(path="", value=F.col("doc"))).alias("nodes"))
     )
     deeper = F.col("nodes")
     for _ in range(_LEVELS_PER_PASS):
@@ -141,45 +139,40 @@ def _leaves(reports: DataFrame) -> DataFrame:
             return table
 
 
+def _column_names(paths: Iterable[str]) -> Iterator[str]:
+    """Each path's names joined by ``_``. One that is taken, in any case, gets ``~2`` and so on."""
+    taken = {WIDE_ID}
+    for path in paths:
+        plain = path[1:].replace("/", "_").replace("~1", "/").replace("~0", "~")
+        name, copies = plain, 1
+        while name.lower() in taken:
+            copies += 1
+            name = f"{plain}~{copies}"
+        taken.add(name.lower())
+        yield name
+
+
 def wide_form(reports: DataFrame, max_columns: int = _MAX_COLUMNS) -> DataFrame:
     """One row per report and one column per leaf path of any report, its names joined by ``_``.
 
-    A column that only ever holds numbers is a double, any other is text. Paths that differ only
-    in case share a column, as Parquet tables need. More than ``max_columns`` paths raise.
+    A column that only ever holds numbers is a double, any other is text. Names that collide are
+    numbered, so no figure is lost. More than ``max_columns`` paths raise.
     """
     leaves = _leaves(reports)
     is_numeric = json_text.is_number(F.col("value")) | F.is_variant_null("value")
-    columns = (
-        leaves.select(F.inline("nodes"))
-        .groupBy(F.lower("name").alias("key"))
-        .agg(F.min("name").alias("name"), F.bool_and(is_numeric).alias("is_numeric"))
-        .orderBy("name")
-        .take(max_columns + 1)
-    )
-    if len(columns) > max_columns:
+    by_path = leaves.select(F.inline("nodes")).groupBy("path").agg(F.bool_and(is_numeric))
+    numeric = dict(by_path.orderBy("path").take(max_columns + 1))
+    if len(numeric) > max_columns:
         raise ValidationError(f"The documents have over {max_columns} paths; use the long form")
 
-    as_text = StructType([StructField(column.key, StringType()) for column in columns])
-    typed = StructType(
-        [StructField(c.name, DoubleType() if c.is_numeric else StringType()) for c in columns]
-    )
-    flat = leaves.select(
-        F.col("report_id").alias(WIDE_ID),
-        F.transform("nodes.name", lambda name: F.lower(name)).alias("keys"),
-        F.col("nodes.value").cast("array<string>").alias("texts"),
-    )
+    as_text, typed = StructType(), StructType()
+    for path, name in zip(numeric, _column_names(numeric)):
+        as_text.add(path, StringType())
+        typed.add(name, DoubleType() if numeric[path] else StringType())
+    flat = F.map_from_entries("nodes").cast("map<string,string>")
     # Parsing a flat object finds each column by hash, where map lookups would scan every time.
-    row = F.from_json(F.to_json(_first_per_key("keys", "texts")), as_text).cast(typed)
-    return flat.select(WIDE_ID, F.inline(F.array(row)))
-
-
-def _first_per_key(keys: str, values: str) -> Column:
-    """A map from two parallel arrays, in which a repeated key keeps its first value."""
-    distinct = F.array_distinct(keys)
-    firsts = F.transform(distinct, lambda key: F.get(values, F.array_position(keys, key) - 1))
-    return F.map_from_arrays(
-        distinct, F.when(F.size(distinct) < F.size(keys), firsts).otherwise(F.col(values))
-    )
+    row = F.from_json(F.to_json(flat), as_text).cast(typed)
+    return leaves.select(F.col("report_id").alias(WIDE_ID), F.inline(F.array(row)))
 
 
 def wide_cells(wide: DataFrame) -> DataFrame:

@@ -4,12 +4,12 @@ import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import availability, changes, titles
 from tallymill.operators.csv_records import parse_titles
-from tallymill.operators.screening import accepted, rejected, settle
+from tallymill.operators.screening import accepted, rejected
 from tallymill.schemas import CATALOG_COLUMNS, PLATFORMS, ROW_ORDER
 from tallymill.scratch import materialize_measured
 from tallymill.session import run_together
@@ -62,20 +62,17 @@ def stage_csv(
     A platform whose records are all rejected keeps its staged rows, so that a broken delivery
     doesn't take its titles out of the catalog.
     """
-    screened = settle(parse_titles(records), "csv_text")
-    landed, usable, faulty = run_together(
-        staging.spark,
-        (partial(_platforms_in, r) for r in (records, accepted(screened), rejected(screened))),
-    )
-    broken = faulty - usable
-    for platform in sorted(broken):
-        log.warning("Not replacing %s, whose records were all rejected", platform)
-    staged = _by_platform(titles.conform(accepted(screened)), landed - broken)
-    bad = rejected(screened).select("platform", "file_name", ROW_ORDER, "csv_text", "reason")
-    run_together(
-        staging.spark,
-        [partial(staging.replace, staged, delivery), partial(write_parquet, bad, quarantine_path)],
-    )
+    platform, is_good, seen = F.col("platform"), F.col("reason").isNull(), Observation()
+    screened = parse_titles(records)
+    any_good = (F.bool_or(F.when(platform == name, is_good)).alias(name) for name in PLATFORMS)
+    verdicts = screened.select(platform, "file_name", ROW_ORDER, "csv_text", "reason")
+    write_parquet(rejected(verdicts.observe(seen, *any_good)), quarantine_path)
+
+    broken = [name for name, has_good_rows in seen.get.items() if has_good_rows is False]
+    for name in broken:
+        log.warning("Not replacing %s, whose records were all rejected", name)
+    platforms = _platforms_in(records).difference(broken)
+    staging.replace(_by_platform(titles.conform(accepted(screened)), platforms), delivery)
 
 
 def rebuild(staged: DataFrame, table: KeyedTable) -> dict[str, int]:

@@ -244,7 +244,7 @@ def _reports() -> list[str | None]:
         {"cohort_analysis": {"total_cohorts": 2.5}, "trend_analysis": {"": trend}},
         {"cohort_analysis": "none", "Trend_Analysis2": {}, "trend_analysis": {"x": {}}},
         {"export_metadata": {"run_id": "old"}, "deep": deep, "tags": ["a", 2, None], "ok": True},
-        {"a.b": {"c`d": "dots", "e f": False}, "report_id": 5, "big": 12345678901234567890},
+        {"a.b": {"c`d": "dots", "e/~1": False}, "report_id": 5, "big": 12345678901234567890},
         {"notes": {f"n{i}": text for i, text in enumerate(AWKWARD_TEXT)}},
     ]
     texts = [json.dumps(document, indent=2) for document in documents]

@@ -71,8 +71,10 @@ def test_wide_export_types_its_columns_and_survives_name_clashes(spark, tmp_path
     texts = ('{"a": {"n": 1}, "mixed": 1, "x_y": 1, "x": {"y": 2}}', '{"mixed": "b", "X_Y": 3}')
     exports.export_wide(reports(spark, *texts, "{}"), str(tmp_path))
     wide = spark.read.parquet(str(tmp_path))
-    assert wide.dtypes[1:] == [("X_Y", "double"), ("a_n", "double"), ("mixed", "string")]
-    assert wide.count() == 3
+    assert wide.columns[1:] == ["X_Y", "a_n", "mixed", "x_y~2", "x_y~3"]
+    assert_same_rows(
+        wide, [(0, None, 1.0, "1", 2.0, 1.0), (1, 3.0, None, "b", None, None), (2, *[None] * 5)]
+    )
 
 
 def test_wide_form_refuses_too_many_columns(spark):
