@@ -102,8 +102,10 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     sub = command(_query)
-    names = sorted(queries.available())
-    sub.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in queries.available().items()}
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}: {purpose}" for name, purpose in purposes.items())
+    sub.add_argument("name", choices=purposes, metavar="name")
     sub.add_argument("data_dir")
     sub.add_argument("--output", help="store all rows as Parquet instead of showing the first")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import availability, changes, titles
 from tallymill.operators.csv_records import parse_titles
-from tallymill.operators.screening import accepted, rejected
+from tallymill.operators.screening import accepted, rejected, settle
 from tallymill.schemas import CATALOG_COLUMNS, PLATFORMS, ROW_ORDER
 from tallymill.scratch import materialize_measured
 from tallymill.session import run_together
@@ -63,10 +63,10 @@ def stage_csv(
     doesn't take its titles out of the catalog.
     """
     platform, is_good, seen = F.col("platform"), F.col("reason").isNull(), Observation()
-    screened = parse_titles(records)
     any_good = (F.bool_or(F.when(platform == name, is_good)).alias(name) for name in PLATFORMS)
-    verdicts = screened.select(platform, "file_name", ROW_ORDER, "csv_text", "reason")
-    write_parquet(rejected(verdicts.observe(seen, *any_good)), quarantine_path)
+    screened = settle(parse_titles(records).observe(seen, *any_good), "csv_text")
+    bad = rejected(screened).select(platform, "file_name", ROW_ORDER, "csv_text", "reason")
+    write_parquet(bad, quarantine_path)
 
     broken = [name for name, has_good_rows in seen.get.items() if has_good_rows is False]
     for name in broken:

@@ -1,6 +1,5 @@
 """Jobs that publish documents: summaries as files, and pending documents to a search index."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -63,7 +62,7 @@ def export_catalog(catalog: DataFrame, path: str, index: str = "titles") -> Data
 
 
 def deliver_requests(
-    requests: DataFrame, send: Callable[[bytes], dict], answers_path: str, quarantine_path: str
+    requests: DataFrame, send: search_index.Sender, answers_path: str, quarantine_path: str
 ) -> DataFrame:
     """Send the pending documents to a live cluster, and return its answer for each request.
 

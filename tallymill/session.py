@@ -10,6 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The last of several JSON members with one name counts, instead of spoiling the document.
     "spark.sql.variant.allowDuplicateKeys": "true",

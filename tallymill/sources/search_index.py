@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tallymill.sources.files import store_parquet
 
+# Takes bulk entries, each an action line and a document line, and returns an answer for each.
+Sender = Callable[[list[bytes]], list[dict]]
+
 _ANSWER = "struct<_index: string, _id: string, result: string, status: int, error: string>"
 _BUSY = (429, 503)
 
@@ -29,33 +32,42 @@ def write_bulk_files(pairs: DataFrame, path: str, pairs_per_file: int = 100_000)
 
 @dataclass(frozen=True)
 class BulkEndpoint:
-    """Posts a bulk body to a cluster's ``/_bulk`` address, waiting while the cluster is busy."""
+    """Posts entries to a cluster's ``/_bulk`` address and returns the answer for each.
+
+    Entries that the cluster is too busy for are sent again after each of the waits.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60
     waits_in_seconds: Sequence[float] = (1, 4, 16)
 
-    def __call__(self, body: bytes) -> dict:
-        for wait in self.waits_in_seconds:
-            try:
-                return self._post(body)
-            except urllib.error.HTTPError as error:
-                if error.code not in _BUSY:
-                    raise
-                time.sleep(wait)
-        return self._post(body)
-
-    def _post(self, body: bytes) -> dict:
+    def __call__(self, entries: list[bytes]) -> list[dict]:
+        answers, pending = {}, range(len(entries))
+        for wait in (0, *self.waits_in_seconds):
+            time.sleep(wait)
+            answers.update(zip(pending, self._post([entries[i] for i in pending]), strict=True))
+            pending = [i for i in pending if answers[i]["status"] in _BUSY]
+            if not pending:
+                break
+        return list(answers.values())
+
+    def _post(self, entries: list[bytes]) -> list[dict]:
         headers = {"Content-Type": "application/x-ndjson", **self.headers}
-        request = urllib.request.Request(f"{self.url.rstrip('/')}/_bulk", body, headers)
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)
+        address = f"{self.url.rstrip('/')}/_bulk"
+        request = urllib.request.Request(address, b"".join(entries), headers)
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                return [item["index"] for item in json.load(response)["items"]]
+        except urllib.error.HTTPError as error:
+            if error.code not in _BUSY:
+                raise
+            return [{"status": error.code, "error": error.reason}] * len(entries)
 
 
 def deliver(
     pairs: DataFrame,
-    send: Callable[[bytes], dict],
+    send: Sender,
     answers_path: str,
     connections: int = 16,
     bytes_per_request: int = 5_000_000,
@@ -69,12 +81,8 @@ def deliver(
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = []
-            for entries in _requests(batch["_pair"].to_pylist(), bytes_per_request):
-                items = send(b"".join(entries))["items"]
-                if len(items) != len(entries):
-                    raise OSError(f"Sent {len(entries)} documents but got {len(items)} answers")
-                answers.extend(json.dumps(item["index"]) for item in items)
+            groups = _requests(batch["_pair"].to_pylist(), bytes_per_request)
+            answers = [json.dumps(answer) for entries in groups for answer in send(entries)]
             column = pa.array(answers, pa.string())
             yield batch.drop_columns("_pair").append_column("answer", column)
 

@@ -7,58 +7,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.columns import as_rows
+from tallymill.functions.dates import month_start
 from tallymill.operators import cohorts
-from tallymill.scratch import materialize
-from tallymill.session import run_together
 from tallymill.sources.keyed_table import KeyedTable
+from tallymill.streaming.duplicates import first_arrivals
 from tallymill.streaming.runner import Progress, start
 
 
 def keep_retention(transactions: DataFrame, path: str, progress: Progress) -> StreamingQuery:
-    """Keep the retention table at ``path``, and each customer's active months in a subfolder."""
+    """Keep the retention table, keyed by cohort and period, at a cost that follows the batch."""
     spark = transactions.sparkSession
-    activity = KeyedTable(spark, f"{path}/_activity", ("customer_id",))
-    retention = KeyedTable(spark, path, cohorts.CELL)
-    needed = transactions.select("customer_id", "transaction_date")
-    writer = needed.writeStream.foreachBatch(partial(apply_batch, activity, retention))
+    apply = partial(apply_batch, KeyedTable(spark, path, cohorts.CELL))
+    writer = _moves(transactions).writeStream.outputMode("update").foreachBatch(apply)
     return start(spark, writer, progress)
 
 
-def apply_batch(
-    activity: KeyedTable, retention: KeyedTable, batch: DataFrame, batch_id: int
-) -> None:
-    """Take each customer with a new month out of their old cells and put them in their new ones.
+def _moves(transactions: DataFrame) -> DataFrame:
+    """Per customer with a new month: their earlier ``months`` with ``step`` -1, and all with +1.
 
-    Only those customers are counted again. Both tables are read as they were before the batch,
-    so applying it a second time gives the same result.
+    The state holds each customer's months, which the calendar bounds. Every month carries the
+    timestamp of the batch that brought it, and that tells the new ones from the earlier ones.
     """
-    arrived = cohorts.customer_months(batch)
-    if activity.exists(before=batch_id):
-        stored = activity.read(before=batch_id).withColumnRenamed("months", "earlier")
-        arrived = arrived.join(stored, "customer_id", "left")
-    else:
-        arrived = arrived.withColumn("earlier", F.lit(None).cast("array<date>"))
-    months = F.sort_array(F.array_union("months", F.coalesce("earlier", "months")))
-    changed = arrived.withColumn("months", months)
-    changed = materialize(changed.where(~F.col("months").eqNullSafe(F.col("earlier"))))
-
-    moves = as_rows(
-        [{"months": F.col("earlier"), "step": -1}, {"months": F.col("months"), "step": 1}]
+    this_batch = F.current_timestamp()
+    visits = cohorts.dated_customers(transactions).select(
+        "customer_id", month_start("transaction_date").alias("month")
     )
-    counts = cohorts.cells(
-        cohorts.monthly_activity(changed.select(moves)), F.sum("step").alias("customers")
+    history = (
+        first_arrivals(visits, visits.columns)
+        .withColumn("since", this_batch)
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("month", "since")).alias("visits"))
     )
+    earlier = F.filter("visits", lambda visit: visit["since"] != this_batch)
+    before = {"months": F.sort_array(earlier["month"]), "step": -1}
+    after = {"months": F.sort_array("visits.month"), "step": 1}
+    return history.select(as_rows([before, after]))
+
+
+def apply_batch(retention: KeyedTable, moves: DataFrame, batch_id: int) -> None:
+    """Take the moved customers out of their old cells and put them in their new ones.
+
+    The table is read as it was before the batch, so applying a batch twice does no harm.
+    """
+    counts = cohorts.cells(cohorts.monthly_activity(moves), F.sum("step").alias("customers"))
     if retention.exists(before=batch_id):
         counts = (
             counts.unionByName(retention.read(before=batch_id).select(*counts.columns))
             .groupBy(*cohorts.CELL)
             .agg(F.sum("customers").alias("customers"))
         )
-    current = cohorts.with_retention(counts.where(F.col("customers") > 0))
-    run_together(
-        batch.sparkSession,
-        [
-            partial(retention.replace, current, batch_id),
-            partial(activity.upsert, changed.drop("earlier"), batch_id),
-        ],
-    )
+    retention.replace(cohorts.with_retention(counts.where(F.col("customers") > 0)), batch_id)

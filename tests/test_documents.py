@@ -115,12 +115,11 @@ def test_no_pair_is_split_across_files(spark, tmp_path):
 
 def test_delivery_returns_each_documents_answer(spark, small_dir, tmp_path):
     # A made-up cluster that refuses the documents of one index.
-    def cluster(body):
-        targets = [json.loads(line)["index"] for line in body.splitlines()[::2]]
+    def cluster(entries):
+        targets = [json.loads(entry.splitlines()[0])["index"] for entry in entries]
         refusal = {"status": 400, "error": {"type": "closed"}}
         created = {"status": 201, "result": "created"}
-        answers = (t | (refusal if t["_index"] == "members" else created) for t in targets)
-        return {"items": [{"index": answer} for answer in answers]}
+        return [t | (refusal if t["_index"] == "members" else created) for t in targets]
 
     requests = read_table(spark, small_dir, "index_requests")
     answers = exports.deliver_requests(requests, cluster, f"{tmp_path}/ok", f"{tmp_path}/bad")
@@ -135,22 +134,36 @@ def test_delivery_returns_each_documents_answer(spark, small_dir, tmp_path):
     assert Counter(rows_of(handled)) == Counter(rows_of(requests.select("request_id")))
 
 
-@pytest.mark.parametrize(
-    ("codes", "succeeds"), [([429, 503], True), ([429] * 3, False), ([401], False)]
-)
-def test_the_endpoint_retries_only_while_the_cluster_is_busy(monkeypatch, codes, succeeds):
-    failures = list(codes)
+class TestBulkEndpoint:
+    @pytest.fixture
+    def exchange(self, monkeypatch):
+        """Send two entries to a made-up cluster whose replies are HTTP errors or item statuses."""
 
-    def post(request, timeout):
-        assert (request.full_url, request.data) == ("http://search.invalid/_bulk", b"body")
-        if failures:
-            raise urllib.error.HTTPError(request.full_url, failures.pop(), "", {}, None)
-        return io.BytesIO(b'{"items": []}')
+        def run(*replies):
+            bodies = []
 
-    monkeypatch.setattr(urllib.request, "urlopen", post)
-    endpoint = search_index.BulkEndpoint("http://search.invalid/", waits_in_seconds=(0, 0))
-    if succeeds:
-        assert endpoint(b"body") == {"items": []}
-    else:
+            def post(request, timeout):
+                assert request.full_url == "http://search.invalid/_bulk"
+                reply = replies[len(bodies)]
+                bodies.append(request.data)
+                if isinstance(reply, int):
+                    raise urllib.error.HTTPError(request.full_url, reply, "", {}, None)
+                return io.StringIO(json.dumps({"items": [{"index": {"status": s}} for s in reply]}))
+
+            monkeypatch.setattr(urllib.request, "urlopen", post)
+            endpoint = search_index.BulkEndpoint("http://search.invalid/", waits_in_seconds=(0, 0))
+            return [answer["status"] for answer in endpoint([b"a", b"b"])], bodies
+
+        return run
+
+    def test_only_entries_that_met_a_busy_cluster_are_sent_again(self, exchange):
+        assert exchange(503, [429, 400], [201]) == ([201, 400], [b"ab", b"ab", b"a"])
+
+    def test_a_cluster_that_stays_busy_is_reported(self, exchange):
+        assert exchange(429, 429, 429) == ([429, 429], [b"ab"] * 3)
+
+    def test_other_failures_and_missing_answers_raise(self, exchange):
         with pytest.raises(urllib.error.HTTPError):
-            endpoint(b"body")
+            exchange(401)
+        with pytest.raises(ValueError):
+            exchange([201])
