@@ -44,7 +44,7 @@ def predict_merchants(training: DataFrame, rows: DataFrame, prior_visits: float
         .agg(F.min(record(rank=-score, name=merchant))["name"].alias("_favourite"))
     )
     wanted = rows.groupBy("customer_id").agg(F.count("*").alias("_rows"))
-    habits = Lookup.of(favourites.join(wanted, "customer_id"), ["customer_id"], "_rows")
+    habits = Lookup.of(wanted.join(favourites, "customer_id", "left"), ["customer_id"], "_rows")
     fallback = F.lit(UNKNOWN_MERCHANT if most_popular is None else most_popular)
     return habits.attach(rows, spread_by=ROW_ORDER, how="left").select(
         *rows.columns, F.coalesce("_favourite", fallback).alias("predicted_merchant")

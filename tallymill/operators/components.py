@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     new_high, new_low = F.greatest(start, "low_parent"), F.least(start, "low_parent")
     moved = (new_high != high) | (new_low != low)
 
-    edges, measured = materialize_measured(edges.distinct(), moved=F.count("*"))
+    edges, measured = materialize_measured(edges.where(high != low).distinct(), moved=F.count("*"))
     while measured["moved"]:
         edges = edges.where(high != low).select(high, low)
         ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
@@ -75,24 +75,23 @@ def cluster_rows(rows: DataFrame, row_id: str, link_keys: Sequence[str]) -> Data
 
 
 def _shared_keys(table: DataFrame, key: str, member: str) -> Lookup:
-    """The ``_lowest`` member and the ``_rows`` of each non-null key that has several members."""
+    """The ``_lowest`` member and the ``_rows`` of each non-null key that several rows have."""
     groups = (
         table.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(
-            F.min(member).alias("_lowest"),
-            F.max(member).alias("_highest"),
-            F.count("*").alias("_rows"),
-        )
+        .agg(F.min(member).alias("_lowest"), F.count("*").alias("_rows"))
     )
-    shared = groups.where(F.col("_lowest") < F.col("_highest")).drop("_highest")
-    return Lookup.of(shared, [key], "_rows")
+    return Lookup.of(groups.where(F.col("_rows") > 1), [key], "_rows")
 
 
 def _labels(roots: DataFrame, node_sizes: DataFrame) -> Lookup:
-    """Each linked node's ``root``, and the ``total`` of its component's rows."""
+    """The ``root`` of each node that isn't a lone row, and the ``total`` of its cluster's rows."""
     roots_themselves = roots.select(F.col("root").alias("node"), "root").distinct()
-    members = materialize(roots.union(roots_themselves).join(node_sizes, "node"))
+    members = materialize(
+        node_sizes.join(roots.union(roots_themselves), "node", "left")
+        .where(F.col("root").isNotNull() | (F.col("node_size") > 1))
+        .withColumn("root", F.coalesce("root", "node"))
+    )
     totals = members.groupBy("root").agg(
         F.sum("node_size").alias("total"), F.count("*").alias("nodes")
     )

@@ -31,7 +31,10 @@ class Lookup:
 
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str], rows_per_key: str) -> "Lookup":
-        """Materialize ``facts``, whose ``rows_per_key`` column tells about how many rows match."""
+        """Materialize ``facts``, whose ``rows_per_key`` column tells about how many rows match.
+
+        Only keys that have a fact are spread, so leave out no key that may have many rows.
+        """
         slices = F.ceil(F.col(rows_per_key) / _ROWS_PER_SLICE)
         bounded = F.greatest(F.least(slices, F.lit(_MAX_SLICES)), F.lit(1))
         row_size = sum(_size(F.col(field.name), field.dataType) for field in facts.schema)

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from tallymill.sources import files, folders
 
-_RUN_NOTE = "_run.json"
-_STAGE_NOTE = "_complete.json"
+_RUN_NOTE = "_RUN"
+_STAGE_NOTE = "_COMPLETE"
 _FORMATS = {
     "parquet": (files.write_parquet, files.read_parquet),
     "csv": (files.write_csv, files.read_csv),
