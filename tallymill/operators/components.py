@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.lookup import Lookup
-from tallymill.scratch import materialize, materialize_measured
+from tallymill.scratch import materialize, materialize_measured, with_fresh_estimate
+
+_STEPS_PER_ESTIMATE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moved = (new_high != high) | (new_low != low)
 
     edges, measured = materialize_measured(edges.where(high != low).distinct(), moved=F.count("*"))
+    step = 0
     while measured["moved"]:
+        step += 1
         edges = edges.where(high != low).select(high, low)
+        if step % _STEPS_PER_ESTIMATE == 0:
+            edges = with_fresh_estimate(edges)
         ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
         lowest = ends.groupBy("node").agg(F.min(low).alias("parent"), F.count("*").alias("degree"))
         parents = Lookup.of(lowest, ["node"], "degree")

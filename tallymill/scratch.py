@@ -47,3 +47,14 @@ def materialize_measured(table: DataFrame, **aggregates: Column) -> tuple[DataFr
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return materialize(table.observe(observation, *named)), observation.get
+
+
+def with_fresh_estimate(table: DataFrame) -> DataFrame:
+    """Continue from a Parquet copy, whose size Spark takes from its files.
+
+    A checkpoint inherits the estimated size of its plan, and joins multiply estimates. In a loop
+    that number gains digits exponentially, until computing it takes longer than the work.
+    """
+    path = new_folder(table.sparkSession, "step")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

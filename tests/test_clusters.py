@@ -60,6 +60,11 @@ def test_long_chains_in_any_order_and_a_hub(spark):
     assert_same_rows(connected_components(edges), [p for p in lowest.items() if p[0] != p[1]])
 
 
+def test_a_chain_that_needs_many_steps_still_plans_quickly(spark):
+    edges = spark.range(2**17).selectExpr("id + 1 AS high", "id AS low")
+    assert_same_rows(connected_components(edges).groupBy("root").count(), [(0, 2**17)])
+
+
 @pytest.mark.parametrize("link_keys", [["a"], ["a", "b", "c"]])
 def test_random_links(spark, link_keys):
     chance = random.Random(11)
