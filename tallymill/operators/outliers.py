@@ -51,7 +51,8 @@ def outside_fences(value: Column, lower: Column, upper: Column) -> Column:
     """
     clearly = (value < lower - _ROUNDING_MARGIN) | (value > upper + _ROUNDING_MARGIN)
     narrowly = ~exact(value).cast("double").between(lower, upper)
-    return ~value.between(lower, upper) & (F.abs(value) < math.inf) & (clearly | narrowly)
+    really = F.when(clearly, F.abs(value) < math.inf).otherwise(narrowly)
+    return ~value.between(lower, upper) & really
 
 
 def iqr_fences(table: DataFrame, column: str = AMOUNT) -> DataFrame:

@@ -59,6 +59,12 @@ def test_an_amount_on_a_fence_is_no_outlier(spark):
     assert_same_rows(found, [(0, -0.21, -0.2, 0.6, 2, 2 / 9), (8, 0.61, -0.2, 0.6, 2, 2 / 9)])
 
 
+def test_an_amount_too_large_for_decimals_is_still_found(spark):
+    rows = amounts_table(spark, [*map(float, range(9)), 1e300]).selectExpr("*", "'m' AS merchant")
+    assert [row.row_ord for row in outliers.iqr_outliers(rows).collect()] == [9]
+    assert outliers.iqr_outliers_per_group(rows, ["merchant"]).first().outlier_count == 1
+
+
 @pytest.mark.parametrize("amounts", [[5.0], [0.1] * 30, [1 / 3] * 30, [None, math.nan, math.inf]])
 @pytest.mark.parametrize("check", [*outliers.OUTLIER_METHODS.values(), outliers.sigma_clip])
 def test_no_spread_gives_no_outliers(spark, check, amounts):
