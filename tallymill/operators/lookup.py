@@ -19,7 +19,7 @@ _WORD = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A materialized table with one row per key, and its measured size.
+    """A materialized table with one row per key, its size, and the most rows that a key has.
 
     Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. Beyond that the join
     shuffles, and the rows of each large key are spread over slices in proportion to their number.
@@ -28,6 +28,7 @@ class Lookup:
     facts: DataFrame
     keys: tuple[str, ...]
     size_in_bytes: int
+    most_rows: int
 
     @classmethod
     def of(cls, facts: DataFrame, keys: Sequence[str], rows_per_key: str) -> "Lookup":
@@ -39,9 +40,9 @@ class Lookup:
         bounded = F.greatest(F.least(slices, F.lit(_MAX_SLICES)), F.lit(1))
         row_size = sum(_size(F.col(field.name), field.dataType) for field in facts.schema)
         stored, measured = materialize_measured(
-            facts.withColumn("_slices", bounded), size=F.sum(row_size)
+            facts.withColumn("_slices", bounded), size=F.sum(row_size), most=F.max(rows_per_key)
         )
-        return cls(stored, tuple(keys), measured["size"] or 0)
+        return cls(stored, tuple(keys), measured["size"] or 0, measured["most"] or 0)
 
     def renamed(self, **names: str) -> "Lookup":
         """The same facts under other column names, to join them a second time."""

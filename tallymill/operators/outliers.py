@@ -92,7 +92,7 @@ def iqr_outliers_per_group(
 ) -> DataFrame:
     """Per non-null group: its exact quartiles, and how many values lie outside its own fences."""
     counts = materialize(value_counts(table, column, keys))
-    fences = Lookup.of(_with_fences(quartiles(counts, keys)), keys, "distinct_values")
+    fences = Lookup.of(_with_fences(quartiles(counts, keys)), keys, "n")
     is_outlier = outside_fences(F.col("value"), F.col("lower_bound"), F.col("upper_bound"))
     return (
         fences.attach(counts, spread_by="value")

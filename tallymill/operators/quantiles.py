@@ -1,8 +1,8 @@
 """Exact quartiles that hold no group in memory.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here values are counted
-in narrow ordered bins; the bin counts tell which few bins hold the quartiles, and only the
-distinct values of those bins are sorted.
+in ordered bins, and the counts tell which few bins hold the quartiles. Those are split again
+while they are crowded, and only their distinct values are finally sorted.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import exact, finite
 from tallymill.functions.windows import running_total
+from tallymill.operators.lookup import Lookup
 
-# Bins are 0.4% wide. Finite doubles span 2 * 710 log units, so a group has under 364,000 bins.
-_BINS_PER_LOG_UNIT = 256
+# The first bins are 3% wide. Finite doubles span 2 * 710 log units, or under 46,000 such bins.
+_BINS_PER_LOG_UNIT = 32
+_BINS_PER_SPLIT = 1024
 _QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
 
 
@@ -25,48 +27,62 @@ def value_counts(table: DataFrame, column: str, keys: Sequence[str] = ()) -> Dat
     return values.groupBy(*keys, "value").agg(F.count("*").alias("occurrences"))
 
 
-def quartiles(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group of :func:`value_counts`: decimal ``q1`` and ``q3``, ``n`` and ``distinct_values``.
+def quartiles(counts: DataFrame, keys: Sequence[str] = (), sort_limit: int = 50_000) -> DataFrame:
+    """Per group of :func:`value_counts`: the decimal ``q1`` and ``q3`` of its ``n`` values.
 
-    Quartiles interpolate linearly at positions ``0.25 (n - 1)`` and ``0.75 (n - 1)``. The counts
-    are read twice, so pass them materialized.
+    Quartiles interpolate linearly at positions ``0.25 (n - 1)`` and ``0.75 (n - 1)``. No bin of
+    over ``sort_limit`` values is sorted. The counts are read repeatedly, so materialize them.
     """
     value = F.col("value")
-    binned = counts.withColumn(
-        "bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-    )
-    group = Window.partitionBy(*keys)
-    bins = (
-        binned.groupBy(*keys, "bin")
-        .agg(F.sum("occurrences").alias("in_bin"), F.count("*").alias("distinct_values"))
-        .withColumns(
-            {
-                "before": running_total("in_bin", group.orderBy("bin"), lag=1),
-                "n": F.sum("in_bin").over(group),
-                "distinct_values": F.sum("distinct_values").over(group),
-            }
-        )
-    )
-    positions = {name: (F.col("n") - 1) * share for name, share in _QUARTILES.items()}
-    first, third = (_touches(position, "in_bin") for position in positions.values())
+    candidates = counts.withColumns({"before": F.lit(0), "n": F.lit(None).cast("long")})
+    bin_number = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
+    while True:
+        binned = candidates.select(*counts.columns, "before", "n", bin_number.alias("bin"))
+        bins = _quartile_bins(binned, keys)
+        candidates = bins.attach(binned.drop("n"), "value").withColumn("before", F.col("start"))
+        if bins.most_rows <= sort_limit:
+            break
+        bin_number = F.coalesce(F.width_bucket(value, "low", "high", _BINS_PER_SPLIT), F.lit(0))
 
-    in_bin = Window.partitionBy(*keys, "bin").orderBy("value")
-    ranked = binned.join(bins.where(first | third), [*keys, "bin"]).withColumn(
-        "before", F.col("before") + running_total("occurrences", in_bin, lag=1)
-    )
+    ranked = candidates.withColumn("start", _start(keys, order="value"))
     return ranked.groupBy(*keys).agg(
-        *(_interpolated(position).alias(name) for name, position in positions.items()),
+        *(_interpolated(share).alias(name) for name, share in _QUARTILES.items()),
         F.max("n").alias("n"),
-        F.max("distinct_values").alias("distinct_values"),
     )
 
 
-def _touches(position: Column, size: str) -> Column:
-    """Whether the ``size`` ranks from ``before`` on include a rank next to the position."""
-    return (position > F.col("before") - 1) & (position < F.col("before") + F.col(size))
+def _quartile_bins(binned: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The bins that hold a value next to a quartile, each with the rank of its first value."""
+    identity = [*keys, "before", "bin"]
+    bins = binned.groupBy(*identity, "n").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.count("*").alias("values"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    n = F.coalesce("n", F.sum("occurrences").over(Window.partitionBy(*keys, "before")))
+    first, third = map(_touches, _QUARTILES.values())
+    wanted = bins.withColumns({"n": n, "start": _start(keys, order="bin")}).where(first | third)
+    return Lookup.of(wanted.drop("occurrences"), identity, "values")
+
+
+def _start(keys: Sequence[str], order: str) -> Column:
+    """A row's first rank. Rows of one enclosing bin share ``before``, that bin's first rank."""
+    siblings = Window.partitionBy(*keys, "before").orderBy(order)
+    return F.col("before") + running_total("occurrences", siblings, lag=1)
+
+
+def _position(share: Decimal) -> Column:
+    return (F.col("n") - 1) * share
+
+
+def _touches(share: Decimal) -> Column:
+    """Whether the row's ranks include one next to the quartile's position."""
+    position, start = _position(share), F.col("start")
+    return (position > start - 1) & (position < start + F.col("occurrences"))
 
 
-def _interpolated(position: Column) -> Column:
-    neighbour = F.when(_touches(position, "occurrences"), exact("value"))
-    fraction = F.max(position - F.floor(position)).cast("decimal(2,2)")
+def _interpolated(share: Decimal) -> Column:
+    neighbour = F.when(_touches(share), exact("value"))
+    fraction = F.max(_position(share) % 1).cast("decimal(2,2)")
     return F.min(neighbour) + (F.max(neighbour) - F.min(neighbour)) * fraction

@@ -37,7 +37,8 @@ def clip_by_hand(amounts):
     return removed
 
 
-def test_quartiles_equal_numpy_for_groups_of_every_size(spark, no_broadcasts):
+@pytest.mark.parametrize("sort_limit", [1, 50_000])
+def test_quartiles_equal_numpy_for_groups_of_every_size(spark, no_broadcasts, sort_limit):
     chance = random.Random(3)
     draws = (
         lambda: round(chance.gauss(0, 500), 2),
@@ -46,7 +47,7 @@ def test_quartiles_equal_numpy_for_groups_of_every_size(spark, no_broadcasts):
     )
     groups = {size: [draws[size % 3]() for _ in range(size)] for size in (*range(1, 40), 1000)}
     rows = table(spark, "k int, x double", [(k, x) for k, xs in groups.items() for x in xs])
-    found = quartiles(value_counts(rows, "x", ["k"]), ["k"])
+    found = quartiles(value_counts(rows, "x", ["k"]), ["k"], sort_limit)
     assert_same_rows(
         found.selectExpr("k", "n", "double(q1)", "double(q3)"),
         [(k, k, *np.quantile(xs, [0.25, 0.75]).tolist()) for k, xs in groups.items()],
