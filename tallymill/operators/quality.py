@@ -100,6 +100,11 @@ def findings_check(name: str, findings: DataFrame, severity: str) -> DataFrame:
     return findings.agg(as_rows([_check(name, F.count("*"), F.count("*") > 0, severity)]))
 
 
+def outlier_check(method: str, outliers: DataFrame) -> DataFrame:
+    """The number of outliers. They are only reported, so the check always passes."""
+    return findings_check(f"outliers_{method}", outliers, PASS)
+
+
 def with_overall_status(checks: Iterable[DataFrame]) -> DataFrame:
     """All check rows, each with ``overall_status``: ``FAILED`` if any failed, else ``PASSED``."""
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), checks)

@@ -1,7 +1,8 @@
 """The quality report over all inputs."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +14,6 @@ from tallymill.session import run_together
 from tallymill.sources.files import store_parquet
 
 
-def transaction_checks(
-    transactions: DataFrame,
-    outlier_methods: Iterable[str] = tuple(OUTLIER_METHODS),
-    completeness_threshold: float = quality.COMPLETENESS_THRESHOLD,
-    duplicate_threshold: float = quality.DUPLICATE_THRESHOLD,
-) -> DataFrame:
-    """Row count, completeness, duplicate rate and outlier counts. Outliers always pass."""
-    checks = quality.table_checks(transactions, completeness_threshold, duplicate_threshold)
-    for method in outlier_methods:
-        outliers = OUTLIER_METHODS[method](transactions)
-        checks = checks.union(quality.findings_check(f"outliers_{method}", outliers, quality.PASS))
-    return checks
-
-
 def stamp_run(report: DataFrame, run_id: str, run_time: datetime) -> DataFrame:
     """Add the caller's ``run_id`` and ``run_time``."""
     return report.withColumns({"run_id": F.lit(run_id), "run_time": zoneless(run_time)})
@@ -46,12 +33,15 @@ def run(
         violations = titles.constraint_violations(titles.union_platforms(title_lists))
         return quality.findings_check("title_constraint_violations", violations, quality.FAIL)
 
-    def user_check() -> DataFrame:
-        rejects = users.rejected_payloads(users.screen_payloads(payloads))
-        return quality.findings_check("user_payload_rejects", rejects, quality.FAIL)
-
-    checks = run_together(
-        transactions.sparkSession,
-        [lambda: transaction_checks(transactions), title_check, user_check],
-    )
+    def outlier_check(method: str) -> DataFrame:
+        return quality.outlier_check(method, OUTLIER_METHODS[method](transactions))
+
+    # These checks each start with a pass of their own, which can overlap.
+    two_pass = [title_check, *(partial(outlier_check, method) for method in OUTLIER_METHODS)]
+    rejects = users.rejected_payloads(users.screen_payloads(payloads))
+    checks = [
+        quality.table_checks(transactions),
+        *run_together(transactions.sparkSession, two_pass),
+        quality.findings_check("user_payload_rejects", rejects, quality.FAIL),
+    ]
     return store_parquet(stamp_run(quality.with_overall_status(checks), run_id, run_time), output)

@@ -14,9 +14,15 @@ from tallymill.functions.columns import record
 from tallymill.operators import cleaning, cohorts, documents, periods, quality, summary, trends
 from tallymill.operators.customers import customer_metrics
 from tallymill.operators.outliers import OUTLIER_METHODS
-from tallymill.plans.quality_report import stamp_run, transaction_checks
+from tallymill.plans.quality_report import stamp_run
 from tallymill.plans.stages import Stages
-from tallymill.schemas import REQUIRED_TRANSACTION_COLUMNS, ROW_ORDER, TRANSACTION_TYPES, WINDOWS
+from tallymill.schemas import (
+    AMOUNT,
+    REQUIRED_TRANSACTION_COLUMNS,
+    ROW_ORDER,
+    TRANSACTION_TYPES,
+    WINDOWS,
+)
 from tallymill.session import run_together
 from tallymill.sources.files import read_json
 
@@ -99,13 +105,13 @@ def _together(stages: Stages, *branches: Callable[[], object]) -> None:
 
 def _check_and_clean(stages: Stages, settings: Settings) -> None:
     raw = stages.read("raw")
-    checks = partial(
-        transaction_checks,
-        raw,
-        [settings.outlier_method],
-        settings.completeness_threshold,
-        settings.duplicate_threshold,
-    )
+
+    def checks() -> DataFrame:
+        method = settings.outlier_method
+        find = partial(OUTLIER_METHODS[method], raw.select(ROW_ORDER, AMOUNT))
+        outliers = quality.outlier_check(method, stages.store("outliers", find))
+        thresholds = (settings.completeness_threshold, settings.duplicate_threshold)
+        return quality.table_checks(raw, *thresholds).union(outliers)
 
     def clean() -> None:
         fill = cleaning.FILL_STRATEGIES[settings.fill_strategy]

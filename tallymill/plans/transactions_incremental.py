@@ -62,6 +62,7 @@ def upsert_daily_summary(
     """Merge a delivery into the store, summarize its dates anew, and return the whole summary.
 
     Distinct customers can't be added up, so a touched date is recomputed from the stored rows.
+    Deliveries need only the row order and the key columns, unless the store has other readers.
     ``first_delivery`` and ``last_delivery`` name the deliveries that had rows of a date.
     """
     spark = delivery.sparkSession

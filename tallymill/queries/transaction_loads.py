@@ -17,6 +17,7 @@ from tallymill.queries.transactions import (
     TRANSACTION_INSIGHTS_SQL,
     TREND_SUMMARY_SQL,
 )
+from tallymill.schemas import ROW_ORDER, TRANSACTION_KEY
 from tallymill.scratch import new_folder
 from tallymill.sources.tables import read_table, read_transactions
 
@@ -79,7 +80,8 @@ QUALIFY row_number() OVER (
 
 def daily_summary_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after a delivery with new days, late rows and repeats."""
-    history, increment = split_at_cutover(read_transactions(spark, data_dir), "created_at")
+    deliveries = split_at_cutover(read_transactions(spark, data_dir), "created_at")
+    history, increment = (rows.select(ROW_ORDER, *TRANSACTION_KEY) for rows in deliveries)
     folder = new_folder(spark, "daily_summary")
     paths = (f"{folder}/transactions", f"{folder}/summary")
     upsert_daily_summary(history, "history", *paths)

@@ -251,9 +251,9 @@ def _reports() -> list[str | None]:
     return [*NOT_JSON, *NOT_OBJECTS, *texts, texts[1]]
 
 
-def all_rows() -> dict[str, list[tuple]]:
+def all_rows(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every table."""
-    chance = random.Random(7)
+    chance = random.Random(seed)
 
     def timed(rows: Sequence[Sequence]) -> list[tuple]:
         return _numbered(chance, [(chance.choice(_TIMES), *row) for row in rows])

@@ -47,7 +47,8 @@ def test_the_daily_job_publishes_its_exports_and_report(spark, raw, tmp_path):
 
     report = {row.check_name: row for row in stages.read("quality_report").collect()}
     assert report["duplicate_rate"].status == report["completeness_merchant"].status == "WARN"
-    assert report["outliers_iqr"].measure > 0 and report["trend_analysis_exists"].status == "PASS"
+    assert report["outliers_iqr"].measure == stages.read("outliers").count() > 0
+    assert report["trend_analysis_exists"].status == "PASS"
     runs = {(row.overall_status, row.run_id, row.run_time) for row in report.values()}
     assert runs == {("PASSED", "run-1", RUN_TIME)}
 
