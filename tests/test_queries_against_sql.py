@@ -18,6 +18,8 @@ def _pairs():
             yield pytest.param(query, sql, id=name)
 
 
+# Running a query on all folders in a row lets Spark reuse its generated code.
+@pytest.mark.parametrize("data_dir", ["small", "odd", "empty"], indirect=True)
 @pytest.mark.parametrize(("query", "sql"), list(_pairs()))
 def test_query_equals_its_sql(spark, data_dir, empty_dir, query, sql):
     if query is transactions_daily_etl and data_dir == empty_dir:
