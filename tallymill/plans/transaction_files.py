@@ -12,7 +12,7 @@ from tallymill.functions.money import finite
 from tallymill.functions.text import customer_id, transaction_id
 from tallymill.operators import cleaning, cohorts
 from tallymill.operators.csv_records import parse_transactions
-from tallymill.operators.screening import accepted, rejected
+from tallymill.operators.screening import accepted, rejected, settle
 from tallymill.schemas import ROW_ORDER, TRANSACTION_COLUMNS
 from tallymill.scratch import materialize
 from tallymill.session import run_together
@@ -35,7 +35,7 @@ def extract_orders(orders: DataFrame, path: str) -> DataFrame:
 
 def ingest_csv(records: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Load landed CSV records into a typed table and return it. Both outputs are replaced."""
-    screened = parse_transactions(records)
+    screened = settle(parse_transactions(records), "csv_text")
     good = accepted(screened).select(ROW_ORDER, "file_name", *TRANSACTION_COLUMNS)
     bad = rejected(screened).select("file_name", ROW_ORDER, "csv_text", "reason")
     table, _ = run_together(

@@ -177,5 +177,13 @@ def _publish(stages: Stages, settings: Settings, run_id: str, run_time: datetime
         partial(stages.store, "export_json", stamped, "json"),
         partial(stages.store, "quality_report", report),
     )
-    if failed := stages.read("quality_report").where(F.col("status") == quality.FAIL).first():
-        raise ValidationError(f"The check {failed.check_name} failed")
+    _act_on(stages.read("quality_report"))
+
+
+def _act_on(report: DataFrame) -> None:
+    """Log the checks that warn, and raise if any failed."""
+    flagged = report.where(F.col("status") != quality.PASS).collect()
+    for check in flagged:
+        log.warning("%s %s: %s", check.status, check.check_name, check.message or check.measure)
+    if failed := [check.check_name for check in flagged if check.status == quality.FAIL]:
+        raise ValidationError(f"Checks failed: {', '.join(failed)}")

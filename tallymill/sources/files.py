@@ -48,8 +48,9 @@ def store_csv(table: DataFrame, path: str) -> DataFrame:
 
 
 def write_parquet(table: DataFrame, path: str) -> None:
-    """Replace the dataset with Parquet files."""
-    table.write.parquet(path, mode="overwrite")
+    """Replace the dataset with Parquet, and mark it finished whatever the cluster's default."""
+    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, mode="overwrite")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

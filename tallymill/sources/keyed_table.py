@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import same_key
 from tallymill.operators.duplicates import keep_last
 from tallymill.sources import folders
+from tallymill.sources.files import write_parquet
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -101,7 +102,7 @@ class KeyedTable:
         return following if wanted is None else wanted
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.parquet(f"{self.path}/{version:012d}-{kind}", mode="overwrite")
+        write_parquet(rows, f"{self.path}/{version:012d}-{kind}")
 
 
 def _version_of(name: str) -> int:

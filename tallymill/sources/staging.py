@@ -13,6 +13,7 @@ from tallymill.functions.platforms import require_platform
 from tallymill.schemas import PLATFORM_FLAGS, PLATFORMS, ROW_ORDER, TITLE_COLUMNS
 from tallymill.session import run_together
 from tallymill.sources import folders
+from tallymill.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ class StagingArea:
 
         def write(platform: str, rows: DataFrame) -> None:
             labelled = rows.withColumn("delivery", F.lit(delivery)).select(*_TYPES).drop("platform")
-            labelled.write.parquet(self._folder(platform), mode="overwrite")
+            write_parquet(labelled, self._folder(platform))
 
         run_together(self.spark, (partial(write, *entry) for entry in staged.items()))
 

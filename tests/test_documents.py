@@ -77,6 +77,11 @@ def test_wide_export_types_its_columns_and_survives_name_clashes(spark, tmp_path
     )
 
 
+def test_the_last_of_repeated_members_counts(spark):
+    rows = documents.long_form(reports(spark, '{"a": 1, "a": 2}'))
+    assert rows_of(rows) == [(0, "general", "a", "number", "2")]
+
+
 def test_wide_form_refuses_too_many_columns(spark):
     with pytest.raises(ValidationError, match="over 1 paths"):
         documents.wide_form(reports(spark, '{"a": 1}', '{"b": 1}'), max_columns=1)

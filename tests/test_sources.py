@@ -146,6 +146,12 @@ class TestKeyedTable:
         with pytest.raises(ValueError, match="past version 0"):
             stored.upsert(rows(("a", 3)), 0)
 
+    def test_works_where_success_markers_are_off(self, spark, stored, rows):
+        with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+            stored.upsert(rows(("a", 1)))
+            stored.upsert(rows(("b", 2)))
+        assert_same_rows(stored.read(), [("a", 1), ("b", 2)])
+
     def test_an_absent_table_is_an_error(self, stored):
         with pytest.raises(FileNotFoundError):
             stored.read()

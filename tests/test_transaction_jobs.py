@@ -30,7 +30,7 @@ def two_rows(spark):
     return transactions(spark, [("a", "2024-01-01", 1.0), ("b", "2024-02-01", None)])
 
 
-def test_the_daily_job_publishes_its_exports_and_report(spark, raw, tmp_path):
+def test_the_daily_job_publishes_its_exports_and_report(spark, raw, tmp_path, caplog):
     stages = transactions_daily.run(raw, str(tmp_path), "run-1", RUN_TIME)
     assert_same_rows(stages.read("raw"), rows_of(raw))
 
@@ -51,6 +51,7 @@ def test_the_daily_job_publishes_its_exports_and_report(spark, raw, tmp_path):
     assert report["trend_analysis_exists"].status == "PASS"
     runs = {(row.overall_status, row.run_id, row.run_time) for row in report.values()}
     assert runs == {("PASSED", "run-1", RUN_TIME)}
+    assert "WARN duplicate_rate" in caplog.text
 
 
 def test_a_resumed_run_keeps_finished_datasets_and_replaces_the_broken_one(
