@@ -66,7 +66,10 @@ def rolling_customers(sketches: DataFrame, windows: Sequence[int] = WINDOWS) ->
 
 
 def cohort_retention(transactions: DataFrame) -> DataFrame:
-    """Cohort retention from one mergeable sketch per cohort and period."""
+    """Cohort retention from one sketch per cohort and period.
+
+    Cohorts are still assigned exactly, so this shuffles as much as the exact version does.
+    """
     activity = cohorts.monthly_activity(cohorts.customer_months(transactions))
     estimate = F.hll_sketch_estimate(_customer_sketch()).alias("customers_estimate")
     rate = F.col("customers_estimate") / F.col("cohort_size_estimate")
