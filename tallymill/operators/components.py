@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.lookup import Lookup
-from tallymill.scratch import materialize, materialize_measured, with_fresh_estimate
+from tallymill.scratch import materialize, materialize_measured, stored
 
 _STEPS_PER_ESTIMATE = 4
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         step += 1
         edges = edges.where(high != low).select(high, low)
         if step % _STEPS_PER_ESTIMATE == 0:
-            edges = with_fresh_estimate(edges)
+            edges = stored(edges)
         ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
         lowest = ends.groupBy("node").agg(F.min(low).alias("parent"), F.count("*").alias("degree"))
         parents = Lookup.of(lowest, ["node"], "degree")

@@ -19,7 +19,7 @@ _WORD = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A materialized table with one row per key, its size, and the most rows that a key has.
+    """A materialized table of facts per key, its size, and the most rows that a key has.
 
     Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. Beyond that the join
     shuffles, and the rows of each large key are spread over slices in proportion to their number.
@@ -35,6 +35,7 @@ class Lookup:
         """Materialize ``facts``, whose ``rows_per_key`` column tells about how many rows match.
 
         Only keys that have a fact are spread, so leave out no key that may have many rows.
+        Facts of the same key must agree in that column.
         """
         slices = F.ceil(F.col(rows_per_key) / _ROWS_PER_SLICE)
         bounded = F.greatest(F.least(slices, F.lit(_MAX_SLICES)), F.lit(1))
@@ -58,6 +59,7 @@ class Lookup:
         large_keys = (
             self.facts.select(*keys, "_slices")
             .where(F.col("_slices") > 1)
+            .distinct()
             .orderBy(F.desc("_slices"), *keys)
             .limit(_MAX_SPLIT_KEYS)
         )

@@ -8,7 +8,10 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallymill.session import settings
+
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SETUP = threading.Lock()
 
 
@@ -49,12 +52,23 @@ def materialize_measured(table: DataFrame, **aggregates: Column) -> tuple[DataFr
     return materialize(table.observe(observation, *named)), observation.get
 
 
-def with_fresh_estimate(table: DataFrame) -> DataFrame:
-    """Continue from a Parquet copy, whose size Spark takes from its files.
+def stored(table: DataFrame, label: str = "step") -> DataFrame:
+    """Continue from a Parquet copy in the shared folder.
 
-    A checkpoint inherits the estimated size of its plan, and joins multiply estimates. In a loop
-    that number gains digits exponentially, until computing it takes longer than the work.
+    Unlike a checkpoint, the copy is compressed, later steps read only the columns they need, and
+    Spark takes its size from the files. (A checkpoint inherits the estimated size of its plan;
+    in a loop of joins that number gains digits until planning takes longer than the work.)
+    Nothing needs the shuffle files behind the copy again, so they are freed at once.
     """
-    path = new_folder(table.sparkSession, "step")
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    spark = table.sparkSession
+    path = new_folder(spark, label)
+    with settings(spark, _FREE_SHUFFLE_FILES):
+        table.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def stored_measured(table: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Store the table and compute aggregates over it in the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return stored(table.observe(observation, *named), label), observation.get

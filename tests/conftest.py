@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.session import build_session
+from tallymill.session import build_session, settings
 from tests import odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

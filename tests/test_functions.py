@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import csv_text, dates, json_text, money, text
 from tallymill.operators.customers import customer_metrics
+from tallymill.session import settings
 from tests.odd_tables import NOT_JSON, NOT_OBJECTS
-from tests.support import rows_of, settings, table, transactions
+from tests.support import rows_of, table, transactions
 
 
 def evaluate(spark, data_type, values, expression):

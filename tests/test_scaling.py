@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallymill import queries
 from tallymill.operators.lookup import Lookup
 from tallymill.plans.transactions_incremental import TransactionStore
-from tests.support import rows_of, settings, transactions
+from tallymill.session import settings
+from tests.support import rows_of, transactions
 
 
 @pytest.fixture

@@ -11,11 +11,12 @@ from pyspark.errors import AnalysisException
 
 from tallymill import scratch
 from tallymill.operators.csv_records import validate_files
+from tallymill.session import settings
 from tallymill.sources import csv_files, feed, files, folders
 from tallymill.sources.database import Database
 from tallymill.sources.keyed_table import KeyedTable
 from tests.odd_tables import AWKWARD_TEXT, BOM
-from tests.support import assert_same_rows, file_states, rows_of, settings, table
+from tests.support import assert_same_rows, file_states, rows_of, table
 
 CLUSTER_SESSION = SimpleNamespace(
     conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
