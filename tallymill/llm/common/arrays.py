@@ -59,6 +59,13 @@ def piece_sums(values: np.ndarray, offsets: np.ndarray, dtype=np.int64) -> np.nd
     return sums
 
 
+def distinct_per_piece(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, from 0 to 2**32, of each piece in order, and their offsets."""
+    both = np.sort(owners_of(offsets) << 32 | values)
+    both = both[starts_run(both)]
+    return both & 0xFFFFFFFF, np.searchsorted(both >> 32, np.arange(len(offsets)))
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Whether each key occurs more than once."""
     order = np.argsort(keys)

@@ -28,6 +28,10 @@ class Condition:
         value = statistics[self.statistic]
         return value > self.threshold if self.above else value <= self.threshold
 
+    def tightens(self, other: "Condition") -> bool:
+        """Whether it bounds the same statistic from the same side."""
+        return (self.statistic, self.above) == (other.statistic, other.above)
+
     def __str__(self) -> str:
         return f"{self.statistic} {'>' if self.above else '<='} {self.threshold:.4g}"
 
@@ -84,6 +88,7 @@ def _grow(statistics: Statistics, bad: np.ndarray) -> Rule:
         if condition is None:
             break
         covered = condition.holds(statistics)
+        rule = tuple(earlier for earlier in rule if not condition.tightens(earlier))
         rule, statistics, bad = (*rule, condition), _subset(statistics, covered), bad[covered]
     return rule
 

@@ -84,7 +84,7 @@ def _verdicts(
 
 
 def _ratios(counts: Column) -> Column:
-    """What rules may test: figures that mean the same for short and long texts."""
+    """What rules may test: figures that mean the same at any length and in any language."""
     words, chars, lines = (
         F.greatest(counts[name], F.lit(1)) for name in ("n_words", "word_chars", "n_lines")
     )
@@ -95,7 +95,6 @@ def _ratios(counts: Column) -> Column:
         dup_line_share=counts.n_dup_lines / lines,
         exclamations_per_word=counts.n_exclamations / words,
         digit_share=counts.n_digits / chars,
-        mean_word_length=counts.word_chars / words,
         words_per_line=counts.n_words / lines,
     )
 

@@ -6,15 +6,20 @@ Large outputs are reduced to digests, so that two runs are cheap to compare.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import quality
+from tallymill.llm.common.documents import fold_of
 from tallymill.llm.decontamination import find_contamination
 from tallymill.llm.html_extraction import extract_main_text
+from tallymill.llm.language_model import score_documents
+from tallymill.llm.line_dedup import remove_similar_lines
 from tallymill.llm.mixing import plan_mix
 from tallymill.llm.near_duplicates import Similarity, near_duplicate_groups
+from tallymill.llm.repeated_passages import remove_repeated_passages
 from tallymill.llm.token_shards import read_documents, write_token_shards
+from tallymill.llm.toxicity import score_toxicity, train_toxicity
 from tallymill.scratch import new_folder
 from tallymill.sources.tables import read_table
 
@@ -22,6 +27,20 @@ NEAR_DUPLICATES = Similarity(shingle_words=2)
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+HELD_OUT_FOLD = 2
+TOXIC_FROM = 0.3
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when the 50-byte strings of earlier documents are removed."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_bytes=50)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +56,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose words are 80% similar to those of an earlier line."""
+    return remove_similar_lines(read_table(spark, data_dir, "documents"), percent=80)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with source weights 1, 2, 3, 1, ... takes from each document."""
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
@@ -47,6 +71,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels of three of four folds."""
+    documents, labels = _tables(spark, data_dir, "documents", "labels")
+    held_out = _held_out(folds=4)
+    scores = score_toxicity(documents, train_toxicity(documents, labels.where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum in freshly written token shards."""
     return export_tokens(read_table(spark, data_dir, "documents"))
@@ -60,6 +93,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models that six of seven folds have trained."""
+    return score_documents(read_table(spark, data_dir, "documents"), ~_held_out(folds=7))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
@@ -80,5 +118,9 @@ def export_tokens(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _held_out(folds: int) -> Column:
+    return fold_of(folds).eqNullSafe(HELD_OUT_FOLD)
+
+
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
