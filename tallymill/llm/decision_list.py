@@ -56,35 +56,47 @@ class DecisionList:
 def learn_decision_list(
     statistics: Statistics, bad: np.ndarray, min_precision: float = 0.8, min_support: int = 2
 ) -> DecisionList:
-    """Cover the bad examples rule by rule: grow one, prune it, and set aside what it covers.
+    """Cover the bad examples rule by rule, setting aside what each new rule covers.
 
-    Learning ends at the first rule that covers fewer than ``min_support`` bad examples, is right
-    for less than ``min_precision`` of what it covers, or takes more bits to state than it saves.
+    A candidate is grown from each statistic and pruned. It must cover ``min_support`` bad examples,
+    be right for ``min_precision`` of what it covers, and save more bits than it takes to state.
+    The most reliable candidate is taken, and learning ends when there is none.
     """
+
+    def reliability(rule: Rule) -> float:
+        covered = _covers(rule, statistics)
+        inside, outside = bad[covered], bad[~covered]
+        saved = _label_bits(bad) - _label_bits(inside) - _label_bits(outside)
+        cost = len(rule) * np.log2(2 * len(statistics) * len(bad))
+        if inside.sum() < min_support or inside.mean() < min_precision or saved < cost:
+            return 0
+        return (inside.sum() + 1) / (len(inside) + 2 * len(rule))
+
     rules = []
     while bad.sum() >= min_support:
-        place_in_class = np.where(bad, np.cumsum(bad), np.cumsum(~bad))
-        pruning = place_in_class % _PRUNE_EVERY == 0
-        rule = _grow(_subset(statistics, ~pruning), bad[~pruning])
-        if not rule:
-            break
-        rule = _retune(_prune(rule, _subset(statistics, pruning), bad[pruning]), statistics, bad)
-        covered = _covers(rule, statistics)
-        saved = _label_bits(bad) - _label_bits(bad[covered]) - _label_bits(bad[~covered])
-        # Half the bits that name a statistic and a threshold, as many of those are equivalent.
-        cost = len(rule) * np.log2(2 * len(statistics) * len(bad)) / 2
-        if bad[covered].sum() < min_support or bad[covered].mean() < min_precision or saved < cost:
+        candidates = (_candidate(name, statistics, bad) for name in statistics)
+        rule = max(filter(None, candidates), key=reliability, default=None)
+        if not rule or not reliability(rule):
             break
         rules.append(rule)
-        statistics, bad = _subset(statistics, ~covered), bad[~covered]
+        left = ~_covers(rule, statistics)
+        statistics, bad = _subset(statistics, left), bad[left]
     return DecisionList(tuple(rules))
 
 
-def _grow(statistics: Statistics, bad: np.ndarray) -> Rule:
+def _candidate(first: str, statistics: Statistics, bad: np.ndarray) -> Rule:
+    """A grown, pruned and retuned rule that begins with a given statistic; it may be empty."""
+    place_in_class = np.where(bad, np.cumsum(bad), np.cumsum(~bad))
+    pruning = place_in_class % _PRUNE_EVERY == 0
+    rule = _grow(first, _subset(statistics, ~pruning), bad[~pruning])
+    return rule and _retune(_prune(rule, _subset(statistics, pruning), bad[pruning]), statistics, bad)
+
+
+def _grow(first: str, statistics: Statistics, bad: np.ndarray) -> Rule:
     """Add the most informative condition until no good example is covered."""
     rule = ()
     while len(rule) < _MOST_CONDITIONS and not bad.all():
-        condition = _best_condition(statistics, bad, list(statistics))
+        condition = _best_condition(statistics, bad, list(statistics) if rule else [first])
         if condition is None:
             break
         covered = condition.holds(statistics)

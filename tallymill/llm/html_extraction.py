@@ -7,7 +7,6 @@ under its host's winning path. So a short article is found even beside a longer
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -126,30 +125,28 @@ def _best_container(outline: Outline) -> Element | None:
     for block in outline.blocks:
         prose = len(block.text) - block.link_chars
         scores[block.container] += (prose + 0.01) * _CLUTTER_WEIGHT**block.clutter
-    known = set(outline.containers)
-    parents = {}
-    for container in reversed(outline.containers[1:]):
-        parent = container.parent
-        while parent not in known:
-            parent = parent.parent
-        parents[container] = parent
-        scores[parent] += _NESTED_WEIGHT * scores[container]
-
-    clean_blocks = [0, *accumulate(not block.clutter for block in outline.blocks)]
+    has_clean_text = {block.container for block in outline.blocks if not block.clutter}
+    for inner in reversed(outline.containers[1:]):
+        scores[inner.container] += _NESTED_WEIGHT * scores[inner]
+        if inner in has_clean_text:
+            has_clean_text.add(inner.container)
 
     def merit(container: Element) -> float:
-        if container.clutter:
-            # Only a container that claims to be the article may win from inside clutter.
-            is_eligible = container.suggests_article
-        else:
-            is_eligible = clean_blocks[container.end_block] > clean_blocks[container.first_block]
-        return is_eligible * scores[container] * (_ARTICLE_BONUS if container.suggests_article else 1)
+        # Only a container that claims to be the article may win from inside clutter.
+        if container in has_clean_text or (container.clutter and container.suggests_article):
+            return scores[container] * (_ARTICLE_BONUS if container.suggests_article else 1)
+        return 0
 
     best = max(outline.containers, key=merit)
-    if not merit(best):
-        return None
-    # The headline and the lead often stand beside the body, inside the same article element.
-    outer = best
-    while outer and outer.tag != "article":
-        outer = parents.get(outer)
-    return outer if outer and outer.clutter == best.clutter else best
+    return _with_headline(outline, best) if merit(best) else None
+
+
+def _with_headline(outline: Outline, body: Element) -> Element:
+    """The container of the whole article, if its headline and lead stand beside this body."""
+    headed = {block.container for block in outline.blocks[: body.first_block] if block.is_heading}
+    outer = body
+    while outer and outer.clutter == body.clutter:
+        if outer.tag == "article" or (outer.suggests_article and outer in headed):
+            return outer
+        outer = outer.container
+    return body

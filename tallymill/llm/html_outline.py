@@ -65,6 +65,7 @@ class Element:
     tag: str = ""
     step: str = ""
     parent: "Element | None" = None
+    container: "Element | None" = None
     path: int = 0
     clutter: int = 0
     in_link: bool = False
@@ -89,6 +90,7 @@ class Block:
     text: str
     link_chars: int
     clutter: int
+    is_heading: bool
     container: Element
 
 
@@ -173,11 +175,11 @@ class _Reader:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
+            is_heading = self._block.tag in _HEADINGS
             # The headline belongs to the article, even inside the article's own header.
-            is_headline = self._block.in_article_header and self._block.tag in _HEADINGS
-            clutter = self._block.clutter - is_headline
-            links = min(self._link_chars, len(text))
-            self.outline.blocks.append(Block(text, links, clutter, self._open_containers[-1]))
+            clutter = self._block.clutter - (is_heading and self._block.in_article_header)
+            links, container = min(self._link_chars, len(text)), self._open_containers[-1]
+            self.outline.blocks.append(Block(text, links, clutter, is_heading, container))
         self._pieces, self._link_chars = [], 0
 
     def _describe(self, tag: str, attribute_text: str) -> Element:
@@ -203,6 +205,7 @@ class _Reader:
             tag,
             step,
             parent=self._block,
+            container=self._open_containers[-1],
             path=xxhash.xxh64_intdigest(step.encode(errors="replace"), self._block.path) >> 1,
             clutter=outer.clutter + is_clutter,
             in_link=outer.in_link or (tag == "a" and "href" in attributes),

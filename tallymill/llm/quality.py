@@ -95,7 +95,6 @@ def _ratios(counts: Column) -> Column:
         dup_line_share=counts.n_dup_lines / lines,
         exclamations_per_word=counts.n_exclamations / words,
         digit_share=counts.n_digits / chars,
-        words_per_line=counts.n_words / lines,
     )
 
 
