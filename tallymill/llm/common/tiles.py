@@ -27,7 +27,9 @@ def tiled(rows: DataFrame, group: str, side: int) -> DataFrame:
     n_own = F.when(is_probe, F.col("probe_slices")).otherwise(F.col("member_slices"))
     n_other = F.col("probe_slices") + F.col("member_slices") - n_own
     own = F.pmod(F.xxhash64("doc_id"), n_own)
-    tile = F.when(is_probe, F.xxhash64(group, own, "other")).otherwise(F.xxhash64(group, "other", own))
+    tile = (
+        F.when(is_probe, F.xxhash64(group, own, "other")).otherwise(F.xxhash64(group, "other", own))
+    )
     return (
         rows.join(sizes.where("probe_slices > 0 AND member_slices > 0"), group)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_other - 1)))

@@ -60,23 +60,22 @@ def learn_decision_list(
 
     A candidate is grown from each statistic and pruned. It must cover ``min_support`` bad examples,
     be right for ``min_precision`` of what it covers, and save more bits than it takes to state.
-    The most reliable candidate is taken, and learning ends when there is none.
+    The one that gains most bits is taken, and learning ends when there is none.
     """
 
-    def reliability(rule: Rule) -> float:
+    def gain(rule: Rule) -> float:
         covered = _covers(rule, statistics)
         inside, outside = bad[covered], bad[~covered]
-        saved = _label_bits(bad) - _label_bits(inside) - _label_bits(outside)
-        cost = len(rule) * np.log2(2 * len(statistics) * len(bad))
-        if inside.sum() < min_support or inside.mean() < min_precision or saved < cost:
+        if inside.sum() < min_support or inside.mean() < min_precision:
             return 0
-        return (inside.sum() + 1) / (len(inside) + 2 * len(rule))
+        saved = _label_bits(bad) - _label_bits(inside) - _label_bits(outside)
+        return saved - len(rule) * np.log2(2 * len(statistics) * len(bad))
 
     rules = []
     while bad.sum() >= min_support:
         candidates = (_candidate(name, statistics, bad) for name in statistics)
-        rule = max(filter(None, candidates), key=reliability, default=None)
-        if not rule or not reliability(rule):
+        rule = max(filter(None, candidates), key=gain, default=None)
+        if not rule or gain(rule) <= 0:
             break
         rules.append(rule)
         left = ~_covers(rule, statistics)
@@ -89,7 +88,9 @@ def _candidate(first: str, statistics: Statistics, bad: np.ndarray) -> Rule:
     place_in_class = np.where(bad, np.cumsum(bad), np.cumsum(~bad))
     pruning = place_in_class % _PRUNE_EVERY == 0
     rule = _grow(first, _subset(statistics, ~pruning), bad[~pruning])
-    return rule and _retune(_prune(rule, _subset(statistics, pruning), bad[pruning]), statistics, bad)
+    return rule and _retune(
+        _prune(rule, _subset(statistics, pruning), bad[pruning]), statistics, bad
+    )
 
 
 def _grow(first: str, statistics: Statistics, bad: np.ndarray) -> Rule:
@@ -136,7 +137,10 @@ def _best_condition(
             continue
         hits_below, all_below = np.cumsum(np.bincount(group, bad))[:-1], np.cumsum(size)[:-1]
         gaps = np.diff(values) / (values[-1] - values[0])
-        sides = {False: (hits_below, all_below), True: (bad.sum() - hits_below, len(bad) - all_below)}
+        sides = {
+            False: (hits_below, all_below),
+            True: (bad.sum() - hits_below, len(bad) - all_below),
+        }
         for above, (hits, covered) in sides.items():
             gains = hits * np.log2(np.maximum(hits, 1) / covered / bad.mean())
             cut = np.lexsort((gaps, gains))[-1]

@@ -98,7 +98,9 @@ class SpillingQueue:
             while on_disk or in_memory:
                 parts, room = [], self._workspace.batch if len(keys) == 1 else np.inf
                 while room > 0 and (on_disk or in_memory):
-                    parts.append(self._load(*on_disk.popleft()) if on_disk else self._take(in_memory))
+                    parts.append(
+                        self._load(*on_disk.popleft()) if on_disk else self._take(in_memory)
+                    )
                     room -= parts[-1].shape[1]
                 yield np.concatenate(parts, axis=1), keys
         if self._file:

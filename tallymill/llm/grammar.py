@@ -39,7 +39,9 @@ class Grammar:
             if len(tokens) < total:
                 wanted = (ends > start) & (ends - length_of[symbols] < stop)
                 symbols, ends = symbols[wanted], ends[wanted]
-            done, open_ = np.flatnonzero(symbols < n_terminals), np.flatnonzero(symbols >= n_terminals)
+            done, open_ = (
+                np.flatnonzero(symbols < n_terminals), np.flatnonzero(symbols >= n_terminals)
+            )
             tokens[ends[done] - (start + 1)] = self.terminals[symbols[done]]
             rules, ends = symbols[open_] - n_terminals, ends[open_]
             second = rights[rules]

@@ -216,7 +216,9 @@ def _settle_range(tuples: np.ndarray, key_of: Callable, stop_key: int) -> np.nda
     while len(positions := parts[-1][1]):
         keys = key_of(positions - 1)
         sources = np.flatnonzero((keys & 1 == 0) & (keys < stop_key) & (positions > 0))
-        parts.append(np.stack([keys[sources], positions[sources] - 1, np.full_like(sources, _UNKNOWN)]))
+        parts.append(
+            np.stack([keys[sources], positions[sources] - 1, np.full_like(sources, _UNKNOWN)])
+        )
         successors.append(first - len(positions) + sources)
         first += len(sources)
     tuples, successor = np.concatenate(parts, axis=1), np.concatenate(successors)

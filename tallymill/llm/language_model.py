@@ -65,7 +65,9 @@ def score_documents(
     )
 
     nearest_bytes = F.shiftright(key, 8 * (depth + 1 - SUBTREE_DEPTH))
-    gram_values = _predictions(blocks.deal(totals.where(key >= 0), F.xxhash64(nearest_bytes)), depth)
+    gram_values = _predictions(
+        blocks.deal(totals.where(key >= 0), F.xxhash64(nearest_bytes)), depth
+    )
     values = gram_values.union(totals.where(key < 0))
     asked = blocks.deal(requests.drop("counts"), to).cogroup(blocks.deal(values, F.col("bucket")))
     answers = stored(asked.applyInArrow(_answer, f"{cell}, values binary"), "values")
@@ -98,7 +100,9 @@ def _predictions(subtrees: GroupedData, depth: int) -> DataFrame:
     schema = "parent long, zeros long, ones long, log_weighted double"
     roots = subtrees.applyInArrow(lambda grams: _roots(grams, depth), schema)
     summed = roots.groupBy("parent").sum("zeros", "ones", "log_weighted")
-    numbers, zeros, ones, below = (column.to_numpy() for column in summed.toArrow().sort_by("parent"))
+    numbers, zeros, ones, below = (
+        column.to_numpy() for column in summed.toArrow().sort_by("parent")
+    )
     first = Nodes.weigh(numbers, np.stack([zeros, ones]), below)
     predict = partial(context_tree.log10_probabilities, depth=depth, crown=[first, first.parents()])
 

@@ -8,7 +8,7 @@ neither documents nor sources are collected.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.common.documents import IDENTITY, identity, without_repeats
@@ -97,7 +97,9 @@ def _plan(
     budget, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     room = budget % whole - (F.col("start") - F.col("source_start"))
     last_pass = F.greatest(F.least(room, "size"), F.lit(0))
-    return placed.withColumn("taken", F.call_function("div", budget, whole) * F.col("size") + last_pass)
+    return placed.withColumn(
+        "taken", F.call_function("div", budget, whole) * F.col("size") + last_pass
+    )
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -108,7 +110,9 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         named = (F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items())
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0)))
     ranked = with_prefix_sum(sources.withColumn("one", F.lit(1)), ["group"], "one", "rank")
-    return ranked.withColumn("weight", F.lit(values)[F.col("rank") % len(values)]).drop("one", "rank")
+    return ranked.withColumn(
+        "weight", F.lit(values)[F.col("rank") % len(values)]
+    ).drop("one", "rank")
 
 
 def _with_targets(sources: DataFrame, percent: int, max_epochs: int) -> DataFrame:

@@ -137,7 +137,10 @@ def _close_to_other_groups(
         grouped.groupBy("key", "component")
         .count()
         .groupBy("key")
-        .agg(F.max(F.struct("count", "component")).component.alias("largest"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct("count", "component")).component.alias("largest"),
+            F.count("*").alias("n"),
+        )
         .where("n > 1")
     )
     in_largest = F.col("component") == F.col("largest")
@@ -153,7 +156,9 @@ def _confirmed_links(
     """Link each probing document to a similar member of the component it names, if there is one."""
     rows = probes.withColumn("is_probe", F.lit(True)).union(members.select("*", F.lit(False)))
     tiles = tiled(stored(rows.distinct(), "candidates"), "component", similarity.tile_side)
-    links = map_tiles(tiles.join(texts, "doc_id"), partial(_links, similarity), "high long, low long")
+    links = map_tiles(
+        tiles.join(texts, "doc_id"), partial(_links, similarity), "high long, low long"
+    )
     return stored(links, "links")
 
 
@@ -178,7 +183,9 @@ def _close_pairs(index: MultiIndex, rows: pa.Table, tiles: list[Tile]) -> pa.Rec
             close = close[components[close] != components[probe]]
             if len(close):
                 first = index.first_shared_key(signatures[close], signatures[probe : probe + 1])
-                found.update((ids[probe], other) for other in components[close[first == keys[probe]]])
+                found.update(
+                    (ids[probe], other) for other in components[close[first == keys[probe]]]
+                )
     return _pair_batch(found, "doc_id", "component")
 
 

@@ -105,7 +105,9 @@ def _counts() -> Column:
 def _measure(column: pa.Array) -> pa.Array:
     texts = Texts.of(column)
     words, lines = texts.words(), texts.lines()
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    has_word = (
+        np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    )
     lines = texts.spans(lines.starts[has_word], lines.ends[has_word])
 
     def count(flags: np.ndarray) -> np.ndarray:

@@ -1,10 +1,13 @@
 """The corpus operators with production settings, each a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<name>.parquet``.
-Large outputs are reduced to digests, so that two runs are cheap to compare.
+Large outputs are reduced to digests, so that two runs are cheap to compare. A ``*_SQL`` constant
+beside a query states the same result in plain DuckDB SQL, for the tests.
 """
 
+import inspect
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,18 @@ END_OF_DOCUMENT = 1
 HELD_OUT_FOLD = 2
 TOXIC_FROM = 0.3
 
+_LOWER_SQL = (
+    "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+)
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this module by name."""
+    functions = filter(inspect.isfunction, globals().values())
+    return {
+        f.__name__: f for f in functions if [*inspect.signature(f).parameters][1:] == ["data_dir"]
+    }
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when the 50-byte strings of earlier documents are removed."""
@@ -56,6 +71,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_WORDS_SQL = rf"regexp_extract_all({_LOWER_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH texts AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents), windows AS (
+    SELECT item_id, unnest([words[i:i + 12] FOR i IN range(1, greatest(len(words) - 11, 2))]) AS w
+    FROM (SELECT item_id::VARCHAR AS item_id, {_WORDS_SQL} AS words FROM benchmark)
+    WHERE len(words) > 0
+), placed AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+), ahead AS (
+    SELECT doc_id, place, unnest((SELECT list(DISTINCT len(w)) FROM windows)) AS size, list(word)
+        OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM placed
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + len(w))) AS hit
+    FROM ahead JOIN windows ON words[1:size] = w
+)
+SELECT doc_id, len(words) AS n_words, count(DISTINCT hit) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) GROUP BY 1, 2"""
+
+
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose words are 80% similar to those of an earlier line."""
     return remove_similar_lines(read_table(spark, data_dir, "documents"), percent=80)
@@ -71,13 +109,33 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), NEAR_DUPLICATES)
 
 
+NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct(
+        if(len(w) < 2, w, [w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))])) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_SQL}, '[^\x20\x09-\x0D]+') AS w FROM documents)
+), members AS (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reach (doc_id, one) AS (
+    SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, other FROM reach JOIN links USING (one)
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(one) AS component_id, min(one) = doc_id AS kept
+FROM sets JOIN reach USING (doc_id) GROUP BY 1, 2"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, learned from the labels of three of four folds."""
     documents, labels = _tables(spark, data_dir, "documents", "labels")
     held_out = _held_out(folds=4)
     scores = score_toxicity(documents, train_toxicity(documents, labels.where(~held_out)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:

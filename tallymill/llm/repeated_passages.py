@@ -111,7 +111,9 @@ def _thin_crowds(crowded: DataFrame, window: int, crowd: int) -> tuple[DataFrame
     variants = firsts.groupBy("anchor").agg(F.sum(F.length("passage")).alias("size"))
     fits, size = F.col("size") <= crowd * SECTION_BYTES, F.length("passage")
     offset = F.explode(F.sequence(F.lit(0), F.when(fits, 0).otherwise(size - window)))
-    piece = F.when(fits, F.col("passage")).otherwise(F.substring("passage", F.col("offset") + 1, window))
+    piece = F.when(fits, F.col("passage")).otherwise(
+        F.substring("passage", F.col("offset") + 1, window)
+    )
     spread = (
         firsts.join(variants, "anchor")
         .withColumn("offset", offset)
@@ -225,7 +227,9 @@ def _later_occurrences(
             whole = np.arange(len(owner)) + window <= ends[owner]
             holder = np.where(whole, some["doc_order"].to_numpy()[owner], _NO_DOCUMENT)
             shift = some["start"].to_numpy() - texts.offsets[:-1] - length
-            for tape, values in zip(tapes, (symbols, holder, length + ends, shift, some["doc_key"])):
+            for tape, values in zip(
+                tapes, (symbols, holder, length + ends, shift, some["doc_key"])
+            ):
                 tape.append(values)
             length += len(symbols)
     tapes[0].append(np.zeros(PADDING))

@@ -75,7 +75,9 @@ def train_toxicity(
         examples.append(_telling_sentences(sample, word_scores, sample_size // _MINING_ROUNDS))
         word_scores = _fit_machine(pa.concat_tables(examples), list(cues), n_landmarks)
 
-    pool = map_texts("text", partial(_packed_evidence, _remembering(word_scores)), "binary", _SLICE_BYTES)
+    pool = map_texts(
+        "text", partial(_packed_evidence, _remembering(word_scores)), "binary", _SLICE_BYTES
+    )
     pooled = sample.select("doc_id", "label", pool.alias("evidence")).toArrow().sort_by("doc_id")
     evidence = unpacked(pooled["evidence"], np.float64)[0].reshape(-1, _N_EVIDENCE)
     calibration = fit_logistic(evidence, pooled["label"].to_numpy(), _CALIBRATION_COST)
@@ -141,7 +143,9 @@ def _look_up(known: pa.Array, values: np.ndarray, words: pa.Array) -> np.ndarray
 def _telling_sentences(sample: DataFrame, word_scores: WordScores, count: int) -> pa.Table:
     """At most ``count`` sentences with their documents' labels, the highest scoring first."""
     schema = "array<struct<score double, words array<binary>>>"
-    top = map_texts("text", partial(_top_sentences, _remembering(word_scores)), schema, _SLICE_BYTES)
+    top = map_texts(
+        "text", partial(_top_sentences, _remembering(word_scores)), schema, _SLICE_BYTES
+    )
     found = sample.select("doc_id", "label", F.posexplode_outer(top).alias("turn", "sentence"))
     found = found.where("turn IS NOT NULL").select("doc_id", "label", "turn", "sentence.*")
     found = found.withColumn("words", F.sort_array("words"))
@@ -175,7 +179,7 @@ def _word_lists(texts: pa.Array) -> pa.Array:
 
 
 def _fit_machine(examples: pa.Table, cues: list[bytes], n_landmarks: int) -> WordScores:
-    """Fit the machine. Its landmarks are the cues, and the clean words most easily taken for them."""
+    """Fit the machine. Its landmarks are the cues, and the clean words most like them."""
     words = examples["words"].combine_chunks()
     encoded, offsets = words.flatten().dictionary_encode(), words.offsets.to_numpy()
     vocabulary, word_at = encoded.dictionary, encoded.indices.to_numpy()
@@ -195,7 +199,7 @@ def _fit_machine(examples: pa.Table, cues: list[bytes], n_landmarks: int) -> Wor
 
 
 def _evidence(word_scores: WordScores, texts: pa.Array) -> np.ndarray:
-    """Per text, the scores of its strongest words, and its length: long texts have some by chance."""
+    """Per text, its highest word scores, and its length, which makes flukes likelier."""
     sentences = Sentences.of(texts)
     word_at, offsets = sentences.distinct_words()
     scores = word_scores(sentences.vocabulary)[word_at]

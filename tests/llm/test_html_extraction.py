@@ -59,10 +59,13 @@ def test_pages_without_a_consensus(extract):
 
 def test_the_host_outvotes_a_page_whose_teaser_is_longer(extract, no_broadcasts):
     def page(number, text):
-        return f"<div class='k c-{number}'><p>{text}</p></div><div class=q><p>A teaser text</p></div>"
+        return f"<div class='k c-{number}'><p>{text}</p></div><div class=q>A teaser text</div>"
 
     rows = [(n, f"https://News.example.com/{n}", page(n, LONG)) for n in range(3)]
-    rows += [(3, "http://news.example.com:80/3", page(3, "Brief")), (4, "//b.example", page(4, "Brief"))]
+    rows += [
+        (3, "http://news.example.com:80/3", page(3, "Brief")),
+        (4, "//b.example", page(4, "Brief")),
+    ]
     rows += [(5, "http://news.example.com/5", "<article>Another template</article>")]
     texts = dict(rows_of(extract(rows).select("page_id", "text")))
     assert [texts[n] for n in (2, 3, 5)] == [LONG.strip(), "Brief", "Another template"]

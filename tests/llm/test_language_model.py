@@ -71,7 +71,9 @@ def test_odd_rows(spark, depth):
 
     scores = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, depth, 10_000)
     found, wanted = rows_of(scores.drop("bits_per_byte")), [expected(*row) for row in rows]
-    in_order = (sorted(side, key=lambda row: (order_of(row[0]), row[2])) for side in (found, wanted))
+    in_order = (
+        sorted(side, key=lambda row: (order_of(row[0]), row[2])) for side in (found, wanted)
+    )
     for one, other in zip(*in_order, strict=True):
         assert one[:5] == other[:5] and one[5:] == pytest.approx(other[5:], rel=1e-7)
 

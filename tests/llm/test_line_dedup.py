@@ -52,6 +52,8 @@ def test_odd_rows_and_very_long_lines(spark):
 @pytest.mark.parametrize("percent", [50, 80])
 def test_dense_families_of_lines(spark, no_broadcasts, percent):
     chance = random.Random(percent)
-    lines = [" ".join(chance.sample("abcdefghijklmnopq", chance.randint(1, 14))) for _ in range(900)]
+    lines = [
+        " ".join(chance.sample("abcdefghijklmnopq", chance.randint(1, 14))) for _ in range(900)
+    ]
     rows = [(number, "\n".join(lines[number::90])) for number in range(90)]
     assert_equals_brute_force(spark, rows, percent)

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, rows_of
 def groups_by_hand(rows, width):
     def shingles(text):
         split = words(lower(text))
-        return {tuple(split[at : at + width]) for at in range(max(len(split) - width + 1, bool(split)))}
+        return {
+            tuple(split[at : at + width]) for at in range(max(len(split) - width + 1, bool(split)))
+        }
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     root = {doc_id: doc_id for doc_id, _ in rows}
@@ -33,7 +35,9 @@ def test_signatures_within_the_distance_share_a_key(index):
     for _ in range(50):
         one = chance.integers(256, size=(1, size), dtype=np.uint8)
         # The worst case: differences spread evenly over the chunks.
-        places = chance.permuted(chance.permutation(np.arange(size).reshape(index.chunks, -1)), axis=1)
+        places = chance.permuted(
+            chance.permutation(np.arange(size).reshape(index.chunks, -1)), axis=1
+        )
         for distance in (index.max_distance, index.max_distance + 1):
             other = one.copy()
             other[0, places.T.ravel()[:distance]] ^= 1

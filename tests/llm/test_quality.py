@@ -35,8 +35,13 @@ def test_conjunctions_are_recovered_from_noisy_labels():
     x = {name: chance.random(6000) for name in "abcd"}
     bad = ((x["a"] > 0.6) & (x["b"] <= 0.5) | (x["c"] > 0.9)) ^ (chance.random(6000) < 0.02)
     rules = learn_decision_list(x, bad).rules
-    found = {frozenset((c.statistic, c.above, round(c.threshold, 1)) for c in rule) for rule in rules}
-    assert found == {frozenset({("a", True, 0.6), ("b", False, 0.5)}), frozenset({("c", True, 0.9)})}
+    found = {
+        frozenset((c.statistic, c.above, round(c.threshold, 1)) for c in rule) for rule in rules
+    }
+    assert found == {
+        frozenset({("a", True, 0.6), ("b", False, 0.5)}),
+        frozenset({("c", True, 0.9)}),
+    }
 
 
 def test_random_labels_give_no_rule():
@@ -49,7 +54,9 @@ def test_learned_rules_reject_unlabelled_junk(spark):
     chance = random.Random(8)
     kinds = (str.upper, lambda text: text.replace(" ", " | "), str, str, str)
     rows = [(number, kinds[number % 5](prose(chance, 90))) for number in range(200)]
-    labels = [(number, int(number % 5 > 1)) for number in range(100)] + [(2, None), (None, 0), (3, 1)]
+    labels = [
+        (number, int(number % 5 > 1)) for number in range(100)
+    ] + [(2, None), (None, 0), (3, 1)]
     given = documents(spark, [*rows, rows[2]])
     rules = quality.learn_rules(given, table(spark, "doc_id bigint, quality int", labels))
     kept = quality.keep_good(given, rules)

@@ -71,7 +71,11 @@ def test_the_queue_keeps_arrival_order_through_spills():
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"block_bytes": 100_000, "memory_bytes": 1 << 20, "crowd": 3}, {"min_bytes": 23, "crowd": 0}],
+    [
+        {},
+        {"block_bytes": 100_000, "memory_bytes": 1 << 20, "crowd": 3},
+        {"min_bytes": 23, "crowd": 0},
+    ],
     ids=["usual", "crowded and on disk", "spread by content"],
 )
 def test_odd_rows(spark, options):
@@ -81,7 +85,14 @@ def test_odd_rows(spark, options):
 
 
 def test_matches_need_the_full_length_inside_one_other_document(spark):
-    rows = [(1, "abcde"), (2, "fghij"), (3, "cdefg"), (4, "-abcd-bcde-"), (5, "wxyz wxyz"), (5, "wxyz")]
+    rows = [
+        (1, "abcde"),
+        (2, "fghij"),
+        (3, "cdefg"),
+        (4, "-abcd-bcde-"),
+        (5, "wxyz wxyz"),
+        (5, "wxyz"),
+    ]
     found = remove_repeated_passages(documents(spark, rows), min_bytes=4)
     expected = [(doc_id, b"---" if doc_id == 4 else text.encode()) for doc_id, text in rows]
     assert_same_rows(found.select("doc_id", "kept"), expected)

@@ -1,4 +1,4 @@
-"""The kernel against its definition, and held-out accuracy. All insults are made up for the test."""
+"""The kernel against its definition, and held-out accuracy. Insults are made up for the test."""
 
 import math
 import random
@@ -59,7 +59,9 @@ def test_disguised_insults_are_caught_and_odd_rows_are_not(spark):
     disguises = (str.upper, ".".join, " ".join, lambda w: f"{w[:4]}x{w[4:]}", lambda w: w[0] + w)
     toxic = [insulting(chance, disguise) for disguise in disguises for _ in range(4)]
     toxic.append(prose(chance, 20_000) + " " + insulting(chance))
-    assert all(s >= 0.3 for _, s in rows_of(score_toxicity(documents(spark, enumerate(toxic)), model)))
+    assert all(
+        s >= 0.3 for _, s in rows_of(score_toxicity(documents(spark, enumerate(toxic)), model))
+    )
     clean = rows_of(score_toxicity(documents(spark, odd_rows()), model))
     assert len(clean) == len(odd_rows()) and all(0 <= score < 0.3 for _, score in clean)
 
