@@ -1,23 +1,24 @@
 """Exact arithmetic on amounts.
 
 Amounts arrive as doubles, whose sum depends on the order of addition and so on partitioning.
-They are added as decimals of six places instead, and rounded once, half to even, at the end.
-Amounts and their totals must stay below 10**18.
+Each is read as the decimal that it prints as, and results are rounded once, half to even, at the
+end. No finite amount or total is too large or too small for that.
 """
 
 import math
+from collections.abc import Callable
+from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.functions.columns import ColumnOrName, as_column, record
 
-# Dividing this type by a count keeps 20 places, enough to tell a tie from a near tie.
-_EXACT = "decimal(24,6)"
-_UNITS_PER_CENT = 10_000
+_CENT = Decimal("0.01")
 _WHOLE = "decimal(38,0)"
-# Squares take 12 of the 38 digits for their fraction; one more is kept spare.
-_EXACT_SQUARES_LIMIT = 1e25
+# Doubles of this size lie more than 16,000 apart, so they have no cents that could be lost.
+_VAST = 1e20
 
 
 def finite(amount: ColumnOrName) -> Column:
@@ -26,14 +27,73 @@ def finite(amount: ColumnOrName) -> Column:
     return F.when(F.abs(amount) < math.inf, amount)
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """A finite amount as a decimal."""
-    return as_column(amount).cast(_EXACT)
+class Exact(NamedTuple):
+    """A number as a sum of three parts, since one decimal of 38 digits can't span all amounts.
 
+    ``cents`` has two places, ``rest`` the next twenty, and ``vast`` takes the amounts from 10**20
+    on as a double. Null counts as 0, and for ordinary money the last two are null and cost nothing.
+    """
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of the amounts, 0 if there are none."""
-    return F.coalesce(F.sum(exact(amount)), F.lit(0))
+    cents: Column
+    rest: Column
+    vast: Column
+
+    @classmethod
+    def of(cls, amount: ColumnOrName) -> "Exact":
+        """The parts of a finite amount."""
+        amount = as_column(amount).cast("double")
+        size = F.abs(amount)
+        has_rest = (size < 1e15) & (F.rint(amount * 100) / 100 != amount)
+        return cls(
+            F.when(size < _VAST, amount.cast("decimal(24,2)")),
+            F.when(has_rest, amount.cast("decimal(37,22)") - amount.cast("decimal(17,2)")),
+            F.when(size >= _VAST, amount),
+        )
+
+    @classmethod
+    def in_column(cls, name: str) -> "Exact":
+        """The number that :meth:`alias` stored."""
+        return cls(*(F.col(name)[part] for part in cls._fields))
+
+    def alias(self, name: str) -> Column:
+        """The number as one column."""
+        return record(**self._asdict()).alias(name)
+
+    def total(self) -> "Exact":
+        """Aggregate: the sum of these numbers."""
+        return Exact(*map(F.sum, self))
+
+    def over(
+        self, frame: WindowSpec, shortcut: Callable[[Column], Column] | None = None
+    ) -> "Exact":
+        """The sum over a window frame. ``shortcut`` is a faster way to that sum for decimals."""
+        sums = Exact(*(F.sum(part).over(frame) for part in self))
+        return Exact(shortcut(self.cents), shortcut(self.rest), sums.vast) if shortcut else sums
+
+    def unrounded(self) -> Column:
+        """The number as a double."""
+        return sum(F.coalesce(part.cast("double"), F.lit(0.0)) for part in self)
+
+    def rounded(self, divisor: ColumnOrName | None = None) -> Column:
+        """The number, divided by a count, rounded half-even to cents; null if the count is 0."""
+        cents, rest, vast = (F.coalesce(part, F.lit(0)) for part in self)
+        count = F.lit(1) if divisor is None else as_column(divisor)
+        count = F.when(count != 0, count.cast("long"))
+        # Ties lie on half cents, so all that matters of the rest is between which two it falls.
+        halfway = (F.floor(rest, 3) + F.ceil(rest, 3)) * Decimal("0.5")
+        total = (cents.cast("decimal(34,2)") + halfway).cast("decimal(36,4)")
+        # The quotient is an even number of cents, plus less than two more.
+        beyond = F.pmod(total, count * (2 * _CENT))
+        steps = (beyond > count * (_CENT / 2)).cast("int") + (
+            beyond >= count * (3 * _CENT / 2)
+        ).cast("int")
+        even = ((total - beyond) / count).cast("decimal(34,2)")
+        return (even + steps * _CENT).cast("double") + vast / count
+
+
+def exact_sum(amount: ColumnOrName) -> Exact:
+    """Aggregate: the sum of the amounts, 0 if there are none."""
+    return Exact.of(amount).total()
 
 
 def round_half_even(value: ColumnOrName) -> Column:
@@ -41,48 +101,72 @@ def round_half_even(value: ColumnOrName) -> Column:
     return F.bround(value, 2).cast("double")
 
 
-def rounded_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """``total / count`` rounded half-even to cents; null if the count is 0."""
-    return round_half_even(F.try_divide(exact(total), as_column(count).cast("long")))
+def rounded_ratio(amount: ColumnOrName, count: ColumnOrName) -> Column:
+    """``amount / count`` rounded half-even to cents; null if the count is 0."""
+    return Exact.of(amount).rounded(count)
+
+
+def amount_totals(amount: ColumnOrName) -> list[Column]:
+    """Aggregates: the exact ``total`` of the non-null ``amounts``, and their number."""
+    return [exact_sum(amount).alias("total"), F.count(amount).alias("amounts")]
 
 
-def amount_statistics(amount: ColumnOrName, prefix: str) -> list[Column]:
-    """Aggregates ``<prefix>_sum``, ``<prefix>_mean`` and ``<prefix>_count`` of non-null amounts."""
-    total, count = exact_sum(amount), F.count(amount)
+def amount_statistics(prefix: str) -> list[Column]:
+    """``<prefix>_sum``, ``<prefix>_mean`` and ``<prefix>_count`` from :func:`amount_totals`."""
+    total = Exact.in_column("total")
     return [
-        round_half_even(total).alias(f"{prefix}_sum"),
-        rounded_ratio(total, count).alias(f"{prefix}_mean"),
-        count.alias(f"{prefix}_count"),
+        total.rounded().alias(f"{prefix}_sum"),
+        total.rounded("amounts").alias(f"{prefix}_mean"),
+        F.col("amounts").alias(f"{prefix}_count"),
     ]
 
 
-def exact_square(amount: ColumnOrName) -> Column:
-    """The square of an amount counted in millionths; null if it needs more than 38 digits."""
-    units = (exact(amount) * (100 * _UNITS_PER_CENT)).cast(_WHOLE)
-    return F.try_multiply(units, units)
+def squared_cents(number: Exact) -> Column:
+    """The square of the number of whole cents; null if it needs more than 38 digits."""
+    cents = (number.cents * 100).cast(_WHOLE)
+    return F.try_multiply(cents, cents)
 
 
-def rounded_deviation(count: str, total: str, squares: str, rough_squares: str) -> Column:
+def rounded_deviation(count: str, centred_squares: str, total: Exact, cent_squares: str) -> Column:
     """The sample standard deviation rounded half-even to cents; null below two amounts.
 
-    ``squares`` is the sum of :func:`exact_square`. A square root names the nearest half cent, and
-    whole numbers decide on which side of it the true value lies. Groups whose sums need more
-    than 38 digits use ``rough_squares``, the floating-point sum of squares.
+    It comes from the squared distances to the mean, which lose nothing however large the mean or
+    the count is. Only a result that floating point can't tell from half a cent needs more: there
+    the sum of :func:`squared_cents`, if it covers the amounts, says on which side it lies.
     """
-    n = F.col(count).cast(_WHOLE)
-    pairs = n * (n - 1)
-    spread = n * F.col(squares) - exact_square(total)
-    cents = F.floor(F.sqrt(spread.cast("double") / pairs) / _UNITS_PER_CENT)
-    tie = cents.cast(_WHOLE) * _UNITS_PER_CENT + _UNITS_PER_CENT // 2
-    rounds_up = spread + cents.bitwiseAND(1) > tie * tie * pairs
-
-    scaled_squares = F.col(count) * F.col(rough_squares)
-    rough_spread = F.greatest(scaled_squares - F.pow(total, 2), F.lit(0.0))
-    return (
-        F.when(n < 2, None)
-        .when(scaled_squares < _EXACT_SQUARES_LIMIT, (cents + rounds_up.cast("int")) / 100)
-        .otherwise(round_half_even(F.sqrt(rough_spread / pairs)))
+    n = F.when(F.col(count) > 1, F.col(count).cast(_WHOLE))
+    estimate = 100 * F.sqrt(F.col(centred_squares) / (n - 1))
+    below = estimate - estimate % 1
+    tie = (2 * below + 1).try_cast(_WHOLE)
+    spread = F.try_multiply(n, F.col(cent_squares)) - squared_cents(total)
+    at_tie = F.try_multiply(F.try_multiply(tie, tie), n * (n - 1))
+    side = F.when(
+        total.rest.isNull() & total.vast.isNull(), F.try_multiply(spread, F.lit(4)) - at_tie
     )
+    side = F.signum(F.coalesce(side.cast("double"), F.round(estimate - below - 0.5, 9)))
+    return (below + (side + below % 2 > 0).cast("int")) / 100
+
+
+def blend(start: Column, end: Column, weight: Column | Decimal) -> Column:
+    """``start + weight * (end - start)`` as a double, for a weight of two decimal places.
+
+    Both ends are shifted by the same power of ten, so that decimals keep 29 digits at any size.
+    """
+    shift = F.coalesce(F.floor(F.log10(F.greatest(F.abs(start), F.abs(end)))), F.lit(0))
+    first, last = (_times_ten_to(-shift, number).cast("decimal(31,29)") for number in (start, end))
+    mixed = first + (last - first) * F.lit(weight).cast("decimal(3,2)")
+    return _times_ten_to(shift, mixed).cast("double")
+
+
+def _times_ten_to(power: Column, number: Column) -> Column:
+    """The text of a number with its exponent raised."""
+
+    def raised(parts: Column) -> Column:
+        exponent = F.coalesce(F.get(parts, 1).cast("long"), F.lit(0)) + power
+        scaled = F.concat(parts[0], F.lit("E"), exponent.cast("string"))
+        return F.when(parts[0].cast("double") == 0, "0").otherwise(scaled)
+
+    return F.transform(F.array(F.split(number.cast("string"), "E")), raised)[0]
 
 
 def growth(value: Column, previous: Column) -> Column:

@@ -21,7 +21,7 @@ def daily_revenue_forecast(transactions: DataFrame, days: int = 30) -> DataFrame
     daily = (
         transactions.dropna(subset=["transaction_date", AMOUNT])
         .groupBy("transaction_date")
-        .agg(exact_sum(AMOUNT).cast("double").alias("revenue"))
+        .agg(exact_sum(AMOUNT).unrounded().alias("revenue"))
         .withColumn("day", F.unix_date("transaction_date"))
     )
     weekdays = daily.groupBy(F.weekday("transaction_date").alias("day_of_week")).agg(

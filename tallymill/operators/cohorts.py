@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import money
 from tallymill.functions.dates import month_label, month_offset, month_start
-from tallymill.functions.windows import running_total
 from tallymill.operators.lookup import Lookup
 from tallymill.schemas import AMOUNT, ROW_ORDER
 
@@ -137,13 +136,14 @@ def cohort_revenue(transactions: DataFrame) -> DataFrame:
         .agg(money.exact_sum(AMOUNT).alias("total"))
         .withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
-    totals = cells(activity, F.count("*").alias("customers"), F.sum("total").alias("total"))
-    so_far = running_total("total", Window.partitionBy("cohort_month").orderBy("period_number"))
-    sized = totals.withColumns({"cohort_size": in_first_period("customers"), "so_far": so_far})
-    return sized.select(
+    total, so_far = money.Exact.in_column("total"), money.Exact.in_column("so_far")
+    totals = cells(activity, F.count("*").alias("customers"), total.total().alias("total"))
+    accumulated = total.over(Window.partitionBy("cohort_month").orderBy("period_number"))
+    size = in_first_period("customers").alias("cohort_size")
+    return totals.select("*", size, accumulated.alias("so_far")).select(
         *CELL,
         "cohort_size",
-        money.round_half_even("total").alias("amount_sum"),
-        money.round_half_even("so_far").alias("cumulative_sum"),
-        money.rounded_ratio("so_far", "cohort_size").alias("cumulative_per_customer"),
+        total.rounded().alias("amount_sum"),
+        so_far.rounded().alias("cumulative_sum"),
+        so_far.rounded("cohort_size").alias("cumulative_per_customer"),
     )

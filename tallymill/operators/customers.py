@@ -1,6 +1,7 @@
 """Per-customer figures from de-duplicated transactions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +11,15 @@ from tallymill.functions.columns import record
 from tallymill.functions.windows import total_of_last_days
 from tallymill.schemas import AMOUNT, WINDOWS
 
+ACTIVE_DATES = ("transaction_date_min", "transaction_date_max", "days_active")
+
 _DEFAULT_TYPE = "purchase"
 
 
 def active_dates(first: str = "transaction_date", last: str = "transaction_date") -> list[Column]:
     """Aggregates: the first and last date, and ``days_active`` between them."""
-    return [
-        F.min(first).alias("transaction_date_min"),
-        F.max(last).alias("transaction_date_max"),
-        F.datediff(F.max(last), F.min(first)).alias("days_active"),
-    ]
+    figures = (F.min(first), F.max(last), F.datediff(F.max(last), F.min(first)))
+    return [figure.alias(name) for figure, name in zip(figures, ACTIVE_DATES)]
 
 
 def customer_metrics(transactions: DataFrame) -> DataFrame:
@@ -34,29 +34,32 @@ def customer_metrics(transactions: DataFrame) -> DataFrame:
         .groupBy("customer_id", "transaction_type")
         .agg(
             F.count("transaction_type").alias("uses"),
-            F.count(amount).alias("amounts"),
-            money.exact_sum(amount).alias("total"),
-            F.try_sum(money.exact_square(amount)).alias("squares"),
-            F.sum(amount * amount).alias("rough_squares"),
+            *money.amount_totals(amount),
+            F.try_sum(money.squared_cents(money.Exact.of(amount))).alias("cent_squares"),
+            F.avg(amount).alias("mean"),
+            F.var_pop(amount).alias("variance"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
     )
-    per_customer = per_type.groupBy("customer_id").agg(
-        F.sum("amounts").alias("amounts"),
-        F.sum("total").alias("total"),
-        F.try_sum("squares").alias("squares"),
-        F.sum("rough_squares").alias("rough_squares"),
+    total, amounts, customer = money.Exact.in_column("total"), F.col("amounts"), ["customer_id"]
+    own = Window.partitionBy(customer)
+    mean = F.try_divide(F.sum(amounts * F.col("mean")).over(own), F.sum(amounts).over(own))
+    centred = amounts * (F.col("variance") + (F.col("mean") - mean) ** 2)
+    per_type = per_type.withColumn("centred_squares", centred)
+    per_customer = per_type.groupBy(customer).agg(
+        F.sum(amounts).alias("amounts"),
+        total.total().alias("total"),
+        F.try_sum("cent_squares").alias("cent_squares"),
+        F.sum("centred_squares").alias("centred_squares"),
         F.min(record(rarity=-F.col("uses"), name=F.col("transaction_type"))).alias("favourite"),
         *active_dates("first_date", "last_date"),
     )
-    deviation = money.rounded_deviation("amounts", "total", "squares", "rough_squares")
+    deviation = money.rounded_deviation("amounts", "centred_squares", total, "cent_squares")
     days = F.when(F.col("days_active") == 0, 1).otherwise(F.col("days_active"))
     return per_customer.select(
         "customer_id",
-        money.round_half_even("total").alias(f"{AMOUNT}_sum"),
-        money.rounded_ratio("total", "amounts").alias(f"{AMOUNT}_mean"),
-        F.col("amounts").alias(f"{AMOUNT}_count"),
+        *money.amount_statistics(AMOUNT),
         deviation.alias(f"{AMOUNT}_std"),
         "transaction_date_min",
         "transaction_date_max",
@@ -74,13 +77,17 @@ def rolling_spend(transactions: DataFrame, windows: Sequence[int] = WINDOWS) ->
     daily = (
         transactions.dropna(subset=["customer_id", "transaction_date"])
         .groupBy("customer_id", "transaction_date")
-        .agg(money.exact_sum(AMOUNT).alias("total"), F.count(AMOUNT).alias("amounts"))
+        .agg(*money.amount_totals(AMOUNT))
         .withColumn("day", F.unix_date("transaction_date"))
     )
     by_day = Window.partitionBy("customer_id").orderBy("day")
-    figures = []
+    figures, rounded = [], {}
     for days in windows:
-        spend = money.round_half_even(total_of_last_days("total", by_day, days))
-        figures.append(spend.alias(f"spend_{days}d"))
-        figures.append(total_of_last_days("amounts", by_day, days).alias(f"count_{days}d"))
-    return daily.select("customer_id", "transaction_date", *figures)
+        trailing, name = partial(
+            total_of_last_days, by_day_number=by_day, days=days
+        ), f"spend_{days}d"
+        frame = by_day.rangeBetween(1 - days, 0)
+        figures.append(money.Exact.in_column("total").over(frame, trailing).alias(name))
+        figures.append(trailing("amounts").alias(f"count_{days}d"))
+        rounded[name] = money.Exact.in_column(name).rounded()
+    return daily.select("customer_id", "transaction_date", *figures).withColumns(rounded)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import record
-from tallymill.functions.money import exact, finite
+from tallymill.functions.money import blend, finite
 from tallymill.operators.lookup import Lookup
 from tallymill.operators.quantiles import quartiles, value_counts
 from tallymill.schemas import AMOUNT
@@ -18,19 +18,12 @@ from tallymill.scratch import materialize
 # Fences lie this many interquartile ranges beyond the quartiles.
 _REACH = Decimal("1.5")
 _DEVIATIONS = 3.0
-# More than rounding to six places can move a value.
-_ROUNDING_MARGIN = 1e-6
 
 
 def _with_fences(quartile_table: DataFrame) -> DataFrame:
-    reach = (F.col("q3") - F.col("q1")) * _REACH
+    q1, q3 = F.col("q1"), F.col("q3")
     return quartile_table.withColumns(
-        {
-            "lower_bound": (F.col("q1") - reach).cast("double"),
-            "upper_bound": (F.col("q3") + reach).cast("double"),
-            "q1": F.col("q1").cast("double"),
-            "q3": F.col("q3").cast("double"),
-        }
+        {"lower_bound": blend(q1, q3, -_REACH), "upper_bound": blend(q1, q3, 1 + _REACH)}
     )
 
 
@@ -44,15 +37,8 @@ def _with_totals(outliers: DataFrame, count: Column, n: int | None) -> DataFrame
 
 
 def outside_fences(value: Column, lower: Column, upper: Column) -> Column:
-    """Whether a finite value lies strictly outside exact fences.
-
-    Fences come from values read as decimals of six places, so a value that is very close to one
-    is compared the same way. The plain comparison comes first and reaches the scan.
-    """
-    clearly = (value < lower - _ROUNDING_MARGIN) | (value > upper + _ROUNDING_MARGIN)
-    narrowly = ~exact(value).cast("double").between(lower, upper)
-    really = F.when(clearly, F.abs(value) < math.inf).otherwise(narrowly)
-    return ~value.between(lower, upper) & really
+    """Whether a value is finite and strictly outside the fences. Both tests reach the scan."""
+    return ~value.between(lower, upper) & (value > -math.inf) & (value < math.inf)
 
 
 def iqr_fences(table: DataFrame, column: str = AMOUNT) -> DataFrame:
@@ -62,10 +48,12 @@ def iqr_fences(table: DataFrame, column: str = AMOUNT) -> DataFrame:
 
 def iqr_outliers(table: DataFrame, column: str = AMOUNT) -> DataFrame:
     """The rows outside the interquartile fences, with the fences and their own count and share."""
-    fences = iqr_fences(table, column).first()
+    counts = materialize(value_counts(table, column))
+    fences = _with_fences(quartiles(counts)).first()
     lower, upper = _double(fences.lower_bound), _double(fences.upper_bound)
     outliers = table.where(outside_fences(F.col(column), lower, upper))
-    count = outliers.agg(F.count("*")).scalar()
+    outlying = counts.where(outside_fences(F.col("value"), lower, upper))
+    count = outlying.agg(F.sum("occurrences")).scalar()
     bounded = outliers.withColumns({"lower_bound": lower, "upper_bound": upper})
     return _with_totals(bounded, count, fences.n)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_rows
 from tallymill.functions.dates import calendar_features, is_weekend, month_label
-from tallymill.functions.money import amount_statistics, exact_sum, round_half_even, rounded_ratio
+from tallymill.functions.money import Exact, amount_statistics, amount_totals
 from tallymill.schemas import AMOUNT
 
 INSIGHTS = (
@@ -21,26 +21,24 @@ def time_features(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(calendar_features("transaction_date"))
 
 
-def _summary(transactions: DataFrame, *period: Column) -> DataFrame:
+def _summary(transactions: DataFrame, **period: Column) -> DataFrame:
     return (
         transactions.where(F.col("transaction_date").isNotNull())
-        .groupBy(*period)
-        .agg(
-            *amount_statistics(AMOUNT, AMOUNT),
-            F.count_distinct("customer_id").alias("customer_id_nunique"),
-        )
+        .groupBy(*(value.alias(name) for name, value in period.items()))
+        .agg(*amount_totals(AMOUNT), F.count_distinct("customer_id").alias("customer_id_nunique"))
+        .select(*period, *amount_statistics(AMOUNT), "customer_id_nunique")
     )
 
 
 def daily_summary(transactions: DataFrame) -> DataFrame:
     """Sum, mean and count of amounts, and distinct customers, per date that has rows."""
-    return _summary(transactions, F.col("transaction_date"))
+    return _summary(transactions, transaction_date=F.col("transaction_date"))
 
 
 def monthly_summary(transactions: DataFrame) -> DataFrame:
     """Sum, mean and count of amounts, and distinct customers, per month that has rows."""
     date = F.col("transaction_date")
-    return _summary(transactions, F.year(date).alias("year"), F.month(date).alias("month"))
+    return _summary(transactions, year=F.year(date), month=F.month(date))
 
 
 def transaction_insights(transactions: DataFrame) -> DataFrame:
@@ -56,13 +54,10 @@ def transaction_insights(transactions: DataFrame) -> DataFrame:
     )
     return (
         transactions.groupBy("transaction_date", "transaction_type")
-        .agg(exact_sum(AMOUNT).alias("total"), F.count(AMOUNT).alias("amounts"))
+        .agg(*amount_totals(AMOUNT))
         .select(groupings, "total", "amounts")
         .where(F.col("group_key").isNotNull())
         .groupBy("insight", "group_key")
-        .agg(
-            round_half_even(F.sum("total")).alias("amount_sum"),
-            rounded_ratio(F.sum("total"), F.sum("amounts")).alias("amount_mean"),
-            F.sum("amounts").alias("amount_count"),
-        )
+        .agg(Exact.in_column("total").total().alias("total"), F.sum("amounts").alias("amounts"))
+        .select("insight", "group_key", *amount_statistics("amount"))
     )

@@ -11,7 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.money import exact, finite
+from tallymill.functions.columns import record
+from tallymill.functions.money import blend, finite
 from tallymill.functions.windows import running_total
 from tallymill.operators.lookup import Lookup
 
@@ -28,7 +29,7 @@ def value_counts(table: DataFrame, column: str, keys: Sequence[str] = ()) -> Dat
 
 
 def quartiles(counts: DataFrame, keys: Sequence[str] = (), sort_limit: int = 50_000) -> DataFrame:
-    """Per group of :func:`value_counts`: the decimal ``q1`` and ``q3`` of its ``n`` values.
+    """Per group of :func:`value_counts`: the exact ``q1`` and ``q3`` of its ``n`` values.
 
     Quartiles interpolate linearly at positions ``0.25 (n - 1)`` and ``0.75 (n - 1)``. No bin of
     over ``sort_limit`` values is sorted. The counts are read repeatedly, so materialize them.
@@ -45,9 +46,10 @@ def quartiles(counts: DataFrame, keys: Sequence[str] = (), sort_limit: int = 50_
         bin_number = F.coalesce(F.width_bucket(value, "low", "high", _BINS_PER_SPLIT), F.lit(0))
 
     ranked = candidates.withColumn("start", _start(keys, order="value"))
-    return ranked.groupBy(*keys).agg(
-        *(_interpolated(share).alias(name) for name, share in _QUARTILES.items()),
-        F.max("n").alias("n"),
+    neighbours = (_neighbours(share).alias(name) for name, share in _QUARTILES.items())
+    found = ranked.groupBy(*keys).agg(*neighbours, F.max("n").alias("n"))
+    return found.withColumns(
+        {q: blend(F.col(q).below, F.col(q).above, F.col(q).fraction) for q in _QUARTILES}
     )
 
 
@@ -82,7 +84,6 @@ def _touches(share: Decimal) -> Column:
     return (position > start - 1) & (position < start + F.col("occurrences"))
 
 
-def _interpolated(share: Decimal) -> Column:
-    neighbour = F.when(_touches(share), exact("value"))
-    fraction = F.max(_position(share) % 1).cast("decimal(2,2)")
-    return F.min(neighbour) + (F.max(neighbour) - F.min(neighbour)) * fraction
+def _neighbours(share: Decimal) -> Column:
+    value = F.when(_touches(share), F.col("value"))
+    return record(below=F.min(value), above=F.max(value), fraction=F.max(_position(share) % 1))

@@ -4,6 +4,8 @@ Every window here runs over one row per date, so the calendar bounds it whatever
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,18 +34,20 @@ def rolling_means(
     """
     if any(length < 1 for length in windows):
         raise ValueError("Windows must be at least one date long")
-    inputs, means = {}, {}
-    for name, source in sources.items():
-        inputs[f"_{name}_value"] = money.exact(source)
-        inputs[f"_{name}_present"] = F.col(source).isNotNull().cast("int")
     by_date = Window.partitionBy(*keys).orderBy(_DATE)
-    for length in windows:
-        for name in sources:
-            means[f"{name}_{length}d"] = money.rounded_ratio(
-                total_of_last_rows(f"_{name}_value", by_date, length),
-                total_of_last_rows(f"_{name}_present", by_date, length),
-            )
-    return daily.withColumns(inputs).withColumns(means).drop(*inputs)
+    inputs, totals, means = [], [], []
+    for name, source in sources.items():
+        inputs.append(money.Exact.of(source).alias(f"_{name}"))
+        inputs.append(F.col(source).isNotNull().cast("int").alias(f"_{name}_present"))
+    for length, name in product(windows, sources):
+        trailing, mean = partial(
+            total_of_last_rows, ordered=by_date, rows=length
+        ), f"{name}_{length}d"
+        frame = by_date.rowsBetween(1 - length, 0)
+        totals.append(money.Exact.in_column(f"_{name}").over(frame, trailing).alias(f"_{mean}"))
+        totals.append(trailing(f"_{name}_present").alias(f"_{mean}_count"))
+        means.append(money.Exact.in_column(f"_{mean}").rounded(f"_{mean}_count").alias(mean))
+    return daily.select("*", *inputs).select("*", *totals).select(*daily.columns, *means)
 
 
 def rolling_metrics(daily_summary: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
@@ -103,7 +107,8 @@ def merchant_trends(transactions: DataFrame, windows: Sequence[int] = WINDOWS) -
     daily = (
         transactions.where(F.col(_DATE).isNotNull())
         .groupBy("merchant", _DATE)
-        .agg(money.round_half_even(money.exact_sum(AMOUNT)).alias("amount_sum"))
+        .agg(money.exact_sum(AMOUNT).alias("amount_sum"))
+        .withColumn("amount_sum", money.Exact.in_column("amount_sum").rounded())
     )
     smoothed = rolling_means(daily, {"rolling_sum": "amount_sum"}, windows, ["merchant"])
     return with_growth(smoothed, [f"rolling_sum_{windows[0]}d"], ["merchant"])

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.columns import names_where
-from tallymill.functions.money import amount_statistics
+from tallymill.functions.money import amount_statistics, amount_totals
 from tallymill.operators.cleaning import with_finite_amounts
-from tallymill.operators.customers import active_dates
+from tallymill.operators.customers import ACTIVE_DATES, active_dates
 from tallymill.operators.outliers import iqr_fences, outside_fences
 from tallymill.operators.quality import COMPLETENESS_THRESHOLD
 from tallymill.schemas import AMOUNT, TRANSACTION_COLUMNS, TRANSACTION_KEY
@@ -38,10 +38,11 @@ def keep_daily_summary(transactions: DataFrame, path: str, progress: Progress) -
         .select(*TRANSACTION_KEY)
         .transform(first_arrivals, TRANSACTION_KEY)
     )
-    summary = facts.groupBy("transaction_date").agg(
-        *amount_statistics(AMOUNT, AMOUNT),
+    totals = facts.groupBy("transaction_date").agg(
+        *amount_totals(AMOUNT),
         F.count(F.when(amount.isNull(), F.col("customer_id"))).alias("customer_id_nunique"),
     )
+    summary = totals.select("transaction_date", *amount_statistics(AMOUNT), "customer_id_nunique")
     table = KeyedTable(transactions.sparkSession, path, ("transaction_date",))
     return upsert_into(summary, table, progress)
 
@@ -54,7 +55,8 @@ def keep_customer_metrics(transactions: DataFrame, path: str, progress: Progress
         .select(*TRANSACTION_KEY)
         .transform(first_arrivals, TRANSACTION_KEY)
         .groupBy("customer_id")
-        .agg(*amount_statistics(AMOUNT, AMOUNT), *active_dates())
+        .agg(*amount_totals(AMOUNT), *active_dates())
+        .select("customer_id", *amount_statistics(AMOUNT), *ACTIVE_DATES)
     )
     table = KeyedTable(transactions.sparkSession, path, ("customer_id",))
     return upsert_into(metrics, table, progress)
