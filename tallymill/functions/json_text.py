@@ -1,11 +1,16 @@
-"""Strict JSON parsing.
+"""Strict JSON parsing that alters no value.
 
 Spark's parsers stop after the first value, so ``{"a": 1} junk`` would pass. Here the text is
 parsed inside an envelope that ends with the text's own hash: the parser only reaches that
 hash if the text is exactly one well-formed value.
+
+They also round long numbers and replace half surrogate pairs. So before parsing, these are put
+into strings behind a random mark, and the functions here that read a value take them out again.
 """
 
-from pyspark.sql import Column
+import secrets
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
@@ -13,18 +18,24 @@ from tallymill.functions.columns import ColumnOrName, as_column
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
+_NUMBER_MARK, _SURROGATE_MARK = (f"{sign}{secrets.token_hex(8)}" for sign in "#%")
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)'
+_HIGH, _LOW = (rf"u[dD][{digits}]\p{{XDigit}}{{2}}" for digits in ("89abAB", "c-fC-F"))
+_NEXT_HALF_PAIR = rf"\G((?:[^\\]++|\\{_HIGH}\\{_LOW}|\\(?!{_HIGH}|{_LOW}).)*+)\\(?=u)"
+
 
 def _seal(text: ColumnOrName) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _in_array(text: ColumnOrName) -> Column:
-    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
+def _in_array(text: ColumnOrName, seal: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
 
 
 def is_valid(text: ColumnOrName) -> Column:
     """Whether the text is one JSON value; false for null."""
-    values = F.from_json(_in_array(text), "array<string>", _STRICT)
+    values = F.from_json(_in_array(text, _seal(text)), "array<string>", _STRICT)
     return F.get(values, 1).eqNullSafe(_seal(text))
 
 
@@ -34,55 +45,64 @@ def is_object(text: ColumnOrName) -> Column:
 
 
 def parse(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is one JSON value."""
+    """The text as a variant for this module's readers, or null unless it is one JSON value.
+
+    Of members with the same name the last counts. Spark has only a session setting for that,
+    which this turns on.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    marked = F.regexp_replace(marked, _NEXT_HALF_PAIR, f"$1{_SURROGATE_MARK}")
     sealed = F.filter(
-        F.array(F.try_parse_json(_in_array(text))),
+        F.array(F.try_parse_json(_in_array(marked, _seal(text)))),
         lambda values: F.try_variant_get(values, "$[1]", "string") == _seal(text),
     )
     return F.try_variant_get(F.get(sealed, 0), "$[0]", "variant")
 
 
-def parse_as(text: ColumnOrName, data_type: str) -> Column:
-    """The text as the declared type, or null unless it is one JSON value that fits the type."""
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit(',null],"seal":'), _seal(text), F.lit("}")),
-        f"values array<{data_type}>, seal string, misfit string",
-        {**_STRICT, "columnNameOfCorruptRecord": "misfit"},
-    )
-    sealed = F.filter(
-        F.array(envelope),
-        lambda e: e["misfit"].isNull() & (F.size(e["values"]) == 2) & (e["seal"] == _seal(text)),
-    )
-    return F.get(F.get(sealed, 0)["values"], 0)
-
-
 def members(value: ColumnOrName) -> Column:
-    """The members of a variant as a map, or null unless it is an object."""
+    """The members of a parsed value as a map, or null unless it is an object."""
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
-def kind(json: Column) -> Column:
-    """The JSON type of compact JSON text, which its first character tells."""
+def as_json(value: ColumnOrName) -> Column:
+    """A parsed value as compact JSON text, its numbers spelled as they were."""
+    return unmarked(F.to_json(value))
+
+
+def as_text(value: ColumnOrName) -> Column:
+    """A parsed string itself, null for null, and the JSON text of any other value."""
+    return unmarked(as_column(value).cast("string"))
+
+
+def unmarked(text: Column) -> Column:
+    """Text or a member name from a parsed value. Half a surrogate pair stays an escape."""
+    bare = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*+)"|{_NUMBER_MARK}', "$1")
+    return F.replace(bare, F.lit(_SURROGATE_MARK), F.lit("\\"))
+
+
+def kind(value: ColumnOrName) -> Column:
+    """The JSON type of a parsed value."""
     by_first_character = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    first = F.substring(F.coalesce(json, F.lit("null")), 1, 1)
+    first = F.substring(F.coalesce(as_json(value), F.lit("null")), 1, 1)
     return F.coalesce(F.try_element_at(by_first_character, first), F.lit("number"))
 
 
 def is_number(value: Column) -> Column:
-    """Whether a variant is a number; a numeric string isn't."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    """Whether a parsed value is a number; a numeric string isn't, and null gives null."""
+    return value.cast("string").startswith(_NUMBER_MARK)
 
 
 def as_number(value: Column) -> Column:
-    """A variant's number as a double; null for other JSON types."""
-    return F.when(is_number(value), value.try_cast("double"))
+    """A parsed number as a double; null for other JSON types."""
+    return F.when(is_number(value), as_text(value).try_cast("double"))
 
 
 def as_integer(value: Column) -> Column:
-    """A variant's integer; null for other JSON types."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    """A parsed integer of 64 bits; null for other values."""
+    return F.when(is_number(value), as_text(value).try_cast("long"))
 
 
 def as_string(value: Column) -> Column:
-    """A variant's string; null for other JSON types."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A parsed string; null for other JSON types."""
+    return F.when((F.schema_of_variant(value) == "STRING") & ~is_number(value), as_text(value))

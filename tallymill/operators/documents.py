@@ -10,9 +10,8 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tallymill.errors import ValidationError
 from tallymill.functions import json_text
 from tallymill.functions.columns import once, quoted, record
 from tallymill.operators.quality import FAIL, PASS
@@ -32,7 +31,9 @@ _STAMP_SCHEMA = f"""{_STAMP} struct<
     report_id: bigint, exported_at: string, export_format: string, job_id: string, run_id: string
 >"""
 _LEVELS_PER_PASS = 4
-_MAX_COLUMNS = 20_000
+
+UNKNOWN_RUN = "unknown"
+LONG_SCHEMA = "report_id bigint, category string, metric string, value_kind string, value string"
 # The id column of the wide form; the underscore keeps it apart from a member named report_id.
 WIDE_ID = "_report_id"
 
@@ -53,6 +54,7 @@ def trend_history(reports: DataFrame) -> DataFrame:
     )
     return metrics.withColumns(
         {
+            "metric": json_text.unmarked(F.col("metric")),
             "recent_growth_rate": json_text.as_number(F.col("trend.recent_growth_rate")),
             "trend_direction": json_text.as_string(F.col("trend.trend_direction")),
             "volatility": json_text.as_number(F.col("trend.volatility")),
@@ -60,16 +62,19 @@ def trend_history(reports: DataFrame) -> DataFrame:
     ).drop("trend")
 
 
+def absent_sections(text: Column, sections: Sequence[str] = SUMMARY_SECTIONS) -> Column:
+    """The sections that aren't top-level members; all of them unless the text is an object."""
+    names = F.when(json_text.is_object(text), F.json_object_keys(text))
+    return F.array_except(F.lit(list(sections)), F.coalesce(names, F.array()))
+
+
 def check_sections(reports: DataFrame, sections: Sequence[str] = SUMMARY_SECTIONS) -> DataFrame:
     """One check per report and section. A section that is there passes, even if null or empty."""
-    names = F.when(json_text.is_object("report_json"), F.json_object_keys("report_json"))
-    wanted = F.lit(list(sections))
-    absent = F.array_except(wanted, F.coalesce(names, F.array()))
     is_absent = F.array_contains("absent", F.col("section"))
     finding = F.when(is_absent, " data missing").otherwise(" data found")
     return (
-        reports.withColumn("absent", absent)
-        .withColumn("section", F.explode(wanted))
+        reports.withColumn("absent", absent_sections(F.col("report_json"), sections))
+        .withColumn("section", F.explode(F.lit(list(sections))))
         .select(
             "report_id",
             F.concat("section", F.lit("_exists")).alias("check_name"),
@@ -99,10 +104,9 @@ def long_form(reports: DataFrame) -> DataFrame:
     )
     return entries.select(
         "report_id",
-        "category",
-        "metric",
-        json_text.kind(F.to_json("value")).alias("value_kind"),
-        F.col("value").cast("string"),
+        *(json_text.unmarked(F.col(name)).alias(name) for name in ("category", "metric")),
+        json_text.kind("value").alias("value_kind"),
+        json_text.as_text("value").alias("value"),
     )
 
 
@@ -110,7 +114,8 @@ def _one_level_down(nodes: Column) -> Column:
     """Replace each object among ``(path, value)`` nodes by its members. Paths are JSON Pointers."""
 
     def child(parent: Column, member: Column) -> Column:
-        step = F.replace(F.replace(member["key"], F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        name = json_text.unmarked(member["key"])
+        step = F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
         return record(path=F.concat(parent["path"], F.lit("/"), step), value=member["value"])
 
     def expanded(node: Column) -> Column:
@@ -152,24 +157,21 @@ def _column_names(paths: Iterable[str]) -> Iterator[str]:
         yield name
 
 
-def wide_form(reports: DataFrame, max_columns: int = _MAX_COLUMNS) -> DataFrame:
+def wide_form(reports: DataFrame) -> DataFrame:
     """One row per report and one column per leaf path of any report, its names joined by ``_``.
 
     A column that only ever holds numbers is a double, any other is text. Names that collide are
-    numbered, so no figure is lost. More than ``max_columns`` paths raise.
+    numbered, so no figure is lost. Only the paths, which make the schema, are collected.
     """
     leaves = _leaves(reports)
     is_numeric = json_text.is_number(F.col("value")) | F.is_variant_null("value")
     by_path = leaves.select(F.inline("nodes")).groupBy("path").agg(F.bool_and(is_numeric))
-    numeric = dict(by_path.orderBy("path").take(max_columns + 1))
-    if len(numeric) > max_columns:
-        raise ValidationError(f"The documents have over {max_columns} paths; use the long form")
-
-    as_text, typed = StructType(), StructType()
-    for path, name in zip(numeric, _column_names(numeric)):
-        as_text.add(path, StringType())
-        typed.add(name, DoubleType() if numeric[path] else StringType())
-    flat = F.map_from_entries("nodes").cast("map<string,string>")
+    numeric = dict(sorted(by_path.collect()))
+
+    types = (DoubleType() if only_numbers else StringType() for only_numbers in numeric.values())
+    typed = StructType(list(map(StructField, _column_names(numeric), types)))
+    as_text = StructType([StructField(path, StringType()) for path in numeric])
+    flat = F.transform_values(F.map_from_entries("nodes"), lambda _, leaf: json_text.as_text(leaf))
     # Parsing a flat object finds each column by hash, where map lookups would scan every time.
     row = F.from_json(F.to_json(flat), as_text).cast(typed)
     return leaves.select(F.col("report_id").alias(WIDE_ID), F.inline(F.array(row)))
@@ -193,7 +195,7 @@ def wide_cells(wide: DataFrame) -> DataFrame:
 
 
 def stamped(reports: DataFrame, exported_at: datetime, job_id: str) -> DataFrame:
-    """Each ``document`` as a variant with a new ``export_metadata`` member.
+    """Each ``document`` as one line of JSON with a new ``export_metadata`` member.
 
     The run id is the report's ``run_label``, or ``unknown``.
     """
@@ -202,13 +204,14 @@ def stamped(reports: DataFrame, exported_at: datetime, job_id: str) -> DataFrame
         exported_at=exported_at.isoformat(),
         export_format="json",
         job_id=job_id,
-        run_id=F.coalesce("run_label", F.lit("unknown")),
+        run_id=F.coalesce("run_label", F.lit(UNKNOWN_RUN)),
     )
     members = F.map_concat(
         F.map_filter("members", lambda name, _: name != _STAMP),
         F.create_map(F.lit(_STAMP), F.to_variant_object(stamp)),
     )
-    return _with_members(reports).select(F.to_variant_object(members).alias("document"))
+    document = json_text.as_json(F.to_variant_object(members))
+    return _with_members(reports).select(document.alias("document"))
 
 
 def read_stamps(lines: DataFrame) -> DataFrame:

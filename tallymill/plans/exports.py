@@ -36,7 +36,7 @@ def export_wide(reports: DataFrame, path: str) -> DataFrame:
 
 def export_json(reports: DataFrame, path: str, exported_at: datetime, job_id: str) -> DataFrame:
     """Replace the export of stamped documents, and return each one's stamp and text."""
-    files.write_json(documents.stamped(reports, exported_at, job_id), path)
+    files.write_lines(documents.stamped(reports, exported_at, job_id), path)
     return documents.read_stamps(reports.sparkSession.read.text(path))
 
 

@@ -17,6 +17,7 @@ _FORMATS = {
     "parquet": (files.write_parquet, files.read_parquet),
     "csv": (files.write_csv, files.read_csv),
     "json": (files.write_json, files.read_json),
+    "lines": (files.write_lines, files.read_lines),
 }
 
 

@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The last of several JSON members with one name counts, instead of spoiling the document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Capturing a Python stack for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

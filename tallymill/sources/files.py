@@ -1,14 +1,15 @@
 """CSV, JSON, Parquet and text datasets. Each writer and its reader give back every value."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A CSV file with quoted line breaks is read by one task, so files are kept moderately sized.
 _CSV_RECORDS_PER_FILE = 1_000_000
 # Spark reads an empty unquoted field as the null marker, and "" as empty text unless the marker
-# is empty too. This noncharacter is never written; it only keeps the two apart.
-_CSV_NULL = chr(0xFFFF)
+# is empty too. This marker is never written, and no value can equal it.
+_CSV_NULL = uuid.uuid4().hex
 
 
 def write_csv(table: DataFrame, path: str, header: bool = True) -> None:
@@ -70,14 +71,8 @@ def ensure_table(like: DataFrame, path: str) -> None:
 
 
 def write_json(table: DataFrame, path: str) -> None:
-    """Replace the dataset with one JSON object per row, null members included.
-
-    If the only column is a variant, it is the object.
-    """
-    if [data_type for _, data_type in table.dtypes] == ["variant"]:
-        table.select(F.to_json(table[0])).write.mode("overwrite").text(path)
-    else:
-        table.write.json(path, mode="overwrite", ignoreNullFields=False)
+    """Replace the dataset with one JSON object per row, null members included."""
+    table.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def read_json(
@@ -85,3 +80,13 @@ def read_json(
 ) -> DataFrame:
     """Read JSON lines or, if ``indented``, one document per file."""
     return spark.read.json(path, schema=schema, multiLine=indented, mode="FAILFAST")
+
+
+def write_lines(table: DataFrame, path: str) -> None:
+    """Replace the dataset with the table's one column of single-line texts."""
+    table.write.mode("overwrite").text(path)
+
+
+def read_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what :func:`write_lines` wrote."""
+    return spark.read.schema(schema).text(path)

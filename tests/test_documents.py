@@ -5,6 +5,9 @@ import json
 import urllib.error
 import urllib.request
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -77,14 +80,30 @@ def test_wide_export_types_its_columns_and_survives_name_clashes(spark, tmp_path
     )
 
 
-def test_the_last_of_repeated_members_counts(spark):
-    rows = documents.long_form(reports(spark, '{"a": 1, "a": 2}'))
-    assert rows_of(rows) == [(0, "general", "a", "number", "2")]
+def test_the_last_of_repeated_members_counts_on_any_session(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = documents.long_form(
+        reports(spark, '{"a": 1, "a": 2, "x": {"b": 1, "b": [{"c": 1, "c": 3}]}}')
+    )
+    assert rows_of(rows) == [
+        (0, "general", "a", "number", "2"),
+        (0, "x", "b", "array", '[{"c":3}]'),
+    ]
+
+
+def test_exports_alter_no_number_and_no_escape(spark):
+    values = rf'[1e400,{"7" * 42},-0.10,"\ud800","\\ud800 \"5\"","\ud83d\ude00\udc00"]'
+    given = reports(spark, f'{{"a": {values}, "b": 1e400}}').selectExpr("*", "'r' AS run_label")
+    exact = partial(json.loads, parse_float=Decimal)
+    array, number = rows_of(documents.long_form(given).select("value_kind", "value"))
+    assert exact(array[1]) == exact(values) and number == ("number", "1e400")
+    ((line,),) = rows_of(documents.stamped(given, datetime(2025, 1, 1), "job"))
+    assert exact(line)["a"] == exact(values)
 
 
-def test_wide_form_refuses_too_many_columns(spark):
-    with pytest.raises(ValidationError, match="over 1 paths"):
-        documents.wide_form(reports(spark, '{"a": 1}', '{"b": 1}'), max_columns=1)
+def test_wide_form_takes_any_number_of_columns(spark):
+    text = json.dumps({"by_type": {f"t{number:05d}": number for number in range(21_000)}})
+    assert len(documents.wide_form(reports(spark, text)).columns) == 21_001
 
 
 def test_strict_validation_records_before_it_fails(spark, tmp_path):
