@@ -14,7 +14,9 @@ WHITE_SPACE = (
 )
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+# The sign, the digits before and after the point, and the exponent.
+_DECIMAL_NUMBER = r"\A *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
+_INT_DIGITS = 10
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -41,7 +43,15 @@ def cast_matching(text: ColumnOrName, pattern: str, data_type: str) -> Column:
 
 def whole_number(text: ColumnOrName) -> Column:
     """A decimal number truncated toward zero; 0 if it is unreadable or beyond 32 bits."""
-    number = cast_matching(as_column(text).cast("string"), _DECIMAL_NUMBER, "double")
+    text = as_column(text).cast("string")
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(text, _DECIMAL_NUMBER, n) for n in (1, 2, 3, 4)
+    )
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    length = F.length(digits) - F.length(fraction) + shift
+    truncated = F.concat(sign, F.rpad(digits, length.cast("int"), "0"))
+    number = F.when(text.rlike(r"\A\d++\z"), text).when(length.between(1, _INT_DIGITS), truncated)
     return F.coalesce(number.try_cast("int"), F.lit(0))
 
 

@@ -45,7 +45,7 @@ def strip_sql(text: str) -> str:
 
 def conform_sql(source: str) -> str:
     """SQL for the staged rows of ``source``, which has a platform and the title columns as text."""
-    number = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
+    number = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     return f"""
     SELECT platform, (list_position({list(PLATFORMS)}, platform) - 1)::INT AS platform_rank,
         row_ord, platform || '_' || coalesce(show_id, '') AS show_id,

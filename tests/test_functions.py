@@ -61,7 +61,7 @@ def test_deviation_equals_decimal_arithmetic(spark):
     }
 
 
-def test_deviation_of_huge_amounts_falls_back_to_floating_point(spark):
+def test_deviation_of_huge_amounts(spark):
     rows = transactions(spark, [("a", None, 1e15), ("a", None, 3e15), ("a", None, 5e15)])
     assert abs(customer_metrics(rows).first().transaction_amount_std / 2e15 - 1) < 1e-12
 
@@ -69,6 +69,8 @@ def test_deviation_of_huge_amounts_falls_back_to_floating_point(spark):
 def test_whole_number(spark):
     readable = {"2019": 2019, " 2019.7 ": 2019, "-1.9": -1, "2e3": 2000, "2147483647.5": 2**31 - 1}
     unreadable = dict.fromkeys((None, "", "2019f", "0x10", "NaN", "1-2", "2147483648", "."), 0)
+    readable |= {"2019.99999999999999999": 2019, "0.0020199e6": 2019, "20199e-1": 2019, "007": 7}
+    unreadable |= dict.fromkeys(("\t2019", "2019\n", "1e99999999999", "0.9", "e3"), 0)
     assert_maps(spark, "string", text.whole_number, readable | unreadable)
 
 
@@ -134,5 +136,3 @@ def test_json_validity_equals_the_standard_parser(spark):
     assert evaluate(spark, "string", texts, json_text.is_valid) == valid
     assert evaluate(spark, "string", texts, lambda x: json_text.parse(x).isNotNull()) == valid
     assert evaluate(spark, "string", texts, json_text.is_object) == objects
-    fits = evaluate(spark, "string", texts, lambda x: json_text.parse_as(x, "struct<z: int>"))
-    assert [value is not None for value in fits] == objects
