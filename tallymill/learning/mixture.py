@@ -14,8 +14,10 @@ _COMPONENTS = ("regular", "large")
 # Weights, log means and log deviations of the two components at the start.
 _START = ((0.9, 0.1), (4.0, 8.0), (1.0, 1.0))
 _MIN_DISTINCT = 100
-_BINS = 2048
-_MAX_STEPS = 20_000
+# The rehearsal's bins: at least this many, and none wider than this many log units.
+_BINS, _WIDEST_BIN = 2048, 1 / 512
+_REHEARSAL_STEPS = 20_000
+_TOLERANCE = 1e-6
 # Keeps the density finite when a component collapses onto one value.
 _SMALLEST_DEVIATION = 1e-9
 
@@ -23,9 +25,9 @@ _SMALLEST_DEVIATION = 1e-9
 def amount_mixture(transactions: DataFrame) -> DataFrame:
     """Fit the mixture to the positive amounts; no rows if fewer than 100 of them are distinct.
 
-    Expectation-maximization can take thousands of steps. Spark therefore reduces the logarithms
-    to the count, mean and variance in each of a fixed number of narrow bins, and the steps run on
-    those. The only approximation is that a bin's amounts share their component probabilities.
+    Each step of expectation-maximization is one aggregation over all distinct amounts, and steps
+    go on until the parameters stand still. As that can take thousands, they start from where a
+    rehearsal on a histogram ended.
     """
     counts, measured = materialize_measured(
         value_counts(transactions.where(finite(AMOUNT) > 0), AMOUNT),
@@ -37,7 +39,8 @@ def amount_mixture(transactions: DataFrame) -> DataFrame:
     enough = measured["distinct"] >= _MIN_DISTINCT
     parameters = np.array(_START)
     if enough:
-        parameters = _maximize_likelihood(*_histogram(counts, measured["low"], measured["high"]))
+        rehearsed = _rehearse(*_histogram(counts, measured["low"], measured["high"]))
+        parameters = _converge(counts, rehearsed)
     by_mean = parameters.T[np.argsort(parameters[1])].tolist()
     rows = (
         {
@@ -52,21 +55,50 @@ def amount_mixture(transactions: DataFrame) -> DataFrame:
     return small_table(transactions.sparkSession, rows).where(F.lit(enough))
 
 
+def _converge(counts: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    while True:
+        previous, parameters = parameters, _step(counts, parameters)
+        if np.allclose(parameters, previous, rtol=_TOLERANCE, atol=_SMALLEST_DEVIATION):
+            return parameters
+
+
+def _step(counts: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    weights, means, deviations = parameters
+    deviations = np.maximum(deviations, _SMALLEST_DEVIATION)
+    offsets = [F.log("value") - mean for mean in means.tolist()]
+    first, second = (
+        height - (offset / deviation) ** 2 / 2
+        for height, offset, deviation in zip(
+            np.log(weights / deviations).tolist(), offsets, deviations.tolist()
+        )
+    )
+    shares = (F.col("occurrences") / (1 + F.exp(lead)) for lead in (second - first, first - second))
+    moments = (F.sum(share * offset**n) for share, offset in zip(shares, offsets) for n in range(3))
+    sizes, sums, squares = np.reshape(counts.agg(*moments).first(), (2, 3)).T
+    sizes += np.finfo(float).tiny
+    variances = np.maximum(squares / sizes - (sums / sizes) ** 2, 0)
+    return np.array([sizes / sizes.sum(), means + sums / sizes, np.sqrt(variances)])
+
+
 def _histogram(counts: DataFrame, low: float, high: float) -> np.ndarray:
-    """The sizes, means and variances of the logarithms in the bins that have any."""
+    """The sizes, means and variances of the logarithms in the bins that have any.
+
+    Positive doubles span under 1,500 log units, which bounds the number of bins.
+    """
+    n_bins = max(_BINS, int((high - low) / _WIDEST_BIN))
     log, weight = F.log("value"), F.col("occurrences")
     size = F.sum(weight)
     offset = F.sum(weight * (log - low)) / size
     variance = F.sum(weight * F.pow(log - low, 2)) / size - offset * offset
-    bins = counts.groupBy(F.width_bucket(log, F.lit(low), F.lit(high), _BINS)).agg(
+    bins = counts.groupBy(F.width_bucket(log, F.lit(low), F.lit(high), n_bins)).agg(
         size, offset + low, F.greatest(variance, F.lit(0.0))
     )
     return np.array(sorted(bins.collect()), dtype=float)[:, 1:].T
 
 
-def _maximize_likelihood(sizes: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+def _rehearse(sizes: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
     parameters = np.array(_START)
-    for _ in range(_MAX_STEPS):
+    for _ in range(_REHEARSAL_STEPS):
         weights, means, deviations = parameters[:, :, None]
         deviations = np.maximum(deviations, _SMALLEST_DEVIATION)
         fit = np.log(weights / deviations) - ((centres - means) ** 2 + spreads) / deviations**2 / 2

@@ -1,7 +1,8 @@
 """The chance that a customer transacts again within a horizon.
 
 The last horizon of the data is held out. The model looks at customers as they were one horizon
-before that cutoff, and learns from whether they came back by the cutoff.
+before that cutoff, and learns from whether they came back by the cutoff. If the history is
+shorter than two horizons, it looks back by half of what there is.
 """
 
 import logging
@@ -10,21 +11,19 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import record
 from tallymill.functions.windows import running_total
 from tallymill.operators.cohorts import dated_customers
-from tallymill.scratch import materialize_measured
+from tallymill.scratch import materialize
 from tallymill.sources.files import store_parquet
 from tallymill.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 _PENALTY = 1e-3
-# Used when history doesn't show both outcomes: a longer silence means a lower chance.
-_UNTRAINED = {"intercept": 4.5, "log_recency": -1.0}
 
 
 @dataclass(frozen=True)
@@ -64,9 +63,21 @@ def return_probability(history: Column, weights: dict[str, float]) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(weights["intercept"]))))
 
 
-def _fit(examples: DataFrame, history: Column, came_back: Column) -> dict[str, float]:
-    features = _features(history)
-    table = examples.withColumns({**features, "label": came_back.cast("double")})
+def _prior(spark: SparkSession, horizon: int) -> DataFrame:
+    """Two imagined examples: a customer seen today returns, and one silent for long doesn't.
+
+    Real examples outweigh them, and with them a fit exists even if all those end the same way.
+    """
+    seen = (
+        {"history": dict(recency=days, tenure=days, rows=1, recent_rows=1), "came_back": not days}
+        for days in (0, horizon)
+    )
+    return small_table(spark, seen)
+
+
+def _fit(examples: DataFrame) -> dict[str, float]:
+    features = _features(F.col("history"))
+    table = examples.withColumns({**features, "label": F.col("came_back").cast("double")})
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
     # Reweighted least squares needs a handful of passes, where gradient methods need dozens.
     model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3).fit(vectors)
@@ -76,17 +87,22 @@ def _fit(examples: DataFrame, history: Column, came_back: Column) -> dict[str, f
 def score_metrics(scores: DataFrame) -> DataFrame:
     """One row: return rate, mean squared error and area under the ROC curve.
 
-    The area treats probabilities equal to three places as ties, which bounds its ordered pass.
+    The area is exact. Probabilities are ranked within narrow bands, and the bands among themselves.
     """
     returned, probability = F.col("returned"), F.col("return_probability")
-    levels = scores.groupBy(F.round(probability, 3).alias("level")).agg(
+    levels = scores.groupBy(F.round(probability, 4).alias("band"), probability).agg(
         F.count_if(returned).cast("double").alias("back"),
         F.count_if(~returned).cast("double").alias("gone"),
         F.sum(F.pow(probability - returned.cast("int"), 2)).alias("errors"),
     )
-    outranked = running_total("gone", Window.orderBy("level")) - F.col("gone") / 2
+    bands = levels.groupBy("band").agg(F.sum("gone").alias("gone"))
+    bands = bands.select(
+        "band", running_total("gone", Window.orderBy("band"), lag=1).alias("below")
+    )
+    in_band = running_total("gone", Window.partitionBy("band").orderBy(probability))
+    wins = F.col("back") * (F.col("below") + in_band - F.col("gone") / 2)
     back, gone = F.sum("back"), F.sum("gone")
-    return levels.withColumn("wins", F.col("back") * outranked).agg(
+    return levels.join(F.broadcast(bands), "band").withColumn("wins", wins).agg(
         F.coalesce(back + gone, F.lit(0)).cast("long").alias("customers"),
         (back / (back + gone)).alias("return_rate"),
         (F.sum("errors") / (back + gone)).alias("mean_squared_error"),
@@ -97,22 +113,19 @@ def score_metrics(scores: DataFrame) -> DataFrame:
 def train_and_test(transactions: DataFrame, folder: str, horizon: int = 90) -> Evaluation:
     """Train, store the model in ``folder``, and score the held-out horizon with the stored copy."""
     rows = dated_customers(transactions)
-    latest = rows.agg(F.max("transaction_date")).first()[0] or date.max
-    cutoff = latest - timedelta(horizon)
+    earliest, latest = rows.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    cutoff = (latest or date.max) - timedelta(horizon)
+    lookback = max(min(horizon, (cutoff - (earliest or cutoff)).days // 2), 1)
     customers = rows.groupBy("customer_id").agg(
-        history_until(cutoff - timedelta(horizon), horizon).alias("earlier"),
-        history_until(cutoff, horizon).alias("current"),
+        history_until(cutoff - timedelta(lookback), lookback).alias("earlier"),
+        history_until(cutoff, lookback).alias("current"),
         (F.max("transaction_date") > F.lit(cutoff)).alias("returned"),
     )
-    is_example, came_back = F.col("earlier.rows") > 0, F.col("current.recent_rows") > 0
-    customers, outcomes = materialize_measured(
-        customers.where(F.col("current.rows") > 0),
-        back=F.count_if(is_example & came_back),
-        gone=F.count_if(is_example & ~came_back),
+    customers = materialize(customers.where(F.col("current.rows") > 0))
+    examples = customers.where("earlier.rows > 0").selectExpr(
+        "earlier AS history", "current.recent_rows > 0 AS came_back"
     )
-    weights = _UNTRAINED
-    if outcomes["back"] and outcomes["gone"]:
-        weights = _fit(customers.where(is_example), F.col("earlier"), came_back)
+    weights = _fit(examples.unionByName(_prior(transactions.sparkSession, horizon)))
     stored = store_parquet(small_table(transactions.sparkSession, [weights]), f"{folder}/model")
 
     scores = customers.select(

@@ -1,27 +1,29 @@
 """Customer segments: k-means on frequency, typical amount and active span.
 
-k-means needs many restarts to avoid a poor optimum, and each would cost dozens of passes over all
-customers. So one aggregation condenses the customers into a grid of fixed size, the restarts run
-on its cells, and Spark refines only the best of them on the customers themselves.
+k-means can end in a poor optimum, so several runs on all customers go side by side.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.schemas import AMOUNT, TRANSACTION_KEY
+from tallymill.session import run_together
 from tallymill.sources.files import write_parquet
 from tallymill.sources.tables import small_table
 
 FEATURES = ("transaction_count", "mean_abs_amount", "days_active")
 _AXES = tuple(f"_{name}_scaled" for name in FEATURES)
-_CELLS_PER_AXIS = 20
 _RESTARTS = 24
-_MAX_STEPS = 300
-# Refinement ends once a step would move at most this share of the customers.
-_SETTLED = 0.005
+_SEEDING_ROUNDS = 5
+_MAX_STEPS = 10_000
+# A run has settled when no centre moves by this many standard deviations.
+_TOLERANCE = 2e-3
 
 
 def customer_features(transactions: DataFrame) -> DataFrame:
@@ -80,21 +82,21 @@ def fit(features: DataFrame, segments: int = 5, seed: int = 42) -> SegmentModel:
     if not factors.any():
         return model
 
-    points = model.points(features)
-    cell = (
-        F.width_bucket(F.log1p(name), F.lit(low), F.lit(high), _CELLS_PER_AXIS)
-        for name, low, high in zip(FEATURES, lows.tolist(), highs.tolist())
-    )
-    grid = points.groupBy(*cell).agg(F.count("*").alias("weight"), _mean_point().alias("point"))
-    weights, cells = map(np.array, zip(*sorted(grid.select("weight", "point").collect())))
-    random = np.random.default_rng(seed)
-    starts = (_cluster_cells(cells, weights, segments, random) for _ in range(_RESTARTS))
-    _, best = min(starts, key=lambda start: start[0])
-    return replace(model, centres=_refine(points, best))
+    points = model.points(features).select(array_to_vector(F.array(*_AXES)).alias("features"))
+    runs = (partial(_cluster, points, segments, seed + number) for number in range(_RESTARTS))
+    _, best = min(run_together(features.sparkSession, runs), key=lambda run: run[0])
+    return replace(model, centres=best)
 
 
-def _mean_point() -> Column:
-    return F.array(*map(F.avg, _AXES))
+def _cluster(points: DataFrame, segments: int, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and centres of one converged run."""
+    kmeans = KMeans(
+        k=segments, seed=seed, initSteps=_SEEDING_ROUNDS, maxIter=_MAX_STEPS, tol=_TOLERANCE
+    )
+    fitted = kmeans.fit(points)
+    if fitted.summary.numIter == _MAX_STEPS:
+        raise RuntimeError(f"k-means hasn't settled after {_MAX_STEPS} steps")
+    return fitted.summary.trainingCost, np.array(fitted.clusterCenters())
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -105,56 +107,3 @@ def _nearest(centres: np.ndarray) -> Column:
         return f"named_struct('distance', {squares}, 'segment', {number})"
 
     return F.array_min(F.array(*(F.expr(candidate(*each)) for each in enumerate(centres.tolist()))))
-
-
-def _cluster_cells(
-    cells: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One weighted k-means++ run on the grid; returns its cost and centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = np.empty((0, cells.shape[1])), weights
-    for _ in range(segments):
-        odds = odds if odds.any() else weights
-        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        members = (distances(centres).argmin(axis=1) == np.arange(segments)[:, None]) * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        updated = np.divide(members @ cells, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(updated, centres):
-            break
-        centres = updated
-    return float(weights @ distances(centres).min(axis=1)), centres
-
-
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd steps over all points. An empty segment restarts at the worst-served point."""
-    previous = None
-    for _ in range(_MAX_STEPS):
-        segment, distance = F.col("nearest.segment"), F.col("nearest.distance")
-        has_moved = F.lit(True) if previous is None else segment != _nearest(previous)["segment"]
-        found = (
-            points.withColumn("nearest", _nearest(centres))
-            .groupBy(segment.alias("segment"))
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(has_moved).alias("moved"),
-                _mean_point().alias("mean"),
-                F.max(F.struct(distance, F.array(*_AXES))).alias("farthest"),
-            )
-            .collect()
-        )
-        empty = set(range(len(centres))) - {row.segment for row in found}
-        gap, outlier = max(row.farthest for row in found)
-        can_split = bool(empty) and gap > 1e-18
-        if not can_split and sum(r.moved for r in found) <= _SETTLED * sum(r.size for r in found):
-            return previous
-        previous, centres = centres, centres.copy()
-        for row in found:
-            centres[row.segment] = row.mean
-        if can_split:
-            centres[min(empty)], previous = outlier, None
-    return centres

@@ -66,15 +66,10 @@ def rolling_customers(sketches: DataFrame, windows: Sequence[int] = WINDOWS) ->
 
 
 def cohort_retention(transactions: DataFrame) -> DataFrame:
-    """Cohort retention from one sketch per cohort and period.
+    """Cohort retention under the names of estimates, though the counts are exact.
 
-    Cohorts are still assigned exactly, so this shuffles as much as the exact version does.
+    Finding each customer's cohort leaves one row per customer and month. Counting those rows
+    costs less than any sketch of them.
     """
-    activity = cohorts.monthly_activity(cohorts.customer_months(transactions))
-    estimate = F.hll_sketch_estimate(_customer_sketch()).alias("customers_estimate")
-    rate = F.col("customers_estimate") / F.col("cohort_size_estimate")
-    return (
-        cohorts.cells(activity, estimate)
-        .withColumn("cohort_size_estimate", cohorts.in_first_period("customers_estimate"))
-        .withColumn("retention_rate", F.least(rate, F.lit(1.0)))
-    )
+    exact = cohorts.cohort_retention(transactions)
+    return exact.toDF(*cohorts.CELL, "customers_estimate", "cohort_size_estimate", "retention_rate")

@@ -41,6 +41,17 @@ def area_under_roc(scores, outcomes):
     return (differences > 0).mean() + (differences == 0).mean() / 2
 
 
+def mixture_by_hand(logs):
+    weights, means, deviations = np.array([0.9, 0.1]), np.array([4.0, 8.0]), np.ones(2)
+    for _ in range(5000):
+        fits = np.log(weights / deviations) - ((logs - means) / deviations) ** 2 / 2
+        shares = np.exp(fits - np.logaddexp(*fits.T)[:, None])
+        weights = shares.mean(axis=0)
+        means = (shares * logs).mean(axis=0) / weights
+        deviations = np.sqrt((shares * (logs - means) ** 2).mean(axis=0) / weights)
+    return np.array([weights, means, deviations]).T[means.argsort()]
+
+
 def test_segments_are_settled_and_near_the_best_of_ten_runs(spark, data_dir):
     rows = rows_of(learning.customer_segments(spark, data_dir))
     features = """
@@ -95,7 +106,20 @@ def test_return_model_beats_recency_and_any_constant(spark, medium_dir, tmp_path
     assert area >= area_under_roc(-recency, returned) - 0.01
     assert error < returned.var()
     expected = (len(returned), returned.mean(), error, area)
-    assert tuple(result.metrics.first()) == pytest.approx(expected, abs=1e-3)
+    assert tuple(result.metrics.first()) == pytest.approx(expected, abs=1e-12)
+
+
+def test_return_model_learns_from_a_short_history(spark, tmp_path):
+    chance, first = np.random.default_rng(2), date(2024, 1, 1)
+    rows = [
+        (str(customer), str(first + timedelta(int(day))), 1.0)
+        for customer in range(1500)
+        for day in chance.integers(170 if customer % 12 else chance.integers(5, 60), size=12)
+    ]
+    scores = returns.train_and_test(transactions(spark, rows), str(tmp_path)).scores
+    _, recency, returned, probability = map(np.array, zip(*rows_of(scores)))
+    assert area_under_roc(probability, returned) >= area_under_roc(-recency, returned) - 0.03
+    assert ((probability - returned) ** 2).mean() < returned.var()
 
 
 def test_return_model_never_sees_the_held_out_days(spark, small_dir, tmp_path):
@@ -171,15 +195,14 @@ def test_mixture_equals_expectation_maximization_on_all_amounts(spark, data_dir)
     if not logs.size:
         assert rows == []
         return
-    weights, means, deviations = np.array([0.9, 0.1]), np.array([4.0, 8.0]), np.ones(2)
-    for _ in range(5000):
-        densities = weights / deviations * np.exp(-(((logs - means) / deviations) ** 2) / 2)
-        shares = densities / densities.sum(axis=1, keepdims=True)
-        weights = shares.mean(axis=0)
-        means = (shares * logs).mean(axis=0) / weights
-        deviations = np.sqrt((shares * (logs - means) ** 2).mean(axis=0) / weights)
     assert [(row[0], row[4]) for row in rows] == [("regular", len(logs)), ("large", len(logs))]
-    expected = np.array([weights, means, deviations]).T[means.argsort()]
+    assert np.array([row[1:4] for row in rows]) == pytest.approx(mixture_by_hand(logs), rel=1e-3)
+
+
+def test_mixture_stays_accurate_over_a_wide_range(spark):
+    amounts = [*np.random.default_rng(1).lognormal(0.3, 1, 5000).tolist(), 1e-300, 1e290, 1e300]
+    rows = rows_of(amount_mixture(transactions(spark, [("a", None, x) for x in amounts])))
+    expected = mixture_by_hand(np.log(amounts)[:, None])
     assert np.array([row[1:4] for row in rows]) == pytest.approx(expected, rel=1e-3)
 
 
