@@ -11,9 +11,10 @@ from tallymill import queries
 from tallymill.errors import ValidationError
 from tallymill.operators.cleaning import FILL_STRATEGIES
 from tallymill.operators.csv_records import validate_files
+from tallymill.operators.documents import UNKNOWN_RUN
 from tallymill.operators.outliers import OUTLIER_METHODS
-from tallymill.plans import catalog, transaction_files, transactions_daily, users
-from tallymill.schemas import PAYLOAD_SCHEMA, PLATFORMS, TRANSACTION_SCHEMA
+from tallymill.plans import catalog, summary_files, transaction_files, transactions_daily, users
+from tallymill.schemas import PAYLOAD_SCHEMA, PLATFORMS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from tallymill.session import build_session
 from tallymill.sources import csv_files, files
 from tallymill.sources.synthetic import generate_transactions
@@ -56,7 +57,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _transactions(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the daily transaction job on a Parquet table."""
+    """Run the daily transaction job on a Parquet table or a folder of CSV files."""
     settings = transactions_daily.Settings(
         completeness_threshold=args.completeness_threshold,
         duplicate_threshold=args.duplicate_threshold,
@@ -64,16 +65,24 @@ def _transactions(spark: SparkSession, args: argparse.Namespace) -> None:
         fill_strategy=args.fill_strategy,
         windows=tuple(args.windows),
         min_rows=args.min_rows,
+        duplicate_key=tuple(args.duplicate_key),
     )
-    rows = spark.read.parquet(args.input)
-    transactions_daily.run(rows, args.output, args.run_id, args.run_time, settings, args.resume)
+    run = (args.output, args.run_id, args.run_time, settings, args.resume)
+    if args.format == "csv":
+        transactions_daily.run_on_files(spark, args.input, *run)
+    else:
+        transactions_daily.run(spark.read.parquet(args.input), *run)
+
+
+def _summaries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate and export a folder of summary documents."""
+    summary_files.publish(spark, args.input, args.output, args.run_time, args.run_id, args.strict)
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily catalog job on the platforms' CSV files."""
     paths = {platform: path for platform in PLATFORMS if (path := getattr(args, platform))}
-    title_lists = {platform: csv_files.scan_csv(spark, path) for platform, path in paths.items()}
-    catalog.run_daily(spark, title_lists, args.output)
+    catalog.run_daily(spark, catalog.scan_title_files(spark, paths) if paths else {}, args.output)
 
 
 def _users(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,8 +136,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--fill-strategy", choices=FILL_STRATEGIES)
     sub.add_argument("--windows", type=int, nargs="+")
     sub.add_argument("--min-rows", type=int)
+    sub.add_argument("--duplicate-key", choices=TRANSACTION_COLUMNS, nargs="+", metavar="COLUMN")
+    sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     sub.set_defaults(**vars(transactions_daily.Settings()))
 
+    sub = command(_summaries, "input", "output")
+    sub.add_argument("--run-id", default=UNKNOWN_RUN)
+    sub.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
+    sub.add_argument("--strict", action="store_true", help="fail unless every file passes")
+
     sub = command(_catalog, "output")
     for platform in PLATFORMS:
         sub.add_argument(f"--{platform}", metavar="PATH", help="a CSV file or a folder of them")

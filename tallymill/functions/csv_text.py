@@ -33,17 +33,27 @@ MISSING_MARKERS = (
 )
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?>{_QUOTED}|[^",]*+)'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = rf'{_OPENED}"'
+_FIELD = rf'(?>{_QUOTED}|(?!")[^,]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNFINISHED = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 _NEXT_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
 def is_well_quoted(record: Column) -> Column:
-    """Whether quotes only enclose whole fields, and are doubled inside them."""
+    """Whether each field that begins with a quote ends with one, and doubles those inside.
+
+    A quote within a field that doesn't begin with one is ordinary text.
+    """
     return ~record.contains('"') | record.rlike(_RECORD)
 
 
+def is_unfinished(record: Column) -> Column:
+    """Whether the text is the sound beginning of a record, and ends inside a quoted field."""
+    return record.rlike(_UNFINISHED)
+
+
 def raw_fields(record: Column) -> Column:
     """The record's fields, with their quotes still on."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)

@@ -1,5 +1,7 @@
 """Cleaning raw transactions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tallymill.functions.money import finite
@@ -23,13 +25,13 @@ def fill_merchants(transactions: DataFrame) -> DataFrame:
 FILL_STRATEGIES = {"forward_fill": fill_merchants, "mean_fill": mean_fill}
 
 
-def deduplicate(transactions: DataFrame) -> DataFrame:
-    """Keep the first row per customer, date and amount.
+def deduplicate(transactions: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> DataFrame:
+    """Keep the first row per key, by default customer, date and amount.
 
     This is all the cleaning that an analysis needs if it doesn't look at merchants.
     """
     # Sorts compare the first eight bytes of the first key. Amounts differ there, and ids don't.
-    return keep_first(with_finite_amounts(transactions), TRANSACTION_KEY[::-1])
+    return keep_first(with_finite_amounts(transactions), list(dict.fromkeys(key))[::-1])
 
 
 def clean(transactions: DataFrame) -> DataFrame:

@@ -27,16 +27,21 @@ from tallymill.schemas import (
 # The only spellings accepted for the typed transaction columns.
 _TRANSACTION_FORMS = {
     "transaction_date": r"\A\d{4}-\d\d-\d\d\z",
-    "transaction_amount": r"\A[+-]?\d++(?:\.\d++)?\z",
+    "transaction_amount": r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z",
     "created_at": r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z",
 }
 
 
+def _file_key(records: DataFrame) -> list[str]:
+    """The columns that tell files apart: platforms may use the same file name."""
+    return [name for name in ("platform", "file_name") if name in records.columns]
+
+
 def _headers(records: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file: its header's ``names`` and place, its ``record_count`` and ``missing_columns``."""
     place = F.when(F.col("csv_text") != "", F.col(ROW_ORDER))
     header = F.regexp_replace(F.min_by("csv_text", place), rf"\A{BYTE_ORDER_MARK}", "")
-    files = records.groupBy("file_name").agg(
+    files = records.groupBy(_file_key(records)).agg(
         header.alias("header"),
         F.min(place).alias("header_at"),
         F.greatest(F.count(place) - 1, F.lit(0)).alias("record_count"),
@@ -83,27 +88,30 @@ def bind_columns(
     """The records after each header, with ``columns`` (name to header name) added as text.
 
     Absent columns, absent trailing fields and missing markers are null. ``reason`` tells why a
-    record can't be used, and is null otherwise. A file that lacks a required column is rejected
-    whole, header included.
+    record can't be used, and is null otherwise. A file whose header is broken or lacks a required
+    column is rejected whole, header included.
     """
     places = F.array(*(F.array_position("names", name) - 1 for name in columns.values()))
+    file_reason = F.when(F.col("missing_columns") != "", "missing_columns").when(
+        ~csv_text.is_well_quoted(F.col("header")), "broken_header"
+    )
     layouts = _headers(records, required).select(
-        "file_name",
+        *_file_key(records),
         "header_at",
         "record_count",
-        (F.col("missing_columns") != "").alias("lacks_columns"),
+        file_reason.alias("file_reason"),
         F.size("names").alias("width"),
         places.cast("array<int>").alias("places"),
     )
     text = F.col("csv_text")
     split = (
-        Lookup.of(layouts, ["file_name"], "record_count")
+        Lookup.of(layouts, _file_key(records), "record_count")
         .attach(records.where(text != ""), spread_by=ROW_ORDER)
-        .where((F.col(ROW_ORDER) > F.col("header_at")) | F.col("lacks_columns"))
+        .where((F.col(ROW_ORDER) > F.col("header_at")) | F.col("file_reason").isNotNull())
         .withColumn("fields", once(csv_text.raw_fields(text)))
     )
     reason = (
-        F.when(F.col("lacks_columns"), "missing_columns")
+        F.when(F.col("file_reason").isNotNull(), F.col("file_reason"))
         .when(~csv_text.is_well_quoted(text), "broken_quoting")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
     )

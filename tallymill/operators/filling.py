@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallymill.functions.money import finite
-from tallymill.schemas import ROW_ORDER
+from tallymill.schemas import FILE_PLACE, ROW_ORDER
 from tallymill.scratch import materialize_measured
 
 _BLOCK_BITS = 12
@@ -64,11 +64,11 @@ def _last_before(column: str, ordered: WindowSpec) -> Column:
 def mean_fill(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace null and non-finite numbers by their column's unrounded mean.
 
-    By default this covers every numeric column but the row order.
+    By default this covers every numeric column but those of the row's position.
     """
     if columns is None:
         numeric = (field.name for field in table.schema if isinstance(field.dataType, NumericType))
-        columns = [name for name in numeric if name != ROW_ORDER]
+        columns = [name for name in numeric if name not in (ROW_ORDER, *FILE_PLACE)]
     if not columns:
         return table
     means = table.agg(F.struct(*(F.avg(finite(name)).alias(name) for name in columns))).scalar()

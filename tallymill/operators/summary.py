@@ -36,7 +36,8 @@ def analysis_summary(
 ) -> DataFrame:
     """One nested row that gathers the three finished analyses.
 
-    It has one entry per weekday, month, transaction type and rolling metric.
+    It has one entry per weekday, month, transaction type and rolling metric. Types are free text,
+    so their entries stay in the task that writes the document; the two fixed parts are sent there.
     """
 
     def section(insight: str) -> Column:
@@ -44,12 +45,14 @@ def analysis_summary(
         statistics = ("sum", "mean", "count")
         return record(**{name: _as_map(group, F.col(f"amount_{name}")) for name in statistics})
 
-    sections = insights.agg(record(**{insight: section(insight) for insight in INSIGHTS}))
     trend = F.struct("recent_growth_rate", "trend_direction", "volatility")
-    return cohort_summary.select(
+    return insights.agg(
         F.lit(run_time.isoformat()).alias("processing_date"),
-        F.struct(*cohort_summary.columns).alias("cohort_analysis"),
-        sections.scalar().alias("transaction_insights"),
+        record(**{insight: section(insight) for insight in INSIGHTS}).alias("transaction_insights"),
+    ).select(
+        "processing_date",
+        cohort_summary.select(F.struct("*")).scalar().alias("cohort_analysis"),
+        "transaction_insights",
         trends.agg(_as_map(F.col("metric"), trend)).scalar().alias("trend_analysis"),
         record(**RUN_CONSTANTS).alias("pipeline_metadata"),
     )

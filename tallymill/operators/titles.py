@@ -13,7 +13,14 @@ from tallymill.errors import ValidationError
 from tallymill.functions.platforms import platform_count, platform_rank, require_platform, title_key
 from tallymill.functions.text import whole_number
 from tallymill.operators.duplicates import repeated_keys
-from tallymill.schemas import CATALOG_COLUMNS, PLATFORM_FLAGS, PLATFORMS, ROW_ORDER, TITLE_COLUMNS
+from tallymill.schemas import (
+    CATALOG_COLUMNS,
+    FILE_PLACE,
+    PLATFORM_FLAGS,
+    PLATFORMS,
+    ROW_ORDER,
+    TITLE_COLUMNS,
+)
 
 # Columns that the platforms' CSV files name differently.
 FILE_COLUMN_NAMES = {"type": "show_type", "cast": "cast_names"}
@@ -44,6 +51,7 @@ def conform(tagged: DataFrame) -> DataFrame:
         ROW_ORDER,
         *(value.alias(name) for name, value in fields.items()),
         *((platform == name).alias(flag) for name, flag in zip(PLATFORMS, PLATFORM_FLAGS)),
+        *(name for name in FILE_PLACE if name in tagged.columns),
     )
 
 

@@ -2,18 +2,20 @@
 
 import logging
 from collections.abc import Iterable, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.platforms import require_platform
 from tallymill.operators import availability, changes, titles
 from tallymill.operators.csv_records import parse_titles
-from tallymill.operators.screening import accepted, rejected, settle
-from tallymill.schemas import CATALOG_COLUMNS, PLATFORMS, ROW_ORDER
+from tallymill.operators.screening import settle
+from tallymill.schemas import CATALOG_COLUMNS, FILE_PLACE, PLATFORMS, RECORD_SCHEMA, TITLE_COLUMNS
 from tallymill.scratch import materialize_measured
 from tallymill.session import run_together
-from tallymill.sources.files import write_parquet
+from tallymill.sources.csv_files import scan_records
+from tallymill.sources.files import store_parquet, write_parquet
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.staging import StagingArea
 
@@ -64,15 +66,50 @@ def stage_csv(
     """
     platform, is_good, seen = F.col("platform"), F.col("reason").isNull(), Observation()
     any_good = (F.bool_or(F.when(platform == name, is_good)).alias(name) for name in PLATFORMS)
-    screened = settle(parse_titles(records).observe(seen, *any_good), "csv_text")
-    bad = rejected(screened).select(platform, "file_name", ROW_ORDER, "csv_text", "reason")
-    write_parquet(bad, quarantine_path)
+    screened = settle(parse_titles(records).observe(seen, *any_good), "csv_text", by="platform")
+    write_parquet(screened.rejected.select(*records.columns, "reason"), quarantine_path)
 
     broken = [name for name, has_good_rows in seen.get.items() if has_good_rows is False]
     for name in broken:
         log.warning("Not replacing %s, whose records were all rejected", name)
     platforms = _platforms_in(records).difference(broken)
-    staging.replace(_by_platform(titles.conform(accepted(screened)), platforms), delivery)
+    staging.replace(_by_platform(titles.conform(screened.accepted), platforms), delivery)
+
+
+def scan_title_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The records of each platform's CSV file or folder. An absent one is an error."""
+
+    def scan(platform: str) -> DataFrame:
+        records = scan_records(spark, paths[require_platform(platform)])
+        return records.withColumn("platform", F.lit(platform))
+
+    none = spark.read.schema(f"{RECORD_SCHEMA}, platform string").parquet()
+    return reduce(DataFrame.union, run_together(spark, (partial(scan, p) for p in paths)), none)
+
+
+def load_files(spark: SparkSession, paths: Mapping[str, str], output: str) -> DataFrame:
+    """Replace the ``staging`` and ``quarantine`` in ``output`` from each platform's CSV files.
+
+    Returns, from those two, every record after a header with its ``outcome``: ``staged``,
+    ``bad_file``, ``broken_quoting`` or ``extra_fields``. Unlike the daily job, this also
+    replaces a platform of which nothing can be staged.
+    """
+    staging, quarantine = StagingArea(spark, f"{output}/staging"), f"{output}/quarantine"
+    records = scan_title_files(spark, paths)
+    good, bad = settle(parse_titles(records), "csv_text", by="platform")
+    bad = store_parquet(bad.select(*records.columns, "reason"), quarantine)
+    staging.replace(_by_platform(titles.conform(good), paths))
+
+    place, reason = ("platform", *FILE_PLACE), F.col("reason")
+    outcome = (
+        F.when(reason == "too_many_fields", "extra_fields").when(reason == "broken_quoting", reason)
+    )
+    refused = bad.where("record_number > 0").select(
+        *place, outcome.otherwise("bad_file").alias("outcome")
+    )
+    staged = staging.read(with_places=True).where(F.col("platform").isin(*paths))
+    staged = staged.select(*place, F.lit("staged").alias("outcome"), *TITLE_COLUMNS)
+    return staged.unionByName(refused, allowMissingColumns=True)
 
 
 def rebuild(staged: DataFrame, table: KeyedTable) -> dict[str, int]:

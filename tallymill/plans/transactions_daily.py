@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +12,26 @@ from pyspark.sql import functions as F
 from tallymill.errors import ValidationError
 from tallymill.functions.columns import record
 from tallymill.operators import cleaning, cohorts, documents, periods, quality, summary, trends
+from tallymill.operators.csv_records import parse_transactions
 from tallymill.operators.customers import customer_metrics
 from tallymill.operators.outliers import OUTLIER_METHODS
+from tallymill.operators.screening import Sides, settle
 from tallymill.plans.quality_report import stamp_run
 from tallymill.plans.stages import Stages
 from tallymill.schemas import (
     AMOUNT,
+    FILE_PLACE,
     REQUIRED_TRANSACTION_COLUMNS,
     ROW_ORDER,
+    TRANSACTION_KEY,
     TRANSACTION_TYPES,
     WINDOWS,
 )
 from tallymill.session import run_together
+from tallymill.sources import folders
+from tallymill.sources.csv_files import scan_records
 from tallymill.sources.files import read_json
+from tallymill.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +49,11 @@ class Settings:
     fill_strategy: str = "forward_fill"
     windows: tuple[int, ...] = WINDOWS
     min_rows: int = 1
+    duplicate_key: tuple[str, ...] = TRANSACTION_KEY
 
     def __post_init__(self) -> None:
+        if not self.duplicate_key or not set(self.duplicate_key) <= set(TRANSACTION_TYPES):
+            raise ValueError(f"duplicate_key must be some of {', '.join(TRANSACTION_TYPES)}")
         if self.outlier_method not in OUTLIER_METHODS:
             raise ValueError(f"outlier_method must be one of {', '.join(OUTLIER_METHODS)}")
         if self.fill_strategy not in cleaning.FILL_STRATEGIES:
@@ -73,7 +83,7 @@ def run(
     log.info("Attempt %d of run %s has %d transactions", stages.attempt, run_id, rows)
 
     steps = (
-        partial(stages.store, "raw", partial(_raw_layout, transactions), "csv"),
+        partial(_extract, stages, transactions),
         partial(_check_and_clean, stages, settings),
         partial(_analyse, stages, settings),
         partial(_publish, stages, settings, run_id, run_time),
@@ -83,12 +93,55 @@ def run(
     return stages
 
 
+def run_on_files(
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    run_id: str,
+    run_time: datetime,
+    settings: Settings = Settings(),
+    resume: bool = False,
+) -> Stages:
+    """Run the job on CSV files with any headers, taken in the order of their names.
+
+    Rejected files and records go to the dataset ``quarantine``. The others keep their
+    ``file_name`` and ``record_number`` through cleaning. An absent folder raises before anything
+    is written, and too few accepted records before anything is published.
+    """
+    if not folders.exists(spark, input_folder):
+        raise ValidationError(f"There is no input at {input_folder}")
+    stages = Stages.begin(spark, output, run_id, resume)
+    place = (ROW_ORDER, *FILE_PLACE)
+
+    @cache
+    def load() -> Sides:
+        return settle(parse_transactions(scan_records(spark, input_folder)), "csv_text")
+
+    stages.store("quarantine", lambda: load().rejected.select(*place, "csv_text", "reason"))
+    accepted = stages.store("extracted", lambda: load().accepted.select(*place, *TRANSACTION_TYPES))
+    rows = quality.validate_input(accepted, min_rows=settings.min_rows)
+    _check_and_clean(stages, settings)
+    remaining = stages.read("deduped").count()
+    counts = {"removed": rows - remaining, "remaining": remaining}
+    stages.store("cleaning_counts", partial(small_table, spark, [counts]))
+    log.info("Cleaning removed %(removed)d rows and left %(remaining)d", counts)
+    _analyse(stages, settings)
+    _publish(stages, settings, run_id, run_time)
+    return stages
+
+
 def published_figures(spark: SparkSession, output: str) -> DataFrame:
     """The figures of the summary published in ``output``, one row each."""
     document = read_json(spark, f"{output}/final_summary", summary.FIGURES_SCHEMA)
     return summary.summary_figures(document)
 
 
+def _extract(stages: Stages, transactions: DataFrame) -> None:
+    """Write the raw CSV and parse it once; every later step reads the Parquet copy."""
+    raw = stages.store("raw", partial(_raw_layout, transactions), "csv")
+    stages.store("extracted", lambda: raw)
+
+
 def _raw_layout(transactions: DataFrame) -> DataFrame:
     present = transactions.columns
     return transactions.select(
@@ -104,19 +157,19 @@ def _together(stages: Stages, *branches: Callable[[], object]) -> None:
 
 
 def _check_and_clean(stages: Stages, settings: Settings) -> None:
-    raw = stages.read("raw")
+    raw = stages.read("extracted")
 
     def checks() -> DataFrame:
         method = settings.outlier_method
         find = partial(OUTLIER_METHODS[method], raw.select(ROW_ORDER, AMOUNT))
         outliers = quality.outlier_check(method, stages.store("outliers", find))
         thresholds = (settings.completeness_threshold, settings.duplicate_threshold)
-        return quality.table_checks(raw, *thresholds).union(outliers)
+        return quality.table_checks(raw.drop(*FILE_PLACE), *thresholds).union(outliers)
 
     def clean() -> None:
         fill = cleaning.FILL_STRATEGIES[settings.fill_strategy]
         filled = stages.store("cleaned", partial(fill, raw))
-        stages.store("deduped", partial(cleaning.deduplicate, filled))
+        stages.store("deduped", partial(cleaning.deduplicate, filled, settings.duplicate_key))
 
     _together(stages, partial(stages.store, "quality_checks", checks), clean)
 
@@ -174,7 +227,7 @@ def _publish(stages: Stages, settings: Settings, run_id: str, run_time: datetime
         stages,
         partial(stages.store, "export_long", partial(documents.long_form, written), "csv"),
         partial(stages.store, "export_wide", partial(documents.wide_form, written)),
-        partial(stages.store, "export_json", stamped, "json"),
+        partial(stages.store, "export_json", stamped, "lines"),
         partial(stages.store, "quality_report", report),
     )
     _act_on(stages.read("quality_report"))

@@ -19,12 +19,12 @@ from tallymill.sources.staging import StagingArea
 from tallymill.sources.tables import read_table
 
 
-def _records_sql(table: str) -> str:
+def _records_sql(table: str, file: str = "file_name") -> str:
     """SQL that defines the split ``records`` of a table of landed files, and their ``headers``."""
-    field = '("([^"]|"")*"|[^",]*)'
+    field = '("([^"]|"")*"|[^",][^,]*|)'
     return f"""
     WITH numbered AS (
-        SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY row_ord) AS place,
+        SELECT *, {file} AS file, row_number() OVER (PARTITION BY file ORDER BY row_ord) AS place,
             if(place = 1 AND csv_text[1] = chr(65279), csv_text[2:], csv_text) AS line
         FROM {table} WHERE csv_text <> ''
     ), records AS (
@@ -32,7 +32,9 @@ def _records_sql(table: str) -> str:
             [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
                 FOR f IN regexp_extract_all(',' || line, ',{field}', 1)] AS fields
         FROM numbered
-    ), headers AS (SELECT file_name, fields AS names FROM records WHERE place = 1)"""
+    ), headers AS (
+        SELECT file, file_name, fields AS names, well_quoted AS sound
+        FROM records WHERE place = 1)"""
 
 
 def _bound_sql(columns: dict[str, str], required: tuple[str, ...]) -> str:
@@ -43,8 +45,8 @@ def _bound_sql(columns: dict[str, str], required: tuple[str, ...]) -> str:
         for name, header in columns.items()
     )
     return f"""
-    SELECT records.*, {picked} FROM records JOIN headers USING (file_name)
-    WHERE place > 1 AND well_quoted AND len(fields) <= len(names)
+    SELECT records.*, {picked} FROM records JOIN headers USING (file)
+    WHERE place > 1 AND sound AND well_quoted AND len(fields) <= len(names)
         AND list_has_all(names, {list(required)})"""
 
 
@@ -83,14 +85,14 @@ FROM bound b
 WHERE (b.transaction_date IS NULL OR regexp_full_match(b.transaction_date, '\d\d\d\d-\d\d-\d\d')
         AND TRY_CAST(b.transaction_date AS DATE) IS NOT NULL)
     AND (b.transaction_amount IS NULL
-        OR regexp_full_match(b.transaction_amount, '[+-]?\d+(\.\d+)?'))
+        OR regexp_full_match(b.transaction_amount, '[+-]?(\d+\.?\d*|\.\d+)'))
     AND (b.created_at IS NULL OR TRY_CAST(b.created_at AS TIMESTAMP) IS NOT NULL
         AND regexp_full_match(
             b.created_at, '\d\d\d\d-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?'))"""
 
 _RENAMED = {"show_type": "type", "cast_names": "cast"}
 _TITLE_HEADERS = {name: _RENAMED.get(name, name) for name in TITLE_COLUMNS}
-_STAGED_FILES_SQL = f"""{_records_sql("title_csv")},
+_STAGED_FILES_SQL = f"""{_records_sql("title_csv", "[platform, file_name]")},
 bound AS ({_bound_sql(_TITLE_HEADERS, ("release_year",))}), staged AS ({conform_sql("bound")})"""
 
 

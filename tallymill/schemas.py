@@ -1,6 +1,9 @@
 """Names and types of the tables that the jobs exchange."""
 
 ROW_ORDER = "row_ord"
+# Where a row stood in the CSV files that it was loaded from.
+FILE_PLACE = {"file_name": "string", "record_number": "bigint"}
+RECORD_SCHEMA = f"{ROW_ORDER} bigint, file_name string, record_number bigint, csv_text string"
 
 TRANSACTION_TYPES = {
     "transaction_id": "string",

@@ -1,64 +1,148 @@
-"""CSV files from other systems, read with the position of every record.
+"""CSV files from other systems, cut into numbered records by as many tasks as they have splits.
 
-Filling forward and keeping the first row need file order, which a DataFrame doesn't have.
+A quoted field may hold line breaks, so whether a line starts a record depends on the lines before
+it, and whether its quote ever closes on those after it. Each line is therefore reduced to a letter
+for what it would do in either role. From the letters, each block of lines works out how it ends for
+either way of entering it; a pass over those few facts per block then settles every block.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import quoted
-from tallymill.functions.csv_text import MISSING_MARKERS, unless_missing
+from tallymill.functions import csv_text
+from tallymill.functions.columns import once
 from tallymill.functions.windows import running_total
-from tallymill.operators.lookup import Lookup
 from tallymill.schemas import ROW_ORDER
-from tallymill.scratch import materialize
+from tallymill.scratch import stored
+from tallymill.sources import folders
+
+_BLOCK = ["file_name", "split", "block"]
+_LINES_PER_BLOCK = 4096
 
-_SPLIT = ("_file", "_offset")
+# Inside a quoted field, a line would stay inside (a; e if it is empty), close the record (c) or
+# break it (b). The letter is a capital if, as a record's first line, it would leave a field open.
+_RECORD = "[ABC][aAe]*+[cC]|."
+_OPENER, _BREAKER, _EMPTY = "B", "b", "e"
 
 
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    """Number a file scan's rows from 0, by file path and then position, as ``row_ord``.
+def scan_records(spark: SparkSession, path: str, block_lines: int = _LINES_PER_BLOCK) -> DataFrame:
+    """The records of a file or folder: ``row_ord``, ``file_name``, ``record_number``, ``csv_text``.
 
-    Rows are counted within each split, and the table of splits, one row per 128 MB or so, gives
-    the number of rows before each.
+    Records end at LF, CRLF or CR outside quoted fields, and empty ones don't count. Each file's
+    header is its record 0, and ``row_ord`` counts on through the files by name. If a quoted field
+    never closes, or is followed by other text, its record is just its first line, and reading
+    resumes at the next. So every line is part of exactly one record. An absent path is an error.
     """
-    marked = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_counter"),
-        )
+    blocks = stored(_blocks(spark, path, block_lines), "lines")
+    pieces = _pieces(blocks.join(stored(_contexts(blocks), "blocks"), _BLOCK))
+    place = [ROW_ORDER, "file_name", "record_number"]
+    parts = F.sort_array(F.collect_list(F.struct("split", "block", "text")))
+    joined = pieces.where("is_part").groupBy(*place).agg(F.array_join(parts.text, ""))
+    records = pieces.where("NOT is_part").select(*place, "text").union(joined)
+    return records.select(*place, F.rtrim("text", F.lit("\r\n")).alias("csv_text"))
+
+
+def _blocks(spark: SparkSession, path: str, block_lines: int) -> DataFrame:
+    """Runs of ``lines``, each with its line end, and their letters as ``kinds``."""
+    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    line, ended = F.col("line"), F.concat("value", F.lit("\n"))
+    split_at_returns = F.when(ended.contains("\r"), F.split(ended, "(?<=\r)(?!\n)"))
+    lines = scan.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.explode(F.coalesce(split_at_returns, F.array(ended))).alias("line"),
+    ).withColumn("counter", F.monotonically_increasing_id())
+
+    bare = F.rtrim(line, F.lit("\r\n"))
+    continued = F.concat(F.lit('"'), bare)
+    inside = (
+        F.when(csv_text.is_well_quoted(continued), "c")
+        .when(csv_text.is_unfinished(continued), "a")
+        .otherwise(_BREAKER)
+    )
+    kind = (
+        F.when(~line.contains('"'), F.when(line.isin("\n", "\r", "\r\n"), _EMPTY).otherwise("a"))
+        .when(csv_text.is_unfinished(bare), F.upper(inside))
+        .otherwise(inside)
     )
-    splits = (
-        marked.groupBy(*_SPLIT)
-        .agg(F.min("_counter").alias("_first"), F.count("*").alias("_rows"))
-        .withColumn("_before", running_total("_rows", Window.orderBy(*_SPLIT), lag=1))
+    ordered = F.sort_array(F.collect_list(F.struct("counter", "line", kind.alias("kind"))))
+    block = F.call_function("div", F.col("counter"), F.lit(block_lines)).alias("block")
+    return (
+        lines.groupBy("file", "split", block)
+        .agg(ordered.line.alias("lines"), F.array_join(ordered.kind, "").alias("kinds"))
+        .withColumn("file_name", folders.name_below(spark, path, F.col("file")))
+        .drop("file")
     )
-    position = F.col("_before") + F.col("_counter") - F.col("_first")
-    rows = Lookup.of(splits, _SPLIT, "_rows").attach(marked, spread_by="_counter")
-    return rows.select(position.alias(ROW_ORDER), "_file", *map(quoted, scan.columns))
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    multi_line: bool = True,
-    markers: Sequence[str] = MISSING_MARKERS,
-) -> DataFrame:
-    """Read files that share one header as text columns and ``row_ord``; missing markers are null.
+def _records_of(entered_inside: Column) -> Column:
+    """The block's letters, cut into records, with one letter before and one after for context."""
+    before = F.when(entered_inside, _OPENER).otherwise(_EMPTY)
+    return F.regexp_extract_all(F.concat(before, "kinds", "ahead"), F.lit(_RECORD), 0)
 
-    An absent path or a differing header is an error, and fields beyond the header are ignored.
-    Without ``multi_line``, fields can't hold line breaks, and large files are split among tasks.
-    """
-    scan = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    fields = (unless_missing(F.col(quoted(name)), markers).alias(name) for name in scan.columns)
-    return _in_file_order(scan).select(ROW_ORDER, *fields)
 
+def _contexts(blocks: DataFrame) -> DataFrame:
+    """Per block: the next deciding letter ``ahead``, whether it begins ``inside`` a record, and the
+    records before it, in its file and overall."""
+    file = Window.partitionBy("file_name")
+    forward, backward = (
+        file.orderBy("split", "block"), file.orderBy(F.desc("split"), F.desc("block"))
+    )
+
+    def nearest(value: Column, direction) -> Column:
+        return F.last(value, True).over(direction.rowsBetween(Window.unboundedPreceding, -1))
 
-def scan_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read files with one record per line, whatever their headers, as landed CSV records."""
-    lines = _in_file_order(spark.read.text(path))
-    return lines.withColumnsRenamed({"_file": "file_name", "value": "csv_text"})
+    def ends_inside(entered_inside: Column) -> Column:
+        return (F.length(F.element_at(_records_of(entered_inside), -1)) > 1).cast("int")
+
+    deciding = F.regexp_substr("kinds", F.lit("[bcBC]"))
+    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    # A block ends the same way however it is entered, or passes the state on, or flips it.
+    last_certain = nearest(F.when(from_outside == from_inside, from_outside + flips), forward)
+    # The first record holds the letter before, and the last may be only the letter after.
+    records = F.size(F.array_remove(_records_of(F.col("inside")), _EMPTY))
+    begun = records - F.col("inside").cast("int") - 1 + ends_inside(F.col("inside"))
+    contexts = (
+        blocks.withColumn("ahead", F.coalesce(nearest(deciding, backward), F.lit(_BREAKER)))
+        .withColumn("from_outside", ends_inside(F.lit(False)))
+        .withColumn("from_inside", ends_inside(F.lit(True)))
+        .withColumn(
+            "flips", running_total((from_outside > from_inside).cast("int"), forward, lag=1)
+        )
+        .withColumn("inside", (F.coalesce(last_certain, F.lit(0)) + flips) % 2 == 1)
+        .withColumn("begun", begun)
+        .withColumn("in_file", running_total("begun", forward, lag=1))
+    )
+    files = contexts.groupBy("file_name").agg(F.sum("begun").alias("begun"))
+    earlier = running_total("begun", Window.orderBy("file_name"), lag=1).alias("in_earlier_files")
+    located = contexts.select(*_BLOCK, "ahead", "inside", "in_file")
+    return located.join(files.select("file_name", earlier), "file_name")
+
+
+def _pieces(blocks: DataFrame) -> DataFrame:
+    """Each block's share of each record; ``is_part`` if other blocks may hold more of it."""
+
+    def roles(record: Column) -> Column:
+        return F.rpad(F.substring(record, 1, 1), F.length(record), "-")
+
+    role, n_lines, start = F.col("roles"), F.size("lines"), F.col("start")
+    numbers = F.sequence(F.lit(1), n_lines)
+    starts = F.filter(numbers, lambda n: (role[n] != _EMPTY) & ((n == 1) | (role[n] != "-")))
+    ends = F.filter(
+        numbers, lambda n: (role[n] != _EMPTY) & ((n == n_lines) | (role[n + 1] != "-"))
+    )
+    all_roles = F.array_join(F.transform(_records_of(F.col("inside")), roles), "")
+    number = F.col("in_file") + F.col("turn") - F.col("inside").cast("int")
+    return (
+        blocks.withColumn("roles", once(F.split(all_roles, "")))
+        .withColumn("spans", once(F.arrays_zip(starts.alias("start"), ends.alias("end"))))
+        .select("*", F.posexplode("spans").alias("turn", "span"))
+        .select("*", "span.*")
+        .select(
+            *_BLOCK,
+            (F.col("in_earlier_files") + number).alias(ROW_ORDER),
+            number.alias("record_number"),
+            F.array_join(F.slice("lines", start, F.col("end") - start + 1), "").alias("text"),
+            (((start == 1) & F.col("inside")) | (F.col("end") == n_lines)).alias("is_part"),
+        )
+    )

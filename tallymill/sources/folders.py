@@ -2,7 +2,8 @@
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 _SUCCESS = "_SUCCESS"
 
@@ -31,6 +32,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def name_below(spark: SparkSession, folder: str, address: Column) -> Column:
+    """The path within ``folder`` of a file's encoded address; its bare name if outside."""
+    system, location = _locate(spark, folder)
+    prefix = system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+    encoded = F.regexp_replace(address, r"\A[^/]*(?://[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    within = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
+    return within.otherwise(F.substring_index(path, "/", -1))
+
+
 def make(spark: SparkSession, folder: str) -> None:
     """Create the folder and its parents unless they exist."""
     system, location = _locate(spark, folder)

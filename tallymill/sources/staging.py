@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import ValidationError
 from tallymill.functions.platforms import require_platform
-from tallymill.schemas import PLATFORM_FLAGS, PLATFORMS, ROW_ORDER, TITLE_COLUMNS
+from tallymill.schemas import FILE_PLACE, PLATFORM_FLAGS, PLATFORMS, ROW_ORDER, TITLE_COLUMNS
 from tallymill.session import run_together
 from tallymill.sources import folders
 from tallymill.sources.files import write_parquet
@@ -25,7 +25,7 @@ _TYPES = {
     **dict.fromkeys(PLATFORM_FLAGS, "boolean"),
     "delivery": "string",
 }
-_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _TYPES.items())
+_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in (_TYPES | FILE_PLACE).items())
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,14 @@ class StagingArea:
         """Replace the rows of the given platforms, even by none, and leave the others alone."""
 
         def write(platform: str, rows: DataFrame) -> None:
-            labelled = rows.withColumn("delivery", F.lit(delivery)).select(*_TYPES).drop("platform")
-            write_parquet(labelled, self._folder(platform))
+            places = (name for name in FILE_PLACE if name in rows.columns)
+            labelled = rows.withColumn("delivery", F.lit(delivery)).select(*_TYPES, *places)
+            write_parquet(labelled.drop("platform"), self._folder(platform))
 
         run_together(self.spark, (partial(write, *entry) for entry in staged.items()))
 
-    def read(self) -> DataFrame:
-        """The rows of all staged platforms.
+    def read(self, with_places: bool = False) -> DataFrame:
+        """The rows of all staged platforms, if wanted with their places in CSV files, or nulls.
 
         An absent platform is skipped with a warning. One whose write stopped halfway raises,
         since a merge without it would take its titles out of the catalog.
@@ -62,7 +63,7 @@ class StagingArea:
         reader = self.spark.read.schema(_SCHEMA)
         if present:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*present).select(*_TYPES)
+        return reader.parquet(*present).select(*_TYPES, *(FILE_PLACE if with_places else ()))
 
     def _folder(self, platform: str) -> str:
         return f"{self.path}/platform={require_platform(platform)}"
