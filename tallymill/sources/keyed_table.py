@@ -10,7 +10,7 @@ from tallymill.operators.duplicates import keep_last
 from tallymill.sources import folders
 from tallymill.sources.files import write_parquet
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES, _MERGED = "full", "changes", "merged"
 
 
 @dataclass(frozen=True)
@@ -19,13 +19,15 @@ class KeyedTable:
 
     An upsert writes only its own rows, however large the table is. No write touches a dataset
     that it reads, and one that stops halfway stays invisible, so any write can be repeated.
-    After ``compact_after`` upserts a new full copy is written. Use one writer at a time.
+    Every ``compact_after`` upserts the changes are merged with each other. A new full copy is
+    written only once they take ``rewrite_share`` of its size. Use one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
     compact_after: int = 16
+    rewrite_share: float = 0.2
 
     def exists(self, before: int | None = None) -> bool:
         """Whether the table has been written, or had been before the given version."""
@@ -36,15 +38,12 @@ class KeyedTable:
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"No table at {self.path}")
-        full, *later = (f"{self.path}/{name}" for name in live)
-        rows = self.spark.read.parquet(full)
-        if not later:
+        rows = self.spark.read.parquet(f"{self.path}/{live[0]}")
+        if len(live) == 1:
             return rows
-        schema = f"{rows.schema.toDDL()}, _version bigint, _deleted boolean"
-        changes = self.spark.read.schema(schema).parquet(*later)
+        changes = self._changes(rows, live[1:])
         untouched = rows.join(changes, same_key(rows, changes, self.keys), "left_anti")
-        latest = keep_last(changes, self.keys, ["_version"]) if len(later) > 1 else changes
-        return untouched.unionByName(latest.where(~F.col("_deleted")).select(*rows.columns))
+        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Create the table or replace all its rows. Readers see the old rows or the new ones."""
@@ -66,26 +65,43 @@ class KeyedTable:
             self._write(rows.where(~F.col("_deleted")).drop("_deleted"), version, _FULL)
             return
         self._write(rows.withColumn("_version", F.lit(version).cast("long")), version, _CHANGES)
-        if len(self._live()) > self.compact_after:
-            self._write(self.read(), version, _FULL)
+        if len(live := self._live()) > self.compact_after:
+            self._compact(live, version)
 
     def superseded(self) -> list[str]:
         """Folders that neither a read nor a replay of the last write needs any more."""
         needed = self._live(before=self._next_version() - 1)
         if not needed:
             return []
-        return [f"{self.path}/{name}" for name in self._datasets() if name < needed[0]]
+        older = (name for name in self._datasets() if name < needed[-1] and name not in needed)
+        return [f"{self.path}/{name}" for name in older]
+
+    def _changes(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        """The last change of each key in the named datasets."""
+        schema = f"{rows.schema.toDDL()}, _version bigint, _deleted boolean"
+        changes = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in names))
+        return keep_last(changes, self.keys, ["_version"]) if len(names) > 1 else changes
+
+    def _compact(self, live: list[str], version: int) -> None:
+        full, *changed = (folders.size_in_bytes(self.spark, f"{self.path}/{name}") for name in live)
+        if sum(changed) >= self.rewrite_share * full:
+            self._write(self.read(), version, _FULL)
+        else:
+            self._write(self._changes(self.read(), live[1:]), version, _MERGED)
 
     def _datasets(self) -> list[str]:
         names = folders.children(self.spark, self.path)
-        return [name for name in names if name.endswith((_FULL, _CHANGES))]
+        return [name for name in names if name.endswith((_FULL, _CHANGES, _MERGED))]
 
     def _live(self, before: int | None = None) -> list[str]:
-        """Names of the newest finished full copy and of the finished changes after it."""
+        """Names of the newest finished full copy, its newest merged changes, and those after."""
         live = []
         for name in reversed(self._datasets()):
             in_range = before is None or _version_of(name) < before
-            if in_range and folders.is_committed(self.spark, f"{self.path}/{name}"):
+            is_covered = live and live[-1].endswith(_MERGED) and not name.endswith(_FULL)
+            if in_range and not is_covered and folders.is_committed(
+                self.spark, f"{self.path}/{name}"
+            ):
                 live.append(name)
                 if name.endswith(_FULL):
                     return live[::-1]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallymill import scratch
-from tallymill.operators.csv_records import validate_files
+from tallymill.operators.csv_records import bind_columns, validate_files
 from tallymill.session import settings
 from tallymill.sources import csv_files, feed, files, folders
 from tallymill.sources.database import Database
@@ -28,7 +28,9 @@ def test_csv_gives_back_every_value(spark, tmp_path, header):
     schema = "text string, amount double, at timestamp_ntz"
     amounts = (0.1, 1e-300, math.nan, -math.inf, None)
     time = datetime(2024, 1, 2, 3, 4, 5, 678901)
-    rows = [(text, amount, time) for text in (None, *AWKWARD_TEXT) for amount in amounts]
+    rows = [
+        (text, amount, time) for text in (None, chr(0xFFFF), *AWKWARD_TEXT) for amount in amounts
+    ]
     files.write_csv(table(spark, schema, rows).coalesce(1), str(tmp_path), header)
     assert_same_rows(files.read_csv(spark, str(tmp_path), schema, header), rows)
 
@@ -37,7 +39,7 @@ def test_an_absent_csv_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         files.read_csv(spark, f"{tmp_path}/absent", "a int")
     with pytest.raises(AnalysisException):
-        csv_files.scan_csv(spark, f"{tmp_path}/absent")
+        csv_files.scan_records(spark, f"{tmp_path}/absent")
 
 
 def test_json_keeps_nulls_and_reads_indented_files(spark, tmp_path):
@@ -65,9 +67,10 @@ def test_csv_rows_are_numbered_in_file_order_across_splits(spark, tmp_path, mult
             records = ((n, text, "N/A") for n in numbers)
             csv.writer(file).writerows([("n", "the.text", "gap"), *records])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        rows = csv_files.scan_csv(spark, str(tmp_path), multi_line)
-    assert rows.columns == ["row_ord", "n", "the.text", "gap"]
-    assert_same_rows(rows, [(n, str(n), text, None) for n in range(3100)])
+        records = csv_files.scan_records(spark, str(tmp_path))
+    rows = bind_columns(records, {"n": "n", "text": "the.text", "gap": "gap"}, ["n"])
+    in_order = rows.orderBy("row_ord").select("n", "text", "gap")
+    assert rows_of(in_order) == [(str(n), text, None) for n in range(3100)]
 
 
 def test_files_with_different_headers_land_as_records(spark, tmp_path):
@@ -126,6 +129,22 @@ class TestKeyedTable:
         in_use = " ".join(stored.read().inputFiles())
         assert stored.superseded() and not any(old in in_use for old in stored.superseded())
 
+    def test_tiny_upserts_leave_a_large_table_untouched(self, spark, tmp_path):
+        stored = KeyedTable(spark, str(tmp_path), ("k",))
+        stored.replace(spark.range(200_000).selectExpr("string(id) AS k", "hash(id) AS v"))
+        for step in range(50):
+            change = table(
+                spark, "k string, v int, gone boolean", [(str(step % 30), step, step == 25)]
+            )
+            stored.upsert(change, deleted="gone")
+        assert len(list(tmp_path.glob("*-full"))) == 1
+        expected = {str(step % 30): step for step in range(50) if step != 25}
+        assert_same_rows(stored.read().where("int(k) < 30"), expected.items())
+        in_use = " ".join(stored.read().inputFiles())
+        assert len(stored.superseded()) > 40 and not any(
+            old in in_use for old in stored.superseded()
+        )
+
     def test_a_replayed_version_replaces_itself(self, stored, rows):
         for version, pair in ((0, ("a", 1)), (0, ("b", 1)), (1, ("c", 1)), (1, ("b", 2))):
             stored.upsert(rows(pair), version)
