@@ -197,7 +197,8 @@ class _Reader:
             or attributes.get("aria-hidden") == "true"
             or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         )
-        heads_article = (tag == "header" or "header" in words) and self._open_tags["article"] > 0
+        in_article = self._open_tags["article"] > 0 or self._open_containers[-1].suggests_article
+        heads_article = in_article and (tag == "header" or "header" in words)
         step = ".".join([tag, *sorted({re.sub(r"\d+", "#", name.lower()) for name in classes})])
         if not classes and attributes.get("id"):
             step += "@" + re.sub(r"\d+", "#", attributes["id"].lower())
