@@ -5,14 +5,17 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallymill.session import settings
-
 _SETTING = "spark.checkpoint.dir"
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETUP = threading.Lock()
+# Per session, what each write under way found set. The last to end restores the oldest value.
+_WRITES: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +65,7 @@ def stored(table: DataFrame, label: str = "step") -> DataFrame:
     """
     spark = table.sparkSession
     path = new_folder(spark, label)
-    with settings(spark, _FREE_SHUFFLE_FILES):
+    with _freeing_shuffle_files(spark):
         table.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
@@ -72,3 +75,15 @@ def stored_measured(table: DataFrame, label: str, **aggregates: Column) -> tuple
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return stored(table.observe(observation, *named), label), observation.get
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    with _SETUP:
+        _WRITES.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _SETUP:
+            spark.conf.set(_FREE_SHUFFLE_FILES, _WRITES[spark].pop())
