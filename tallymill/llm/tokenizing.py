@@ -7,64 +7,137 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tallymill.llm.common.arrays import offsets_of, packed, ranges, unpacked
+from tallymill.llm.common.texts import Texts
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 64
+_SLOTS = 1 << 22
+_REMEMBERED_IDS = 1 << 24
 _TEXTS_PER_CALL = 2048
+_WORDS_PER_LINE = 256
 _PROBE = " It's 42,\tdear  reader.\r\n\nNew\x0bÄpfel \x0c(end) "
+# The Latin, Greek and Cyrillic letters, and the marks that usually follow a word.
+_LETTERS = "".join(c for c in map(chr, (*range(0x250), *range(0x386, 0x482))) if c.isalpha())
+_MARKS = ".,;:!?"
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, without special tokens, truncation or padding.
+    """Gives the tokenizer's ids, without special tokens, truncation or padding.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Each distinct word is
-    then encoded once and remembered, which is several times faster.
+    If the tokenizer drops white space, a text's ids are those of its words. The ids of recent
+    words are kept under a 64-bit hash in a table of fixed size, and only new words are encoded.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._by_word = self._tokenize([_PROBE]) == [b"".join(self._tokenize(_PROBE.split()))]
+        whole, *words = _tokenize(self._tokenizer, [_PROBE, *_PROBE.split()]).to_pylist()
+        self._by_word = whole == b"".join(words)
+        self._plain = _PlainWords.of(self._tokenizer)
+        # Per slot: a word's hash, then the start of its ids in the pool above their number.
+        self._table = np.zeros((_SLOTS, 2), np.int64)
+        self._pool, self._used = np.empty(_REMEMBERED_IDS, np.uint32), 0
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's. Null is the empty text."""
-        texts = pc.fill_null(texts, "")
         if not self._by_word:
-            return unpacked(pa.array(self._tokenize(texts.to_pylist()), pa.binary()), np.uint32)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, id_offsets = unpacked(self._recall(words.dictionary), np.uint32)
-        word_at = words.indices.to_numpy()
-        lengths = np.diff(id_offsets)[word_at]
-        text_offsets = offsets_of(lengths)[split.offsets.to_numpy()]
-        return ids[ranges(id_offsets[word_at], lengths)], text_offsets
-
-    def _recall(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for place, ids in zip(missing, self._tokenize([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        return pa.array(found, pa.binary())
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [one.ids for one in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            cells = packed(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
-            encoded += cells.to_numpy(zero_copy_only=False).tolist()
-        return encoded
+            return unpacked(_tokenize(self._tokenizer, column.fill_null("").to_pylist()), np.uint32)
+        if self._used > 0.9 * _REMEMBERED_IDS:
+            self._table[:] = self._used = 0
+        texts = Texts.of(column)
+        words = texts.words()
+        hashes = texts.hashes(words).view(np.int64)
+        held, places = self._table.take(hashes & (_SLOTS - 1), axis=0).T
+
+        missed = np.flatnonzero(held != hashes)
+        new, first, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        starts, ends = words.starts[missed[first]], words.ends[missed[first]]
+        spelled = packed(texts.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+        places[missed] = self._remember(new, spelled.cast(pa.string()))[which]
+
+        counts = places & 0xFFFFFFFF
+        return self._pool[ranges(places >> 32, counts)], offsets_of(counts)[words.offsets]
+
+    def _remember(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
+        ids, offsets = unpacked(self._tokenize_words(words), np.uint32)
+        if self._used + len(ids) > len(self._pool):
+            self._pool = np.resize(self._pool, self._used + len(ids))
+        self._pool[self._used : self._used + len(ids)] = ids
+        places = (self._used + offsets[:-1]) << 32 | np.diff(offsets)
+        self._table[hashes & (_SLOTS - 1)] = np.column_stack([hashes, places])
+        self._used += len(ids)
+        return places
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        if not self._plain:
+            return _tokenize(self._tokenizer, words.to_pylist())
+        is_plain = self._plain.accepts(words)
+        others = _tokenize(self._tokenizer, words.filter(~is_plain).to_pylist())
+        both = pa.concat_arrays([others, self._plain.tokenize(words.filter(is_plain))])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+
+class _PlainWords:
+    """Hands words of letters, with at most one closing mark, straight to the tokenizer's model.
+
+    Normalizing and pre-tokenizing cost several times more than the model. For such words they only
+    replace each letter, so the tokenizer is asked once what it makes of each.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, word_end: str) -> None:
+        def pieces(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text)
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        self.letters = "".join(letter for letter in _LETTERS if len(pieces(f"a{letter}a")) == 1)
+        self._spelling = [chr(code) for code in range(ord(max(_LETTERS)) + 1)]
+        for character in self.letters + _MARKS:
+            self._spelling[ord(character)] = " " * (
+                character in _MARKS
+            ) + "".join(pieces(character))
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary = tokenizer.get_vocab()
+        self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_piece[[i for token, i in vocabulary.items() if token.endswith(word_end)]] = True
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        """The shortcut, if a trial on every letter, mark and added token gives the same ids."""
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not (word_end and tokenizer.normalizer and tokenizer.pre_tokenizer):
+            return None
+        plain = cls(tokenizer, word_end)
+        trials = [f"{c}s{c}{mark}" for c in plain.letters for mark in ("", *_MARKS)]
+        trials += [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        trials = pa.array(trials).filter(plain.accepts(pa.array(trials)))
+        return plain if plain.tokenize(trials) == _tokenize(tokenizer, trials.to_pylist()) else None
+
+    def accepts(self, words: pa.Array) -> np.ndarray:
+        matches = pc.match_substring_regex(words, f"^[{self.letters}]+[{_MARKS}]?$")
+        return matches.to_numpy(zero_copy_only=False)
+
+    def tokenize(self, words: pa.Array) -> pa.Array:
+        cuts = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+        lines = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
+        lines = [line.translate(self._spelling) for line in lines]
+        ids, _ = unpacked(_tokenize(self._bare, lines), np.uint32)
+        data, edges = unpacked(words, np.uint8)
+        n_pieces = 1 + np.isin(data[edges[1:] - 1], list(_MARKS.encode()))
+        piece_edges = np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)
+        return packed(ids, piece_edges.take(offsets_of(n_pieces), mode="clip"))
+
+
+def _tokenize(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    """Each text's ids as one binary cell."""
+    ids = []
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[start : start + _TEXTS_PER_CALL]
+        ids += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+    return packed(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
 
 
 @lru_cache(maxsize=1)

@@ -1,6 +1,7 @@
 """Grammars and shards give back exactly the tokenizer's ids."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tallymill.llm.grammar import compress
 from tallymill.llm.token_shards import read_documents, read_range, write_token_shards
-from tallymill.llm.tokenizing import Encoder
+from tallymill.llm.tokenizing import Encoder, encoder_for
 from tallymill.session import settings as session_settings
 from tests.llm.corpus import documents, odd_rows, order_of
 from tests.support import assert_same_rows, rows_of
@@ -45,6 +46,16 @@ def test_remembering_words_changes_no_id(name):
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == expected
 
 
+@settings(max_examples=30, deadline=None, database=None)
+@given(
+    st.lists(st.text(st.characters(max_codepoint=0x4FF) | st.sampled_from(" .,'s")), min_size=30)
+)
+def test_the_shortcut_for_plain_words_changes_no_id(texts):
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    ids, _ = encoder_for(definition).encode(pa.array(texts))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(" ".join(texts)).ids
+
+
 def test_odd_rows_round_trip_in_id_order(spark, tmp_path):
     rows, path = odd_rows(), f"{tmp_path}/tokens"
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -55,7 +66,9 @@ def test_odd_rows_round_trip_in_id_order(spark, tmp_path):
         return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
 
     doc_ids, starts, lengths, ids = zip(*rows_of(read_documents(spark, path).orderBy("start")))
-    assert_same_rows(zip(doc_ids, ids), [(doc_id, encoded(text).tobytes()) for doc_id, text in rows])
+    assert_same_rows(
+        zip(doc_ids, ids), [(doc_id, encoded(text).tobytes()) for doc_id, text in rows]
+    )
     assert list(doc_ids) == sorted(doc_ids, key=order_of)
     assert [4 * length for length in lengths] == list(map(len, ids))
     assert list(starts) == [0, *np.cumsum(lengths)[:-1]]
