@@ -19,6 +19,8 @@ from tallymill.session import share_package, shuffle_partitions
 
 _ROW_OVERHEAD = 64
 _SMALLEST_BLOCK = 1 << 17
+# Beyond this many blocks per shuffle partition of the session, a task takes several in turn.
+_TASKS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,10 @@ class Blocks:
         return self.deal(self.rows, F.col("doc_key"))
 
     def deal(self, rows: DataFrame, number: Column) -> GroupedData:
-        """Rows grouped by ``to``, which is ``number`` modulo the count, with one group per task."""
+        """Rows grouped by ``to``, which is ``number`` modulo the count. Tasks get equal shares."""
+        tasks = min(self.count, _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         addressed = rows.withColumn("to", F.pmod(number, F.lit(self.count)).cast("int"))
-        return addressed.repartitionById(self.count, "to").groupBy("to")
+        return addressed.repartitionById(tasks, "to").groupBy("to")
 
 
 def bucket_of(hashes: np.ndarray, count: int) -> np.ndarray:

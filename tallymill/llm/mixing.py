@@ -110,9 +110,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         named = (F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items())
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0)))
     ranked = with_prefix_sum(sources.withColumn("one", F.lit(1)), ["group"], "one", "rank")
-    return ranked.withColumn(
-        "weight", F.lit(values)[F.col("rank") % len(values)]
-    ).drop("one", "rank")
+    weight = F.lit(values)[F.col("rank") % len(values)]
+    return ranked.withColumn("weight", weight).drop("one", "rank")
 
 
 def _with_targets(sources: DataFrame, percent: int, max_epochs: int) -> DataFrame:

@@ -94,9 +94,8 @@ class _PlainWords:
         self.letters = "".join(letter for letter in _LETTERS if len(pieces(f"a{letter}a")) == 1)
         self._spelling = [chr(code) for code in range(ord(max(_LETTERS)) + 1)]
         for character in self.letters + _MARKS:
-            self._spelling[ord(character)] = " " * (
-                character in _MARKS
-            ) + "".join(pieces(character))
+            gap = " " if character in _MARKS else ""
+            self._spelling[ord(character)] = gap + "".join(pieces(character))
         self._bare = Tokenizer(tokenizer.model)
         self._bare.pre_tokenizer = CharDelimiterSplit(" ")
         vocabulary = tokenizer.get_vocab()

@@ -54,9 +54,8 @@ def test_learned_rules_reject_unlabelled_junk(spark):
     chance = random.Random(8)
     kinds = (str.upper, lambda text: text.replace(" ", " | "), str, str, str)
     rows = [(number, kinds[number % 5](prose(chance, 90))) for number in range(200)]
-    labels = [
-        (number, int(number % 5 > 1)) for number in range(100)
-    ] + [(2, None), (None, 0), (3, 1)]
+    labels = [(number, int(number % 5 > 1)) for number in range(100)]
+    labels += [(2, None), (None, 0), (3, 1)]
     given = documents(spark, [*rows, rows[2]])
     rules = quality.learn_rules(given, table(spark, "doc_id bigint, quality int", labels))
     kept = quality.keep_good(given, rules)
