@@ -53,7 +53,7 @@ class Exact(NamedTuple):
     @classmethod
     def in_column(cls, name: str) -> "Exact":
         """The number that :meth:`alias` stored."""
-        return cls(*(F.col(name)[part] for part in cls._fields))
+        return cls(*(F.col(f"{name}.{part}") for part in cls._fields))
 
     def alias(self, name: str) -> Column:
         """The number as one column."""
@@ -66,9 +66,9 @@ class Exact(NamedTuple):
     def over(
         self, frame: WindowSpec, shortcut: Callable[[Column], Column] | None = None
     ) -> "Exact":
-        """The sum over a window frame. ``shortcut`` is a faster way to that sum for decimals."""
-        sums = Exact(*(F.sum(part).over(frame) for part in self))
-        return Exact(shortcut(self.cents), shortcut(self.rest), sums.vast) if shortcut else sums
+        """The sum over a window frame. ``shortcut`` is a faster way to that sum for the cents."""
+        cents = shortcut(self.cents) if shortcut else F.sum(self.cents).over(frame)
+        return Exact(cents, F.sum(self.rest).over(frame), F.sum(self.vast).over(frame))
 
     def unrounded(self) -> Column:
         """The number as a double."""
@@ -84,9 +84,8 @@ class Exact(NamedTuple):
         total = (cents.cast("decimal(34,2)") + halfway).cast("decimal(36,4)")
         # The quotient is an even number of cents, plus less than two more.
         beyond = F.pmod(total, count * (2 * _CENT))
-        steps = (beyond > count * (_CENT / 2)).cast("int") + (
-            beyond >= count * (3 * _CENT / 2)
-        ).cast("int")
+        past_one, past_two = beyond > count * (_CENT / 2), beyond >= count * (3 * _CENT / 2)
+        steps = past_one.cast("int") + past_two.cast("int")
         even = ((total - beyond) / count).cast("decimal(34,2)")
         return (even + steps * _CENT).cast("double") + vast / count
 

@@ -83,9 +83,8 @@ def rolling_spend(transactions: DataFrame, windows: Sequence[int] = WINDOWS) ->
     by_day = Window.partitionBy("customer_id").orderBy("day")
     figures, rounded = [], {}
     for days in windows:
-        trailing, name = partial(
-            total_of_last_days, by_day_number=by_day, days=days
-        ), f"spend_{days}d"
+        name = f"spend_{days}d"
+        trailing = partial(total_of_last_days, by_day_number=by_day, days=days)
         frame = by_day.rangeBetween(1 - days, 0)
         figures.append(money.Exact.in_column("total").over(frame, trailing).alias(name))
         figures.append(trailing("amounts").alias(f"count_{days}d"))

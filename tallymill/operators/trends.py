@@ -5,7 +5,6 @@ Every window here runs over one row per date, so the calendar bounds it whatever
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,18 +34,17 @@ def rolling_means(
     if any(length < 1 for length in windows):
         raise ValueError("Windows must be at least one date long")
     by_date = Window.partitionBy(*keys).orderBy(_DATE)
-    inputs, totals, means = [], [], []
-    for name, source in sources.items():
-        inputs.append(money.Exact.of(source).alias(f"_{name}"))
-        inputs.append(F.col(source).isNotNull().cast("int").alias(f"_{name}_present"))
-    for length, name in product(windows, sources):
-        trailing, mean = partial(
-            total_of_last_rows, ordered=by_date, rows=length
-        ), f"{name}_{length}d"
+    inputs = (money.Exact.of(source).alias(f"_{name}") for name, source in sources.items())
+    exact = {name: money.Exact.in_column(f"_{name}") for name in sources}
+    totals, means = [], []
+    for length in windows:
         frame = by_date.rowsBetween(1 - length, 0)
-        totals.append(money.Exact.in_column(f"_{name}").over(frame, trailing).alias(f"_{mean}"))
-        totals.append(trailing(f"_{name}_present").alias(f"_{mean}_count"))
-        means.append(money.Exact.in_column(f"_{mean}").rounded(f"_{mean}_count").alias(mean))
+        trailing = partial(total_of_last_rows, ordered=by_date, rows=length)
+        for name, source in sources.items():
+            mean = f"{name}_{length}d"
+            totals.append(exact[name].over(frame, trailing).alias(f"_{mean}"))
+            totals.append(F.count(source).over(frame).alias(f"_{mean}_count"))
+            means.append(money.Exact.in_column(f"_{mean}").rounded(f"_{mean}_count").alias(mean))
     return daily.select("*", *inputs).select("*", *totals).select(*daily.columns, *means)
 
 

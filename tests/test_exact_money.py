@@ -67,6 +67,5 @@ def test_one_huge_amount_spoils_no_other_day(spark):
 def test_fences_are_unrounded_at_any_scale(spark, scale):
     amounts = [float(Fraction(scale) * n) for n in (-1, 1, 2, 3, 3, 3, 4, 7, 40)]
     found = outliers.iqr_outliers(transactions(spark, [("a", None, x) for x in amounts]))
-    assert rows_of(
-        found.select("row_ord", "lower_bound", "upper_bound")
-    ) == [(8, amounts[0], amounts[7])]
+    bounded = found.select("row_ord", "lower_bound", "upper_bound")
+    assert rows_of(bounded) == [(8, amounts[0], amounts[7])]
