@@ -44,13 +44,13 @@ def is_object(text: ColumnOrName) -> Column:
     return as_column(text).rlike(r"\A\s*+\{") & is_valid(text)
 
 
-def parse(text: ColumnOrName) -> Column:
+def parse(spark: SparkSession, text: ColumnOrName) -> Column:
     """The text as a variant for this module's readers, or null unless it is one JSON value.
 
     Of members with the same name the last counts. Spark has only a session setting for that,
     which this turns on.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     marked = F.regexp_replace(marked, _NEXT_HALF_PAIR, f"$1{_SURROGATE_MARK}")
     sealed = F.filter(

@@ -38,14 +38,18 @@ LONG_SCHEMA = "report_id bigint, category string, metric string, value_kind stri
 WIDE_ID = "_report_id"
 
 
+def _parsed(reports: DataFrame) -> Column:
+    return json_text.parse(reports.sparkSession, "report_json")
+
+
 def _with_members(reports: DataFrame) -> DataFrame:
-    members = json_text.members(json_text.parse("report_json"))
+    members = json_text.members(_parsed(reports))
     return reports.withColumn("members", once(members)).where(F.col("members").isNotNull())
 
 
 def trend_history(reports: DataFrame) -> DataFrame:
     """One typed row per report and trend metric; a figure of another JSON type is null."""
-    declared = F.try_variant_get(json_text.parse("report_json"), "$", _TREND_SCHEMA)
+    declared = F.try_variant_get(_parsed(reports), "$", _TREND_SCHEMA)
     metrics = reports.withColumn("doc", once(declared)).select(
         "report_id",
         F.explode("doc.trend_analysis").alias("metric", "trend"),
@@ -128,7 +132,7 @@ def _one_level_down(nodes: Column) -> Column:
 def _leaves(reports: DataFrame) -> DataFrame:
     """Per report, the ``nodes`` that aren't objects, at any depth."""
     table = (
-        reports.withColumn("doc", once(json_text.parse("report_json")))
+        reports.withColumn("doc", once(_parsed(reports)))
         .where(json_text.members("doc").isNotNull())
         .select("report_id", F.array(record(path="", value=F.col("doc"))).alias("nodes"))
     )

@@ -134,5 +134,6 @@ def test_json_validity_equals_the_standard_parser(spark):
     types = list(map(parsed_type, texts))
     valid, objects = [t is not None for t in types], [t is dict for t in types]
     assert evaluate(spark, "string", texts, json_text.is_valid) == valid
-    assert evaluate(spark, "string", texts, lambda x: json_text.parse(x).isNotNull()) == valid
+    parsed = evaluate(spark, "string", texts, lambda x: json_text.parse(spark, x).isNotNull())
+    assert parsed == valid
     assert evaluate(spark, "string", texts, json_text.is_object) == objects
