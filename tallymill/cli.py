@@ -53,7 +53,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     records = csv_files.scan_records(spark, args.input)
     if args.strict:
         validate_files(records, strict=True)
-    transaction_files.ingest_csv(records, args.table, args.quarantine)
+    transaction_files.ingest_csv(records, args.table, args.quarantine, lenient=True)
 
 
 def _transactions(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +82,7 @@ def _summaries(spark: SparkSession, args: argparse.Namespace) -> None:
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily catalog job on the platforms' CSV files."""
     paths = {platform: path for platform in PLATFORMS if (path := getattr(args, platform))}
-    catalog.run_daily(spark, catalog.scan_title_files(spark, paths) if paths else {}, args.output)
+    catalog.run_daily(spark, catalog.scan_title_files(spark, paths), args.output, lenient=True)
 
 
 def _users(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -37,16 +37,18 @@ _OPENED = r'"(?:[^"]++|"")*+'
 _QUOTED = rf'{_OPENED}"'
 _FIELD = rf'(?>{_QUOTED}|(?!")[^,]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_STRICT_FIELD = rf'(?>{_QUOTED}|[^",]*+)'
+_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
 _UNFINISHED = rf"\A(?:{_FIELD},)*+{_OPENED}\z"
 _NEXT_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
-def is_well_quoted(record: Column) -> Column:
+def is_well_quoted(record: Column, lenient: bool = True) -> Column:
     """Whether each field that begins with a quote ends with one, and doubles those inside.
 
-    A quote within a field that doesn't begin with one is ordinary text.
+    A quote within a field that doesn't begin with one is ordinary text only if ``lenient``.
     """
-    return ~record.contains('"') | record.rlike(_RECORD)
+    return ~record.contains('"') | record.rlike(_RECORD if lenient else _STRICT_RECORD)
 
 
 def is_unfinished(record: Column) -> Column:

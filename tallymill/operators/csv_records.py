@@ -2,6 +2,9 @@
 
 Each file has its own header, its first non-empty record. Headers are found by aggregation and
 joined back as field positions, so the records of one huge file are parsed by many tasks.
+
+Records are held to the standard form. With ``lenient``, as for files straight from other systems, a
+quote inside an unquoted field is text, and an amount may lack digits on one side of its point.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,9 +30,10 @@ from tallymill.schemas import (
 # The only spellings accepted for the typed transaction columns.
 _TRANSACTION_FORMS = {
     "transaction_date": r"\A\d{4}-\d\d-\d\d\z",
-    "transaction_amount": r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z",
+    "transaction_amount": r"\A[+-]?\d++(?:\.\d++)?\z",
     "created_at": r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z",
 }
+_LENIENT_FORMS = _TRANSACTION_FORMS | {"transaction_amount": r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"}
 
 
 def _file_key(records: DataFrame) -> list[str]:
@@ -37,6 +41,12 @@ def _file_key(records: DataFrame) -> list[str]:
     return [name for name in ("platform", "file_name") if name in records.columns]
 
 
+def quarantine_columns(records: DataFrame) -> list[str]:
+    """What is kept of a rejected record: where it stood, its text and the reason."""
+    position = [name for name in ("record_number", ROW_ORDER) if name in records.columns]
+    return [*_file_key(records), *position, "csv_text", "reason"]
+
+
 def _headers(records: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file: its header's ``names`` and place, its ``record_count`` and ``missing_columns``."""
     place = F.when(F.col("csv_text") != "", F.col(ROW_ORDER))
@@ -84,6 +94,7 @@ def bind_columns(
     columns: Mapping[str, str],
     required: Sequence[str],
     markers: Sequence[str] = csv_text.MISSING_MARKERS,
+    lenient: bool = False,
 ) -> DataFrame:
     """The records after each header, with ``columns`` (name to header name) added as text.
 
@@ -112,7 +123,7 @@ def bind_columns(
     )
     reason = (
         F.when(F.col("file_reason").isNotNull(), F.col("file_reason"))
-        .when(~csv_text.is_well_quoted(text), "broken_quoting")
+        .when(~csv_text.is_well_quoted(text, lenient), "broken_quoting")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
     )
     texts = (
@@ -124,13 +135,14 @@ def bind_columns(
     )
 
 
-def parse_transactions(records: DataFrame) -> DataFrame:
+def parse_transactions(records: DataFrame, lenient: bool = False) -> DataFrame:
     """Typed transactions from landed records. A value of the wrong form gives a ``reason`` too."""
     names = {name: name for name in TRANSACTION_COLUMNS}
-    typed = bind_columns(records, names, REQUIRED_TRANSACTION_COLUMNS).withColumns(
+    bound = bind_columns(records, names, REQUIRED_TRANSACTION_COLUMNS, lenient=lenient)
+    typed = bound.withColumns(
         {
             f"typed_{name}": cast_matching(name, form, TRANSACTION_TYPES[name])
-            for name, form in _TRANSACTION_FORMS.items()
+            for name, form in (_LENIENT_FORMS if lenient else _TRANSACTION_FORMS).items()
         }
     )
     unreadable = (
@@ -142,11 +154,11 @@ def parse_transactions(records: DataFrame) -> DataFrame:
     return typed.select(*records.columns, *values, reason)
 
 
-def parse_titles(records: DataFrame) -> DataFrame:
+def parse_titles(records: DataFrame, lenient: bool = False) -> DataFrame:
     """Title columns as text from landed records that also name their ``platform``."""
     in_files = {name: file_name for file_name, name in FILE_COLUMN_NAMES.items()}
     names = {name: in_files.get(name, name) for name in TITLE_COLUMNS}
     is_known = F.col("platform").isin(*PLATFORMS)
-    bound = bind_columns(records.where(is_known), names, ["release_year"])
+    bound = bind_columns(records.where(is_known), names, ["release_year"], lenient=lenient)
     strays = records.where(~is_known).withColumn("reason", F.lit("unknown_platform"))
     return bound.unionByName(strays, allowMissingColumns=True)

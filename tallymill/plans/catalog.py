@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.platforms import require_platform
 from tallymill.operators import availability, changes, titles
-from tallymill.operators.csv_records import parse_titles
+from tallymill.operators.csv_records import parse_titles, quarantine_columns
 from tallymill.operators.screening import settle
 from tallymill.schemas import CATALOG_COLUMNS, FILE_PLACE, PLATFORMS, RECORD_SCHEMA, TITLE_COLUMNS
 from tallymill.scratch import materialize_measured
@@ -57,7 +57,11 @@ def stage_redelivery(rows: DataFrame, staging: StagingArea, delivery: str = "")
 
 
 def stage_csv(
-    records: DataFrame, staging: StagingArea, quarantine_path: str, delivery: str = ""
+    records: DataFrame,
+    staging: StagingArea,
+    quarantine_path: str,
+    delivery: str = "",
+    lenient: bool = False,
 ) -> None:
     """Replace the staged rows of each platform that landed files, and quarantine bad records.
 
@@ -66,8 +70,9 @@ def stage_csv(
     """
     platform, is_good, seen = F.col("platform"), F.col("reason").isNull(), Observation()
     any_good = (F.bool_or(F.when(platform == name, is_good)).alias(name) for name in PLATFORMS)
-    screened = settle(parse_titles(records).observe(seen, *any_good), "csv_text", by="platform")
-    write_parquet(screened.rejected.select(*records.columns, "reason"), quarantine_path)
+    parsed = parse_titles(records, lenient).observe(seen, *any_good)
+    screened = settle(parsed, "csv_text", by="platform")
+    write_parquet(screened.rejected.select(*quarantine_columns(records)), quarantine_path)
 
     broken = [name for name, has_good_rows in seen.get.items() if has_good_rows is False]
     for name in broken:
@@ -96,8 +101,8 @@ def load_files(spark: SparkSession, paths: Mapping[str, str], output: str) -> Da
     """
     staging, quarantine = StagingArea(spark, f"{output}/staging"), f"{output}/quarantine"
     records = scan_title_files(spark, paths)
-    good, bad = settle(parse_titles(records), "csv_text", by="platform")
-    bad = store_parquet(bad.select(*records.columns, "reason"), quarantine)
+    good, bad = settle(parse_titles(records, lenient=True), "csv_text", by="platform")
+    bad = store_parquet(bad.select(*quarantine_columns(records)), quarantine)
     staging.replace(_by_platform(titles.conform(good), paths))
 
     place, reason = ("platform", *FILE_PLACE), F.col("reason")
@@ -133,7 +138,10 @@ def refresh(staged: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def run_daily(
-    spark: SparkSession, deliveries: DataFrame | Mapping[str, DataFrame], output: str
+    spark: SparkSession,
+    deliveries: DataFrame | Mapping[str, DataFrame],
+    output: str,
+    lenient: bool = False,
 ) -> DataFrame:
     """The daily job. Takes landed CSV records, or a title list per platform; returns the catalog.
 
@@ -143,15 +151,17 @@ def run_daily(
     """
     staging = StagingArea(spark, f"{output}/staging")
     if isinstance(deliveries, DataFrame):
-        stage_csv(deliveries, staging, f"{output}/quarantine")
+        stage_csv(deliveries, staging, f"{output}/quarantine", lenient=lenient)
     elif deliveries:
         stage_lists(deliveries, staging)
 
     staged = staging.read()
-    write_parquet(titles.constraint_violations(staged), f"{output}/constraint_violations")
     table = unified_table(spark, f"{output}/unified")
-    rebuild(staged, table)
 
+    def check() -> None:
+        write_parquet(titles.constraint_violations(staged), f"{output}/constraint_violations")
+
+    run_together(spark, [check, partial(rebuild, staged, table)])
     catalog = table.read()
 
     def report(name: str) -> None:

@@ -11,9 +11,9 @@ from tallymill.functions.dates import iso_seconds
 from tallymill.functions.money import finite
 from tallymill.functions.text import customer_id, transaction_id
 from tallymill.operators import cleaning, cohorts
-from tallymill.operators.csv_records import parse_transactions
+from tallymill.operators.csv_records import parse_transactions, quarantine_columns
 from tallymill.operators.screening import settle
-from tallymill.schemas import TRANSACTION_COLUMNS
+from tallymill.schemas import ROW_ORDER, TRANSACTION_COLUMNS
 from tallymill.scratch import materialize
 from tallymill.session import run_together
 from tallymill.sources.files import store_csv, store_parquet
@@ -33,12 +33,13 @@ def extract_orders(orders: DataFrame, path: str) -> DataFrame:
     return store_csv(extract, path)
 
 
-def ingest_csv(records: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+def ingest_csv(
+    records: DataFrame, table_path: str, quarantine_path: str, lenient: bool = False
+) -> DataFrame:
     """Load landed CSV records into a typed table and return it. Both outputs are replaced."""
-    screened = settle(parse_transactions(records), "csv_text")
-    place = [name for name in records.columns if name != "csv_text"]
-    good = screened.accepted.select(*place, *TRANSACTION_COLUMNS)
-    bad = screened.rejected.select(*place, "csv_text", "reason")
+    screened = settle(parse_transactions(records, lenient), "csv_text")
+    good = screened.accepted.select(ROW_ORDER, "file_name", *TRANSACTION_COLUMNS)
+    bad = screened.rejected.select(*quarantine_columns(records))
     table, _ = run_together(
         records.sparkSession,
         [partial(store_parquet, good, table_path), partial(store_parquet, bad, quarantine_path)],

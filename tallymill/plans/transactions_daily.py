@@ -82,14 +82,11 @@ def run(
     stages = Stages.begin(transactions.sparkSession, output, run_id, resume)
     log.info("Attempt %d of run %s has %d transactions", stages.attempt, run_id, rows)
 
-    steps = (
-        partial(_extract, stages, transactions),
-        partial(_check_and_clean, stages, settings),
-        partial(_analyse, stages, settings),
-        partial(_publish, stages, settings, run_id, run_time),
-    )
-    for step in steps[: PHASES.index(last_phase) + 1]:
-        step()
+    _extract(stages, transactions)
+    if last_phase != "extract":
+        _check_clean_and_analyse(stages, settings, analyse=last_phase != "clean")
+    if last_phase == "publish":
+        _publish(stages, settings, run_id, run_time)
     return stages
 
 
@@ -115,17 +112,17 @@ def run_on_files(
 
     @cache
     def load() -> Sides:
-        return settle(parse_transactions(scan_records(spark, input_folder)), "csv_text")
+        records = scan_records(spark, input_folder)
+        return settle(parse_transactions(records, lenient=True), "csv_text")
 
     stages.store("quarantine", lambda: load().rejected.select(*place, "csv_text", "reason"))
     accepted = stages.store("extracted", lambda: load().accepted.select(*place, *TRANSACTION_TYPES))
     rows = quality.validate_input(accepted, min_rows=settings.min_rows)
-    _check_and_clean(stages, settings)
+    _check_clean_and_analyse(stages, settings)
     remaining = stages.read("deduped").count()
     counts = {"removed": rows - remaining, "remaining": remaining}
     stages.store("cleaning_counts", partial(small_table, spark, [counts]))
     log.info("Cleaning removed %(removed)d rows and left %(remaining)d", counts)
-    _analyse(stages, settings)
     _publish(stages, settings, run_id, run_time)
     return stages
 
@@ -156,7 +153,8 @@ def _together(stages: Stages, *branches: Callable[[], object]) -> None:
     run_together(stages.spark, branches)
 
 
-def _check_and_clean(stages: Stages, settings: Settings) -> None:
+def _check_clean_and_analyse(stages: Stages, settings: Settings, analyse: bool = True) -> None:
+    """The checks only warn, so they run beside the other steps."""
     raw = stages.read("extracted")
 
     def checks() -> DataFrame:
@@ -170,6 +168,8 @@ def _check_and_clean(stages: Stages, settings: Settings) -> None:
         fill = cleaning.FILL_STRATEGIES[settings.fill_strategy]
         filled = stages.store("cleaned", partial(fill, raw))
         stages.store("deduped", partial(cleaning.deduplicate, filled, settings.duplicate_key))
+        if analyse:
+            _analyse(stages, settings)
 
     _together(stages, partial(stages.store, "quality_checks", checks), clean)
 
