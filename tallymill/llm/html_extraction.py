@@ -7,6 +7,7 @@ under its host's winning path. So a short article is found even beside a longer
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -95,6 +96,9 @@ def _main_text(html: str | None, winners: Sequence[int]) -> tuple[str, str | Non
         # Another template's winner may be a mere frame around this page's article.
         if own and own.suggests_article and any(_frames(outer, own) for outer in matches):
             continue
+        # Unless it names an article's parts, a path that fits several containers means one of them.
+        if matches and not matches[0].suggests_article:
+            matches = [max(matches, key=partial(_prose_in, outline))]
         if texts := [text for container in matches for text in _texts_in(outline, container)]:
             return "\n\n".join(texts), matches[0].readable_path()
     return "", None
@@ -105,6 +109,11 @@ def _frames(outer: Element, inner: Element) -> bool:
     return encloses and not outer.suggests_article
 
 
+def _prose_in(outline: Outline, container: Element) -> int:
+    blocks = outline.blocks[container.first_block : container.end_block]
+    return sum(len(block.text) - block.link_chars for block in blocks if not block.clutter)
+
+
 def _texts_in(outline: Outline, container: Element) -> list[str]:
     """The container's blocks, without clutter and without inner containers full of links."""
     blocks = outline.blocks[container.first_block : container.end_block]

@@ -17,6 +17,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert numbers of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements, by how they take part in a page's text.
@@ -136,7 +138,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         inner = self._open[-1]
         if inner.clutter <= self._block.clutter:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             self._link_chars += len(self._pieces[-1].strip()) if inner.in_link else 0
 
     def open(self, tag: str, attributes: str) -> None:

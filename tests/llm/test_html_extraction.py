@@ -18,6 +18,7 @@ SURROUNDINGS = f"""<header><h1>Site</h1></header><nav><a href="/">Home</a></nav>
 LONE_PAGES = {
     None: "",
     "": "",
+    f"&#233;&#xE9;&#{'9' * 5000};": "éé\N{REPLACEMENT CHARACTER}",
     "just &lt;text&gt; &amp;amp; a < b": "just <text> &amp; a < b",
     "<nav>Menu</nav><div class='ad'>Buy</div><article></article>": "",
     f"{SURROUNDINGS}<div class=x><h1>Title</h1><p>One short line of text.": (
@@ -35,6 +36,7 @@ LONE_PAGES = {
     "<div class=post><h1>Title</h1><div class=body><p>" + "word " * 99 + "</p></div></div>": (
         "Title\n\n" + " ".join(["word"] * 99)
     ),
+    "<div>Buy now</div><div><p>The text of the story itself</div>": "The text of the story itself",
     "<div>" * 20_000 + "deep": "deep",
     "<article>" + "<p>many</p>" * 30_000: "\n\n".join(["many"] * 30_000),
 }
