@@ -105,7 +105,8 @@ def remove_repeated_passages(
 def _thin_crowds(crowded: DataFrame, window: int, crowd: int) -> tuple[DataFrame, DataFrame]:
     """The first of equal passages with a shard for each, and the spans of the later ones."""
     earliest = crowded.groupBy("passage").agg(F.min("doc_order").alias("earliest"))
-    dated = stored(crowded.join(earliest, "passage"), "crowded")
+    # Spark can split a skewed join only if neither side comes straight from an aggregation.
+    dated = stored(crowded.join(stored(earliest), "passage"), "crowded")
     firsts = dated.where("doc_order = earliest")
     # These passages are short, so a shard has room for many more of them than of whole sections.
     variants = firsts.groupBy("anchor").agg(F.sum(F.length("passage")).alias("size"))
@@ -115,7 +116,7 @@ def _thin_crowds(crowded: DataFrame, window: int, crowd: int) -> tuple[DataFrame
         F.substring("passage", F.col("offset") + 1, window)
     )
     spread = (
-        firsts.join(variants, "anchor")
+        firsts.join(stored(variants), "anchor")
         .withColumn("offset", offset)
         .select(
             "doc_key",
