@@ -55,12 +55,14 @@ class Stages:
         note = self._note(name)
         return note and note["attempt"]
 
-    def store(self, name: str, build: Callable[[], DataFrame], form: str = "parquet") -> DataFrame:
+    def store(
+        self, name: str, build: Callable[[], DataFrame], form: str = "parquet", **options: object
+    ) -> DataFrame:
         """Build and write the dataset unless it is complete, and return its stored rows."""
         if not self._note(name):
             table = build()
             write, _ = _FORMATS[form]
-            write(table, self.path(name))
+            write(table, self.path(name), **options)
             note = {
                 "token": self.token,
                 "attempt": self.attempt,

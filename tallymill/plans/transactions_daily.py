@@ -82,7 +82,7 @@ def run(
     stages = Stages.begin(transactions.sparkSession, output, run_id, resume)
     log.info("Attempt %d of run %s has %d transactions", stages.attempt, run_id, rows)
 
-    _extract(stages, transactions)
+    _extract(stages, transactions, rows)
     if last_phase != "extract":
         _check_clean_and_analyse(stages, settings, analyse=last_phase != "clean")
     if last_phase == "publish":
@@ -133,9 +133,9 @@ def published_figures(spark: SparkSession, output: str) -> DataFrame:
     return summary.summary_figures(document)
 
 
-def _extract(stages: Stages, transactions: DataFrame) -> None:
+def _extract(stages: Stages, transactions: DataFrame, rows: int) -> None:
     """Write the raw CSV and parse it once; every later step reads the Parquet copy."""
-    raw = stages.store("raw", partial(_raw_layout, transactions), "csv")
+    raw = stages.store("raw", partial(_raw_layout, transactions), "csv", rows=rows)
     stages.store("extracted", lambda: raw)
 
 

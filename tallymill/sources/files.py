@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # A CSV file with quoted line breaks is read by one task, so files are kept moderately sized.
-_CSV_RECORDS_PER_FILE = 1_000_000
+_CSV_RECORDS_PER_FILE = (10_000, 1_000_000)
 # Spark reads an empty unquoted field as the null marker, and "" as empty text unless the marker
 # is empty too. This marker is never written, and no value can equal it.
 _CSV_NULL = uuid.uuid4().hex
 
 
-def write_csv(table: DataFrame, path: str, header: bool = True) -> None:
-    """Replace the dataset with standard CSV, keeping padding and telling null from empty text."""
+def write_csv(table: DataFrame, path: str, header: bool = True, rows: int | None = None) -> None:
+    """Replace the dataset with standard CSV, keeping padding and telling null from empty text.
+
+    Given the number of ``rows``, it makes enough files for every core to read one.
+    """
+    fewest, most = _CSV_RECORDS_PER_FILE
+    share = -(-rows // table.sparkSession.sparkContext.defaultParallelism) if rows else most
     table.write.options(
         header=header,
         escape='"',
@@ -21,7 +26,7 @@ def write_csv(table: DataFrame, path: str, header: bool = True) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=_CSV_RECORDS_PER_FILE,
+        maxRecordsPerFile=min(max(share, fewest), most),
     ).csv(path, mode="overwrite")
 
 
