@@ -66,11 +66,10 @@ def _step(counts: DataFrame, parameters: np.ndarray) -> np.ndarray:
     weights, means, deviations = parameters
     deviations = np.maximum(deviations, _SMALLEST_DEVIATION)
     offsets = [F.log("value") - mean for mean in means.tolist()]
+    heights = np.log(weights / deviations).tolist()
     first, second = (
         height - (offset / deviation) ** 2 / 2
-        for height, offset, deviation in zip(
-            np.log(weights / deviations).tolist(), offsets, deviations.tolist()
-        )
+        for height, offset, deviation in zip(heights, offsets, deviations.tolist())
     )
     shares = (F.col("occurrences") / (1 + F.exp(lead)) for lead in (second - first, first - second))
     moments = (F.sum(share * offset**n) for share, offset in zip(shares, offsets) for n in range(3))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A reader may hold a whole row group of long rows at once, so the groups are kept small.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20}
 _SETUP = threading.Lock()
 # Per session, what each write under way found set. The last to end restores the oldest value.
 _WRITES: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
@@ -66,7 +68,7 @@ def stored(table: DataFrame, label: str = "step") -> DataFrame:
     spark = table.sparkSession
     path = new_folder(spark, label)
     with _freeing_shuffle_files(spark):
-        table.write.option("compression", "zstd").parquet(path)
+        table.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -6,7 +6,7 @@ for what it would do in either role. From the letters, each block of lines works
 either way of entering it; a pass over those few facts per block then settles every block.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions import csv_text
@@ -82,14 +82,16 @@ def _records_of(entered_inside: Column) -> Column:
 
 
 def _contexts(blocks: DataFrame) -> DataFrame:
-    """Per block: the next deciding letter ``ahead``, whether it begins ``inside`` a record, and the
-    records before it, in its file and overall."""
+    """What each block must know of the others.
+
+    That is the next deciding letter ``ahead``, whether the block begins ``inside`` a record, and
+    the number of records before it, in its file and in earlier files.
+    """
     file = Window.partitionBy("file_name")
-    forward, backward = (
-        file.orderBy("split", "block"), file.orderBy(F.desc("split"), F.desc("block"))
-    )
+    forward = file.orderBy("split", "block")
+    backward = file.orderBy(F.desc("split"), F.desc("block"))
 
-    def nearest(value: Column, direction) -> Column:
+    def nearest(value: Column, direction: WindowSpec) -> Column:
         return F.last(value, True).over(direction.rowsBetween(Window.unboundedPreceding, -1))
 
     def ends_inside(entered_inside: Column) -> Column:
