@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.common.arrays import offsets_of, runs
+from tallymill.operators.lookup import Lookup
 from tallymill.session import share_package, shuffle_partitions
 
 # The rows of a tile's members and of its probes.
@@ -23,6 +24,7 @@ def tiled(rows: DataFrame, group: str, side: int) -> DataFrame:
     sizes = rows.groupBy(group).agg(
         F.ceil(F.count_if(is_probe) / side).alias("probe_slices"),
         F.ceil(F.count_if(~is_probe) / side).alias("member_slices"),
+        F.count("*").alias("rows"),
     )
     n_own = F.when(is_probe, F.col("probe_slices")).otherwise(F.col("member_slices"))
     n_other = F.col("probe_slices") + F.col("member_slices") - n_own
@@ -31,7 +33,9 @@ def tiled(rows: DataFrame, group: str, side: int) -> DataFrame:
         F.when(is_probe, F.xxhash64(group, own, "other")).otherwise(F.xxhash64(group, "other", own))
     )
     return (
-        rows.join(sizes.where("probe_slices > 0 AND member_slices > 0"), group)
+        Lookup.of(sizes, [group], "rows")
+        .attach(rows, spread_by="doc_id")
+        .where("probe_slices > 0 AND member_slices > 0")
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_other - 1)))
         .select(tile.alias("tile"), *rows.columns)
     )

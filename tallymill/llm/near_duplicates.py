@@ -30,6 +30,8 @@ from tallymill.operators.lookup import Lookup
 from tallymill.scratch import stored
 from tallymill.session import shuffle_partitions
 
+_PROBES = "doc_id long, component long"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -78,14 +80,15 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     to_leaders = buckets.where("doc_id != leader").selectExpr("doc_id", "leader AS component")
     leaders = buckets.where("doc_id = leader").selectExpr("doc_id", "leader AS component")
     links = _confirmed_links(to_leaders, leaders, texts, similarity)
-    roots = connected_components(copy_links.union(links))
+    roots = _roots(copy_links.union(links))
 
     grouped = stored(_with_component(buckets.drop("leader"), roots), "buckets")
     to_others = _close_to_other_groups(grouped, originals, similarity)
     links = _confirmed_links(to_others, grouped.select("doc_id", "component"), texts, similarity)
-    roots = connected_components(roots.toDF("high", "low").union(links))
+    bridges = _with_component(links.withColumnRenamed("component", "other"), roots)
+    merged = _roots(bridges.select("component", "other"))
 
-    return _with_component(sketches, roots).select(
+    return _with_component(_with_component(sketches, roots), merged, node="component").select(
         "doc_id",
         "n_shingles",
         F.col("component").alias("component_id"),
@@ -94,9 +97,15 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+def _roots(links: DataFrame) -> DataFrame:
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    return stored(connected_components(edges), "roots")
+
+
+def _with_component(rows: DataFrame, roots: DataFrame, node: str = "doc_id") -> DataFrame:
+    joined = rows.join(roots.withColumnRenamed("node", node), node, "left")
+    return joined.withColumn("component", F.coalesce("root", node)).drop("root")
 
 
 def _collapse_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +115,7 @@ def _collapse_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = Lookup.of(sets.where("n > 1"), ["set_hash"], "n").attach(linkable, "doc_id", "left")
     is_copy = F.coalesce(F.col("doc_id") != F.col("first"), F.lit(False))
     marked = stored(marked.select("doc_id", "first", "signature"), "originals")
-    links = marked.where(is_copy).selectExpr("doc_id AS high", "first AS low")
+    links = marked.where(is_copy).select("doc_id", "first")
     return marked.where(~is_copy).select("doc_id", "signature"), links
 
 
@@ -145,19 +154,21 @@ def _close_to_other_groups(
     )
     in_largest = F.col("component") == F.col("largest")
     roles = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
-    rows = grouped.join(mixed, "key").select(*grouped.columns, F.explode(roles).alias("is_probe"))
+    # Spark can split a skewed join only if neither side comes straight from an aggregation.
+    rows = grouped.join(stored(mixed, "keys"), "key")
+    rows = rows.select(*grouped.columns, F.explode(roles).alias("is_probe"))
     tiles = tiled(stored(rows, "mixed"), "key", similarity.tile_side).join(originals, "doc_id")
-    return map_tiles(tiles, partial(_close_pairs, similarity.index), "doc_id long, component long")
+    return map_tiles(tiles, partial(_close_pairs, similarity.index), _PROBES)
 
 
 def _confirmed_links(
     probes: DataFrame, members: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Link each probing document to a similar member of the component it names, if there is one."""
+    """The probes whose document is similar to a member of the component that they name."""
     rows = probes.withColumn("is_probe", F.lit(True)).union(members.select("*", F.lit(False)))
     tiles = tiled(stored(rows.distinct(), "candidates"), "component", similarity.tile_side)
     links = map_tiles(
-        tiles.join(texts, "doc_id"), partial(_links, similarity), "high long, low long"
+        tiles.join(texts, "doc_id"), partial(_links, similarity), _PROBES
     )
     return stored(links, "links")
 
@@ -186,11 +197,12 @@ def _close_pairs(index: MultiIndex, rows: pa.Table, tiles: list[Tile]) -> pa.Rec
                 found.update(
                     (ids[probe], other) for other in components[close[first == keys[probe]]]
                 )
-    return _pair_batch(found, "doc_id", "component")
+    return _probe_batch(found)
 
 
 def _links(similarity: Similarity, rows: pa.Table, tiles: list[Tile]) -> pa.RecordBatch:
-    ids, sets, signatures = rows["doc_id"].to_numpy(), [], []
+    ids, components = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+    sets, signatures = [], []
     for some in text_slices(rows["text"]):
         shingles, offsets = shingle_sets(rows["text"][some], similarity.shingle_words)
         sets += np.split(shingles, offsets[1:-1])
@@ -205,11 +217,10 @@ def _links(similarity: Similarity, rows: pa.Table, tiles: list[Tile]) -> pa.Reco
     found = set()
     for members, probes in tiles:
         for probe in range(probes.start, probes.stop):
-            for member in _closest_first(similarity.index, signatures, probe, members):
-                if similar(probe, member):
-                    found.add((max(ids[probe], ids[member]), min(ids[probe], ids[member])))
-                    break
-    return _pair_batch(found, "high", "low")
+            close = _closest_first(similarity.index, signatures, probe, members)
+            if any(similar(probe, member) for member in close):
+                found.add((ids[probe], components[probe]))
+    return _probe_batch(found)
 
 
 def _closest_first(
@@ -229,5 +240,6 @@ def _matrix(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unpacked(cells, np.uint8)[0].reshape(len(cells), -1)
 
 
-def _pair_batch(pairs: set[tuple[int, int]], *names: str) -> pa.RecordBatch:
-    return pa.record_batch(list(np.array(sorted(pairs), np.int64).reshape(-1, 2).T), names=names)
+def _probe_batch(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+    ids, components = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
+    return pa.record_batch({"doc_id": ids, "component": components})
