@@ -19,6 +19,7 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 # The arrays derived from this much text stay in the processor's cache.
 _SLICE_BYTES = 1 << 18
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -111,8 +112,14 @@ def map_texts(
     returns: str,
     slice_bytes: int = _SLICE_BYTES,
 ) -> Column:
-    """Compute a column from texts. The function gets bounded slices, however large a batch is."""
-    share_package(SparkSession.active())
+    """Compute a column from texts. The function gets bounded slices, however large a batch is.
+
+    Spark holds several copies of a batch outside its heap, so this also lowers the session's
+    Arrow batch size, unless the session has chosen one.
+    """
+    spark = SparkSession.active()
+    share_package(spark)
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
 
     def in_slices(column: pa.Array) -> pa.Array:
         parts = [function(column[rows]) for rows in text_slices(column, slice_bytes)]
