@@ -7,20 +7,21 @@ on the words themselves. A line needs just one earlier match to go, so the pairs
 of lines are never listed. Everything runs in Spark's own expressions.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import once, record
 from tallymill.llm.common.documents import IDENTITY, doc_id_of, identity
 from tallymill.llm.common.tables import sieve
-from tallymill.llm.common.texts import NOT_SPACE, lower_ascii
-from tallymill.operators.lookup import Lookup
 from tallymill.scratch import stored
 
-# Words are counted in this many hashed slots. Any order is correct; a rarer one is only faster.
-_RARITY_SLOTS = 1 << 20
-# A set of words is known by its hash and its 128-bit bitmap.
-_SET = ["set_hash", "low_bits", "high_bits"]
+# Words are counted by this many bits of their hash. Any order is correct; rare first is faster.
+_RARITY_BITS = 18
+# A set is known by its hash and two bitmaps: of all its words, and of those with odd hashes.
+_SET = ["set_hash", "bits", "odd_bits"]
 # Lines try the earliest line with each prefix word, then a few more, and only then all.
 _SEARCH_DEPTHS = (1, 16, None)
 
@@ -41,71 +42,82 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = documents.select("doc_id", "text", *identity())
     lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.select(F.struct(*IDENTITY, "line").alias("place"), "text")
-    sketches = stored(_sketches(lines, percent), "lines")
+    sketches = stored(_sketches(lines, _rarity(documents), percent), "lines")
     sets = sketches.groupBy(*_SET, "size").agg(
-        F.min("place").alias("place"), F.count("*").alias("copies"), F.first("prefix").alias("prefix")
+        F.min("place").alias("place"),
+        F.count("*").alias("copies"),
+        F.first("prefix").alias("prefix"),
+    )
+    sets = stored(sets, "sets")
+    # Stored on its own, the self-join has two equal sides, which then share one shuffle.
+    suspects = stored(_suspects(sets, percent), "suspects").join(sets.select(*_SET, "place"), _SET)
+    matches = _earlier_matches(stored(suspects, "suspects"), lines, percent)
+
+    firsts = sets.where("copies > 1").select(*_SET, F.col("place").alias("match"))
+    copies = sieve(sketches, "set_hash", firsts).join(firsts, _SET).where("place != match")
+    like = F.col("match")
+    entry = record(
+        line=F.col("place.line"), like_doc_id=doc_id_of(like.doc_order), like_line=like.line
     )
-    suspects = stored(_suspects(sets, percent), "suspects")
-    sets = stored(sets.drop("prefix", "size"), "sets")
-    matches = _earlier_matches(stored(suspects.join(sets, _SET), "suspects"), lines, percent)
-
-    affected = sets.join(matches, "place", "left").where("copies > 1 OR match IS NOT NULL")
-    firsts = Lookup.of(affected.withColumnRenamed("place", "first"), _SET, "copies")
-    like = F.when(F.col("place") != F.col("first"), F.col("first")).otherwise(F.col("match"))
-    entry = record(line=F.col("place.line"), like_doc_id=doc_id_of(like.doc_order), like_line=like.line)
     removals = (
-        firsts.attach(sketches.select("place", *_SET), spread_by="place")
-        .where(like.isNotNull())
+        matches.union(copies.select("place", "match"))
         .groupBy(*(F.col("place")[name].alias(name) for name in IDENTITY))
         .agg(F.sort_array(F.collect_set(entry)).alias("removed"))
     )
     return _without_lines(texts.join(removals, list(IDENTITY), "left"))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(f"{NOT_SPACE}+"), 0)
+def _spaced() -> Column:
+    """The text with A to Z folded and all white space as spaces, in a form fit for comparing only.
+
+    Read as Latin-1, the bytes of UTF-8 text have no capitals but A to Z and some lead bytes, whose
+    folding confuses no two characters. That is several times faster than ``translate``.
+    """
+    text = F.lower(F.decode(F.col("text").cast("binary"), "ISO-8859-1"))
+    return reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\v\f\r", text)
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _rarity(documents: DataFrame) -> Column:
     """One array that gives each slot its count in the corpus, on a logarithmic scale below 128."""
-    slot = F.xxhash64("word").bitwiseAND(_RARITY_SLOTS - 1).alias("slot")
-    slots = lines.select(F.explode(_words()).alias("word")).select(slot)
-    counts = slots.union(lines.sparkSession.range(_RARITY_SLOTS)).groupBy("slot").count()
+    words = F.split(F.replace(_spaced(), F.lit("\n"), F.lit(" ")), " ")
+    slot = F.shiftrightunsigned(F.xxhash64("word"), 64 - _RARITY_BITS).alias("slot")
+    slots = documents.select(F.explode(words).alias("word")).select(slot)
+    counts = slots.union(documents.sparkSession.range(1 << _RARITY_BITS)).groupBy("slot").count()
     entry = F.col("slot") * 128 + (2 * F.log2("count")).cast("long")
     levels = F.transform(F.sort_array(F.collect_list(entry)), lambda it: (it % 128).cast("byte"))
     return counts.agg(levels).scalar()
 
 
-def _sketches(lines: DataFrame, percent: int) -> DataFrame:
+def _sketches(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Each line with words: its ``place``, its set's identity and ``size``, and its ``prefix``."""
 
     def ranked(word: Column) -> Column:
-        level = F.col("rarity")[word.bitwiseAND(_RARITY_SLOTS - 1).cast("int")].cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+        level = F.col("rarity")[F.shiftrightunsigned(word, 64 - _RARITY_BITS)]
+        return level * (1 << 56) + F.shiftrightunsigned(word, 8)
 
-    def bitmap(half: int) -> Column:
+    def bitmap(bit_of: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            one = F.shiftright(word, 31).bitwiseAND(1).bitwiseXOR(half)
-            place = F.shiftright(word, 32).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", one, place))
+            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(word), F.hash(word)))
 
         return F.aggregate("words", F.lit(0).cast("long"), flip)
 
-    hashes = F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
+    hashes = F.transform(F.split(_spaced(), " "), lambda word: F.xxhash64(word))
+    hashes = F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
     size = F.size("words")
     prefix = F.slice("words", 1, F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1)
+    short_hashes = F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int"))
     return (
-        lines.withColumn("rarity", _rarity(lines))
+        lines.withColumn("rarity", rarity)
         .select("place", F.sort_array(F.transform(hashes, ranked)).alias("words"))
         .select("place", once(F.col("words")).alias("words"))
         .where(size > 0)
         .select(
             "place",
             F.xxhash64("words").alias("set_hash"),
-            bitmap(0).alias("low_bits"),
-            bitmap(1).alias("high_bits"),
+            bitmap(lambda _: F.lit(1).cast("long")).alias("bits"),
+            bitmap(lambda word: word.bitwiseAND(1)).alias("odd_bits"),
             size.alias("size"),
-            F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int")).alias("prefix"),
+            short_hashes.alias("prefix"),
         )
     )
 
@@ -115,11 +127,12 @@ def _may_match(percent: int) -> Column:
     a_size, b_size = F.col("a.size").cast("long"), F.col("b.size").cast("long")
     both = a_size + b_size
     most_shared = F.least(a_size - F.col("a.position"), b_size - F.col("b.position"))
-    # A word that only one set has changes one bit of the bitmap.
-    low, high = (F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _SET[1:])
+    # A word that only one set has changes one bit, among the odd words' or among the even ones'.
+    bits, odd = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _SET[1:])
+    fewest_apart = F.bit_count(odd) + F.bit_count(odd.bitwiseXOR(bits))
     return (
         (F.col("a.word") == F.col("b.word"))
-        & ((low + high) * (100 + percent) <= both * (100 - percent))
+        & (fewest_apart * (100 + percent) <= both * (100 - percent))
         & (100 * F.least(a_size, b_size) >= percent * F.greatest(a_size, b_size))
         & (most_shared * (100 + percent) >= both * percent)
     )
@@ -129,29 +142,41 @@ def _suspects(sets: DataFrame, percent: int) -> DataFrame:
     """The prefix words at which a set may match any other. The search stops at the first."""
     index = sets.select(*_SET, "size", F.posexplode("prefix").alias("position", "word"))
     differ = " OR ".join(f"a.{name} != b.{name}" for name in _SET)
-    return index.alias("a").join(index.alias("b"), _may_match(percent) & F.expr(differ), "left_semi")
+    return index.alias("a").join(
+        index.alias("b"), _may_match(percent) & F.expr(differ), "left_semi"
+    )
 
 
 def _earlier_matches(suspects: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Each ``place`` whose line is similar to a different, earlier one, and that ``match``."""
     places = suspects.select("place").distinct()
     wanted = sieve(lines, "place", places).join(places, "place", "left_semi")
-    words = stored(wanted.select("place", F.array_distinct(_words()).alias("words")), "words")
+    texts = stored(wanted.select("place", _spaced().alias("words")), "words")
+    as_sets = {
+        name: F.array_distinct(F.array_remove(F.split(name, " "), ""))
+        for name in ("words", "match_words")
+    }
     shared = F.size(F.array_intersect("words", "match_words")).cast("long")
-    similar = shared * (100 + percent) >= (F.size("words") + F.size("match_words")).cast("long") * percent
+    similar = (
+        shared * (100 + percent) >= (F.size("words") + F.size("match_words")).cast("long") * percent
+    )
 
     matches = places.withColumn("match", F.col("place")).limit(0)
     turn = F.row_number().over(Window.partitionBy("word").orderBy("place"))
     for depth in _SEARCH_DEPTHS:
         probes = suspects.join(matches, "place", "left_anti").alias("a")
-        index = suspects.withColumn("turn", turn).where(F.col("turn") <= depth) if depth else suspects
+        index = (
+            suspects.withColumn("turn", turn).where(F.col("turn") <= depth) if depth else suspects
+        )
         pairs = probes.join(index.alias("b"), _may_match(percent) & F.expr("b.place < a.place"))
         verified = (
             pairs.selectExpr("a.place", "b.place AS match")
             .distinct()
-            .join(words, "place")
-            .join(words.toDF("match", "match_words"), "match")
-            .where(similar)
+            .join(texts, "place")
+            .join(texts.toDF("match", "match_words"), "match")
+            .withColumns(as_sets)
+            .withColumn("similar", once(similar))
+            .where("similar")
         )
         found = verified.groupBy("place").agg(F.min("match").alias("match"))
         matches = matches.union(stored(found, "matches"))
