@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallymill.functions.money import finite
-from tallymill.operators.duplicates import keep_first
+from tallymill.operators.duplicates import keep_first, split_off_repeats
 from tallymill.operators.filling import forward_fill, mean_fill
 from tallymill.schemas import AMOUNT, TRANSACTION_KEY
 
@@ -25,13 +25,23 @@ def fill_merchants(transactions: DataFrame) -> DataFrame:
 FILL_STRATEGIES = {"forward_fill": fill_merchants, "mean_fill": mean_fill}
 
 
-def deduplicate(transactions: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> DataFrame:
+def deduplicate(
+    transactions: DataFrame, key: Sequence[str] = TRANSACTION_KEY, whole_rows: bool = False
+) -> DataFrame:
     """Keep the first row per key, by default customer, date and amount.
 
     This is all the cleaning that an analysis needs if it doesn't look at merchants.
+
+    Set ``whole_rows`` if all columns will be used and the input is stored. The result is the same,
+    but the input is read three times so that only rows whose key may repeat are shuffled.
     """
+    rows = with_finite_amounts(transactions)
     # Sorts compare the first eight bytes of the first key. Amounts differ there, and ids don't.
-    return keep_first(with_finite_amounts(transactions), list(dict.fromkeys(key))[::-1])
+    keys = list(dict.fromkeys(key))[::-1]
+    if not whole_rows:
+        return keep_first(rows, keys)
+    unique, others = split_off_repeats(rows, keys)
+    return unique.union(keep_first(others, keys))
 
 
 def clean(transactions: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.windows import running_total
@@ -13,6 +14,9 @@ from tallymill.schemas import ROW_ORDER
 # The draws of ``inject_duplicates`` are ranked in at most 2**18 ranges of equal width.
 _MAX_RANGE_BITS = 18
 _ROWS_PER_RANGE = 1024
+# The filter of ``split_off_repeats`` has at most 2**20 words, and a key marks four bits of one.
+_FILTER_WORD_BITS = 20
+_MARKS_PER_KEY = 4
 
 
 def keep_first(table: DataFrame, keys: Sequence[str], order: str = ROW_ORDER) -> DataFrame:
@@ -33,6 +37,32 @@ def keep_last(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return table.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*table.columns)
 
 
+def split_off_repeats(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split the rows into some whose key is certainly unique, nulls being equal, and the others.
+
+    Only the keys' hashes are shuffled. Those that repeat are marked in a broadcast Bloom filter,
+    so the others hold every row of a repeated key, and a few more. The filter's size is bounded:
+    from tens of millions of repeated keys on, it lets many unique rows in among the others.
+    """
+    hashed = F.xxhash64(*keys)
+    repeated = table.groupBy(hashed.alias("_hash")).count().where(F.col("count") > 1)
+    word, marks = _filter_place(F.col("_hash"))
+    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
+
+    word, marks = _filter_place(hashed)
+    rows = table.join(F.broadcast(words), word == F.col("_word"), "left")
+    marked = F.col("_marks").bitwiseAND(marks).eqNullSafe(marks)
+    return rows.where(~marked).drop(*words.columns), rows.where(marked).drop(*words.columns)
+
+
+def _filter_place(hashed: Column) -> tuple[Column, Column]:
+    """The number of a hash's word in the filter, and the bits that it marks there."""
+    bits = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_MARKS_PER_KEY))
+    marks = (F.call_function("shiftleft", F.lit(1).cast("long"), bit) for bit in bits)
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    return word, reduce(lambda a, b: a.bitwiseOR(b), marks)
+
+
 def repeated_keys(table: DataFrame, keys: Sequence[str], order: str = ROW_ORDER) -> DataFrame:
     """The rows whose non-null key an earlier row has, with ``first_<order>`` naming that row."""
     first = f"first_{order}"

@@ -23,11 +23,15 @@ def forward_fill(
     """Give each null in ``column`` the last value before it, or ``default`` if there is none.
 
     ``order`` is a unique integer column and may have gaps of any size. No window sees more
-    than ``2 ** block_bits`` rows.
+    than ``2 ** block_bits`` rows. Only the rows to fill are shuffled whole; the others just lend
+    their position and value.
     """
-    filled = F.coalesce(column, "_earlier", F.lit(default))
-    rows = _with_earlier_value(table, order, column, block_bits)
-    return rows.withColumn(column, filled).select(*table.columns)
+    missing = F.col(column).isNull()
+    others = (name for name in table.columns if name not in (order, column))
+    lean = table.withColumns({name: F.when(missing, F.col(name)) for name in others})
+    gaps = _with_earlier_value(lean, order, column, block_bits).where(missing)
+    filled = gaps.withColumn(column, F.coalesce("_earlier", F.lit(default)))
+    return table.where(~missing).union(filled.select(*table.columns))
 
 
 def _with_earlier_value(table: DataFrame, order: str, column: str, block_bits: int) -> DataFrame:

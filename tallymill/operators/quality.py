@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import ValidationError
 from tallymill.functions.columns import as_rows
 from tallymill.functions.money import finite
+from tallymill.operators.duplicates import split_off_repeats
 from tallymill.schemas import REQUIRED_TRANSACTION_COLUMNS, ROW_ORDER
 
 # The lowest share of present values, and the highest share of repeated rows, without a warning.
@@ -51,8 +52,11 @@ def completeness(table: DataFrame, threshold: float = COMPLETENESS_THRESHOLD) ->
 
 
 def _distinct_rows(table: DataFrame) -> DataFrame:
+    """Each distinct row with its ``_copies``. Only rows that may repeat are shuffled."""
     content = _content(table)
-    return content.groupBy(*content.columns).agg(F.count("*").alias("_copies"))
+    unique, others = split_off_repeats(content, content.columns)
+    counted = others.groupBy(*content.columns).agg(F.count("*").alias("_copies"))
+    return counted.union(unique.withColumn("_copies", F.lit(1)))
 
 
 def _rows_where(condition: Column) -> Column:
@@ -83,7 +87,7 @@ def table_checks(
     completeness_threshold: float = COMPLETENESS_THRESHOLD,
     duplicate_threshold: float = DUPLICATE_THRESHOLD,
 ) -> DataFrame:
-    """Row count, completeness and duplicate rate from one scan. Only an empty table fails."""
+    """Row count, completeness and duplicate rate. Only an empty table fails."""
     distinct = _distinct_rows(table)
     rows = _rows_where(F.lit(True))
     checks = [_check("input_rows", rows, rows == 0, FAIL)]

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,10 @@ from tallymill.sources import files, folders
 
 _RUN_NOTE = "_RUN"
 _STAGE_NOTE = "_COMPLETE"
+# A job stores its rows once per stage. Version 2 pages hold positions, ids and times as deltas.
+_COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 _FORMATS = {
+    "compact": (partial(files.write_parquet, **_COMPACT_PARQUET), files.read_parquet),
     "parquet": (files.write_parquet, files.read_parquet),
     "csv": (files.write_csv, files.read_csv),
     "json": (files.write_json, files.read_json),
@@ -56,7 +59,7 @@ class Stages:
         return note and note["attempt"]
 
     def store(
-        self, name: str, build: Callable[[], DataFrame], form: str = "parquet", **options: object
+        self, name: str, build: Callable[[], DataFrame], form: str = "compact", **options: object
     ) -> DataFrame:
         """Build and write the dataset unless it is complete, and return its stored rows."""
         if not self._note(name):

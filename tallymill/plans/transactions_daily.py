@@ -134,8 +134,12 @@ def published_figures(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _extract(stages: Stages, transactions: DataFrame, rows: int) -> None:
-    """Write the raw CSV and parse it once; every later step reads the Parquet copy."""
-    raw = stages.store("raw", partial(_raw_layout, transactions), "csv", rows=rows)
+    """Write the raw CSV and parse it once; every later step reads the Parquet copy.
+
+    Each file is read by one task anyway, so gzip costs no parallelism.
+    """
+    layout = partial(_raw_layout, transactions)
+    raw = stages.store("raw", layout, "csv", rows=rows, compression="gzip")
     stages.store("extracted", lambda: raw)
 
 
@@ -167,7 +171,8 @@ def _check_clean_and_analyse(stages: Stages, settings: Settings, analyse: bool =
     def clean() -> None:
         fill = cleaning.FILL_STRATEGIES[settings.fill_strategy]
         filled = stages.store("cleaned", partial(fill, raw))
-        stages.store("deduped", partial(cleaning.deduplicate, filled, settings.duplicate_key))
+        firsts = partial(cleaning.deduplicate, filled, settings.duplicate_key, whole_rows=True)
+        stages.store("deduped", firsts)
         if analyse:
             _analyse(stages, settings)
 
@@ -226,7 +231,7 @@ def _publish(stages: Stages, settings: Settings, run_id: str, run_time: datetime
     _together(
         stages,
         partial(stages.store, "export_long", partial(documents.long_form, written), "csv"),
-        partial(stages.store, "export_wide", partial(documents.wide_form, written)),
+        partial(stages.store, "export_wide", partial(documents.wide_form, written), "parquet"),
         partial(stages.store, "export_json", stamped, "lines"),
         partial(stages.store, "quality_report", report),
     )

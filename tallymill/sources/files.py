@@ -12,7 +12,13 @@ _CSV_RECORDS_PER_FILE = (10_000, 1_000_000)
 _CSV_NULL = uuid.uuid4().hex
 
 
-def write_csv(table: DataFrame, path: str, header: bool = True, rows: int | None = None) -> None:
+def write_csv(
+    table: DataFrame,
+    path: str,
+    header: bool = True,
+    rows: int | None = None,
+    compression: str | None = None,
+) -> None:
     """Replace the dataset with standard CSV, keeping padding and telling null from empty text.
 
     Given the number of ``rows``, it makes enough files for every core to read one.
@@ -27,7 +33,7 @@ def write_csv(table: DataFrame, path: str, header: bool = True, rows: int | None
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=min(max(share, fewest), most),
-    ).csv(path, mode="overwrite")
+    ).csv(path, mode="overwrite", compression=compression)
 
 
 def read_csv(
@@ -53,10 +59,10 @@ def store_csv(table: DataFrame, path: str) -> DataFrame:
     return read_csv(table.sparkSession, path, table.schema)
 
 
-def write_parquet(table: DataFrame, path: str) -> None:
+def write_parquet(table: DataFrame, path: str, **options: str) -> None:
     """Replace the dataset with Parquet, and mark it finished whatever the cluster's default."""
     writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite")
+    writer.options(**options).parquet(path, mode="overwrite")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
