@@ -7,9 +7,6 @@ on the words themselves. A line needs just one earlier match to go, so the pairs
 of lines are never listed. Everything runs in Spark's own expressions.
 """
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +21,8 @@ _RARITY_BITS = 18
 _SET = ["set_hash", "bits", "odd_bits"]
 # Lines try the earliest line with each prefix word, then a few more, and only then all.
 _SEARCH_DEPTHS = (1, 16, None)
+# Spark interprets array lambdas, so a bitmap takes this many words in plain, compiled terms.
+_UNROLLED_WORDS = 64
 
 
 def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -72,9 +71,13 @@ def _spaced() -> Column:
 
     Read as Latin-1, the bytes of UTF-8 text have no capitals but A to Z and some lead bytes, whose
     folding confuses no two characters. That is several times faster than ``translate``.
+    ``replace`` searches far more slowly than ``contains``, so it only gets the blanks that occur.
     """
     text = F.lower(F.decode(F.col("text").cast("binary"), "ISO-8859-1"))
-    return reduce(lambda text, blank: F.replace(text, F.lit(blank), F.lit(" ")), "\t\v\f\r", text)
+    for blank in "\t\v\f\r":
+        occurring = F.when(F.col("text").contains(blank), blank).otherwise("")
+        text = F.replace(text, occurring, F.lit(" "))
+    return text
 
 
 def _rarity(documents: DataFrame) -> Column:
@@ -93,35 +96,43 @@ def _sketches(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
 
     def ranked(word: Column) -> Column:
         level = F.col("rarity")[F.shiftrightunsigned(word, 64 - _RARITY_BITS)]
-        return level * (1 << 56) + F.shiftrightunsigned(word, 8)
-
-    def bitmap(bit_of: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(word), F.hash(word)))
-
-        return F.aggregate("words", F.lit(0).cast("long"), flip)
+        # Known to hold no null, the array is sorted as plain numbers.
+        return F.coalesce(level * (1 << 56) + F.shiftrightunsigned(word, 8), F.lit(0))
 
     hashes = F.transform(F.split(_spaced(), " "), lambda word: F.xxhash64(word))
-    hashes = F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
+    distinct = F.array_distinct(F.array_remove("words", F.xxhash64(F.lit(""))))
     size = F.size("words")
     prefix = F.slice("words", 1, F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1)
     short_hashes = F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int"))
+    # What feeds a lambda is interpreted with it, unless ``once`` makes it a step of its own.
     return (
-        lines.withColumn("rarity", rarity)
-        .select("place", F.sort_array(F.transform(hashes, ranked)).alias("words"))
+        lines.select("place", hashes.alias("words"))
+        .select("place", once(distinct).alias("words"))
+        .withColumn("rarity", rarity)
+        .select("place", F.sort_array(F.transform("words", ranked)).alias("words"))
         .select("place", once(F.col("words")).alias("words"))
         .where(size > 0)
         .select(
             "place",
             F.xxhash64("words").alias("set_hash"),
-            bitmap(lambda _: F.lit(1).cast("long")).alias("bits"),
-            bitmap(lambda word: word.bitwiseAND(1)).alias("odd_bits"),
+            _bitmap("1L").alias("bits"),
+            _bitmap("{word} & 1").alias("odd_bits"),
             size.alias("size"),
             short_hashes.alias("prefix"),
         )
     )
 
 
+def _bitmap(bit: str) -> Column:
+    """The XOR over ``words`` of ``bit``, an SQL term in ``{word}``, shifted by the word's hash."""
+    flip = f"shiftleft({bit}, hash({{word}}))".format
+    flips = (flip(word=f"words[{n}]") for n in range(_UNROLLED_WORDS))
+    first = (f"if(size(words) > {n}, {term}, 0)" for n, term in enumerate(flips))
+    later = f"slice(words, {_UNROLLED_WORDS + 1}, size(words))"
+    rest = f"aggregate({later}, 0L, (bits, word) -> bits ^ {flip(word='word')})"
+    return F.expr(" ^ ".join([*first, f"if(size(words) > {_UNROLLED_WORDS}, {rest}, 0)"]))
+
+
 def _may_match(percent: int) -> Column:
     """What holds for similar sets ``a`` and ``b`` at the first word they share."""
     a_size, b_size = F.col("a.size").cast("long"), F.col("b.size").cast("long")

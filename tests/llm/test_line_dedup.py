@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallymill.llm.line_dedup import remove_similar_lines
+from tallymill.llm.line_dedup import _bitmap, remove_similar_lines
 from tests.llm.corpus import documents, edited, lower, odd_rows, order_of, prose, words
 from tests.support import assert_same_rows, rows_of
 
@@ -57,3 +57,17 @@ def test_dense_families_of_lines(spark, no_broadcasts, percent):
     ]
     rows = [(number, "\n".join(lines[number::90])) for number in range(90)]
     assert_equals_brute_force(spark, rows, percent)
+
+
+def test_every_kind_of_blank_separates_words(spark):
+    blanks = [" ", "\t", "\v", "\f", "\r", "\t\r \f\v", "\xa0"]
+    rows = [(number, blank.join(["Één", "two", "THREE"])) for number, blank in enumerate(blanks)]
+    assert_equals_brute_force(spark, rows, 100)
+
+
+@pytest.mark.parametrize("bit", ["1L", "{word} & 1"])
+def test_an_unrolled_bitmap_takes_each_word_once(spark, bit):
+    sets = spark.range(200).selectExpr("transform(sequence(0, id), n -> xxhash64(n)) AS words")
+    flip = f"shiftleft({bit.format(word='word')}, hash(word))"
+    plain = sets.selectExpr(f"aggregate(words, 0L, (bits, word) -> bits ^ {flip})")
+    assert rows_of(sets.select(_bitmap(bit))) == rows_of(plain)
