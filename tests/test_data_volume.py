@@ -82,3 +82,10 @@ def test_a_stopped_job_leaves_compact_datasets(extract, tmp_path):
     assert stored_bytes(tmp_path / "raw") < 30 * ROWS
     for name in ("extracted", "cleaned", "deduped"):
         assert stored_bytes(tmp_path / name) < 12 * ROWS
+
+
+def test_all_datasets_of_a_run_take_less_than_its_extract_as_plain_text(extract, tmp_path):
+    extract.write.csv(f"{tmp_path}/plain")
+    stages = transactions_daily.run(extract, f"{tmp_path}/job", "run", RUN_TIME)
+    assert stages.read("time_features").count() == ROWS - ROWS // 50
+    assert stored_bytes(tmp_path / "job") < stored_bytes(tmp_path / "plain")
