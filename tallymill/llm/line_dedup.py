@@ -7,16 +7,25 @@ on the words themselves. A line needs just one earlier match to go, so the pairs
 of lines are never listed. Everything runs in Spark's own expressions.
 """
 
+from itertools import pairwise
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import once, record
 from tallymill.llm.common.documents import IDENTITY, doc_id_of, identity
 from tallymill.llm.common.tables import sieve
+from tallymill.operators.duplicates import split_off_repeats
 from tallymill.scratch import stored
+from tallymill.session import settings
 
+# A word's hash leaves the top byte of a long to its rarity.
+_HASH_BITS = 56
 # Words are counted by this many bits of their hash. Any order is correct; rare first is faster.
 _RARITY_BITS = 18
+# Spark's faster way to count holds fewer keys by default than there are slots.
+_ROOM_FOR_SLOTS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_RARITY_BITS + 1)}
 # A set is known by its hash and two bitmaps: of all its words, and of those with odd hashes.
 _SET = ["set_hash", "bits", "odd_bits"]
 # Lines try the earliest line with each prefix word, then a few more, and only then all.
@@ -39,20 +48,22 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
     texts = documents.select("doc_id", "text", *identity())
-    lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select(F.struct(*IDENTITY, "line").alias("place"), "text")
-    sketches = stored(_sketches(lines, _rarity(documents), percent), "lines")
-    sets = sketches.groupBy(*_SET, "size").agg(
+    sketches = _stored_sketches(_lines(texts), percent)
+    unique, others = split_off_repeats(sketches, ["set_hash"])
+    groups = others.groupBy(*_SET, "size").agg(
         F.min("place").alias("place"),
         F.count("*").alias("copies"),
         F.first("prefix").alias("prefix"),
     )
-    sets = stored(sets, "sets")
+    groups = stored(groups, "sets", dictionary=False)
+    sets = unique.unionByName(groups.drop("copies"))
     # Stored on its own, the self-join has two equal sides, which then share one shuffle.
-    suspects = stored(_suspects(sets, percent), "suspects").join(sets.select(*_SET, "place"), _SET)
-    matches = _earlier_matches(stored(suspects, "suspects"), lines, percent)
+    suspects = stored(_suspects(sets, percent), "suspects", dictionary=False)
+    places = sieve(sketches, "set_hash", suspects).groupBy(*_SET).agg(F.min("place").alias("place"))
+    suspects = stored(suspects.join(places, _SET), "suspects", dictionary=False)
+    matches = _earlier_matches(suspects, _words_at(suspects, texts), percent)
 
-    firsts = sets.where("copies > 1").select(*_SET, F.col("place").alias("match"))
+    firsts = groups.where("copies > 1").select(*_SET, F.col("place").alias("match"))
     copies = sieve(sketches, "set_hash", firsts).join(firsts, _SET).where("place != match")
     like = F.col("match")
     entry = record(
@@ -66,48 +77,70 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     return _without_lines(texts.join(removals, list(IDENTITY), "left"))
 
 
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return lines.select(F.struct(*IDENTITY, "line").alias("place"), "text")
+
+
 def _spaced() -> Column:
     """The text with A to Z folded and all white space as spaces, in a form fit for comparing only.
 
     Read as Latin-1, the bytes of UTF-8 text have no capitals but A to Z and some lead bytes, whose
     folding confuses no two characters. That is several times faster than ``translate``.
-    ``replace`` searches far more slowly than ``contains``, so it only gets the blanks that occur.
+    ``replace`` searches far more slowly than ``contains`` does in bytes, so it only gets the blanks
+    that occur.
     """
-    text = F.lower(F.decode(F.col("text").cast("binary"), "ISO-8859-1"))
+    raw = F.col("text").cast("binary")
+    text = F.lower(F.decode(raw, "ISO-8859-1"))
     for blank in "\t\v\f\r":
-        occurring = F.when(F.col("text").contains(blank), blank).otherwise("")
+        occurring = F.when(F.contains(raw, F.lit(blank.encode())), blank).otherwise("")
         text = F.replace(text, occurring, F.lit(" "))
     return text
 
 
-def _rarity(documents: DataFrame) -> Column:
-    """One array that gives each slot its count in the corpus, on a logarithmic scale below 128."""
-    words = F.split(F.replace(_spaced(), F.lit("\n"), F.lit(" ")), " ")
-    slot = F.shiftrightunsigned(F.xxhash64("word"), 64 - _RARITY_BITS).alias("slot")
-    slots = documents.select(F.explode(words).alias("word")).select(slot)
-    counts = slots.union(documents.sparkSession.range(1 << _RARITY_BITS)).groupBy("slot").count()
-    entry = F.col("slot") * 128 + (2 * F.log2("count")).cast("long")
-    levels = F.transform(F.sort_array(F.collect_list(entry)), lambda it: (it % 128).cast("byte"))
-    return counts.agg(levels).scalar()
+def _stored_sketches(lines: DataFrame, percent: int) -> DataFrame:
+    """Count the words and sketch the lines, both from one pass that splits and hashes the text."""
+    hashes = F.transform(F.split(_spaced(), " "), _hash)
+    hashed = lines.select("place", hashes.alias("words")).persist(StorageLevel.DISK_ONLY)
+    try:
+        return stored(_sketches(hashed, _rarity(hashed), percent), "lines", dictionary=False)
+    finally:
+        hashed.unpersist(blocking=True)
+
+
+def _hash(word: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+
 
+def _slot(word: Column) -> Column:
+    return F.shiftrightunsigned(word, _HASH_BITS - _RARITY_BITS)
 
-def _sketches(lines: DataFrame, rarity: Column, percent: int) -> DataFrame:
+
+def _rarity(hashed: DataFrame) -> Column:
+    """One array with each slot's count in the corpus, as a logarithm in the bits above a hash."""
+    slots = hashed.select(F.explode("words").alias("word")).select(_slot(F.col("word")))
+    every_slot = hashed.sparkSession.range(1 << _RARITY_BITS)
+    counts = slots.union(every_slot).toDF("slot").groupBy("slot").count()
+    entries = F.collect_list(F.col("slot") * 128 + (2 * F.log2("count")).cast("long"))
+    levels = F.transform(F.sort_array(entries), lambda it: F.shiftleft(it % 128, _HASH_BITS))
+    with settings(hashed.sparkSession, _ROOM_FOR_SLOTS):
+        return stored(counts.agg(levels.alias("levels")), "rarity").scalar()
+
+
+def _sketches(hashed: DataFrame, rarity: Column, percent: int) -> DataFrame:
     """Each line with words: its ``place``, its set's identity and ``size``, and its ``prefix``."""
 
     def ranked(word: Column) -> Column:
-        level = F.col("rarity")[F.shiftrightunsigned(word, 64 - _RARITY_BITS)]
         # Known to hold no null, the array is sorted as plain numbers.
-        return F.coalesce(level * (1 << 56) + F.shiftrightunsigned(word, 8), F.lit(0))
+        return F.coalesce(F.col("rarity")[_slot(word)].bitwiseOR(word), F.lit(0))
 
-    hashes = F.transform(F.split(_spaced(), " "), lambda word: F.xxhash64(word))
-    distinct = F.array_distinct(F.array_remove("words", F.xxhash64(F.lit(""))))
+    distinct = F.array_distinct(F.array_remove("words", _hash(F.lit(""))))
     size = F.size("words")
     prefix = F.slice("words", 1, F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1)
     short_hashes = F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int"))
     # What feeds a lambda is interpreted with it, unless ``once`` makes it a step of its own.
     return (
-        lines.select("place", hashes.alias("words"))
-        .select("place", once(distinct).alias("words"))
+        hashed.select("place", once(distinct).alias("words"))
         .withColumn("rarity", rarity)
         .select("place", F.sort_array(F.transform("words", ranked)).alias("words"))
         .select("place", once(F.col("words")).alias("words"))
@@ -151,18 +184,25 @@ def _may_match(percent: int) -> Column:
 
 def _suspects(sets: DataFrame, percent: int) -> DataFrame:
     """The prefix words at which a set may match any other. The search stops at the first."""
-    index = sets.select(*_SET, "size", F.posexplode("prefix").alias("position", "word"))
+    # Columns known to hold no null spare each pair its null checks.
+    known = (F.coalesce(name, F.lit(0)).alias(name) for name in (*_SET, "size"))
+    index = sets.select(*known, F.posexplode("prefix").alias("position", "word"))
     differ = " OR ".join(f"a.{name} != b.{name}" for name in _SET)
     return index.alias("a").join(
         index.alias("b"), _may_match(percent) & F.expr(differ), "left_semi"
     )
 
 
-def _earlier_matches(suspects: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Each ``place`` whose line is similar to a different, earlier one, and that ``match``."""
+def _words_at(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The place and the spaced text of each suspect line. Few other documents are split."""
     places = suspects.select("place").distinct()
-    wanted = sieve(lines, "place", places).join(places, "place", "left_semi")
-    texts = stored(wanted.select("place", _spaced().alias("words")), "words")
+    lines = _lines(sieve(texts, "doc_key", suspects.select("place.doc_key")))
+    wanted = sieve(lines, "place", suspects).join(places, "place", "left_semi")
+    return stored(wanted.select(F.col("place").alias("at"), _spaced().alias("spaced")), "words")
+
+
+def _earlier_matches(suspects: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Each ``place`` whose line is similar to a different, earlier one, and that ``match``."""
     as_sets = {
         name: F.array_distinct(F.array_remove(F.split(name, " "), ""))
         for name in ("words", "match_words")
@@ -172,18 +212,21 @@ def _earlier_matches(suspects: DataFrame, lines: DataFrame, percent: int) -> Dat
         shared * (100 + percent) >= (F.size("words") + F.size("match_words")).cast("long") * percent
     )
 
-    matches = places.withColumn("match", F.col("place")).limit(0)
+    matches = suspects.select("place", F.col("place").alias("match")).limit(0)
     turn = F.row_number().over(Window.partitionBy("word").orderBy("place"))
-    for depth in _SEARCH_DEPTHS:
-        probes = suspects.join(matches, "place", "left_anti").alias("a")
-        index = (
-            suspects.withColumn("turn", turn).where(F.col("turn") <= depth) if depth else suspects
-        )
+    heads = suspects.withColumn("turn", turn).where(F.col("turn") <= _SEARCH_DEPTHS[-2] + 2)
+    heads = stored(heads, "heads", dictionary=False)
+    for tried, depth in pairwise((0, *_SEARCH_DEPTHS)):
+        # A word has untried pairs only if two of its lines come after those already tried.
+        unsettled = heads.where(F.col("turn") == tried + 2)
+        entries = sieve(suspects, "word", unsettled) if tried else suspects
+        probes = entries.join(matches, "place", "left_anti").alias("a")
+        index = heads.where(F.col("turn").between(tried + 1, depth)) if depth else entries
         pairs = probes.join(index.alias("b"), _may_match(percent) & F.expr("b.place < a.place"))
         verified = (
             pairs.selectExpr("a.place", "b.place AS match")
             .distinct()
-            .join(texts, "place")
+            .join(texts.toDF("place", "words"), "place")
             .join(texts.toDF("match", "match_words"), "match")
             .withColumns(as_sets)
             .withColumn("similar", once(similar))

@@ -57,18 +57,20 @@ def materialize_measured(table: DataFrame, **aggregates: Column) -> tuple[DataFr
     return materialize(table.observe(observation, *named)), observation.get
 
 
-def stored(table: DataFrame, label: str = "step") -> DataFrame:
+def stored(table: DataFrame, label: str = "step", dictionary: bool = True) -> DataFrame:
     """Continue from a Parquet copy in the shared folder.
 
     Unlike a checkpoint, the copy is compressed, later steps read only the columns they need, and
     Spark takes its size from the files. (A checkpoint inherits the estimated size of its plan;
     in a loop of joins that number gains digits until planning takes longer than the work.)
     Nothing needs the shuffle files behind the copy again, so they are freed at once.
+    Turn ``dictionary`` off for a table of hashes, where that encoding only costs time.
     """
     spark = table.sparkSession
     path = new_folder(spark, label)
+    encoding = {} if dictionary else {"parquet.enable.dictionary": False}
     with _freeing_shuffle_files(spark):
-        table.write.options(**_PARQUET_OPTIONS).parquet(path)
+        table.write.options(**_PARQUET_OPTIONS, **encoding).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallymill.llm.line_dedup import _bitmap, remove_similar_lines
+from tallymill.llm.line_dedup import _bitmap, _earlier_matches, remove_similar_lines
 from tests.llm.corpus import documents, edited, lower, odd_rows, order_of, prose, words
 from tests.support import assert_same_rows, rows_of
 
@@ -71,3 +71,29 @@ def test_an_unrolled_bitmap_takes_each_word_once(spark, bit):
     flip = f"shiftleft({bit.format(word='word')}, hash(word))"
     plain = sets.selectExpr(f"aggregate(words, 0L, (bits, word) -> bits ^ {flip})")
     assert rows_of(sets.select(_bitmap(bit))) == rows_of(plain)
+
+
+@pytest.mark.parametrize("decoys", [0, 1, 15, 16, 17])
+def test_a_match_is_found_behind_any_number_of_false_candidates(spark, decoys):
+    lines = [*(f"only{number}" for number in range(decoys)), "a b c d", "a b c d e"]
+    texts = documents(spark, list(enumerate(lines))).select("doc_id", "text")
+    suspects = texts.selectExpr(
+        "doc_id AS place", "0L AS bits", "0L AS odd_bits", "5 AS size", "0 AS position", "7 AS word"
+    )
+    assert_same_rows(_earlier_matches(suspects, texts, 80), [(decoys + 1, decoys)])
+
+
+def test_counting_and_sketching_share_one_pass_over_the_texts(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(number):
+        reads.add(1)
+        return number, f"a b c d e f g h i j {number % 2 * 'k'}"
+
+    table = spark.sparkContext.parallelize(range(10), 2).map(read).toDF("doc_id long, text string")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    result = remove_similar_lines(table)
+    # The second pass fetches the lines to verify.
+    assert reads.value == 2 * 10
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert sum(row.n_removed for row in result.collect()) == 9
