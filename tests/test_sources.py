@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from tallymill import scratch
 from tallymill.operators.csv_records import bind_columns, validate_files
@@ -189,6 +190,36 @@ class TestDatabase:
         database.append(rows, "notes", row_id="id")
         assert_same_rows(database.read(spark, "notes", ["text"]), zip(["a", "a", "b "]))
 
+    def test_a_replayed_write_is_stored_once(self, spark, database, monkeypatch):
+        write = DataFrameWriter.jdbc
+
+        def write_twice(*args, **options):
+            write(*args, **options)
+            write(*args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+        rows = table(spark, "id bigint, text string", enumerate("aab"))
+        database.append(rows, "notes", row_id="id")
+        assert_same_rows(database.read(spark, "notes", ["text"]), zip("aab"))
+
+    def test_a_load_does_not_fail_on_a_busy_counter(self, spark, database, monkeypatch):
+        write = DataFrameWriter.jdbc
+
+        def write_while_counters_are_locked(*args, **options):
+            with database._connect(spark) as other:
+                other.setAutoCommit(False)
+                locking_read = "SELECT * FROM SYS.SYSSEQUENCES WITH RS"
+                other.createStatement().executeQuery(locking_read).next()
+                try:
+                    write(*args, **options)
+                finally:
+                    other.rollback()
+
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write_while_counters_are_locked)
+        rows = table(spark, "id bigint, text string", enumerate("aab"))
+        database.append(rows, "notes", row_id="id")
+        assert_same_rows(database.read(spark, "notes", ["text"]), zip("aab"))
+
     def test_a_failed_load_adds_nothing(self, spark, database):
         rows = table(spark, "id bigint, text string", [*enumerate("abcdefgh"), (9, None)])
         with pytest.raises(Exception, match="NULL"):
