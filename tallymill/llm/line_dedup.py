@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import once, record
+from tallymill.functions.columns import as_rows, once, record
 from tallymill.llm.common.documents import IDENTITY, doc_id_of, identity
 from tallymill.llm.common.tables import sieve
 from tallymill.operators.duplicates import split_off_repeats
@@ -27,11 +27,15 @@ _RARITY_BITS = 18
 # Spark's faster way to count holds fewer keys by default than there are slots.
 _ROOM_FOR_SLOTS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_RARITY_BITS + 1)}
 # A set is known by its hash and two bitmaps: of all its words, and of those with odd hashes.
-_SET = ["set_hash", "bits", "odd_bits"]
+_BITMAPS = {"bits": "1L", "odd_bits": "{word} & 1"}
+_SET = ["set_hash", *_BITMAPS]
 # Lines try the earliest line with each prefix word, then a few more, and only then all.
 _SEARCH_DEPTHS = (1, 16, None)
 # Spark interprets array lambdas, so a bitmap takes this many words in plain, compiled terms.
 _UNROLLED_WORDS = 64
+# The first words go faster still in steps without any lambda. Each step becomes one method, and
+# the JVM doesn't compile a method of more than 8,000 bytes.
+_STEPPED_WORDS, _WORDS_PER_STEP = 128, 8
 
 
 def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -48,8 +52,8 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("The similarity must be above 0 and at most 100 percent")
     texts = documents.select("doc_id", "text", *identity())
-    sketches = _stored_sketches(_lines(texts), percent)
-    unique, others = split_off_repeats(sketches, ["set_hash"])
+    sketches = _stored_sketches(texts, percent)
+    unique, others = split_off_repeats(sketches, ["set_hash"], store_filter=True)
     groups = others.groupBy(*_SET, "size").agg(
         F.min("place").alias("place"),
         F.count("*").alias("copies"),
@@ -83,7 +87,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _spaced() -> Column:
-    """The text with A to Z folded and all white space as spaces, in a form fit for comparing only.
+    """The text with A to Z folded and its lines' blanks as spaces, fit for comparing only.
 
     Read as Latin-1, the bytes of UTF-8 text have no capitals but A to Z and some lead bytes, whose
     folding confuses no two characters. That is several times faster than ``translate``.
@@ -98,9 +102,10 @@ def _spaced() -> Column:
     return text
 
 
-def _stored_sketches(lines: DataFrame, percent: int) -> DataFrame:
+def _stored_sketches(texts: DataFrame, percent: int) -> DataFrame:
     """Count the words and sketch the lines, both from one pass that splits and hashes the text."""
-    hashes = F.transform(F.split(_spaced(), " "), _hash)
+    lines = _lines(texts.select(*IDENTITY, _spaced().alias("text")))
+    hashes = F.transform(F.split("text", " "), _hash)
     hashed = lines.select("place", hashes.alias("words")).persist(StorageLevel.DISK_ONLY)
     try:
         return stored(_sketches(hashed, _rarity(hashed), percent), "lines", dictionary=False)
@@ -116,15 +121,21 @@ def _slot(word: Column) -> Column:
     return F.shiftrightunsigned(word, _HASH_BITS - _RARITY_BITS)
 
 
+def _slot_counts(hashed: DataFrame) -> DataFrame:
+    """Every ``slot`` with the ``count`` of its words, plus one."""
+    words = hashed.select(F.explode("words").alias("word"))
+    # Counted before the union, the words are never copied into rows of their own.
+    counts = words.groupBy(_slot(F.col("word")).alias("slot")).count()
+    every_slot = hashed.sparkSession.range(1 << _RARITY_BITS).withColumn("count", F.lit(1))
+    return counts.union(every_slot).groupBy("slot").agg(F.sum("count").alias("count"))
+
+
 def _rarity(hashed: DataFrame) -> Column:
     """One array with each slot's count in the corpus, as a logarithm in the bits above a hash."""
-    slots = hashed.select(F.explode("words").alias("word")).select(_slot(F.col("word")))
-    every_slot = hashed.sparkSession.range(1 << _RARITY_BITS)
-    counts = slots.union(every_slot).toDF("slot").groupBy("slot").count()
     entries = F.collect_list(F.col("slot") * 128 + (2 * F.log2("count")).cast("long"))
     levels = F.transform(F.sort_array(entries), lambda it: F.shiftleft(it % 128, _HASH_BITS))
     with settings(hashed.sparkSession, _ROOM_FOR_SLOTS):
-        return stored(counts.agg(levels.alias("levels")), "rarity").scalar()
+        return stored(_slot_counts(hashed).agg(levels.alias("levels")), "rarity").scalar()
 
 
 def _sketches(hashed: DataFrame, rarity: Column, percent: int) -> DataFrame:
@@ -137,33 +148,53 @@ def _sketches(hashed: DataFrame, rarity: Column, percent: int) -> DataFrame:
     distinct = F.array_distinct(F.array_remove("words", _hash(F.lit(""))))
     size = F.size("words")
     prefix = F.slice("words", 1, F.floor(size.cast("long") * (100 - percent) / 100).cast("int") + 1)
-    short_hashes = F.transform(prefix, lambda word: word.bitwiseAND(2**31 - 1).cast("int"))
+    short_hashes = F.transform("prefix", lambda word: word.bitwiseAND(2**31 - 1).cast("int"))
     # What feeds a lambda is interpreted with it, unless ``once`` makes it a step of its own.
-    return (
+    sets = (
         hashed.select("place", once(distinct).alias("words"))
         .withColumn("rarity", rarity)
         .select("place", F.sort_array(F.transform("words", ranked)).alias("words"))
         .select("place", once(F.col("words")).alias("words"))
         .where(size > 0)
-        .select(
-            "place",
-            F.xxhash64("words").alias("set_hash"),
-            _bitmap("1L").alias("bits"),
-            _bitmap("{word} & 1").alias("odd_bits"),
-            size.alias("size"),
-            short_hashes.alias("prefix"),
-        )
+        .withColumns({"set_hash": F.xxhash64("words"), "size": size})
+        .withColumn("prefix", once(prefix))
     )
+    return _with_bitmaps(sets).select("place", *_SET, "size", short_hashes.alias("prefix"))
+
+
+def _with_bitmaps(sets: DataFrame) -> DataFrame:
+    """Replace ``words`` by their ``_BITMAPS``."""
+    flipped = sets.withColumns(dict.fromkeys(_BITMAPS, F.lit(0)))
+    for start in range(0, _STEPPED_WORDS, _WORDS_PER_STEP):
+        positions = range(start, start + _WORDS_PER_STEP)
+        step = {
+            name: F.expr(f"{name} ^ if(size(words) > {start}, {_flips(bit, positions)}, 0)")
+            for name, bit in _BITMAPS.items()
+        }
+        flipped = flipped.select(*sets.columns, as_rows([step]))
+    size = F.size("words")
+    whole = {
+        name: F.col(name).bitwiseXOR(F.when(size > 0, _bitmap(bit)).otherwise(0))
+        for name, bit in _BITMAPS.items()
+    }
+    later = F.slice("words", _STEPPED_WORDS + 1, size)
+    return flipped.withColumn("words", later).withColumns(whole).drop("words")
 
 
 def _bitmap(bit: str) -> Column:
     """The XOR over ``words`` of ``bit``, an SQL term in ``{word}``, shifted by the word's hash."""
-    flip = f"shiftleft({bit}, hash({{word}}))".format
-    flips = (flip(word=f"words[{n}]") for n in range(_UNROLLED_WORDS))
-    first = (f"if(size(words) > {n}, {term}, 0)" for n, term in enumerate(flips))
+    first = _flips(bit, range(_UNROLLED_WORDS))
     later = f"slice(words, {_UNROLLED_WORDS + 1}, size(words))"
-    rest = f"aggregate({later}, 0L, (bits, word) -> bits ^ {flip(word='word')})"
-    return F.expr(" ^ ".join([*first, f"if(size(words) > {_UNROLLED_WORDS}, {rest}, 0)"]))
+    rest = f"aggregate({later}, 0L, (bits, word) -> bits ^ {_flip(bit, 'word')})"
+    return F.expr(f"{first} ^ if(size(words) > {_UNROLLED_WORDS}, {rest}, 0)")
+
+
+def _flips(bit: str, positions: range) -> str:
+    return " ^ ".join(f"if(size(words) > {n}, {_flip(bit, f'words[{n}]')}, 0)" for n in positions)
+
+
+def _flip(bit: str, word: str) -> str:
+    return f"shiftleft({bit.format(word=word)}, hash({word}))"
 
 
 def _may_match(percent: int) -> Column:

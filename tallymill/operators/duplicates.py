@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.windows import running_total
 from tallymill.operators.lookup import Lookup
 from tallymill.schemas import ROW_ORDER
+from tallymill.scratch import stored
 
 # The draws of ``inject_duplicates`` are ranked in at most 2**18 ranges of equal width.
 _MAX_RANGE_BITS = 18
@@ -37,17 +38,22 @@ def keep_last(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return table.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*table.columns)
 
 
-def split_off_repeats(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_off_repeats(
+    table: DataFrame, keys: Sequence[str], store_filter: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Split the rows into some whose key is certainly unique, nulls being equal, and the others.
 
     Only the keys' hashes are shuffled. Those that repeat are marked in a broadcast Bloom filter,
     so the others hold every row of a repeated key, and a few more. The filter's size is bounded:
     from tens of millions of repeated keys on, it lets many unique rows in among the others.
+    ``store_filter`` builds it at once, so that separate actions on the parts don't each do so.
     """
     hashed = F.xxhash64(*keys)
     repeated = table.groupBy(hashed.alias("_hash")).count().where(F.col("count") > 1)
     word, marks = _filter_place(F.col("_hash"))
     words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
+    if store_filter:
+        words = stored(words, "repeats", dictionary=False)
 
     word, marks = _filter_place(hashed)
     rows = table.join(F.broadcast(words), word == F.col("_word"), "left")

@@ -1,10 +1,20 @@
 """Line removal against the comparison of every line with every earlier one."""
 
 import random
+import re
 
 import pytest
-
-from tallymill.llm.line_dedup import _bitmap, _earlier_matches, remove_similar_lines
+from pyspark.sql import functions as F
+
+from tallymill.llm.line_dedup import (
+    _RARITY_BITS,
+    _bitmap,
+    _earlier_matches,
+    _sketches,
+    _with_bitmaps,
+    remove_similar_lines,
+)
+from tallymill.operators.duplicates import split_off_repeats
 from tests.llm.corpus import documents, edited, lower, odd_rows, order_of, prose, words
 from tests.support import assert_same_rows, rows_of
 
@@ -73,6 +83,38 @@ def test_an_unrolled_bitmap_takes_each_word_once(spark, bit):
     assert rows_of(sets.select(_bitmap(bit))) == rows_of(plain)
 
 
+def test_bitmaps_built_in_steps_take_each_word_once(spark):
+    sets = spark.range(300).selectExpr("transform(sequence(0, id), n -> xxhash64(n)) AS words")
+    plain = sets.selectExpr(
+        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word)))",
+        "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(word & 1, hash(word)))",
+    )
+    assert rows_of(_with_bitmaps(sets)) == rows_of(plain)
+
+
+def test_bitmaps_are_built_in_methods_that_the_jvm_compiles(spark, capsys):
+    hashed = spark.range(9).selectExpr("id AS place", "sequence(0, id) AS words")
+    rarity = F.array_repeat(F.col("place"), 1 << _RARITY_BITS)
+    _sketches(hashed, rarity, 80).explain("codegen")
+    code = capsys.readouterr().out
+    assert code.count("Murmur3_x86_32.hashLong") > 0
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_a_stored_filter_of_repeats_serves_both_parts(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(key):
+        reads.add(1)
+        return (key,)
+
+    table = spark.sparkContext.parallelize([1, 2, 2, None, None], 2).map(read).toDF("key long")
+    unique, others = split_off_repeats(table, ["key"], store_filter=True)
+    assert_same_rows(rows_of(unique), [(1,)])
+    assert_same_rows(rows_of(others), [(2,), (2,), (None,), (None,)])
+    assert reads.value == 3 * 5
+
+
 @pytest.mark.parametrize("decoys", [0, 1, 15, 16, 17])
 def test_a_match_is_found_behind_any_number_of_false_candidates(spark, decoys):
     lines = [*(f"only{number}" for number in range(decoys)), "a b c d", "a b c d e"]
