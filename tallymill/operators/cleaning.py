@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallymill.functions.money import finite
-from tallymill.operators.duplicates import keep_first, split_off_repeats
+from tallymill.operators.duplicates import RepeatFilter, keep_first, split_off_repeats
 from tallymill.operators.filling import forward_fill, mean_fill
 from tallymill.schemas import AMOUNT, TRANSACTION_KEY
 
@@ -25,8 +25,16 @@ def fill_merchants(transactions: DataFrame) -> DataFrame:
 FILL_STRATEGIES = {"forward_fill": fill_merchants, "mean_fill": mean_fill}
 
 
+def repeated_transactions(transactions: DataFrame) -> RepeatFilter:
+    """A stored filter of the combinations of customer, date and finite amount that repeat."""
+    return RepeatFilter.of(with_finite_amounts(transactions), TRANSACTION_KEY, store=True)
+
+
 def deduplicate(
-    transactions: DataFrame, key: Sequence[str] = TRANSACTION_KEY, whole_rows: bool = False
+    transactions: DataFrame,
+    key: Sequence[str] = TRANSACTION_KEY,
+    whole_rows: bool = False,
+    repeats: RepeatFilter | None = None,
 ) -> DataFrame:
     """Keep the first row per key, by default customer, date and amount.
 
@@ -34,13 +42,14 @@ def deduplicate(
 
     Set ``whole_rows`` if all columns will be used and the input is stored. The result is the same,
     but the input is read three times so that only rows whose key may repeat are shuffled.
+    Known ``repeats``, from :func:`repeated_transactions`, save one of those reads.
     """
     rows = with_finite_amounts(transactions)
     # Sorts compare the first eight bytes of the first key. Amounts differ there, and ids don't.
     keys = list(dict.fromkeys(key))[::-1]
     if not whole_rows:
         return keep_first(rows, keys)
-    unique, others = split_off_repeats(rows, keys)
+    unique, others = split_off_repeats(rows, keys, repeats=repeats)
     return unique.union(keep_first(others, keys))
 
 

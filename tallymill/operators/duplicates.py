@@ -1,6 +1,7 @@
 """Keeping one row per key, finding repeated keys, and adding copies on purpose."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
@@ -15,10 +16,12 @@ from tallymill.scratch import stored
 # The draws of ``inject_duplicates`` are ranked in at most 2**18 ranges of equal width.
 _MAX_RANGE_BITS = 18
 _ROWS_PER_RANGE = 1024
-# The filter of ``split_off_repeats`` has at most 2**20 words, and a key marks four bits of one.
+# A ``RepeatFilter`` has at most 2**20 words, and a key marks four bits of one.
 _FILTER_WORD_BITS = 20
 _MARKS_PER_KEY = 4
 
+MAY_REPEAT = "_may_repeat"
+
 
 def keep_first(table: DataFrame, keys: Sequence[str], order: str = ROW_ORDER) -> DataFrame:
     """Keep the row with the lowest ``order`` per key, nulls being equal. ``order`` is unique.
@@ -38,27 +41,61 @@ def keep_last(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return table.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*table.columns)
 
 
+@dataclass(frozen=True)
+class RepeatFilter:
+    """A Bloom filter of the keys that occur more than once in a table, nulls being equal.
+
+    Its size is bounded: from tens of millions of repeated keys on, it flags many unique ones too.
+    """
+
+    keys: tuple[str, ...]
+    words: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], store: bool = False) -> "RepeatFilter":
+        """Count the keys' hashes. ``store`` does so at once, so that not every action has to."""
+        hashed = F.xxhash64(*keys)
+        repeated = table.groupBy(hashed.alias("_hash")).count().where(F.col("count") > 1)
+        word, marks = _filter_place(F.col("_hash"))
+        words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
+        return cls(tuple(keys), stored(words, "repeats", dictionary=False) if store else words)
+
+    def flag(self, table: DataFrame) -> DataFrame:
+        """Add ``MAY_REPEAT``, which is true for every row of a repeated key, and a few more."""
+        word, marks = _filter_place(F.xxhash64(*self.keys))
+        rows = table.join(F.broadcast(self.words), word == F.col("_word"), "left")
+        marked = F.col("_marks").bitwiseAND(marks).eqNullSafe(marks)
+        return rows.withColumn(MAY_REPEAT, marked).drop(*self.words.columns)
+
+
+@dataclass(frozen=True)
+class Split:
+    """Unpacks into the unique rows and the others. ``flagged`` gives both in a single read."""
+
+    flagged: DataFrame
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        for side in (~F.col(MAY_REPEAT), F.col(MAY_REPEAT)):
+            yield self.flagged.where(side).drop(MAY_REPEAT)
+
+
 def split_off_repeats(
-    table: DataFrame, keys: Sequence[str], store_filter: bool = False
-) -> tuple[DataFrame, DataFrame]:
+    table: DataFrame,
+    keys: Sequence[str],
+    store_filter: bool = False,
+    repeats: RepeatFilter | None = None,
+) -> Split:
     """Split the rows into some whose key is certainly unique, nulls being equal, and the others.
 
-    Only the keys' hashes are shuffled. Those that repeat are marked in a broadcast Bloom filter,
-    so the others hold every row of a repeated key, and a few more. The filter's size is bounded:
-    from tens of millions of repeated keys on, it lets many unique rows in among the others.
+    Only the keys' hashes are shuffled. Those that repeat are marked in a broadcast
+    :class:`RepeatFilter`, so the others hold every row of a repeated key, and a few more.
     ``store_filter`` builds it at once, so that separate actions on the parts don't each do so.
+    ``repeats`` saves building it: a filter made from the same values of some or all of the keys.
     """
-    hashed = F.xxhash64(*keys)
-    repeated = table.groupBy(hashed.alias("_hash")).count().where(F.col("count") > 1)
-    word, marks = _filter_place(F.col("_hash"))
-    words = repeated.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
-    if store_filter:
-        words = stored(words, "repeats", dictionary=False)
-
-    word, marks = _filter_place(hashed)
-    rows = table.join(F.broadcast(words), word == F.col("_word"), "left")
-    marked = F.col("_marks").bitwiseAND(marks).eqNullSafe(marks)
-    return rows.where(~marked).drop(*words.columns), rows.where(marked).drop(*words.columns)
+    repeats = repeats or RepeatFilter.of(table, keys, store_filter)
+    if not set(repeats.keys) <= set(keys):
+        raise ValueError(f"The filter's keys must be some of {', '.join(keys)}")
+    return Split(repeats.flag(table))
 
 
 def _filter_place(hashed: Column) -> tuple[Column, Column]:

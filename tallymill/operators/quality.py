@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import ValidationError
 from tallymill.functions.columns import as_rows
 from tallymill.functions.money import finite
-from tallymill.operators.duplicates import split_off_repeats
+from tallymill.operators.duplicates import MAY_REPEAT, RepeatFilter, split_off_repeats
 from tallymill.schemas import REQUIRED_TRANSACTION_COLUMNS, ROW_ORDER
 
 # The lowest share of present values, and the highest share of repeated rows, without a warning.
@@ -51,12 +51,22 @@ def completeness(table: DataFrame, threshold: float = COMPLETENESS_THRESHOLD) ->
     )
 
 
-def _distinct_rows(table: DataFrame) -> DataFrame:
-    """Each distinct row with its ``_copies``. Only rows that may repeat are shuffled."""
+def _distinct_rows(table: DataFrame, repeats: RepeatFilter | None = None) -> DataFrame:
+    """Groups of ``_copies`` rows, ``_repeats`` of them repeats, and whether they fill each column.
+
+    Only rows that may repeat are grouped by their values and shuffled. The others are counted in
+    the same pass, grouped by nothing but the columns that they fill.
+    """
     content = _content(table)
-    unique, others = split_off_repeats(content, content.columns)
-    counted = others.groupBy(*content.columns).agg(F.count("*").alias("_copies"))
-    return counted.union(unique.withColumn("_copies", F.lit(1)))
+    rows = split_off_repeats(content, content.columns, repeats=repeats).flagged
+    may_repeat, copies = F.col(MAY_REPEAT), F.count("*")
+    values = (F.when(may_repeat, F.col(name)).alias(f"_value_{name}") for name in content.columns)
+    filled = (F.col(name).isNotNull().alias(name) for name in content.columns)
+    return (
+        rows.groupBy(may_repeat, *values, *filled)
+        .agg(copies.alias("_copies"), F.when(may_repeat, copies - 1).alias("_repeats"))
+        .select(*content.columns, "_copies", "_repeats")
+    )
 
 
 def _rows_where(condition: Column) -> Column:
@@ -64,10 +74,15 @@ def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
 
 
+def _repeated_rows() -> Column:
+    """Aggregate over :func:`_distinct_rows`: how many rows repeat an earlier one."""
+    return F.coalesce(F.sum("_repeats"), F.lit(0))
+
+
 def duplicate_rate(table: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
     """One row: how many rows repeat an earlier one in every column, flagged above the threshold."""
     rows = _rows_where(F.lit(True))
-    duplicates = rows - F.count("*")
+    duplicates = _repeated_rows()
     rate = F.try_divide(duplicates, rows)
     return _distinct_rows(table).agg(
         rows.alias("row_count"),
@@ -86,15 +101,19 @@ def table_checks(
     table: DataFrame,
     completeness_threshold: float = COMPLETENESS_THRESHOLD,
     duplicate_threshold: float = DUPLICATE_THRESHOLD,
+    repeats: RepeatFilter | None = None,
 ) -> DataFrame:
-    """Row count, completeness and duplicate rate. Only an empty table fails."""
-    distinct = _distinct_rows(table)
+    """Row count, completeness and duplicate rate. Only an empty table fails.
+
+    The table is read twice, or once if the ``repeats`` in some of its columns are known.
+    """
+    distinct = _distinct_rows(table, repeats)
     rows = _rows_where(F.lit(True))
     checks = [_check("input_rows", rows, rows == 0, FAIL)]
-    for name in distinct.drop("_copies").columns:
-        share = F.try_divide(_rows_where(F.col(name).isNotNull()), rows)
+    for name in distinct.drop("_copies", "_repeats").columns:
+        share = F.try_divide(_rows_where(F.col(name)), rows)
         checks.append(_check(f"completeness_{name}", share, share < completeness_threshold, WARN))
-    rate = F.try_divide(rows - F.count("*"), rows)
+    rate = F.try_divide(_repeated_rows(), rows)
     checks.append(_check("duplicate_rate", rate, rate > duplicate_threshold, WARN))
     return distinct.agg(as_rows(checks))
 

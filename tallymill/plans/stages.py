@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.session import settings
 from tallymill.sources import files, folders
+from tallymill.sources.tables import small_table
 
 _RUN_NOTE = "_RUN"
 _STAGE_NOTE = "_COMPLETE"
 # A job stores its rows once per stage. Version 2 pages hold positions, ids and times as deltas.
 _COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+# Only Spark's V2 reader takes a count from Parquet footers; the default one steps through all rows.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 _FORMATS = {
     "compact": (partial(files.write_parquet, **_COMPACT_PARQUET), files.read_parquet),
     "parquet": (files.write_parquet, files.read_parquet),
@@ -40,15 +47,22 @@ class Stages:
     @classmethod
     def begin(cls, spark: SparkSession, root: str, run_id: str, resume: bool) -> "Stages":
         """Start a new run or, if ``resume``, a further attempt of the run with this id."""
-        earlier = folders.read_note(spark, f"{root}/{_RUN_NOTE}")
-        if resume and earlier and earlier["run_id"] == run_id:
-            token, attempt = earlier["token"], earlier["attempt"] + 1
+        if resume and (earlier := cls.latest(spark, root, run_id)):
+            token, attempt = earlier.token, earlier.attempt + 1
         else:
             token, attempt = uuid.uuid4().hex, 1
         note = {"run_id": run_id, "token": token, "attempt": attempt}
         folders.write_note(spark, f"{root}/{_RUN_NOTE}", note)
         return cls(spark, root, token, attempt)
 
+    @classmethod
+    def latest(cls, spark: SparkSession, root: str, run_id: str) -> "Stages | None":
+        """The latest attempt in ``root``, if it belongs to the run with this id."""
+        note = folders.read_note(spark, f"{root}/{_RUN_NOTE}")
+        if note and note["run_id"] == run_id:
+            return cls(spark, root, note["token"], note["attempt"])
+        return None
+
     def path(self, name: str) -> str:
         """The folder of a dataset."""
         return f"{self.root}/{name}"
@@ -84,16 +98,21 @@ class Stages:
         return read(self.spark, self.path(name), StructType.fromJson(note["schema"]))
 
     def inventory(self, names: Iterable[str]) -> DataFrame:
-        """Each ``dataset`` with its stored ``row_count`` and the ``attempt`` that wrote it."""
-        counts = (
-            self.read(name).agg(
-                F.lit(name).alias("dataset"),
-                F.count("*").alias("row_count"),
-                F.lit(self.written_by(name)).alias("attempt"),
+        """Each ``dataset`` with its stored ``row_count`` and the ``attempt`` that wrote it.
+
+        The files are counted at once, as they are now. Of Parquet files only the footers are read.
+        """
+        with settings(self.spark, _COUNT_FROM_FOOTERS):
+            counts = (
+                self.read(name).agg(F.lit(name).alias("dataset"), F.count("*")) for name in names
             )
-            for name in names
+            counted = reduce(DataFrame.union, counts).collect()
+        # The footers of an empty dataset add up to null.
+        entries = (
+            {"dataset": name, "row_count": rows or 0, "attempt": self.written_by(name)}
+            for name, rows in counted
         )
-        return reduce(DataFrame.union, counts)
+        return small_table(self.spark, entries).withColumn("attempt", F.col("attempt").cast("int"))
 
     def _note(self, name: str) -> dict | None:
         note = folders.read_note(self.spark, f"{self.path(name)}/{_STAGE_NOTE}")

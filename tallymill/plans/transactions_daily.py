@@ -14,6 +14,7 @@ from tallymill.functions.columns import record
 from tallymill.operators import cleaning, cohorts, documents, periods, quality, summary, trends
 from tallymill.operators.csv_records import parse_transactions
 from tallymill.operators.customers import customer_metrics
+from tallymill.operators.duplicates import RepeatFilter
 from tallymill.operators.outliers import OUTLIER_METHODS
 from tallymill.operators.screening import Sides, settle
 from tallymill.plans.quality_report import stamp_run
@@ -78,9 +79,17 @@ def run(
     if last_phase not in PHASES:
         raise ValueError(f"last_phase must be one of {', '.join(PHASES)}")
     required = (ROW_ORDER, *REQUIRED_TRANSACTION_COLUMNS)
-    rows = quality.validate_input(transactions, required, settings.min_rows)
-    stages = Stages.begin(transactions.sparkSession, output, run_id, resume)
-    log.info("Attempt %d of run %s has %d transactions", stages.attempt, run_id, rows)
+    spark = transactions.sparkSession
+    earlier = resume and Stages.latest(spark, output, run_id)
+    if earlier and earlier.written_by("raw"):
+        # The whole input is extracted already, so validation can stop counting at the minimum.
+        quality.validate_input(transactions.limit(settings.min_rows), required, settings.min_rows)
+        rows = None
+    else:
+        rows = quality.validate_input(transactions, required, settings.min_rows)
+        log.info("Run %s has %d transactions", run_id, rows)
+    stages = Stages.begin(spark, output, run_id, resume)
+    log.info("Attempt %d of run %s begins", stages.attempt, run_id)
 
     _extract(stages, transactions, rows)
     if last_phase != "extract":
@@ -133,7 +142,7 @@ def published_figures(spark: SparkSession, output: str) -> DataFrame:
     return summary.summary_figures(document)
 
 
-def _extract(stages: Stages, transactions: DataFrame, rows: int) -> None:
+def _extract(stages: Stages, transactions: DataFrame, rows: int | None) -> None:
     """Write the raw CSV and parse it once; every later step reads the Parquet copy.
 
     Each file is read by one task anyway, so gzip costs no parallelism.
@@ -157,21 +166,35 @@ def _together(stages: Stages, *branches: Callable[[], object]) -> None:
     run_together(stages.spark, branches)
 
 
+def _shared_repeats(stages: Stages, settings: Settings, raw: DataFrame) -> RepeatFilter | None:
+    """One search for repeats for both the duplicate check and de-duplication, if it serves both.
+
+    Equal rows are equal in customer, date and amount, and filling merchants changes none of these.
+    """
+    is_needed_twice = not any(map(stages.written_by, ("quality_checks", "deduped")))
+    fits_key = set(TRANSACTION_KEY) <= set(settings.duplicate_key)
+    if is_needed_twice and fits_key and settings.fill_strategy == "forward_fill":
+        return cleaning.repeated_transactions(raw)
+    return None
+
+
 def _check_clean_and_analyse(stages: Stages, settings: Settings, analyse: bool = True) -> None:
     """The checks only warn, so they run beside the other steps."""
     raw = stages.read("extracted")
+    repeats = _shared_repeats(stages, settings, raw)
 
     def checks() -> DataFrame:
         method = settings.outlier_method
         find = partial(OUTLIER_METHODS[method], raw.select(ROW_ORDER, AMOUNT))
         outliers = quality.outlier_check(method, stages.store("outliers", find))
         thresholds = (settings.completeness_threshold, settings.duplicate_threshold)
-        return quality.table_checks(raw.drop(*FILE_PLACE), *thresholds).union(outliers)
+        return quality.table_checks(raw.drop(*FILE_PLACE), *thresholds, repeats).union(outliers)
 
     def clean() -> None:
         fill = cleaning.FILL_STRATEGIES[settings.fill_strategy]
         filled = stages.store("cleaned", partial(fill, raw))
-        firsts = partial(cleaning.deduplicate, filled, settings.duplicate_key, whole_rows=True)
+        key = settings.duplicate_key
+        firsts = partial(cleaning.deduplicate, filled, key, whole_rows=True, repeats=repeats)
         stages.store("deduped", firsts)
         if analyse:
             _analyse(stages, settings)
