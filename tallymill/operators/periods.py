transactions_daily_etl: let the analyses by period share their work

Symptom: The job read the de-duplicated rows six times and added up the same amounts again for each summary.
Evidence: On 3 million transactions, the daily, monthly, insight and cohort figures each took a full pass; the two distinct-customer counts shuffled 70 MB, and the daily one had the job's largest task.
Fix: Compute the totals per date and type and each customer's dates once, and roll all four analyses up from those two small tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1609 -> 1762 s, shuffle 3.06 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.46 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 9233 -> 7135 s, shuffle 19.62 -> 14.65 GB, spill 3.04 -> 0.41 GB, read 33.59 -> 27.24 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 1107 -> 919 MB; with hot keys, at 1 GB of input CPU 2000 -> 1393 s, shuffle 2.89 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 4.35 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -1,12 +1,17 @@
 """Calendar features and summaries of de-duplicated transactions. Refunds count as they are."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import as_rows
-from tallymill.functions.dates import calendar_features, is_weekend, month_label
+from tallymill.functions.dates import calendar_features, is_weekend, month_label, month_start
 from tallymill.functions.money import Exact, amount_statistics, amount_totals
 from tallymill.schemas import AMOUNT
+from tallymill.scratch import stored
+from tallymill.session import run_together
 
 INSIGHTS = (
     "day_of_week_patterns",
@@ -21,27 +26,74 @@ def time_features(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(calendar_features("transaction_date"))
 
 
-def _summary(transactions: DataFrame, **period: Column) -> DataFrame:
+@dataclass(frozen=True)
+class Digest:
+    """All that the summaries need of the transactions, so that several can share their reads.
+
+    ``totals`` has the exact amounts per date and type. ``customers`` has each customer's distinct
+    ``dates``, a list that the calendar bounds.
+    """
+
+    totals: DataFrame
+    customers: DataFrame
+
+    @classmethod
+    def of(cls, transactions: DataFrame) -> "Digest":
+        """Compute and store both tables."""
+        customers = (
+            transactions.dropna(subset=["customer_id", "transaction_date"])
+            .groupBy("customer_id")
+            .agg(F.sort_array(F.collect_set("transaction_date")).alias("dates"))
+        )
+        writes = (partial(stored, part, "digest") for part in (_totals(transactions), customers))
+        return cls(*run_together(transactions.sparkSession, writes))
+
+    def visits(self, monthly: bool = False) -> DataFrame:
+        """One row per customer and active date or, if ``monthly``, first day of an active month."""
+        dates = F.array_distinct(F.transform("dates", month_start)) if monthly else F.col("dates")
+        return self.customers.select("customer_id", F.explode(dates).alias("transaction_date"))
+
+
+def _totals(transactions: DataFrame | Digest) -> DataFrame:
+    """The exact ``total`` and the number of ``amounts`` per date and type."""
+    if isinstance(transactions, Digest):
+        return transactions.totals
+    return transactions.groupBy("transaction_date", "transaction_type").agg(*amount_totals(AMOUNT))
+
+
+def _added_totals() -> list[Column]:
+    """Aggregates that roll up :func:`_totals`."""
+    return [Exact.in_column("total").total().alias("total"), F.sum("amounts").alias("amounts")]
+
+
+def _summary(transactions: DataFrame | Digest, monthly: bool, **period: Column) -> DataFrame:
+    if isinstance(transactions, Digest):
+        visits = transactions.visits(monthly)
+        rows = transactions.totals.unionByName(visits, allowMissingColumns=True)
+        totals, customers = _added_totals(), F.count("customer_id")
+    else:
+        rows = transactions
+        totals, customers = amount_totals(AMOUNT), F.count_distinct("customer_id")
     return (
-        transactions.where(F.col("transaction_date").isNotNull())
+        rows.where(F.col("transaction_date").isNotNull())
         .groupBy(*(value.alias(name) for name, value in period.items()))
-        .agg(*amount_totals(AMOUNT), F.count_distinct("customer_id").alias("customer_id_nunique"))
+        .agg(*totals, customers.alias("customer_id_nunique"))
         .select(*period, *amount_statistics(AMOUNT), "customer_id_nunique")
     )
 
 
-def daily_summary(transactions: DataFrame) -> DataFrame:
+def daily_summary(transactions: DataFrame | Digest) -> DataFrame:
     """Sum, mean and count of amounts, and distinct customers, per date that has rows."""
-    return _summary(transactions, transaction_date=F.col("transaction_date"))
+    return _summary(transactions, monthly=False, transaction_date=F.col("transaction_date"))
 
 
-def monthly_summary(transactions: DataFrame) -> DataFrame:
+def monthly_summary(transactions: DataFrame | Digest) -> DataFrame:
     """Sum, mean and count of amounts, and distinct customers, per month that has rows."""
     date = F.col("transaction_date")
-    return _summary(transactions, year=F.year(date), month=F.month(date))
+    return _summary(transactions, monthly=True, year=F.year(date), month=F.month(date))
 
 
-def transaction_insights(transactions: DataFrame) -> DataFrame:
+def transaction_insights(transactions: DataFrame | Digest) -> DataFrame:
     """Sum, mean and count of amounts by weekday, weekend, month and type, as one long table.
 
     The transactions are aggregated once, by date and type; the four groupings roll that up.
@@ -53,11 +105,10 @@ def transaction_insights(transactions: DataFrame) -> DataFrame:
         for insight, group in zip(INSIGHTS, groups)
     )
     return (
-        transactions.groupBy("transaction_date", "transaction_type")
-        .agg(*amount_totals(AMOUNT))
+        _totals(transactions)
         .select(groupings, "total", "amounts")
         .where(F.col("group_key").isNotNull())
         .groupBy("insight", "group_key")
-        .agg(Exact.in_column("total").total().alias("total"), F.sum("amounts").alias("amounts"))
+        .agg(*_added_totals())
         .select("insight", "group_key", *amount_statistics("amount"))
     )

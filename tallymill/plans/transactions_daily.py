@@ -204,27 +204,40 @@ def _check_clean_and_analyse(stages: Stages, settings: Settings, analyse: bool =
 
 def _analyse(stages: Stages, settings: Settings) -> None:
     deduped = stages.read("deduped")
+    _together(
+        stages,
+        partial(_analyse_periods, stages, settings, deduped),
+        partial(stages.store, "customer_metrics", partial(customer_metrics, deduped)),
+        partial(stages.store, "time_features", partial(periods.time_features, deduped)),
+    )
+
+
+def _analyse_periods(stages: Stages, settings: Settings, deduped: DataFrame) -> None:
+    """The four analyses by period share a digest. It takes two reads, so it pays from three on."""
+    names = ("rolling_metrics", "cohort_retention", "monthly_summary", "transaction_insights")
+    source = visits = deduped
+    if sum(not stages.written_by(name) for name in names) > 2:
+        source = periods.Digest.of(deduped)
+        visits = source.visits(monthly=True)
 
     def trend_branch() -> None:
-        daily = periods.daily_summary(deduped)
+        daily = periods.daily_summary(source)
         smooth = partial(trends.rolling_metrics, daily, settings.windows)
         rolling = stages.store("rolling_metrics", smooth)
         growth = stages.store("trends_with_growth", partial(trends.with_growth, rolling))
         stages.store("trend_summary", partial(trends.trend_summary, growth))
 
     def cohort_branch() -> None:
-        retention = stages.store("cohort_retention", partial(cohorts.cohort_retention, deduped))
+        retention = stages.store("cohort_retention", partial(cohorts.cohort_retention, visits))
         observed = cohorts.observed_periods(retention)
         for name, measure in cohorts.MATRICES.items():
             stages.store(name, partial(cohorts.cohort_matrix, retention, measure, observed), "csv")
 
     single_steps = {
-        "customer_metrics": customer_metrics,
-        "time_features": periods.time_features,
         "monthly_summary": periods.monthly_summary,
         "transaction_insights": periods.transaction_insights,
     }
-    others = (partial(stages.store, name, partial(f, deduped)) for name, f in single_steps.items())
+    others = (partial(stages.store, name, partial(f, source)) for name, f in single_steps.items())
     _together(stages, trend_branch, cohort_branch, *others)
 
 

@@ -11,13 +11,14 @@ from functools import partial
 import pytest
 
 from tallymill.errors import ValidationError
-from tallymill.operators import cleaning, quality
+from tallymill.operators import cleaning, cohorts, periods, quality
 from tallymill.plans import transactions_daily
 from tallymill.plans.stages import Stages
 from tallymill.plans.transactions_daily import Settings
 from tallymill.schemas import TRANSACTION_KEY, TRANSACTION_SCHEMA
 from tallymill.session import settings
 from tallymill.sources.files import store_parquet
+from tallymill.sources.tables import read_transactions
 from tests.support import assert_same_rows, rows_of, table
 
 ROWS = 100_000
@@ -81,6 +82,21 @@ def test_checking_and_cleaning_search_for_repeats_once(job, passes):
     assert 0 < passes(job, last_phase="clean") <= 12
 
 
+def test_the_analyses_share_their_reads(job, passes):
+    job(last_phase="clean")
+    assert 0 < passes(job, last_phase="analyse", resume=True) <= 4
+
+
+def test_a_digest_gives_the_same_figures_as_its_transactions(spark, data_dir):
+    rows = cleaning.with_finite_amounts(read_transactions(spark, data_dir))
+    digest = periods.Digest.of(rows)
+    for summary in (periods.daily_summary, periods.monthly_summary, periods.transaction_insights):
+        assert summary(digest).dtypes == summary(rows).dtypes
+        assert_same_rows(summary(digest), rows_of(summary(rows)))
+    retention = cohorts.cohort_retention(digest.visits(monthly=True))
+    assert_same_rows(retention, rows_of(cohorts.cohort_retention(rows)))
+
+
 def test_resuming_reads_nothing_for_finished_stages(job, passes):
     job(last_phase="analyse")
     assert passes(job, last_phase="analyse", resume=True) == 0
