@@ -12,15 +12,16 @@ from tallymill.session import is_single_process
 from tallymill.sources.keyed_table import KeyedTable
 
 # No row is ever too late for these jobs, so their state grows with the number of keys. It lives
-# on disk, a batch uploads only what it changed, and no extra read is spent on counting keys.
+# on disk, no store reserves space ahead, and no extra read is spent on counting keys.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SAVE_AS_CHANGELOG = f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"
 _MIN_CLUSTER_PARTITIONS = 200
 
 
@@ -54,6 +55,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) ->
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_single_process(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
     defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+    # A changelog is the quickest way to save state, but the next start inserts its keys again.
+    # A job that stops once it has caught up saves RocksDB's new files, which open as they are.
+    defaults[_SAVE_AS_CHANGELOG] = "true" if progress.interval else "false"
     with _unless_configured(spark, defaults):
         return writer.option("checkpointLocation", progress.folder).start()
 

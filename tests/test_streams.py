@@ -1,5 +1,6 @@
 """The streaming jobs under restarts, replayed batches and late rows."""
 
+import math
 from functools import partial
 
 import pytest
@@ -9,7 +10,7 @@ from tallymill.operators.cleaning import deduplicate
 from tallymill.operators.periods import daily_summary
 from tallymill.queries.sql import TRANSACTIONS_SQL
 from tallymill.queries.streams import transactions_dedupe_stream
-from tallymill.schemas import TRANSACTION_KEY
+from tallymill.schemas import TRANSACTION_KEY, TRANSACTION_SCHEMA
 from tallymill.sources import feed
 from tallymill.sources.keyed_table import KeyedTable
 from tallymill.sources.tables import read_table
@@ -20,6 +21,14 @@ from tests.support import assert_same_rows, duck, rows_of, table, transactions
 
 FIRST = [("a", "2024-03-05", 1.0), ("b", "2024-03-05", None), ("b", "2024-05-01", 2.0)]
 LATE = [("a", "2024-03-05", 1.0), ("b", "2024-01-31", 4.0), ("a", "2024-03-05", 8.0)]
+AWKWARD = [
+    (None, "2024-03-05", 1.0),
+    (None, "2024-03-06", None),
+    ("", "2024-03-05", 0.0),
+    ("", "2024-03-05", -0.0),
+    ("a", None, 3.0),
+    ("c", "2024-03-05", math.nan),
+]
 
 
 @pytest.fixture
@@ -31,7 +40,9 @@ def deliver(spark, tmp_path):
         if rows is not None:
             rows.write.parquet(inbox, mode="append")
         stream = read_arrivals(spark, inbox, spark.read.parquet(inbox).schema)
-        job(stream, progress=Progress(f"{tmp_path}/progress")).awaitTermination()
+        query = job(stream, progress=Progress(f"{tmp_path}/progress"))
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -67,6 +78,35 @@ def test_a_batch_written_but_not_recorded_counts_once(spark, deliver, tmp_path,
     assert_same_rows(stored.read(), rows_of(whole))
 
 
+def test_a_restart_opens_its_state_without_inserting_the_keys_again(spark, deliver, tmp_path):
+    stored = KeyedTable(spark, f"{tmp_path}/summary", ("transaction_date",))
+    job = partial(jobs.keep_daily_summary, path=stored.path)
+    for rows in (FIRST + AWKWARD, [], LATE + AWKWARD):
+        states = deliver(job, transactions(spark, rows)).lastProgress.stateOperators
+        assert {state.customMetrics["rocksdbNumReplayChangelogFiles"] for state in states} == {0}
+    whole = daily_summary(deduplicate(transactions(spark, FIRST + LATE + AWKWARD)))
+    assert_same_rows(stored.read(), rows_of(whole))
+
+
+def test_a_job_can_switch_between_running_on_and_stopping(spark, deliver, tmp_path):
+    stored = KeyedTable(spark, f"{tmp_path}/summary", ("transaction_date",))
+    job = partial(jobs.keep_daily_summary, path=stored.path)
+    deliver(job, transactions(spark, FIRST))
+
+    transactions(spark, AWKWARD).write.parquet(f"{tmp_path}/inbox", mode="append")
+    arrivals = read_arrivals(spark, f"{tmp_path}/inbox", TRANSACTION_SCHEMA)
+    running = job(arrivals, progress=Progress(f"{tmp_path}/progress", "100 milliseconds"))
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert any((tmp_path / "progress").rglob("*.changelog"))
+
+    deliver(job, transactions(spark, LATE + AWKWARD))
+    whole = daily_summary(deduplicate(transactions(spark, FIRST + LATE + AWKWARD)))
+    assert_same_rows(stored.read(), rows_of(whole))
+
+
 def test_a_late_row_moves_its_customer_once_even_if_replayed(spark, deliver, tmp_path, monkeypatch):
     stored = KeyedTable(spark, f"{tmp_path}/retention", batch_cohorts.CELL)
     job = partial(cohorts.keep_retention, path=stored.path)
